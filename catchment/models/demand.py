@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.business import FIRST_TRADING_DAY
-from catchment.functions.measures import as_double, or_zero, ratio
+from catchment.functions.measures import or_zero, ratio
 from catchment.functions.months import add_months, month_number, month_number_of, month_text
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.scratch import materialize

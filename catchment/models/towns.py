@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.measures import as_double, mean, money_sum, or_zero, ratio
+from catchment.functions.measures import as_double, mean, money_sum, ratio
 from catchment.functions.months import add_months
 from catchment.functions.sales import is_identified, sold_between
 from catchment.functions.text import county_key, folded

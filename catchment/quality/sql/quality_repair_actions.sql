@@ -1,0 +1,21 @@
+-- uses: dq_crm, dq_pos, dq_geography
+WITH repairs (layer, action, severity, effort_hours, faults) AS (
+    SELECT layer, 'Correct negative till amounts', 'CRITICAL', 0.5::DOUBLE, negative_amounts
+    FROM dq_pos
+    UNION ALL
+    SELECT layer, 'Merge duplicate customer records', 'CRITICAL', 2, duplicate_count FROM dq_crm
+    UNION ALL
+    SELECT layer, 'Repair sale dates', 'HIGH', 1, total_lines - valid_dates FROM dq_pos
+    UNION ALL
+    SELECT layer, 'Collect missing customer contacts', 'MEDIUM', 4, missing_emails + missing_phones
+    FROM dq_crm
+    UNION ALL
+    SELECT layer, 'Take new site coordinates', 'MEDIUM', 2, missing_coords + invalid_coords
+    FROM dq_geography
+)
+-- These three severities happen to sort by urgency.
+SELECT
+    *,
+    row_number() OVER (PARTITION BY layer ORDER BY severity, faults DESC, action)::INTEGER
+        AS priority_rank
+FROM repairs

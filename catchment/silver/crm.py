@@ -29,6 +29,7 @@ def clean_crm(raw: DataFrame) -> DataFrame:
 def screen_customers(raw: DataFrame) -> DataFrame:
     """Type each row; quarantine it if it is nameless or its score or frequency is impossible."""
     rules = {name: F.coalesce(name, F.lit(text)) for name, text in MISSING_CONTACTS.items()}
+    rules["record_version"] = read_number("record_version", "int")
     return quarantine_where(
         conform(raw, "crm", rules, number_default=0),
         {

@@ -1,17 +1,27 @@
 """Plain DuckDB SQL for what the queries return, as a second opinion on the Spark jobs.
 
-Each package keeps its definitions in ``sql/<name>.sql``. A definition reads the raw tables by
-name, and the other definitions that its ``-- uses:`` lines list.
+Each package keeps its definitions in ``sql/<name>.sql``. They are written for clarity, not for
+scale. A definition reads the raw tables by name and the other definitions that its ``-- uses:``
+lines list, and may call the macros in ``functions/macros.sql`` on a column.
 """
 
 import re
 from collections.abc import Mapping
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 
-def load_definitions(root: Path = Path(__file__).parent) -> dict[str, str]:
-    """The SQL of every definition under a folder, by name."""
-    return {path.stem: path.read_text("utf-8") for path in sorted(root.glob("*/sql/*.sql"))}
+
+def load_definitions(root: Path = _PACKAGE) -> dict[str, str]:
+    """The SQL of every definition under a folder, by name, with its macros written out."""
+    source = (_PACKAGE / "functions" / "macros.sql").read_text("utf-8")
+    macros = dict(re.findall(r"CREATE MACRO (\w+)\(value\) AS\s+(.*?);", source, re.DOTALL))
+    call = re.compile(rf"\b({'|'.join(macros)})\(([\w.]+)\)")
+
+    def expand(sql: str) -> str:
+        return call.sub(lambda use: f"({expand(macros[use[1]].replace('value', use[2]))})", sql)
+
+    return {path.stem: expand(path.read_text("utf-8")) for path in sorted(root.glob("*/sql/*.sql"))}
 
 
 def uses(sql: str) -> list[str]:
