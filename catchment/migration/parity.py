@@ -52,10 +52,10 @@ def check_parity(bronze: Tables, silver: Tables, workspace: Warehouse, as_of: da
 
 
 def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per column: the keys that both tables have, those that differ, and the largest difference.
+    """Per column: the keys compared, those that differ, and the largest difference.
 
-    A first line, ``(rows)``, covers all keys and compares how many rows each has. Where a key
-    repeats, its least row stands for it. Both tables meet in a single aggregation.
+    A first line, ``(rows)``, covers all keys and compares how many rows each has. Values are
+    compared where a key has exactly one row on each side. Both tables meet in one aggregation.
     """
     values = [field for field in old.schema if field.name not in (*key, LOAD_TIME)]
     row = F.struct(*(field.name for field in values))
@@ -67,6 +67,7 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
             F.min("old").alias("old"),
             F.min("new").alias("new"),
             F.abs(F.count("old") - F.count("new")).alias("surplus"),
+            ((F.count("old") == 1) & (F.count("new") == 1)).alias("is_paired"),
         )
     )
 
@@ -82,8 +83,7 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
         was, now = f"old.{field.name}", f"new.{field.name}"
         is_number = isinstance(field.dataType, NumericType)
         largest = f"max(abs(double({was}) - double({now})))" if is_number else "NULL"
-        in_both = "old IS NOT NULL AND new IS NOT NULL"
-        lines.append(line(field.name, in_both, f"{was} IS DISTINCT FROM {now}", largest))
+        lines.append(line(field.name, "is_paired", f"{was} IS DISTINCT FROM {now}", largest))
     return pairs.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
 
 

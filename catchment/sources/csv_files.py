@@ -30,8 +30,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV without changing any value, except that empty fields become null.
+    """Read CSV as text; empty fields become null, and nothing is trimmed.
 
+    Spark's reader gives a line end inside a value as LF, whatever the file's line ends are.
     A header that differs from the schema, or a row with too many or too few fields, fails the
     read: either would otherwise shift values into the wrong columns unnoticed.
     """
