@@ -16,10 +16,12 @@ from catchment.sites import queries as sites
 from catchment.sources import queries as sources
 from catchment.study import queries as study
 
+_MODULES = (sources, silver, gold, quality, study, reports, sites, baskets, models, migration)
+
 # Each takes a session and a folder, and returns a DataFrame.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (sources, silver, gold, quality, study, reports, sites, baskets, models, migration)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -109,6 +109,11 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders of a layer that its latest version no longer uses."""
+    print(*warehouse.layer(options.layer).superseded_folders(), sep="\n")
+
+
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a query on a warehouse or on a folder of Parquet extracts."""
     if options.as_of:
@@ -143,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_bronze)("--source", required=True, help="the folder with one <table>.csv per source")
     command(_silver, dated=True)("--debug", action="store_true", help="log what needs repair")
     command(_quality, dated=True)("--layer", choices=("bronze", "silver"), help="check only this")
+    command(_superseded)("layer", help="such as bronze, silver or gold")
 
     option = command(_gold, dated=True)
     option("--daily", action="store_true", help=f"refresh only {' and '.join(DAILY_MARTS)}")

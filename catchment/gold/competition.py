@@ -48,7 +48,7 @@ def market_structure(
     """
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("stores"), "chain", "stores")))
     largest = F.slice(ranked, 1, listed_chains) if listed_chains else ranked
-    labels = F.transform(largest, lambda rival: F.format_string("%s (%s)", rival.chain, rival.stores))
+    labels = F.transform(largest, lambda each: F.format_string("%s (%s)", each.chain, each.stores))
     rivals = presence.groupBy("county_key").agg(
         F.sum("stores").alias("competitor_store_count"),
         F.count("*").alias("distinct_competitors"),

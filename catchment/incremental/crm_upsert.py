@@ -66,8 +66,9 @@ def upsert_crm_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
 
 def _upserted(held: DataFrame, load: DataFrame) -> DataFrame:
     """All customers after the load, with whether each ``differs`` and ``was_in`` the table."""
-    before = held.join(load, "customer_id", "semi")
-    untouched = held.join(load, "customer_id", "anti")
+    delivered = load.select("customer_id").distinct()
+    before = held.join(delivered, "customer_id", "semi")
+    untouched = held.join(delivered, "customer_id", "anti")
     after = clean_crm(before.select(f"{RAW_ROW}.*").unionByName(load))
 
     cleaned = F.struct(*SILVER_COLUMNS[TABLE], REASON)

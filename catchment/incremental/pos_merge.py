@@ -3,7 +3,7 @@
 After each load the table equals a full clean of everything delivered so far. A late row can add a
 line, replace or quarantine a stored one, move it to another month or basket, or change the fills
 of its basket. So the baskets that a load touches are cleaned again, by the batch rules, from the
-load and from what is kept for that purpose: the ``raw_row`` behind every stored line, and each
+load and from what is kept for that purpose: the raw values behind every stored line, and each
 basket's greatest date text in ``pos_basket_dates``.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from catchment.functions.months import month_text
 from catchment.incremental.loads import is_applied, record_applied
+from catchment.operators.combine import union_all
 from catchment.operators.screening import RAW_ROW, REASON
-from catchment.session import run_concurrently
-from catchment.silver.pos import clean_pos
-from catchment.silver.tables import LOAD_TIME, quarantine_name
+from catchment.silver.pos import COPIED_COLUMNS, clean_pos
+from catchment.silver.tables import LOAD_TIME, destination_of, quarantine_name
 from catchment.sources.layer import Change, Layer, Snapshot
-from catchment.sources.schemas import SILVER_COLUMNS
+from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
 from catchment.sources.scratch import materialize, scratch_scope
 
 TABLE = "pos"
@@ -42,7 +42,8 @@ def merge_pos_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
         if TABLE in stored:
             _rewrite_months(change, materialize(_changed_lines(load, stored, load_no)))
         else:
-            _write_first(change, materialize(clean_pos(load).withColumns(_stamps(load_no))))
+            lines = _compact(clean_pos(load)).withColumns(_stamps(load_no))
+            _write_months(change, lines, {TABLE: [], QUARANTINE: []})
         latest_date = F.max("transaction_date").alias("transaction_date")
         change.append(BASKET_DATES, load.groupBy("transaction_id").agg(latest_date))
         record_applied(change, TABLE, load_no)
@@ -54,76 +55,84 @@ def merged_lines(stored: Snapshot) -> DataFrame:
     return stored[TABLE].select(*SILVER_COLUMNS[TABLE], CHANGED_IN_LOAD)
 
 
-def _changed_lines(load: DataFrame, stored: Snapshot, load_no: int) -> DataFrame:
-    """The new state of each line that the load changes, and where it was stored ``before``."""
-    everything = _screened(stored)
-    resent = _matching(everything, load.select("line_item_id"))
-    baskets = materialize(load.select("transaction_id").union(resent.select("transaction_id")).distinct())
-
-    in_baskets = _spanned_by(baskets)
-    months = _values(everything.where(in_baskets).join(baskets, "transaction_id", "semi"), _month())
-    before, earlier_dates = (
-        rows.where(in_baskets).join(baskets, "transaction_id", "semi")
-        for rows in (_screened(stored, months), stored[BASKET_DATES])
-    )
-    before = materialize(before)
-    after = clean_pos(before.select(f"{RAW_ROW}.*").unionByName(load), earlier_dates)
+def merged_quarantine(stored: Snapshot) -> DataFrame:
+    """The quarantined lines of the merged table as they were delivered, with the reason."""
+    return stored[QUARANTINE].select(REASON, F.struct(*_delivered_columns()).alias(RAW_ROW))
+
 
-    cleaned = F.struct(*SILVER_COLUMNS[TABLE], REASON)
-    stamps = _stamps(load_no)
-    previous = F.struct(cleaned.alias("cleaned"), RAW_ROW, *stamps, _place().alias("place"))
-    looks_the_same = cleaned.eqNullSafe(F.col("before.cleaned"))
+def _changed_lines(load: DataFrame, stored: Snapshot, load_no: int) -> DataFrame:
+    """The new state of each line that the load changes, and the ``old_place`` it was filed in."""
+    before, earlier_dates = _touched_baskets(load, stored)
+    rivals = before.select(*_delivered_columns()).unionByName(load)
+    after = _compact(clean_pos(rivals, earlier_dates))
+
+    cleaned, stamps = F.struct(*SILVER_COLUMNS[TABLE], REASON), _stamps(load_no)
+    old = F.struct(cleaned.alias("cleaned"), RAW_ROW, *stamps, _place().alias("place"))
+    looks_the_same = cleaned.eqNullSafe(F.col("old.cleaned"))
+    # A better copy with the same cleaned values is stored too, but is no change to a reader.
+    for name, new in stamps.items():
+        stamps[name] = F.when(looks_the_same, F.col(f"old.{name}")).otherwise(new).alias(name)
     return (
-        after.join(before.select("line_item_id", previous.alias("before")), "line_item_id", "left")
-        .where(~(looks_the_same & F.col(RAW_ROW).eqNullSafe(F.col(f"before.{RAW_ROW}"))))
-        .select(
-            *after.columns,
-            *(
-                F.when(looks_the_same, F.col(f"before.{name}")).otherwise(new).alias(name)
-                for name, new in stamps.items()
-            ),
-            F.col("before.place").alias("before"),
-        )
+        after.join(before.select("line_item_id", old.alias("old")), "line_item_id", "left")
+        .where(~(looks_the_same & F.col(RAW_ROW).eqNullSafe(F.col(f"old.{RAW_ROW}"))))
+        .select(*after.columns, *stamps.values(), F.col("old.place").alias("old_place"))
     )
 
 
-def _write_first(change: Change, lines: DataFrame) -> None:
-    def write(table: str) -> None:
-        change.append(table, lines.where(_place()["table"] == table), _month())
+def _touched_baskets(load: DataFrame, stored: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The stored lines and dates of the load's baskets, and of those that it resends lines of.
 
-    run_concurrently(change.spark, write, (TABLE, QUARANTINE))
+    Only ids are read to find them; whole rows are read from the months that they turn out to be in.
+    """
+    everything = _stored_lines(stored)
+    line_ids = load.select("line_item_id")
+    resent = everything.where(_span_of(line_ids)).join(line_ids.distinct(), "line_item_id", "semi")
+    baskets = load.select("transaction_id").union(resent.select("transaction_id"))
+    baskets = materialize(baskets.distinct())
+    span = _span_of(baskets)
 
+    def in_baskets(rows: DataFrame) -> DataFrame:
+        return rows.where(span).join(baskets, "transaction_id", "semi")
 
-def _rewrite_months(change: Change, changed: DataFrame) -> None:
-    places = _values(changed, F.explode(F.array_compact(F.array(_place(), "before"))))
+    months = [row[0] for row in in_baskets(everything).select(_month()).distinct().collect()]
+    return materialize(in_baskets(_stored_lines(stored, months))), in_baskets(stored[BASKET_DATES])
 
-    def rewrite(table: str) -> None:
-        months = [place.month for place in places if place.table == table]
-        untouched = change.read(table, months).join(changed, "line_item_id", "anti")
-        arriving = changed.where(_place()["table"] == table).drop("before")
-        change.replace_partitions(table, arriving.unionByName(untouched), _month(), months)
 
-    run_concurrently(change.spark, rewrite, {place.table for place in places})
+def _rewrite_months(change: Change, changed: DataFrame) -> None:
+    places = changed.select(F.inline(F.array(_place(), "old_place"))).dropna().distinct().collect()
+    months = {
+        table: [place.month for place in places if place.table == table]
+        for table in (TABLE, QUARANTINE)
+    }
+    neighbours = union_all(change.read(table, values) for table, values in months.items())
+    untouched = neighbours.join(changed, "line_item_id", "anti")
+    _write_months(change, changed.drop("old_place").unionByName(untouched), months)
 
 
-def _screened(stored: Snapshot, months: list[str] | None = None) -> DataFrame:
-    return stored.read(TABLE, months).unionByName(stored.read(QUARANTINE, months))
+def _write_months(change: Change, lines: DataFrame, replaced: dict[str, list[str]]) -> None:
+    change.replace_partitions(lines, destination_of(TABLE), _month(), replaced)
 
 
-def _matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.where(_spanned_by(ids)).join(ids, ids.columns, "semi")
+def _stored_lines(stored: Snapshot, months: list[str] | None = None) -> DataFrame:
+    return stored.read(TABLE, months).union(stored.read(QUARANTINE, months))
 
 
-def _spanned_by(ids: DataFrame) -> Column:
+def _span_of(ids: DataFrame) -> Column:
     """A range filter that every id passes. Ids rise over time, so it skips the older files."""
     (name,) = ids.columns
     lowest, highest = ids.agg(F.min(name), F.max(name)).first()
     return F.col(name).between(F.lit(lowest), F.lit(highest))
 
 
-def _values(rows: DataFrame, value: Column) -> list:
-    """The distinct values of an expression that has a few per calendar month at most."""
-    return [row[0] for row in rows.select(value).distinct().collect()]
+def _compact(screened: DataFrame) -> DataFrame:
+    """Keep only those raw values that cleaning may have changed."""
+    return screened.withColumn(RAW_ROW, F.col(RAW_ROW).dropFields(*COPIED_COLUMNS))
+
+
+def _delivered_columns() -> list[str]:
+    """Where each raw value of a compacted line is found."""
+    names = RAW_COLUMNS[raw_name(TABLE)]
+    return [name if name in COPIED_COLUMNS else f"{RAW_ROW}.{name}" for name in names]
 
 
 def _month() -> Column:
@@ -131,8 +140,7 @@ def _month() -> Column:
 
 
 def _place() -> Column:
-    table = F.when(F.isnull(REASON), TABLE).otherwise(QUARANTINE)
-    return F.struct(table.alias("table"), _month().alias("month"))
+    return F.struct(destination_of(TABLE).alias("table"), _month().alias("month"))
 
 
 def _stamps(load_no: int) -> dict[str, Column]:

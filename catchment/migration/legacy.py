@@ -52,13 +52,17 @@ QUIRKS = {
     ("location_scoring", "recommendation"): "sites without county data are Not Recommended",
     ("competitive_intensity", "top_3_competitors"): "all chains are listed, not three",
     ("competitive_intensity", "avg_competitor_size"): "each chain's mean is cut to a whole number",
+    ("county_saturation", "rival_revenue_kes"): "rival revenue is added once per own store",
+    ("store_recent_efficiency", ROWS): "stores without sales are left out",
+    ("dq_monitoring", "status"): "targets are taken for upper limits",
 }
 
 
 def legacy_silver(bronze: Tables, silver: Tables, load_date: date) -> Tables:
     """The old silver tables; those without quirks are the ones of ``silver``."""
+    midnight = sale_day().cast("timestamp_ntz")
     builders = {
-        "pos": lambda: silver["pos"].withColumn("transaction_date", sale_day().cast("timestamp_ntz")),
+        "pos": lambda: silver["pos"].withColumn("transaction_date", midnight),
         "crm": lambda: _crm(bronze["crm_raw"]),
         "products": lambda: _products(bronze["products_raw"], load_date),
         "hr": lambda: _hr(bronze["hr_raw"]),
@@ -96,16 +100,15 @@ def legacy_mart(name: str, silver: Tables, gold: Tables, as_of: date) -> DataFra
     return _cut(rows, "avg_competitor_size") if name == "store_performance" else rows
 
 
-def legacy_saturation(saturation: DataFrame) -> DataFrame:
-    """The old county saturation report, which added up rival revenue once per own store."""
-    return saturation.withColumn("rival_revenue_kes", F.expr("rival_revenue_kes * own_stores"))
-
-
-def legacy_monitoring(monitoring: DataFrame) -> DataFrame:
-    """The old quality monitor, which took its targets for upper limits."""
+def legacy_report(name: str, rows: DataFrame) -> DataFrame:
+    """One of the three reports that had quirks of their own, from its rows under the new rules."""
+    if name == "county_saturation":
+        return rows.withColumn("rival_revenue_kes", F.expr("rival_revenue_kes * own_stores"))
+    if name == "store_recent_efficiency":
+        return rows.where("line_count > 0")
     value, target = F.col("current_value"), F.col("target_value")
     status = first_match([(value <= target, "MET"), (value <= 1.1 * target, "NEAR_MISS")], "FAILED")
-    return monitoring.withColumn("status", status)
+    return rows.withColumn("status", status)
 
 
 def _crm(raw: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ def _hr(raw: DataFrame) -> DataFrame:
     is_five = F.trim(f"{RAW_ROW}.performance_rating") == "5"
     signed_hours = (shift_range_minutes(f"{RAW_ROW}.shift_hours") / 60).cast(RATE)
     quirks = {
-        "performance_rating": F.when(is_five, Decimal("4.5")).otherwise(F.col("performance_rating")),
+        "performance_rating": F.coalesce(F.when(is_five, Decimal("4.5")), "performance_rating"),
         "shift_hours": F.coalesce(signed_hours, "shift_hours"),
     }
     return accepted(clean_hr(raw).withColumns(quirks))

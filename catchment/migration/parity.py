@@ -2,30 +2,63 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from catchment.functions.measures import first_match
 from catchment.gold.tables import MARTS
-from catchment.migration.legacy import QUIRKS, ROWS, legacy_mart, legacy_silver
+from catchment.migration.legacy import QUIRKS, ROWS, legacy_mart, legacy_report, legacy_silver
 from catchment.plans.gold_refresh import build_marts
+from catchment.quality.checks import CheckedLayer, monitor
+from catchment.reports.counties import saturation
+from catchment.reports.stores import recent_efficiency
 from catchment.session import run_concurrently
 from catchment.silver.tables import CONSTRAINTS, LOAD_TIME
 from catchment.sources.layer import Snapshot
-from catchment.sources.schemas import SILVER_COLUMNS
 from catchment.sources.tables import Tables
 from catchment.sources.warehouse import Warehouse
 
 KNOCK_ON = "follows from other differences"
 
+REPORT_KEYS = {
+    "county_saturation": ["county_key"],
+    "store_recent_efficiency": ["store_id"],
+    "dq_monitoring": ["metric_name"],
+}
+
+
+class Comparison(NamedTuple):
+    """A table under the old and the new rules."""
+
+    layer: str
+    table: str
+    old: DataFrame
+    new: DataFrame
+    key: Sequence[str]
+
+    def report(self) -> DataFrame:
+        """The table's lines of the parity report, with the cause of each difference."""
+        quirks = [
+            (F.col("column_name") == column, quirk)
+            for (table, column), quirk in QUIRKS.items()
+            if table == self.table
+        ]
+        return compare_tables(self.old, self.new, self.key).select(
+            F.lit(self.layer).alias("layer"),
+            F.lit(self.table).alias("table_name"),
+            "*",
+            F.when(F.col("keys_differing") > 0, first_match(quirks, KNOCK_ON)).alias("cause"),
+        )
+
 
 def check_parity(bronze: Tables, silver: Tables, workspace: Warehouse, as_of: date) -> DataFrame:
     """Build silver and gold the old way, and report per table and column how they differ.
 
-    ``silver`` is the stored layer under the new rules. The old marts and the report are stored in
-    ``workspace``, so that single rows can be looked into afterwards.
+    ``silver`` is the stored layer under the new rules. Both sets of marts and the report are
+    stored in ``workspace``, so that single rows can be looked into afterwards.
     """
     old_silver = legacy_silver(bronze, silver, as_of)
 
@@ -38,15 +71,22 @@ def check_parity(bronze: Tables, silver: Tables, workspace: Warehouse, as_of: da
         return change
 
     old_gold, new_gold = run_concurrently(workspace.spark, marts, ("old", "new"))
+    old_reports, new_reports = _reports(old_silver, as_of), _reports(silver, as_of)
     comparisons = [
-        ("silver", name, old_silver[name], silver[name], CONSTRAINTS[name].key or ["product_id"])
-        for name in SILVER_COLUMNS
-    ] + [("gold", name, old_gold[name], new_gold[name], mart.key) for name, mart in MARTS.items()]
+        # The catalogue has no key, but its product ids come close to one.
+        Comparison("silver", name, old_silver[name], silver[name], rules.key or ["product_id"])
+        for name, rules in CONSTRAINTS.items()
+    ]
+    for name, mart in MARTS.items():
+        comparisons.append(Comparison("gold", name, old_gold[name], new_gold[name], mart.key))
+    for name, key in REPORT_KEYS.items():
+        old = legacy_report(name, old_reports[name])
+        comparisons.append(Comparison("reports", name, old, new_reports[name], key))
 
     with workspace.layer("migration/report").change() as change:
         change.drop("parity")
         run_concurrently(
-            workspace.spark, lambda each: change.append("parity", _report(*each)), comparisons
+            workspace.spark, lambda each: change.append("parity", each.report()), comparisons
         )
     return change["parity"]
 
@@ -75,31 +115,21 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
         return (
             f"struct('{name}' AS column_name, count_if({compared}) AS keys_compared,"
             f" count_if({compared} AND {differs}) AS keys_differing,"
-            f" double({difference}) AS largest_difference)"
+            f" max(if({compared}, double({difference}), NULL)) AS largest_difference)"
         )
 
-    lines = [line(ROWS, "true", "surplus > 0", "max(surplus)")]
+    lines = [line(ROWS, "true", "surplus > 0", "surplus")]
     for field in values:
         was, now = f"old.{field.name}", f"new.{field.name}"
         is_number = isinstance(field.dataType, NumericType)
-        largest = f"max(abs(double({was}) - double({now})))" if is_number else "NULL"
-        lines.append(line(field.name, "is_paired", f"{was} IS DISTINCT FROM {now}", largest))
+        gap = f"abs(double({was}) - double({now}))" if is_number else "NULL"
+        lines.append(line(field.name, "is_paired", f"{was} IS DISTINCT FROM {now}", gap))
     return pairs.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
 
 
-def _report(layer: str, table: str, old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    return compare_tables(old, new, key).select(
-        F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"),
-        "*",
-        F.when(F.col("keys_differing") > 0, _cause(table)).alias("cause"),
-    )
-
-
-def _cause(table: str) -> Column:
-    quirks = [
-        (F.col("column_name") == column, quirk)
-        for (quirk_table, column), quirk in QUIRKS.items()
-        if quirk_table == table
-    ]
-    return first_match(quirks, KNOCK_ON)
+def _reports(silver: Tables, as_of: date) -> Tables:
+    return {
+        "county_saturation": saturation(silver["stores"], silver["competitor_stores"]),
+        "store_recent_efficiency": recent_efficiency(silver["pos"], silver["stores"], as_of),
+        "dq_monitoring": monitor(CheckedLayer("silver", silver, as_of)),
+    }

@@ -31,7 +31,7 @@ HORIZON_DAYS = 90
 HELD_OUT_DIGITS = ("0", "5")
 
 # The spans before the cutoff, in days, over which shopping days are counted.
-ACTIVITY_SPANS = (30, 90, 180, 365)
+ACTIVITY = {f"visits_{span}": span for span in (30, 90, 180, 365)}
 
 REGULARIZATION = 1e-3
 
@@ -42,7 +42,7 @@ _QUALITY_SCHEMA = (
 
 
 def predict_churn(pos: DataFrame, crm: DataFrame, layer: Layer, as_of: date) -> Snapshot:
-    """Publish the ``churn_model``, everyone's ``churn_scores`` and the held-out ``churn_quality``."""
+    """Publish the ``churn_model``, all ``churn_scores`` and the held-out ``churn_quality``."""
     customers = materialize(customer_histories(pos, crm, as_of)).withColumns(_features())
     with layer.change() as change:
         change.replace("churn_model", _fit(customers.where("NOT held_out")).to_table(layer.spark))
@@ -69,7 +69,7 @@ def customer_histories(pos: DataFrame, crm: DataFrame, as_of: date) -> DataFrame
         F.max(days_ago).alias("known_days"),
         F.count_if(is_past).alias("visits"),
         as_double(or_zero(F.sum(F.when(is_past, F.col("spend"))))).alias("spend"),
-        *(F.count_if(is_past & (days_ago < span)).alias(f"visits_{span}") for span in ACTIVITY_SPANS),
+        *(F.count_if(is_past & (days_ago < span)).alias(name) for name, span in ACTIVITY.items()),
         flag(F.bool_and(is_past)).alias("churned"),
     )
     members = crm.select(
@@ -83,9 +83,8 @@ def customer_histories(pos: DataFrame, crm: DataFrame, as_of: date) -> DataFrame
 def _features() -> dict[str, Column]:
     # The customer's own rhythm, pulled towards one visit a horizon while little is known of them.
     usual_gap = (F.col("known_days") - F.col("idle_days") + HORIZON_DAYS) / F.col("visits")
-    counted = ("idle_days", "known_days", "member_days", "visits", "spend")
-    recent = (f"visits_{span}" for span in ACTIVITY_SPANS)
-    return {f"log_{name}": F.log1p(name) for name in (*counted, *recent)} | {
+    counted = ("idle_days", "known_days", "member_days", "visits", "spend", *ACTIVITY)
+    return {f"log_{name}": F.log1p(name) for name in counted} | {
         "log_usual_gap": F.log(usual_gap),
         "log_visits_missed": F.log1p(F.col("idle_days") / usual_gap),
         "idle_years": F.col("idle_days") / 365,
@@ -100,7 +99,8 @@ def _fit(training: DataFrame) -> LinearModel:
     names = list(_features())
     examples = training.select(array_to_vector(F.array(*names)).alias("features"), "churned")
     fitted = LogisticRegression(labelCol="churned", regParam=REGULARIZATION, tol=1e-4).fit(examples)
-    return LinearModel(count, fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(names, fitted.coefficients.toArray().tolist()))
+    return LinearModel(count, fitted.intercept, weights)
 
 
 def _quality(held_out: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Behavioural customer segments, found by k-means instead of fixed score bands."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,9 +72,10 @@ def _group(standardised: DataFrame, clusters: int) -> DataFrame:
     if standardised.isEmpty():
         return standardised.withColumn("group", F.lit(0))
     points = standardised.withColumn("features", array_to_vector(F.array(*Z_SCORES)))
-    fits = run_concurrently(
-        points.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="group").fit(points),
-        SEEDS,
-    )
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+
+    def fit(seed: int) -> KMeansModel:
+        method = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="group")
+        return method.fit(points)
+
+    models = run_concurrently(points.sparkSession, fit, SEEDS)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -116,14 +116,15 @@ def _fit(series: DataFrame, history: int) -> DataFrame:
 
 
 def _level(curve: ChainCurve, decay: float, months: int) -> Column:
-    """A county's share of the chain's curve over its first ``months``, recent ones weighing more."""
+    """A county's share of the chain's curve in the first ``months``; recent ones weigh more."""
     weights = decay ** np.arange(months)[::-1]
     expected = float(weights @ curve.at(np.arange(months)))
     return or_zero(ratio(_weighted_sum(weights), F.lit(expected)))
 
 
 def _weighted_sum(weights: np.ndarray) -> Column:
-    terms = (f"{float(weight)!r}D * past[{month}]" for month, weight in enumerate(weights) if weight)
+    """The sum of a county's past revenues, each times the weight of its month."""
+    terms = (f"{float(weight)!r}D * past[{month}]" for month, weight in enumerate(weights))
     return F.expr(" + ".join(terms))
 
 

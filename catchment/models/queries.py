@@ -53,4 +53,5 @@ def churn_prediction(spark: SparkSession, folder: str, output: str | None = None
 def customer_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each buying customer's segment, one of five, by recency, frequency and spend."""
     customers = open_layers(spark, folder).buying_customers()
-    return cluster_customers(customers, Warehouse(spark, output).layer("clusters"))["customer_clusters"]
+    layer = Warehouse(spark, output).layer("clusters")
+    return cluster_customers(customers, layer)["customer_clusters"]

@@ -88,7 +88,10 @@ def _residents(pos: DataFrame, crm: DataFrame, towns: DataFrame, as_of: date) ->
         areas.join(listed, ["county_key", "area"], "left")
         .fillna({"town_key": ""})
         .groupBy("county_key", "town_key")
-        .agg(F.sum("customers").alias("customers"), money_sum("spend").alias("revenue_last_year_kes"))
+        .agg(
+            F.sum("customers").alias("customers"),
+            money_sum("spend").alias("revenue_last_year_kes"),
+        )
     )
 
 

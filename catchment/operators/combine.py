@@ -14,7 +14,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def summarise_by(rows: DataFrame, groupings: Mapping[str, Column], *aggregates: Column) -> DataFrame:
+def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The columns of two one-row tables as one row."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.selectExpr(*(f"max({name}) AS {name}" for name in both.columns))
+
+
+def summarise_by(
+    rows: DataFrame, groupings: Mapping[str, Column], *aggregates: Column
+) -> DataFrame:
     """The same aggregates under several groupings, in one pass over the rows.
 
     Each result row names its grouping in ``summary_by`` and its group in ``group_value``. A row

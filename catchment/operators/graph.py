@@ -59,5 +59,7 @@ def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other link."""
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or("points").alias("points"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("links"), F.bool_or("points").alias("points")
+    )
     return degrees.where("points AND links > 1").isEmpty()

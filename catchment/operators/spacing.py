@@ -84,7 +84,8 @@ def _decider(
             if blocked[point] and not hides_more[point]:
                 continue
             later = slice(point + 1, None)
-            up, across = np.sin((lat[later] - lat[point]) / 2), np.sin((lon[later] - lon[point]) / 2)
+            up = np.sin((lat[later] - lat[point]) / 2)
+            across = np.sin((lon[later] - lon[point]) / 2)
             haversine = up**2 + np.cos(lat[later]) * np.cos(lat[point]) * across**2
             km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine))
             if hides_more[point]:

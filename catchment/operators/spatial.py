@@ -172,15 +172,14 @@ class PointIndex:
         return probes.repartition(tasks, "y", "x")
 
     def _distance_bounds(self) -> tuple[Column, Column]:
-        """Bounds on the distance from a probe to a box, on a flat map with a margin for its error."""
+        """The least and greatest distance from a probe to a box, on a flat map, erring outwards."""
         span = math.radians(3 * self._grid.side / UNITS_PER_DEGREE)
         margin = span * (1 + math.tan(math.radians(self._grid.max_latitude)))
 
-        def flat_km(up: str, across: str, stretch: float) -> Column:
+        def flat_km(up: str, across: str) -> Column:
             shrunk = f"{across} * cos(radians(y / {UNITS_PER_DEGREE}))"
-            return F.expr(f"sqrt(pow({up}, 2) + pow({shrunk}, 2))") * (_KM_PER_UNIT * stretch)
+            return F.expr(f"sqrt(pow({up}, 2) + pow({shrunk}, 2))") * _KM_PER_UNIT
 
-        return (
-            flat_km("greatest(south - y, y - north, 0)", "greatest(west - x, x - east, 0)", 1 - margin),
-            flat_km("greatest(y - south, north - y)", "greatest(x - west, east - x)", 1 + margin),
-        )
+        nearest = flat_km("greatest(south - y, y - north, 0)", "greatest(west - x, x - east, 0)")
+        farthest = flat_km("greatest(y - south, north - y)", "greatest(x - west, east - x)")
+        return nearest * (1 - margin), farthest * (1 + margin)

@@ -73,7 +73,7 @@ def open_layers(spark: SparkSession, folder: str, *, reuses_sales: bool = False)
     ``reuses_sales``; if they have to be derived, their ``SALES_COLUMNS`` are then cleaned once.
 
     The as-of date is the session's ``spark.catchment.asOf``, else that of the warehouse's last
-    refresh, else ``DEFAULT_AS_OF``.
+    refresh, else ``DEFAULT_AS_OF``. Marts that were stored for another date are not used.
     """
     warehouse = Warehouse(spark, folder)
     stored_silver, stored_gold = warehouse.silver.snapshot(), warehouse.gold.snapshot()
@@ -90,5 +90,6 @@ def open_layers(spark: SparkSession, folder: str, *, reuses_sales: bool = False)
         lambda table: materialize(derived[table].select(*SALES_COLUMNS)),
     )
     silver = ChainMap(stored_silver, staged, derived)
-    gold = ChainMap(stored_gold, derive_gold(silver, as_of))
-    return Layers(spark, bronze, silver, gold, as_of, frozenset(stored_gold))
+    stored_marts = stored_gold if stored_gold.notes.get("as_of") == as_of.isoformat() else {}
+    gold = ChainMap(stored_marts, derive_gold(silver, as_of))
+    return Layers(spark, bronze, silver, gold, as_of, frozenset(stored_marts))

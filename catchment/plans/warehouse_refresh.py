@@ -28,12 +28,13 @@ def refresh_warehouse(
 ) -> list[str]:
     """Run the stages up to ``last_stage``, each on what the earlier ones stored.
 
-    Every stage publishes its layer together with the id of the run, so the layer itself records
-    that the stage is finished and no stop can fall between the work and the record. A call with
-    the same source and date as an unfinished run resumes it; any other starts a new run. Quality
-    findings are reported but don't hold gold back. Returns the stages that this call ran.
+    A call with the same source and date as an unfinished run resumes it; any other starts a new
+    run. Every stage publishes its layer together with the id of the run, so no stop can fall
+    between doing the work and marking it as done. Quality findings are reported but don't hold
+    gold back. Returns the stages that this call ran.
     """
-    run_id = _open_run(warehouse, {"source": str(source_folder), "as_of": as_of.isoformat()})
+    runs = warehouse.layer("runs")
+    run_id = _open_run(runs, {"source": str(source_folder), "as_of": as_of.isoformat()})
     bronze, silver = warehouse.bronze.snapshot, warehouse.silver.snapshot
     jobs = {
         "bronze": lambda layer: load_bronze(source_folder, layer, run_id),
@@ -46,12 +47,11 @@ def refresh_warehouse(
     ran = []
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         layer = warehouse.layer(stage)
-        if _was_published_by(layer, run_id):
-            log.info("Stage %s is already finished.", stage)
-        else:
+        if ran or layer.snapshot().notes.get("run_id") != run_id:
             log.info("Running stage %s.", stage)
             jobs[stage](layer)
             ran.append(stage)
+        runs.note(last_finished_stage=stage)
     return ran
 
 
@@ -70,14 +70,10 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _open_run(warehouse: Warehouse, request: dict[str, str]) -> str:
-    runs = warehouse.layer("runs")
+def _open_run(runs: Layer, request: dict[str, str]) -> str:
     last = runs.snapshot().notes
-    if last.get("request") == request and not _was_published_by(warehouse.gold, last["run_id"]):
+    if last.get("request") == request and last["last_finished_stage"] != STAGES[-1]:
         return last["run_id"]
-    with runs.change(request=request, run_id=uuid.uuid4().hex) as started:
-        return started.notes["run_id"]
-
-
-def _was_published_by(layer: Layer, run_id: str) -> bool:
-    return layer.snapshot().notes.get("run_id") == run_id
+    run_id = uuid.uuid4().hex
+    runs.note(request=request, run_id=run_id, last_finished_stage=None)
+    return run_id

@@ -65,7 +65,9 @@ def _scorecard(findings: DataFrame) -> DataFrame:
     issues = {
         level: len(grades) - F.size(F.array_remove(F.array(*grades), level)) for level in SEVERITIES
     }
-    status = first_match([(issues["CRITICAL"] > 0, "CRITICAL"), (issues["HIGH"] > 1, "HIGH")], "GOOD")
+    status = first_match(
+        [(issues["CRITICAL"] > 0, "CRITICAL"), (issues["HIGH"] > 1, "HIGH")], "GOOD"
+    )
     return findings.withColumns(grades).select(
         "layer",
         *grades,
@@ -76,7 +78,7 @@ def _scorecard(findings: DataFrame) -> DataFrame:
 
 
 def _repair_actions(findings: DataFrame) -> DataFrame:
-    """Per layer, the standing repairs ranked by severity and then by the faults that they remove."""
+    """Per layer, the standing repairs ranked by severity, then by the faults that they remove."""
     repairs = (
         F.struct(
             F.lit(action).alias("action"),

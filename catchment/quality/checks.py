@@ -23,7 +23,7 @@ from catchment.functions.measures import (
 )
 from catchment.functions.sales import sale_day
 from catchment.functions.text import county_key, folded, is_blank
-from catchment.operators.combine import match_by_county, per_county, union_all
+from catchment.operators.combine import match_by_county, per_county, side_by_side, union_all
 from catchment.operators.screening import RAW_ROW, conform
 from catchment.sources.schemas import SILVER_COLUMNS, raw_name
 from catchment.sources.tables import Tables
@@ -166,7 +166,7 @@ def check_geography(layer: CheckedLayer) -> DataFrame:
         gaps.alias("data_gaps"),
         severity(MEDIUM=extremes + gaps > 0).alias("county_severity"),
     )
-    return _side_by_side(sites, counties)
+    return side_by_side(sites, counties)
 
 
 def check_economic(layer: CheckedLayer) -> DataFrame:
@@ -236,7 +236,7 @@ def check_competitors(layer: CheckedLayer) -> DataFrame:
         F.count_if(_is_absent("estimated_market_share")).alias("missing_market_share"),
         severity(MEDIUM=nameless + untyped > 0).alias("profile_severity"),
     )
-    return _side_by_side(stores, chains)
+    return side_by_side(stores, chains)
 
 
 def check_market_coverage(layer: CheckedLayer) -> DataFrame:
@@ -340,9 +340,3 @@ def target_status(value: Column, target: Decimal) -> Column:
 def _is_absent(column: str) -> Column:
     """Whether a value was not given at all, as opposed to given but unreadable."""
     return F.isnull(f"{RAW_ROW}.{column}")
-
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The columns of two one-row tables as one row."""
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.selectExpr(*(f"max({name}) AS {name}" for name in both.columns))

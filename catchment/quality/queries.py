@@ -75,6 +75,12 @@ def pos_load_verification(spark: SparkSession, folder: str) -> DataFrame:
     return verification.verify_pos(open_layers(spark, folder).bronze["pos_raw"])
 
 
+def staff_load_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcounts by workplace and role, malformed ids, and hours in the staff extracts."""
+    bronze = open_layers(spark, folder).bronze
+    return verification.verify_staff(bronze["hr_raw"], bronze["employee_shifts_raw"])
+
+
 def key_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the ids on till lines and shifts the master tables know."""
     layers = open_layers(spark, folder)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from catchment.business import ANONYMOUS
 from catchment.functions.measures import holds, money_sum, or_zero, percent, ratio
-from catchment.functions.parsing import MONEY, read_date, read_number, read_timestamp
-from catchment.operators.combine import union_all
+from catchment.functions.parsing import MONEY, RATE, read_date, read_number, read_timestamp
+from catchment.operators.combine import side_by_side, union_all
 from catchment.sources.tables import Tables
 
 # A staff id: role, year of hiring, three letters and a serial.
@@ -57,6 +57,28 @@ def verify_pos(pos_raw: DataFrame) -> DataFrame:
     )
 
 
+def verify_staff(hr_raw: DataFrame, shifts_raw: DataFrame) -> DataFrame:
+    """One row of headcounts, id faults and hours for a staff extract and its shifts."""
+    role, overtime = F.col("job_title"), read_number("overtime_hours", RATE)
+    people = hr_raw.agg(
+        F.count("*").alias("employee_rows"),
+        F.count_distinct("employee_id").alias("distinct_employee_ids"),
+        F.count_if(~holds(F.col("employee_id").rlike(STAFF_ID_FORM))).alias("malformed_ids"),
+        F.count_if(F.isnull("store_id")).alias("head_office_staff"),
+        F.count("store_id").alias("store_staff"),
+        F.count_if(role == "Store Manager").alias("managers"),
+        F.count_if(role == "Cashier").alias("cashiers"),
+    )
+    shifts = shifts_raw.agg(
+        F.count("*").alias("shift_rows"),
+        F.count_distinct("employee_id").alias("employees_with_shifts"),
+        F.sum(read_number("hours_worked", RATE)).alias("total_hours"),
+        F.sum(overtime).alias("total_overtime_hours"),
+        percent(F.count_if(overtime > 0), F.count("*")).alias("overtime_shift_pct"),
+    )
+    return side_by_side(people, shifts)
+
+
 def match_keys(bronze: Tables, as_of: date) -> DataFrame:
     """For each link between tables, how many of the distinct ids in use are known.
 

@@ -119,7 +119,9 @@ def roster_match(pos: DataFrame, shifts_raw: DataFrame) -> DataFrame:
         (F.unix_date(sale_day()) * 24 + F.hour(sold_at)).alias("hour"),
         F.minute(sold_at).alias("minute"),
     ).agg(F.count("*").alias("lines"), F.sum("final_price_kes").alias("revenue"))
-    matched = minutes.join(_covered_minutes(shifts_raw), ["store_id", "staff_id", "hour"], "left")
+    # The optimizer doesn't see that shifts multiply into hours, and might broadcast them.
+    covered = _covered_minutes(shifts_raw).hint("merge")
+    matched = minutes.join(covered, ["store_id", "staff_id", "hour"], "left")
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))

@@ -28,7 +28,9 @@ def watchlists(store_benchmarks: DataFrame) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*among).orderBy(*order, "store_id"))
 
     efficient = place(settled("efficiency_score").desc(), settled("revenue_per_sqm").desc())
-    lagging = place(county_key("county"), F.asc("vs_county_average"), among=("cannibalization_risk",))
+    lagging = place(
+        county_key("county"), F.asc("vs_county_average"), among=("cannibalization_risk",)
+    )
     positions = {
         "most_efficient": F.when(efficient <= MOST_EFFICIENT_STORES, efficient),
         "cannibalization": F.when(F.col("cannibalization_risk") == 1, lagging),

@@ -17,6 +17,13 @@ CUSTOMER_ID_LENGTH = 15
 
 NUMBERS = ("unit_price_kes", "quantity", "total_price_kes", "discount_kes", "final_price_kes")
 
+# The columns whose raw text reaches silver unchanged.
+COPIED_COLUMNS = tuple(
+    name
+    for name in SILVER_COLUMNS["pos"]
+    if name not in (*NUMBERS, "transaction_date", "customer_id")
+)
+
 
 def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFrame:
     """One screened row per line item, with gaps filled from the rest of its basket.

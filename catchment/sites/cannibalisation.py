@@ -36,7 +36,7 @@ TYPICAL_TRIP_KM = 20.0
 
 
 def estimate_cannibalisation(silver: Tables, as_of: date) -> DataFrame:
-    """Per candidate site: monthly revenue taken from own stores, who loses most, and what is new."""
+    """Per site: the monthly revenue taken from own stores, who loses most, and what is new."""
     centres = county_lookup(silver["gis_counties"], centre_lat="latitude", centre_lon="longitude")
     markets = materialize(_markets(silver, centres, as_of))
     sites = with_format_potential(silver["gis_locations"], silver["gis_counties"])
@@ -95,13 +95,14 @@ def _markets(silver: Tables, centres: DataFrame, as_of: date) -> DataFrame:
     )
     pull = _pull(F.col("floor"), _km_from_centre(F.col("store_lat"), F.col("store_lon")))
     local_floor = F.when(F.col("store_county") == F.col("county_key"), F.col("floor"))
+    at_stake = F.struct("store_id", "residents", "visitors")
     return (
         match_by_county(exposed, "county_key", centres)
         .groupBy("county_key")
         .agg(
             F.sum(pull).alias("existing_pull"),
             F.sum(local_floor).alias("local_floor"),
-            F.sort_array(F.collect_list(F.struct("store_id", "residents", "visitors"))).alias("stores"),
+            F.sort_array(F.collect_list(at_stake)).alias("stores"),
         )
     )
 

@@ -14,7 +14,7 @@ def site_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_trade_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate sites grouped into chains at most a kilometre apart, which would share customers."""
+    """Chains of candidate sites at most a kilometre apart, which would share customers."""
     return proximity.trade_areas(open_layers(spark, folder).silver["gis_locations"])
 
 

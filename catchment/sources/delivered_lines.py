@@ -71,7 +71,8 @@ def account_for_pos_files(lines: DataFrame, ingested: Tables) -> DataFrame:
             money_sum(read_number("final_price_kes", MONEY)).alias("revenue_kes"),
         )
     )
-    bad = ingested["pos_bad_lines"].groupBy("file_name").agg(F.count("*").alias("quarantined_lines"))
+    bad_lines = ingested["pos_bad_lines"]
+    bad = bad_lines.groupBy("file_name").agg(F.count("*").alias("quarantined_lines"))
     figures = ("good_lines", "quarantined_lines", "transactions", "product_names", "revenue_kes")
     return (
         delivered.join(good, "file_name", "left")

@@ -7,7 +7,7 @@ after it, never a mixture, and a job that stops midway leaves the layer as it wa
     <layer>/manifests/00000007.json
     <layer>/<table>/<random id>/part-*.parquet
 
-Published folders are never changed or deleted. A layer has one writer at a time.
+Published folders are never changed, and not deleted here. A layer has one writer at a time.
 """
 
 import copy
@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchment.sources.files import StoragePath
@@ -87,23 +88,14 @@ class Change(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        written = self._write(table, rows, None)
         self.drop(table)
-        self._add(table, rows.schema, written)
+        self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add rows to a table, filed under the text value of ``partition`` if that is given."""
-        self._add(table, rows.schema, self._write(table, rows, partition))
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, replaced: Iterable[str]
-    ) -> None:
-        """Put ``rows`` in place of the ``replaced`` partitions; the others keep their files."""
-        written = self._write(table, rows, partition)
-        if table in self:
-            for value in replaced:
-                self._manifest["tables"][table]["partitions"].pop(value, None)
-        self._add(table, rows.schema, written)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        path = self._new_path(table)
+        rows.write.parquet(f"{self.folder}/{path}")
+        self._add(table, rows.schema, {_UNPARTITIONED: path})
 
     def replace_several(
         self,
@@ -118,31 +110,42 @@ class Change(Snapshot):
         Sorting within files lets later filters on ``sort_by`` skip row groups.
         """
         routed = rows.withColumn(_PART, destination).sortWithinPartitions(_PART, *sort_by)
-        written = self._write_partitioned(next(iter(columns)), routed)
         self.drop(*columns)
-        for table, names in columns.items():
-            schema = StructType([rows.schema[name] for name in names])
-            self._add(table, schema, {_UNPARTITIONED: written[table]} if table in written else {})
+        self._write_routed(routed, columns)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        destination: Column,
+        partition: Column,
+        replaced: Mapping[str, Iterable[str]],
+    ) -> None:
+        """File each row in its ``destination`` table under the text value of ``partition``.
+
+        ``replaced`` lists, for every destination, the partitions whose present rows go; all other
+        partitions keep their files. Partition values must be fit for a file name.
+        """
+        for table, values in replaced.items():
+            for value in values if table in self else ():
+                self._manifest["tables"][table]["partitions"].pop(value, None)
+        routed = rows.withColumn(_PART, F.concat_ws(".", destination, partition))
+        # Rebalancing gives each partition few files, and still splits a large one over tasks.
+        self._write_routed(routed.hint("rebalance", _PART), dict.fromkeys(replaced, rows.columns))
 
     def drop(self, *tables: str) -> None:
         """Leave tables out of the new version; earlier versions keep their files."""
         for table in tables:
             self._manifest["tables"].pop(table, None)
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
-        if partition is not None:
-            # Rebalancing gives each partition few files, and still splits a large one over tasks.
-            filed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-            return self._write_partitioned(table, filed)
-        path = self._new_path(table)
-        rows.write.parquet(f"{self.folder}/{path}")
-        return {_UNPARTITIONED: path}
-
-    def _write_partitioned(self, table: str, rows: DataFrame) -> dict[str, str]:
-        path = self._new_path(table)
+    def _write_routed(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
+        path = self._new_path(next(iter(columns)))
         rows.write.partitionBy(_PART).parquet(f"{self.folder}/{path}")
-        names = StoragePath(self.spark, f"{self.folder}/{path}").names()
-        return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in names}
+        written: dict[str, dict[str, str]] = {table: {} for table in columns}
+        for name in StoragePath(self.spark, f"{self.folder}/{path}").names():
+            table, _, value = name.removeprefix(f"{_PART}=").partition(".")
+            written[table][value] = f"{path}/{name}"
+        for table, names in columns.items():
+            self._add(table, StructType([rows.schema[name] for name in names]), written[table])
 
     def _new_path(self, parent: str, prefix: str = "") -> str:
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
@@ -203,6 +206,26 @@ class Layer:
                 change.replace(table, rows)
         return change
 
+    def note(self, **notes: object) -> None:
+        """Publish notes without changing any table."""
+        with self.change(**notes):
+            pass
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the latest version doesn't use, for a retention job to delete.
+
+        Running readers may still need them, and a running writer's folders are among them.
+        """
+        latest, root = self.snapshot(), StoragePath(self.spark, self.folder)
+        used = {folder for table in latest for folder in latest.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        candidates = []
+        for table in latest:
+            for write in (f"{self.folder}/{table}/{name}" for name in (root / table).names()):
+                parts = StoragePath(self.spark, write).names() if write in partly_used else []
+                candidates += [f"{write}/{part}" for part in parts] or [write]
+        return [folder for folder in candidates if folder not in used]
+
 
 def _manifest_path(spark: SparkSession, folder: str, version: int) -> StoragePath:
     return StoragePath(spark, f"{folder}/manifests/{version:08d}.json")

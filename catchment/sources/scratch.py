@@ -16,7 +16,10 @@ _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("scratch table
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
+    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a temporary folder that lasts until it exits.
+    """
     return f"{_shared_root(spark).rstrip('/')}/catchment-{label}-{uuid.uuid4().hex}"
 
 
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized in the block when it ends, so that streams don't pile them up."""
+    """Remove the block's materialized tables when it ends, so that streams don't pile them up."""
     made: list[StoragePath] = []
     token = _made_in_scope.set(made)
     try:
@@ -61,5 +64,7 @@ def _shared_root(spark: SparkSession) -> str:
             return configured
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="catchment-"))
+        temporary = tempfile.mkdtemp(prefix="catchment-")
+        StoragePath(spark, temporary).remove_at_exit()
+        context.setCheckpointDir(temporary)
         return context.getCheckpointDir()

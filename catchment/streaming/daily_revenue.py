@@ -15,6 +15,7 @@ from catchment.functions.measures import holds, money_sum, or_zero
 from catchment.functions.months import month_text
 from catchment.functions.parsing import MONEY, read_number, read_timestamp
 from catchment.incremental.loads import is_applied, record_applied
+from catchment.session import run_concurrently
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.scratch import materialize
 from catchment.streaming.till_feed import write_batches
@@ -29,7 +30,7 @@ _LINE = [*_DAY, "line_item_id", "amount"]
 
 
 def start_daily_revenue(feed: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
-    """Keep ``store_daily_revenue`` current: distinct lines, revenue, and rows that came too late."""
+    """Keep ``store_daily_revenue`` current: distinct lines, their revenue, and late rows."""
     sales = feed.select(
         "store_id",
         "line_item_id",
@@ -56,15 +57,20 @@ def _add_batch(sales: DataFrame, layer: Layer, load_no: int) -> None:
     months = [row[0] for row in distinct.select(month).distinct().collect()]
 
     fresh = _not_counted_yet(distinct.where("NOT is_late").select(_LINE), stored, months)
-    additions = fresh.select(*_DAY, F.lit(1).alias("line_count"), F.col("amount").alias("revenue_kes"))
-    late = distinct.where("is_late").select(*_DAY, F.col("copies").alias("late_rows"))
+    additions = fresh.selectExpr(*_DAY, "1 AS line_count", "amount AS revenue_kes")
+    late = distinct.where("is_late").selectExpr(*_DAY, "copies AS late_rows")
     parts = additions.unionByName(late, allowMissingColumns=True)
     if TABLE in stored:
         parts = parts.unionByName(stored.read(TABLE, months).select(parts.columns))
 
+    writes = {COUNTED_LINES: (fresh, []), TABLE: (_daily_totals(parts), months)}
     with layer.change() as change:
-        change.append(COUNTED_LINES, fresh, month)
-        change.replace_partitions(TABLE, _daily_totals(parts), month, months)
+
+        def write(table: str) -> None:
+            rows, replaced = writes[table]
+            change.replace_partitions(rows, F.lit(table), month, {table: replaced})
+
+        run_concurrently(layer.spark, write, writes)
         record_applied(change, TABLE, load_no)
 
 

@@ -121,7 +121,8 @@ def infrastructure_trend(counties: DataFrame, monthly_sales: DataFrame) -> DataF
         F.count("y").alias("counties_fitted"),
         F.when(both_vary, correlation).alias("correlation"),
     )
-    curve = fit_least_squares(points.dropna().withColumn("x_squared", x * x), ["x", "x_squared"], "y")
+    with_sales = points.dropna().withColumn("x_squared", x * x)
+    curve = fit_least_squares(with_sales, ["x", "x_squared"], "y")
     step = (F.col("highest") - F.col("lowest")) / (TREND_POINTS - 1)
     return (
         summary.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(TREND_POINTS - 1))))

@@ -29,8 +29,10 @@ def county_feed(silver: Tables, month: date) -> DataFrame:
     """One row per county for the charts: the sales of ``month``, customers, scores and tiers."""
     first_day = month.replace(day=1)
     last_day = add_months(first_day, 1) - timedelta(days=1)
-    sales = monthly_by_county(silver["pos"].where(sold_between(first_day, last_day)), last_day)
-    sales = sales.select("county_key", "total_revenue_kes", "unique_customers", "total_transactions")
+    lines = silver["pos"].where(sold_between(first_day, last_day))
+    sales = monthly_by_county(lines, last_day).select(
+        "county_key", "total_revenue_kes", "unique_customers", "total_transactions"
+    )
     customers = per_county(
         silver["crm"],
         "county",

@@ -11,6 +11,7 @@ from catchment.plans.layers import open_layers
 from catchment.reports.sales import monthly_by_county
 from catchment.sources.warehouse import Warehouse
 from catchment.study import counties, dashboard, priority
+from catchment.study.leaderboards import leaderboards
 
 
 def county_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,12 @@ def economic_resilience(spark: SparkSession, folder: str) -> DataFrame:
     return counties.resilience(open_layers(spark, folder).silver["economic"])
 
 
+def county_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten counties by population, revenue, lifetime value, volatility and more."""
+    layers = open_layers(spark, folder)
+    return leaderboards(layers.silver, layers.as_of)
+
+
 def infrastructure_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How county revenue follows infrastructure: the correlation, and a curve of 100 points."""
     layers = open_layers(spark, folder)

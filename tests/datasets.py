@@ -29,7 +29,8 @@ BAD_NUMBERS = [
 BAD_DATES = [
     *(None, "", "n/a", " 2024-02-29 ", "2023-02-29", "2024-1-5", "12/31/2025", "31/12/2025"),
     *("2024-03-10T02:30:00", "2025-12-31 23:59:59.999999", "2025-01-01 10:00:00.1234567"),
-    *("2025-06-01 24:00:00", "2025-06-01 10:00", "2025-06-01T10:00:00Z", "1500-01-01", "2999-01-01"),
+    *("2025-06-01 24:00:00", "2025-06-01 10:00", "2025-06-01T10:00:00Z"),
+    *("1500-01-01", "2999-01-01"),
 ]
 BAD_LINE_EDITS = ['"', '""', ",", ',"",', ',"a,""b""",', "\r", " ", "\\"]
 

@@ -31,9 +31,10 @@ def test_gold_can_be_built_on_merged_lines(spark, raw, sample, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     silver = warehouse.silver.store(**sample.warehouse.silver.snapshot())
     customer = silver["crm"].first().customer_id
-    raw("pos", {"customer_id": customer}).write.parquet(str(tmp_path / "load"))
+    load = str(tmp_path / "load")
+    raw("pos", {"customer_id": customer}).write.parquet(load)
 
-    main(["merge", warehouse.folder, "pos", "--load", str(tmp_path / "load"), "--load-no", "1"], spark)
+    main(["merge", warehouse.folder, "pos", "--load", load, "--load-no", "1"], spark)
     main(["gold", warehouse.folder, "--daily", "--prefer", "merged_pos"], spark)
     scored = warehouse.gold.snapshot()["customer_value"].collect()
     assert [(row.customer_id, row.total_spend_kes) for row in scored] == [(customer, 10)]

@@ -82,22 +82,19 @@ def test_a_rich_uncontested_county_from_dimension_to_site(raw):
         "LOC-ELSE-1": "Insufficient data",
     }
     best = best_recommended(sites).collect()
-    assert [(row.position, row.location_id) for row in best] == [(1, "LOC-NORT-1"), (2, "LOC-NORT-2")]
+    assert [row[:2] for row in best] == [(1, "LOC-NORT-1"), (2, "LOC-NORT-2")]
     assert (best[0].overall_location_score, best[0][-1]) == (pytest.approx(101.6), 75_000)
     formats = county_and_format_summary(sites).where("summary_by = 'format'")
-    assert column_by_key(formats, "group_value", "locations") == {"Supermarket": 1, "Express Store": 1}
+    counts = column_by_key(formats, "group_value", "locations")
+    assert counts == {"Supermarket": 1, "Express Store": 1}
 
 
 def test_a_concentration_exactly_on_a_border_takes_the_lower_class(raw):
     names = {"R1": "Zed", "R2": "Abe", "R3": None, "R4": "Bee"}
-    intensity = marts(
-        raw,
-        gis_counties=[RICH_COUNTY],
-        competitors=[{"competitor_id": key, "competitor_name": name} for key, name in names.items()],
-        competitor_stores=[
-            {"store_id": number, "competitor_id": chain} for number, chain in enumerate(["R1", *names])
-        ],
-    )["competitive_intensity"]
+    chains = [{"competitor_id": key, "competitor_name": name} for key, name in names.items()]
+    rivals = [{"store_id": n, "competitor_id": key} for n, key in enumerate(["R1", *names])]
+    gold = marts(raw, gis_counties=[RICH_COUNTY], competitors=chains, competitor_stores=rivals)
+    intensity = gold["competitive_intensity"]
     county = intensity.first()
     assert (county.herfindahl_index, county.top_3_competitors) == (0.2, "Zed (2), Abe (1), Bee (1)")
     classes = column_by_key(competition_classes(intensity), "summary_by", "group_value")
@@ -128,7 +125,8 @@ def test_gold_needs_a_complete_silver_layer(sample, layer):
 
 def test_a_daily_refresh_replaces_two_marts_and_names_all_for_sql(spark, sample, layer):
     before = layer.store(**sample.warehouse.gold.snapshot())
-    after = refresh_gold(sample.warehouse.silver.snapshot(), layer, date(2026, 1, 1), marts=DAILY_MARTS)
+    silver = sample.warehouse.silver.snapshot()
+    after = refresh_gold(silver, layer, date(2026, 1, 1), marts=DAILY_MARTS)
     assert {name for name in MARTS if after.folders(name) != before.folders(name)} == {*DAILY_MARTS}
 
     idle = "max(days_since_last_purchase)"

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from catchment.incremental import pos_merge
 from catchment.incremental.crm_upsert import LOAD_REPORT, upsert_crm_load
 from catchment.incremental.loads import is_applied, record_applied
-from catchment.incremental.pos_merge import CHANGED_IN_LOAD, merge_pos_load, merged_lines
+from catchment.incremental.pos_merge import (
+    CHANGED_IN_LOAD,
+    merge_pos_load,
+    merged_lines,
+    merged_quarantine,
+)
 from catchment.operators.screening import accepted, quarantined
 from catchment.silver.crm import clean_crm
 from catchment.silver.pos import clean_pos
@@ -34,7 +39,7 @@ def test_merges_equal_the_batch_clean_after_every_load(corrupted, layer):
         changed_in |= {key: number for key, row in after.items() if before.get(key) != row}
         expected = {key: (*row, changed_in[key]) for key, row in after.items()}
         assert by_key(merged_lines(stored), "line_item_id") == expected
-        assert set(quarantined(stored["pos_quarantine"]).collect()) == set(quarantined(batch).collect())
+        assert set(merged_quarantine(stored).collect()) == set(quarantined(batch).collect())
         before = after
 
 
@@ -64,7 +69,8 @@ def test_late_rows_move_remove_and_refill_lines_and_leave_other_months_alone(raw
     after = merge_pos_load(raw("pos", line("latecomer", "T3", None)), layer, 3)
 
     lines = by_key(merged_lines(after), "line_item_id")
-    assert {key: (row.transaction_date.month, row[CHANGED_IN_LOAD]) for key, row in lines.items()} == {
+    fates = {key: (row.transaction_date.month, row[CHANGED_IN_LOAD]) for key, row in lines.items()}
+    assert fates == {
         "moves": (2, 2),
         "undated": (6, 2),
         "latecomer": (6, 3),
@@ -116,7 +122,8 @@ def test_upserts_equal_the_batch_clean_and_report_what_changed(corrupted, layer)
         batch = clean_crm(so_far)
         after = by_key(accepted(batch), "customer_id")
         assert by_key(stored["crm"].select(*SILVER_COLUMNS["crm"]), "customer_id") == after
-        assert set(quarantined(stored["crm_quarantine"]).collect()) == set(quarantined(batch).collect())
+        set_aside = quarantined(stored["crm_quarantine"])
+        assert set(set_aside.collect()) == set(quarantined(batch).collect())
         assert by_key(stored[LOAD_REPORT], "load_no")[number] == (
             number,
             load.count(),
@@ -130,11 +137,11 @@ def test_upserts_equal_the_batch_clean_and_report_what_changed(corrupted, layer)
 
 
 def test_a_stale_version_never_wins_even_against_a_quarantined_one(raw, layer):
-    def versions(number, **values):
-        return [{"customer_id": name, "record_version": number} | values.get(name, {}) for name in "AB"]
+    def versions(number):
+        return [{"customer_id": name, "record_version": number} for name in "AB"]
 
     first = upsert_crm_load(raw("crm", *versions(2)), layer, 1)
-    upsert_crm_load(raw("crm", versions(3, B={"last_name": None})[1]), layer, 2)
+    upsert_crm_load(raw("crm", versions(3)[1] | {"last_name": None}), layer, 2)
     last = upsert_crm_load(raw("crm", *versions(1)), layer, 3)
     assert column_by_key(last["crm"], "customer_id", "record_version") == {"A": 2}
     assert last["crm"].first()[LOAD_TIME] == first["crm"].first()[LOAD_TIME]

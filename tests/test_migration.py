@@ -12,10 +12,11 @@ from catchment.sources.warehouse import Warehouse
 
 def test_comparing_counts_missing_repeated_and_changed_rows(spark):
     schema = "id int, amount int, name string"
-    old = small_table(spark, [(1, 5, "a"), (2, 5, None), (2, 6, None), (3, 0, "c")], schema)
-    new = small_table(spark, [(1, 8, "a"), (2, 5, "b"), (4, 0, "d")], schema)
+    repeated = [(9, 0, "x"), (9, 1, "y")]
+    old = small_table(spark, [(1, 5, "a"), (2, 5, None), (3, 0, "c"), *repeated], schema)
+    new = small_table(spark, [(1, 8, "a"), (2, 5, "b"), (4, 0, "d"), (9, 70, "z")], schema)
     assert compare_tables(old, new, ["id"]).collect() == [
-        (legacy.ROWS, 4, 3, 1),
+        (legacy.ROWS, 5, 3, 1),
         ("amount", 2, 1, 3),
         ("name", 2, 1, None),
     ]
@@ -26,7 +27,7 @@ def test_the_old_cleaning_rules(raw):
         "hr": [{"employee_id": "E1", "performance_rating": "5", "shift_hours": "22:00-06:00"}],
         "products": [{"product_id": "P1-DUP", "popularity_score": "80"}],
         "competitors": [{"competitor_id": "R1"}],
-        "competitor_stores": [{"store_id": "X", "store_size_sqm": 1, "estimated_daily_customers": 2}],
+        "competitor_stores": [{"store_id": 7, "store_size_sqm": 1, "estimated_daily_customers": 2}],
     }
     old = legacy.legacy_silver(raw.bronze(**tables), raw.silver(**tables), DEFAULT_AS_OF)
     employee, rival = old["hr"].first(), old["competitor_stores"].first()
@@ -37,21 +38,23 @@ def test_the_old_cleaning_rules(raw):
 
 def test_the_old_reports(spark):
     saturation = spark.sql("SELECT 3 AS own_stores, 10 AS rival_revenue_kes")
-    assert legacy.legacy_saturation(saturation).first().rival_revenue_kes == 30
-    monitoring = spark.sql("SELECT explode(array(10, 99)) AS current_value, 95 AS target_value")
-    assert [row.status for row in legacy.legacy_monitoring(monitoring).collect()] == ["MET", "NEAR_MISS"]
+    assert legacy.legacy_report("county_saturation", saturation).first().rival_revenue_kes == 30
+    metrics = spark.sql("SELECT explode(array(10, 99)) AS current_value, 95 AS target_value")
+    statuses = [row.status for row in legacy.legacy_report("dq_monitoring", metrics).collect()]
+    assert statuses == ["MET", "NEAR_MISS"]
 
 
 def test_every_silver_difference_has_a_named_cause(spark, sample, tmp_path):
     report = warehouse_legacy_parity(spark, sample.warehouse.folder, str(tmp_path)).collect()
     lines = {(row.table_name, row.column_name): row for row in report}
-    assert len({row.table_name for row in report}) == 17
+    assert len({row.table_name for row in report}) == 10 + 7 + 3
     assert legacy.QUIRKS.keys() <= lines.keys()
     assert not [row for row in report if row.layer == "silver" and row.cause == KNOCK_ON]
     assert lines["customer_value", "value_tier"].cause == KNOCK_ON
     assert lines["store_monthly", "monthly_revenue"].keys_differing == 0
 
     timed = "FROM silver_pos WHERE transaction_date <> transaction_date::DATE"
-    assert lines["pos", "transaction_date"].keys_differing == len(sample.answers.query(timed, "silver_pos"))
+    timed_lines = len(sample.answers.query(timed, "silver_pos"))
+    assert lines["pos", "transaction_date"].keys_differing == timed_lines
     old_gold = Warehouse(spark, str(tmp_path)).layer("migration/old_gold").snapshot()
     assert old_gold["customer_value"].orderBy("total_spend_kes").tail(1)[0].monetary_score == 1

@@ -40,8 +40,8 @@ def test_site_revenue_equals_a_numpy_fit(spark, request, data):
 
     def with_features(select, size):
         return dataset.answers.query(
-            f"SELECT place.*, 1, ln({size}), ln(avg_household_income_kes), urbanization_rate::DOUBLE"
-            f" FROM ({select}) AS place JOIN keyed_counties ON county_key = lower(trim(county, ' '))"
+            f"SELECT p.*, 1, ln({size}), ln(avg_household_income_kes), urbanization_rate::DOUBLE"
+            f" FROM ({select}) AS p JOIN keyed_counties ON county_key = lower(trim(county, ' '))"
             f" WHERE {size} > 0 AND avg_household_income_kes > 0",
             *("gold_store_monthly", "keyed_counties", "silver_gis_locations"),
         ).fetchall()
@@ -69,7 +69,11 @@ def test_the_forecast_recovers_growth_and_seasons_and_ignores_the_future(spark,
         return Decimal(scale * 1.02**month * (1.5 if month % 12 == 11 else 1)).quantize(Decimal(1))
 
     scales = {"north": 1e6, "south": 2e5, "": 7e5}
-    past = [(c, 2023 + m // 12, m % 12 + 1, revenue(s, m)) for c, s in scales.items() for m in range(33)]
+    past = [
+        (county, 2023 + month // 12, month % 12 + 1, revenue(scale, month))
+        for county, scale in scales.items()
+        for month in range(33)
+    ]
     future = [("north", 2025, 10, Decimal(5)), ("newcomer", 2025, 11, Decimal(9))]
     stored = forecast_demand(small_table(spark, past + future, SALES_SCHEMA), layer, DEFAULT_AS_OF)
     rows = stored["demand_forecast"].orderBy("county_key", "year_month").collect()
@@ -77,7 +81,7 @@ def test_the_forecast_recovers_growth_and_seasons_and_ignores_the_future(spark,
     assert [row.forecast_kes for row in rows] == pytest.approx(expected, rel=1e-4)
     assert [row.actual_kes for row in rows[:6]] == [5, 0, 0, None, None, None]
     assert (rows[0].year_month, rows[5].year_month) == ("2025-10", "2026-03")
-    assert rows[0].baseline_kes == pytest.approx(float(sum(revenue(1e6, m) for m in range(21, 33))) / 12)
+    assert rows[0].baseline_kes == pytest.approx(float(sum(row[3] for row in past[21:33])) / 12)
 
 
 def test_the_forecast_beats_the_yearly_mean_on_held_back_months(large_silver, layer):
@@ -92,8 +96,8 @@ def test_the_forecast_beats_the_yearly_mean_on_held_back_months(large_silver, la
 
 def test_churn_beats_idle_days_on_held_out_customers_and_is_calibrated(large_silver, layer):
     stored = predict_churn(large_silver["pos"], large_silver["crm"], layer, DEFAULT_AS_OF)
-    held_out = stored["churn_scores"].where("held_out")
-    idle, label, chance = np.array(held_out.select("idle_days", "churned", "churn_probability").collect()).T
+    held_out = stored["churn_scores"].where("held_out").drop("customer_id", "held_out")
+    idle, label, chance = np.array(held_out.collect()).T
     assert min(label.sum(), (1 - label).sum()) >= 500
     assert area_under_roc(chance, label) > area_under_roc(idle, label) + 0.01
     assert chance.mean() == pytest.approx(label.mean(), abs=0.05)
@@ -145,7 +149,8 @@ def test_clusters_are_settled_and_tighter_than_spend_bands(spark, sample, tmp_pa
     assert (to_own == to_all.min(axis=1)).mean() >= 0.98
     assert to_own.sum() <= squared_distances(bands)[2].sum()
     stored = Warehouse(spark, str(tmp_path)).layer("clusters").snapshot()["cluster_means"]
-    assert np.array(stored.orderBy("cluster_id").select(*Z_SCORES).collect()) == pytest.approx(means)
+    stored_means = stored.orderBy("cluster_id").select(*Z_SCORES).collect()
+    assert np.array(stored_means) == pytest.approx(means)
 
 
 def test_identical_customers_form_one_cluster(spark, layer):
@@ -160,10 +165,11 @@ def test_identical_customers_form_one_cluster(spark, layer):
 
 
 def test_towns_share_out_their_countys_demand(raw):
-    county = {"population_2023": 7000, "avg_household_income_kes": 200, "major_towns": "Ash|Elm| ash"}
+    county = {"population_2023": 7000, "avg_household_income_kes": 200}
+    county |= {"county_id": "K1", "county_name": "North", "major_towns": "Ash|Elm| ash"}
     areas = [" ASH", "Ash", "Ash", "Hamlet"]
     silver = raw.silver(
-        gis_counties=[county | {"county_id": "K1", "county_name": "North"}],
+        gis_counties=[county],
         crm=[{"customer_id": f"C{number}", "area": area} for number, area in enumerate(areas)],
         pos=[{"final_price_kes": 1000}, {"transaction_date": "2024-12-31"}],
         economic=[{"county": "North", "year_month": "2025-03", "gdp_growth_rate": 10}],

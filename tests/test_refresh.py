@@ -63,7 +63,7 @@ def test_optional_sources_may_be_missing_or_broken(source, layer, caplog):
     assert all(bronze[table].isEmpty() and table in caplog.text for table in statuses)
 
 
-@pytest.mark.parametrize("content", [None, "store_name,store_id,county,format,size_sqm\r\na,b,c,d,e"])
+@pytest.mark.parametrize("content", [None, "county,store_name,store_id,format,size_sqm\na,b,c,d,e"])
 def test_a_missing_or_reordered_required_source_stops_the_load(source, layer, content):
     (source / "stores_raw.csv").unlink()
     if content:
@@ -88,8 +88,8 @@ def test_a_refresh_resumes_after_a_crash_without_redoing_stages(
     assert refresh_warehouse(source, warehouse, DEFAULT_AS_OF) == ["quality", "gold"]
     assert {warehouse.layer(stage).snapshot().version for stage in warehouse_refresh.STAGES} == {1}
 
-    for table in RAW_COLUMNS:
-        warehouse.bronze.snapshot()[table].write.parquet(str(tmp_path / "loaded" / f"{table}.parquet"))
+    for table, rows in warehouse.bronze.snapshot().items():
+        rows.write.parquet(str(tmp_path / "loaded" / f"{table}.parquet"))
     answers = SqlAnswers(tmp_path / "loaded")
     for name, rows in warehouse.gold.snapshot().items():
         answers.check(f"gold_{name}", rows)

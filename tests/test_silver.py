@@ -46,7 +46,8 @@ def test_customers_are_filled_from_adjacent_lines_only_even_quarantined_ones(raw
 
 
 def test_a_huge_basket_is_filled_across_its_blocks(raw, tiny_blocks):
-    gaps = [{"customer_id": None if n % 4 else f"C{n}", "transaction_date": None} for n in range(81)]
+    customers = [None if n % 4 else f"C{n}" for n in range(81)]
+    gaps = [{"customer_id": customer, "transaction_date": None} for customer in customers]
     lines = raw("pos", *gaps, {"transaction_date": "2024-07-01"})
     filled = accepted(clean_pos(lines)).orderBy("line_item_id").collect()
     expected = [[f"C{n}", f"C{n - 1}", None, f"C{n + 1}"][n % 4] for n in range(81)]
@@ -83,13 +84,13 @@ def test_the_newest_customer_record_wins_even_if_it_is_quarantined(raw):
     )
     customers = by_key(accepted(clean_crm(records)), "customer_id")
     assert {key: row.record_version for key, row in customers.items()} == {"A": 10, "C": None}
-    unfilled = customers["C"]
-    assert (unfilled.lifetime_value_kes, unfilled.phone, unfilled.email) == (0, " ", "email@unknown")
+    sparse = customers["C"]
+    assert (sparse.lifetime_value_kes, sparse.phone, sparse.email) == (0, " ", "email@unknown")
 
 
 def test_pay_terms(raw):
     cases = {
-        ("Ksh 12,500.05", " YES ", "Very Good", "22:00-06:20"): ("12500.05", "1250.01", "4", "8.33"),
+        ("Ksh 12,500.05", " Y ", "Very Good", "22:00-06:20"): ("12500.05", "1250.01", "4", "8.33"),
         ("kes 1 000", "KSH 50", "4.55/5", "7.5"): ("1000", "50", "4.6", "7.5"),
         ("-3", "no", "11", "00:00-00:00"): ("0", "0", "9.9", "0"),
         ("abc", None, "/5", "25:00-26:00"): ("0", "0", "3", "8"),

@@ -81,7 +81,9 @@ def test_neighbours(table, sites):
     for site, km in zip(sites, distances(sites)):
         near = km <= 1
         first = np.argmax(near & (km <= km.min() + 1e-6))
-        nearest = (sites[first][0], pytest.approx(km[first], abs=1e-9)) if near.any() else (None,) * 2
+        nearest = (None, None)
+        if near.any():
+            nearest = (sites[first][0], pytest.approx(km[first], abs=1e-9))
         assert tuple(found[site[0]])[1:] == (near.sum(), traffic[near].sum(), *nearest)
 
 
@@ -144,7 +146,7 @@ def test_cannibalisation_grows_with_size_and_falls_with_distance(raw):
     assert (twin, larger) == pytest.approx((120 / 2, 120 * 3 / 4))
     assert 20 / 2 < remote < twin / 4
     assert found["LOC-NORT-1"].most_affected_store_id == "S1"
-    assert (found["LOC-FAR-4"].cannibalised_monthly_kes, found["LOC-FAR-4"].stores_affected) == (0, 0)
+    assert found["LOC-FAR-4"].cannibalised_monthly_kes == found["LOC-FAR-4"].stores_affected == 0
 
 
 def test_cannibalisation_covers_every_site_of_bad_data(spark, corrupted):

@@ -49,12 +49,15 @@ def test_the_slower_of_two_writers_is_refused(spark, layer):
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, layer):
     tens = F.expr("string(id div 10)")
     with layer.change() as first:
-        first.append("t", spark.range(0, 30, 5), tens)
+        first.replace_partitions(spark.range(0, 30, 5), F.lit("t"), tens, {"t": []})
+        first.replace("whole", spark.range(1))
     with layer.change() as second:
-        second.replace_partitions("t", spark.range(11, 12), tens, replaced=["1", "2"])
+        second.replace_partitions(spark.range(11, 12), F.lit("t"), tens, {"t": ["1", "2"]})
+        second.replace("whole", spark.range(2))
     assert ids(layer.snapshot()["t"]) == [0, 5, 11]
     assert ids(second.read("t", ["1", "7"])) == [11]
     assert second.folders("t", ["0"]) == first.folders("t", ["0"])
+    assert layer.superseded_folders() == first.folders("t", ["1", "2"]) + first.folders("whole")
 
 
 def test_one_pass_fills_several_tables_even_empty_ones(spark, layer):
