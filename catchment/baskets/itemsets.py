@@ -22,12 +22,16 @@ MAX_SMALL_BASKET = 48
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets reduced to their frequent products, which are numbered from the rarest."""
+    """Baskets reduced to their frequent products.
+
+    ``products`` numbers each ``product_id`` as an ``item``, from the rarest, and counts its
+    ``baskets``. ``contents`` has the sorted ``items`` of each ``basket`` that holds several.
+    """
 
     total: int
     min_count: int
-    products: DataFrame  # item, product_id, baskets
-    contents: DataFrame  # basket, items (sorted)
+    products: DataFrame
+    contents: DataFrame
 
     @classmethod
     def from_lines(cls, pos: DataFrame, min_baskets: int, one_in: int) -> "Baskets":
@@ -168,9 +172,10 @@ def _occurrences(sets: DataFrame, shorter: DataFrame, items: DataFrame) -> DataF
     extensions = sets.selectExpr(
         "members", "slice(members, 1, size(members) - 1) AS stem", "element_at(members, -1) AS item"
     )
+    last_items = items.join(extensions, "item", "semi")
     return (
         shorter.withColumnRenamed("members", "stem")
         .join(extensions, "stem")
-        .join(items, ["basket", "item"], "semi")
+        .join(last_items, ["basket", "item"], "semi")
         .select("basket", "members")
     )

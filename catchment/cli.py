@@ -109,6 +109,13 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small folders that loads and streams have added to a layer."""
+    with warehouse.layer(options.layer).change() as change:
+        for table in change:
+            change.compact(table)
+
+
 def _superseded(warehouse: Warehouse, options: Namespace) -> None:
     """List the folders of a layer that its latest version no longer uses."""
     print(*warehouse.layer(options.layer).superseded_folders(), sep="\n")
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_bronze)("--source", required=True, help="the folder with one <table>.csv per source")
     command(_silver, dated=True)("--debug", action="store_true", help="log what needs repair")
     command(_quality, dated=True)("--layer", choices=("bronze", "silver"), help="check only this")
+    command(_compact)("layer", help="such as merged_pos; stop its stream first")
     command(_superseded)("layer", help="such as bronze, silver or gold")
 
     option = command(_gold, dated=True)

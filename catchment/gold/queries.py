@@ -10,54 +10,54 @@ from catchment.gold.market_gaps import COVERAGE_COLUMNS
 from catchment.gold.stores import sales_profile
 from catchment.gold.tables import SILVER_INPUTS, county_profile, county_structure
 from catchment.plans.gold_refresh import control_totals, refresh_gold
-from catchment.plans.layers import Layers, open_layers
+from catchment.plans.layers import open_layers
 from catchment.sources.warehouse import Warehouse
 
 
 def gold_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild all seven marts from stored silver; return their row counts and control totals."""
-    layers = open_layers(spark, folder)
-    silver = layers.stored_silver(SILVER_INPUTS)
-    return control_totals(refresh_gold(silver, Warehouse(spark, output).gold, layers.as_of))
+    layers, warehouse = open_layers(spark, folder), Warehouse(spark, output)
+    silver = layers.stored_silver(warehouse, SILVER_INPUTS)
+    return control_totals(refresh_gold(silver, warehouse.gold, layers.as_of))
 
 
 def gold_customer_value(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return every buying customer's scores, value tier, payment mix and flags."""
-    return _replace_mart(open_layers(spark, folder), output, "customer_value")
+    return _replace_mart(spark, folder, output, "customer_value")
 
 
 def gold_dim_county(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return every county's attractiveness, readiness, risk and expansion priority."""
-    return _replace_mart(open_layers(spark, folder), output, "dim_county")
+    return _replace_mart(spark, folder, output, "dim_county")
 
 
 def gold_store_performance(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store and return every selling store's figures against its county and the chain."""
-    return _replace_mart(open_layers(spark, folder, reuses_sales=True), output, "store_performance")
+    return _replace_mart(spark, folder, output, "store_performance", reuses_sales=True)
 
 
 def gold_store_monthly(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return transactions, revenue and units per store and month."""
-    return _replace_mart(open_layers(spark, folder), output, "store_monthly")
+    return _replace_mart(spark, folder, output, "store_monthly")
 
 
 def gold_location_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return every candidate site's scores and whether to open there."""
-    return _replace_mart(open_layers(spark, folder), output, "location_scoring")
+    return _replace_mart(spark, folder, output, "location_scoring")
 
 
 def gold_market_gap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return every county's opportunity score and recommended action."""
-    return _replace_mart(open_layers(spark, folder, reuses_sales=True), output, "market_gap")
+    return _replace_mart(spark, folder, output, "market_gap", reuses_sales=True)
 
 
 def gold_competitive_intensity(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store and return every county's competitive pressure, entry barrier and strategy."""
-    return _replace_mart(open_layers(spark, folder), output, "competitive_intensity")
+    return _replace_mart(spark, folder, output, "competitive_intensity")
 
 
 def county_market_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +94,9 @@ def site_format_potential(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _replace_mart(layers: Layers, output: str | None, name: str) -> DataFrame:
-    gold = Warehouse(layers.spark, output).gold
+def _replace_mart(
+    spark: SparkSession, folder: str, output: str | None, name: str, reuses_sales: bool = False
+) -> DataFrame:
+    layers = open_layers(spark, folder, reuses_sales=reuses_sales)
+    gold = Warehouse(spark, output).gold
     return refresh_gold(layers.silver, gold, layers.as_of, marts=[name])[name]

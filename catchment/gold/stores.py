@@ -37,6 +37,20 @@ BENCHMARK_COLUMNS = (
 )
 
 
+def per_basket(pos: DataFrame, *kept: str) -> DataFrame:
+    """Till lines added up per basket, store, customer, day and any ``kept`` columns.
+
+    Spark copies its input once for every distinct count that it is asked for. Jobs with several
+    start from these rows, which are about a fifth as many as the lines.
+    """
+    keys = ("transaction_id", "store_id", "customer_id", sale_day().alias("day"), *kept)
+    return pos.groupBy(*keys).agg(
+        F.sum("final_price_kes").alias("revenue"),
+        F.count("final_price_kes").alias("priced_lines"),
+        F.sum("quantity").alias("units"),
+    )
+
+
 def store_monthly(pos: DataFrame, stores: DataFrame) -> DataFrame:
     """Transactions, revenue and units per store and calendar month, over all its lines."""
     months = pos.groupBy(
@@ -64,21 +78,20 @@ def sales_profile(pos: DataFrame, stores: DataFrame, as_of: date) -> DataFrame:
 
     Anonymous lines still count for the opening date: they show that the store was open.
     """
-    measured = ("transaction_id", "customer_id", "final_price_kes", "quantity")
-    lines = pos.select(
+    measured = ("day", "transaction_id", "customer_id", "revenue", "priced_lines", "units")
+    baskets = per_basket(pos).select(
         "store_id",
-        sale_day().alias("any_sale_day"),
-        F.when(is_identified(), sale_day()).alias("sale_day"),
+        F.col("day").alias("any_sale_day"),
         *(F.when(is_identified(), F.col(name)).alias(name) for name in measured),
     )
-    totals = lines.groupBy("store_id").agg(
+    totals = baskets.groupBy("store_id").agg(
         F.date_sub(F.min("any_sale_day"), DAYS_FROM_OPENING_TO_FIRST_SALE).alias("opening_date"),
         F.count_distinct("transaction_id").alias("total_transactions"),
-        money_sum("final_price_kes").alias("total_revenue_kes"),
-        mean("final_price_kes").alias("avg_transaction_value"),
+        money_sum("revenue").alias("total_revenue_kes"),
+        ratio(F.sum("revenue"), F.sum("priced_lines")).alias("avg_transaction_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.max("sale_day").alias("last_transaction_date"),
-        F.sum("quantity").alias("units"),
+        F.max("day").alias("last_transaction_date"),
+        F.sum("units").alias("units"),
     )
     return stores.join(totals.where("unique_customers > 0"), "store_id").select(
         "store_id",

@@ -13,4 +13,4 @@ def warehouse_legacy_parity(
     """Per silver and gold column, how many rows the old warehouse's quirks change, and why."""
     layers = open_layers(spark, folder)
     workspace = Warehouse(spark, output)
-    return check_parity(layers.bronze, layers.stored_silver(), workspace, layers.as_of)
+    return check_parity(layers.bronze, layers.stored_silver(workspace), workspace, layers.as_of)

@@ -29,17 +29,13 @@ def conform(
     A column with a rule takes the rule's value. Any other is read as its declared type, with
     ``number_default`` for unreadable numbers.
     """
-    rules = rules or {}
-    columns = []
-    for name, data_type in SILVER_COLUMNS[table].items():
-        if name in rules:
-            columns.append(rules[name].cast(data_type).alias(name))
-        elif data_type == "string":
-            columns.append(name)
-        else:
-            columns.append(read_as(name, data_type, number_default).alias(name))
-    raw_row = F.struct(*RAW_COLUMNS[raw_name(table)])
-    return rows.select(*columns, raw_row.alias(RAW_ROW), F.lit(None).cast("string").alias(REASON))
+    types, values = SILVER_COLUMNS[table], dict(rules or {})
+    for name, data_type in types.items():
+        if name not in values and data_type != "string":
+            values[name] = read_as(name, data_type, number_default)
+    values[RAW_ROW] = F.expr(f"struct({', '.join(RAW_COLUMNS[raw_name(table)])})")
+    typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items())
+    return rows.withColumns(values).selectExpr(*typed, RAW_ROW, f"string(NULL) AS {REASON}")
 
 
 def quarantine_where(screened: DataFrame, reasons: Mapping[str, Column]) -> DataFrame:

@@ -37,18 +37,19 @@ SALES_COLUMNS = (
 class Layers:
     """The tables of the three layers by name, and the date that they describe."""
 
-    spark: SparkSession
     bronze: Tables
     silver: Tables
     gold: Tables
     as_of: date
     stored_marts: frozenset[str]
 
-    def stored_silver(self, tables: tuple[str, ...] = tuple(SILVER_COLUMNS)) -> Tables:
-        """Stored silver tables with their quarantines, loaded into a new folder if need be."""
+    def stored_silver(
+        self, warehouse: Warehouse, tables: tuple[str, ...] = tuple(SILVER_COLUMNS)
+    ) -> Tables:
+        """Stored silver tables with their quarantines, loaded into ``warehouse`` if need be."""
         if all(quarantine_name(table) in self.silver for table in tables):
             return self.silver
-        return load_silver(self.bronze, Warehouse(self.spark).silver, self.as_of, tables=tables)
+        return load_silver(self.bronze, warehouse.silver, self.as_of, tables=tables)
 
     def buying_customers(self) -> DataFrame:
         """Customers with their purchase totals: the stored mart, else just those totals."""
@@ -92,4 +93,4 @@ def open_layers(spark: SparkSession, folder: str, *, reuses_sales: bool = False)
     silver = ChainMap(stored_silver, staged, derived)
     stored_marts = stored_gold if stored_gold.notes.get("as_of") == as_of.isoformat() else {}
     gold = ChainMap(stored_marts, derive_gold(silver, as_of))
-    return Layers(spark, bronze, silver, gold, as_of, frozenset(stored_marts))
+    return Layers(bronze, silver, gold, as_of, frozenset(stored_marts))

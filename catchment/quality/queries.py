@@ -107,6 +107,6 @@ def _before_and_after(
 
 
 def _assess(spark: SparkSession, folder: str, output: str | None) -> Snapshot:
-    layers = open_layers(spark, folder)
-    checked = both_layers(layers.bronze, layers.stored_silver(SILVER_INPUTS), layers.as_of)
-    return assess_quality(checked, Warehouse(spark, output).quality)
+    layers, warehouse = open_layers(spark, folder), Warehouse(spark, output)
+    silver = layers.stored_silver(warehouse, SILVER_INPUTS)
+    return assess_quality(both_layers(layers.bronze, silver, layers.as_of), warehouse.quality)

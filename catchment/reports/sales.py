@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from catchment.functions.measures import holds, mean, money_sum, percent, ratio
 from catchment.functions.months import month_number, month_number_of
-from catchment.functions.sales import sale_day
 from catchment.functions.text import county_key
+from catchment.gold.stores import per_basket
 from catchment.operators.ranking import overall, rank_by, top_rows
 
 UNLISTED_PRODUCT_NAME = "Generic Product"
@@ -19,16 +19,15 @@ def monthly_by_county(pos: DataFrame, as_of: date) -> DataFrame:
 
     The latest month is the last one with sales up to ``as_of``; misdated lines lie beyond it.
     """
-    totals = pos.groupBy(
-        county_key("store_county"),
-        F.year(sale_day()).alias("year"),
-        F.month(sale_day()).alias("month"),
-    ).agg(
+    months = per_basket(pos, "store_county").groupBy(
+        county_key("store_county"), F.year("day").alias("year"), F.month("day").alias("month")
+    )
+    totals = months.agg(
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.count_distinct("store_id").alias("store_count"),
-        money_sum("final_price_kes").alias("total_revenue_kes"),
-        mean("final_price_kes").alias("avg_transaction_value_kes"),
+        money_sum("revenue").alias("total_revenue_kes"),
+        ratio(F.sum("revenue"), F.sum("priced_lines")).alias("avg_transaction_value_kes"),
     )
     month = month_number_of(F.col("year"), F.col("month"))
     latest = overall(F.max(F.when(month <= month_number(as_of), month)))

@@ -97,17 +97,22 @@ def silver_load_probes(spark: SparkSession, folder: str, output: str | None = No
     return diagnostics.load_probes(bronze["products_raw"], bronze["hr_raw"])
 
 
-def silver_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Type, row count and null count of every silver column; logs five rows of each table."""
-    silver = open_layers(spark, folder).stored_silver()
-    for row in diagnostics.example_rows(silver).collect():
+def silver_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Type, rows and nulls of every silver column; stores and logs five rows of each table."""
+    warehouse = Warehouse(spark, output)
+    silver = open_layers(spark, folder).stored_silver(warehouse)
+    stored = warehouse.layer("diagnostics").store(examples=diagnostics.example_rows(silver))
+    for row in stored["examples"].collect():
         log.info("Example of %s: %s", row.table_name, row.example)
     return diagnostics.profile(silver)
 
 
-def silver_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+def silver_quarantine_summary(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """How many rows each silver table set aside, by reason."""
-    return diagnostics.quarantine_summary(open_layers(spark, folder).stored_silver())
+    silver = open_layers(spark, folder).stored_silver(Warehouse(spark, output))
+    return diagnostics.quarantine_summary(silver)
 
 
 def _replace_table(spark: SparkSession, folder: str, output: str | None, table: str) -> DataFrame:

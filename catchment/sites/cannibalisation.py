@@ -9,6 +9,9 @@ revenue are open to a new store:
 * what everyone else, anonymous shoppers included, spends at the county's stores. They have made
   the trip already, so it competes for that by floor size alone.
 
+Its share of both pools is the revenue that is exposed. A store can't take more than it sells, so
+what is cannibalised is that, up to the site's own revenue potential.
+
 Customers and own stores are known only by county, so they stand at its centre. The estimate is
 for comparing sites; it has not been calibrated on real openings.
 """
@@ -57,18 +60,25 @@ def estimate_cannibalisation(silver: Tables, as_of: date) -> DataFrame:
         return F.struct(lost.alias("loss"), store.store_id.alias("store_id"))
 
     losses = F.filter(F.transform("stores", loss_of), lambda store: store.loss > 0)
-    taken = or_zero(F.aggregate("losses", F.lit(0.0), lambda total, store: total + store.loss))
+    drawn = or_zero(F.aggregate("losses", F.lit(0.0), lambda total, store: total + store.loss))
     potential = F.col("estimated_monthly_potential_kes")
-    return shares.withColumn("losses", losses).select(
-        "location_id",
-        "county_key",
-        potential,
-        taken.alias("cannibalised_monthly_kes"),
-        (potential - taken).alias("net_new_monthly_kes"),
-        ratio(taken, potential).alias("cannibalisation_rate"),
-        or_zero(F.array_size("losses")).alias("stores_affected"),
-        F.array_max("losses").store_id.alias("most_affected_store_id"),
-        F.array_max("losses").loss.alias("most_affected_loss_kes"),
+    taken = F.least("drawn", F.greatest(as_double(potential), F.lit(0)))
+    hardest_hit = F.when(taken > 0, F.array_max("losses"))
+    return (
+        shares.withColumn("losses", losses)
+        .withColumn("drawn", drawn)
+        .select(
+            "location_id",
+            "county_key",
+            potential,
+            F.col("drawn").alias("exposed_monthly_kes"),
+            taken.alias("cannibalised_monthly_kes"),
+            (potential - taken).alias("net_new_monthly_kes"),
+            ratio(taken, potential).alias("cannibalisation_rate"),
+            F.when(taken > 0, F.size("losses")).otherwise(0).alias("stores_affected"),
+            hardest_hit.store_id.alias("most_affected_store_id"),
+            (taken * ratio(hardest_hit.loss, "drawn")).alias("most_affected_loss_kes"),
+        )
     )
 
 

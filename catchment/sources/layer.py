@@ -132,6 +132,15 @@ class Change(Snapshot):
         # Rebalancing gives each partition few files, and still splits a large one over tasks.
         self._write_routed(routed.hint("rebalance", _PART), dict.fromkeys(replaced, rows.columns))
 
+    def compact(self, table: str) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        partitions = self._manifest["tables"][table]["partitions"]
+        for value, paths in partitions.items():
+            if len(paths) > 1:
+                path = self._new_path(table)
+                self.read(table, [value]).hint("rebalance").write.parquet(f"{self.folder}/{path}")
+                partitions[value] = [path]
+
     def drop(self, *tables: str) -> None:
         """Leave tables out of the new version; earlier versions keep their files."""
         for table in tables:

@@ -1,16 +1,21 @@
 """Whole sets of extracts for tests: as given, or deliberately corrupted."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.sql import Row, SparkSession
 
 from catchment.business import DEFAULT_AS_OF
+from catchment.catalog import QUERIES
 from catchment.plans.gold_refresh import refresh_gold
 from catchment.plans.silver_load import load_silver
+from catchment.session import MAX_CONCURRENT_JOBS
+from catchment.sources import queries as line_loads
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS
 from catchment.sources.tables import read_extracts
 from catchment.sources.warehouse import Warehouse
@@ -66,6 +71,22 @@ class Dataset:
         refresh_gold(silver, warehouse.gold, DEFAULT_AS_OF)
         return warehouse
 
+    def run_selected(self, request: pytest.FixtureRequest, test: str) -> dict[str, Future]:
+        """The columns and rows of each query that ``test`` is selected for, by its ``name``.
+
+        On small data a query mostly waits for itself, so running them together is much faster.
+        """
+        stored = self.warehouse.folder
+        items = (item for item in request.session.items if item.originalname == test)
+        names = dict.fromkeys(item.callspec.params["name"] for item in items)
+
+        def run(name: str) -> tuple[list[str], list[Row]]:
+            rows = QUERIES[name](self.spark, self.extracts if hasattr(line_loads, name) else stored)
+            return rows.columns, rows.collect()
+
+        with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+            return {name: pool.submit(run, name) for name in names}
+
 
 def write_corrupted_copy(source: Path, target: Path, seed: int, rate: float = 0.04) -> None:
     """Copy extracts with cells spoilt at random, and with exact and altered repeats of rows."""

@@ -38,3 +38,14 @@ def test_gold_can_be_built_on_merged_lines(spark, raw, sample, tmp_path):
     main(["gold", warehouse.folder, "--daily", "--prefer", "merged_pos"], spark)
     scored = warehouse.gold.snapshot()["customer_value"].collect()
     assert [(row.customer_id, row.total_spend_kes) for row in scored] == [(customer, 10)]
+
+
+def test_compacting_keeps_the_rows_and_supersedes_the_small_folders(spark, tmp_path, capsys):
+    layer = Warehouse(spark, str(tmp_path)).layer("appended")
+    with layer.change() as appended:
+        for start in (0, 2):
+            appended.append("t", spark.range(start, start + 2))
+    main(["compact", str(tmp_path), "appended"], spark)
+    main(["superseded", str(tmp_path), "appended"], spark)
+    assert sorted(row.id for row in layer.snapshot()["t"].collect()) == [0, 1, 2, 3]
+    assert sorted(capsys.readouterr().out.split()) == sorted(appended.folders("t"))

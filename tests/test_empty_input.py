@@ -3,7 +3,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from catchment.catalog import QUERIES
 from tests.datasets import Dataset
 
 ROWS_WITHOUT_DATA = {
@@ -32,14 +31,14 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty(spark, data_dir, tmp_path_factory):
+def outcomes(request, spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for path in (data_dir / "sf0.001").glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return Dataset(spark, folder)
+    return Dataset(spark, folder).run_selected(request, "test_query_without_data")
 
 
 @pytest.mark.parametrize("name", ROWS_WITHOUT_DATA)
-def test_query_without_data(spark, empty, name):
-    folder = empty.extracts if name == "pos_csv_ingest" else empty.warehouse.folder
-    assert len(QUERIES[name](spark, folder).collect()) == ROWS_WITHOUT_DATA[name]
+def test_query_without_data(outcomes, name):
+    _, rows = outcomes[name].result()
+    assert len(rows) == ROWS_WITHOUT_DATA[name]

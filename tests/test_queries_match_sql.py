@@ -4,7 +4,6 @@ import duckdb
 import pytest
 
 from catchment.catalog import QUERIES
-from catchment.sources import queries as line_loads
 from catchment.sql_definitions import load_definitions, standalone_sql
 from tests.sql_check import assert_same_rows
 
@@ -12,12 +11,19 @@ DEFINITIONS = load_definitions()
 STATED = [name for name in QUERIES if name in DEFINITIONS]
 
 
+@pytest.fixture(scope="module", params=["sample", "corrupted"])
+def dataset(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, dataset):
+    return dataset.run_selected(request, "test_query_on_a_warehouse")
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["sample", "corrupted"])
-def test_query_on_a_warehouse(spark, request, data, name):
-    dataset = request.getfixturevalue(data)
-    folder = dataset.extracts if hasattr(line_loads, name) else dataset.warehouse.folder
-    dataset.answers.check(name, QUERIES[name](spark, folder))
+def test_query_on_a_warehouse(dataset, outcomes, name):
+    assert_same_rows(*outcomes[name].result(), *dataset.answers.result(name))
 
 
 @pytest.mark.parametrize(

@@ -126,9 +126,9 @@ def test_a_grid_too_far_from_the_equator_is_refused():
 
 
 def test_cannibalisation_grows_with_size_and_falls_with_distance(raw):
-    def site(number, size, latitude, county="North"):
-        place = {"latitude": latitude, "longitude": 36, "county": county}
-        return place | {"location_id": f"LOC-NOR-{number}", "property_size_sqm": size}
+    def site(number, **values):
+        usual = {"latitude": 1, "longitude": 36, "estimated_daily_traffic": 9}
+        return usual | {"location_id": f"LOC-NOR-{number}", "property_size_sqm": 100} | values
 
     silver = raw.silver(
         gis_counties=[{"county_id": "K1", "county_name": "North", "latitude": 1, "longitude": 36}],
@@ -139,7 +139,13 @@ def test_cannibalisation_grows_with_size_and_falls_with_distance(raw):
             {"customer_id": "ANONYMOUS", "final_price_kes": 240},
             {"customer_id": "C1", "final_price_kes": 9999, "transaction_date": "2024-12-31"},
         ],
-        gis_locations=[site(1, 100, 1), site(2, 300, 1), site(3, 100, 2), site(4, 100, 1, "Far")],
+        gis_locations=[
+            site(1),
+            site(2, property_size_sqm=300),
+            site(3, latitude=2),
+            site(4, county="Far"),
+            site(5, estimated_daily_traffic=0),
+        ],
     )
     found = by_key(estimate_cannibalisation(silver, DEFAULT_AS_OF), "location_id")
     twin, larger, remote = (found[f"LOC-NORT-{n}"].cannibalised_monthly_kes for n in (1, 2, 3))
@@ -147,6 +153,8 @@ def test_cannibalisation_grows_with_size_and_falls_with_distance(raw):
     assert 20 / 2 < remote < twin / 4
     assert found["LOC-NORT-1"].most_affected_store_id == "S1"
     assert found["LOC-FAR-4"].cannibalised_monthly_kes == found["LOC-FAR-4"].stores_affected == 0
+    deserted = found["LOC-NORT-5"]
+    assert (deserted.exposed_monthly_kes, deserted.cannibalised_monthly_kes) == (twin, 0)
 
 
 def test_cannibalisation_covers_every_site_of_bad_data(spark, corrupted):
@@ -154,4 +162,6 @@ def test_cannibalisation_covers_every_site_of_bad_data(spark, corrupted):
     found = by_key(rows, "location_id")
     assert found.keys() == {row[0] for row in corrupted.answers.result("silver_gis_locations")[1]}
     for row in found.values():
-        assert 0 <= (row.most_affected_loss_kes or 0) <= row.cannibalised_monthly_kes < np.inf
+        assert 0 <= (row.most_affected_loss_kes or 0) <= row.cannibalised_monthly_kes
+        assert row.cannibalised_monthly_kes <= row.exposed_monthly_kes < np.inf
+        assert (row.cannibalisation_rate or 0) <= 1
