@@ -1,6 +1,6 @@
 """The marts and their building blocks, run on a folder of extracts or on a warehouse.
 
-Jobs that store tables do so in the warehouse folder ``output``; by default in a new one.
+Jobs that store tables do so in the warehouse folder ``output``; by default in a temporary one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,6 @@
 """The models, run on a warehouse or on a folder of extracts.
 
-Each stores what it fitted in the warehouse folder ``output``; by default in a new one.
+Each stores what it fitted in the warehouse folder ``output``; by default in a temporary one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,7 +1,7 @@
 """The quality checks, run on a folder of extracts or on a warehouse.
 
 Each ``dq_`` query reports on bronze and on silver, to show what cleaning changed. Jobs that store
-tables do so in the warehouse folder ``output``; by default in a new one.
+tables do so in the warehouse folder ``output``; by default in a temporary one.
 """
 
 from collections.abc import Callable

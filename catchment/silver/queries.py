@@ -1,6 +1,6 @@
 """The cleaning jobs, run on a folder of extracts or on a warehouse's bronze layer.
 
-Jobs that store tables do so in the warehouse folder ``output``; by default in a new one.
+Jobs that store tables do so in the warehouse folder ``output``; by default in a temporary one.
 """
 
 import logging

@@ -52,6 +52,9 @@ class StoragePath:
         """Delete this path and all below it. Only for paths that this process made."""
         self._store.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        """Delete this path when the application ends. Only for paths that this process made."""
+    def make_temporary_folder(self) -> None:
+        """Create a new folder here that is deleted when the application exits."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)

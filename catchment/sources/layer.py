@@ -107,7 +107,7 @@ class Change(Snapshot):
         """Replace several tables in one pass over ``rows``.
 
         ``destination`` names the table of each row, and ``columns`` the columns of each table.
-        Sorting within files lets later filters on ``sort_by`` skip row groups.
+        Sorting within files lets later filters on ``sort_by`` skip most Parquet pages.
         """
         routed = rows.withColumn(_PART, destination).sortWithinPartitions(_PART, *sort_by)
         self.drop(*columns)

@@ -1,6 +1,6 @@
 """Loading the delivered CSV lines that wait in a folder of extracts.
 
-The tables go into the bronze layer of the warehouse folder ``output``; by default of a new one.
+The tables go into the bronze layer of the warehouse folder ``output``; by default a temporary one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

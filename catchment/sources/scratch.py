@@ -1,4 +1,7 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+An application makes one folder of its own there, and removes only that, when it exits.
+"""
 
 import tempfile
 import threading
@@ -11,20 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.sources.files import StoragePath
 
-_choosing_folder = threading.Lock()
+_own_folders: dict[str, str] = {}
+_making_own_folder = threading.Lock()
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("scratch tables", default=None)
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
+    """An unused path that every executor can reach, and that lasts until the application exits."""
+    root = shared_root(spark)
+    with _making_own_folder:
+        if root not in _own_folders:
+            folder = StoragePath(spark, root) / f"catchment-{uuid.uuid4().hex}"
+            folder.make_temporary_folder()
+            _own_folders[root] = str(folder)
+    return f"{_own_folders[root]}/{label}-{uuid.uuid4().hex}"
 
-    A local session without that setting gets a temporary folder that lasts until it exits.
-    """
-    return f"{_shared_root(spark).rstrip('/')}/catchment-{label}-{uuid.uuid4().hex}"
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only in local mode may the machine's own stand in for it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return configured or tempfile.gettempdir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into a shared Parquet table, and return that table.
 
     Use it for a result that is read several times or feeds a loop. Unlike a cache it survives
     the loss of executors and cuts the lineage. It also tells the optimizer the true size, so a
@@ -32,14 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "scratch")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        scope = _made_in_scope.get()
-        if scope is None:
-            StoragePath(spark, folder).remove_at_exit()
-        else:
-            scope.append(StoragePath(spark, folder))
+    if (scope := _made_in_scope.get()) is not None:
+        scope.append(StoragePath(spark, folder))
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -54,17 +65,3 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for table in made:
             table.remove()
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    with _choosing_folder:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="catchment-")
-        StoragePath(spark, temporary).remove_at_exit()
-        context.setCheckpointDir(temporary)
-        return context.getCheckpointDir()

@@ -7,7 +7,7 @@ from catchment.sources.scratch import new_shared_folder
 
 
 class Warehouse:
-    """The layers under one folder; without a folder, under a new one in the checkpoint folder."""
+    """The layers under one folder; by default a temporary one in the checkpoint folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark

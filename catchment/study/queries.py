@@ -1,6 +1,6 @@
 """The expansion study, run on a warehouse or on a folder of extracts.
 
-Jobs that store tables do so in the warehouse folder ``output``; by default in a new one.
+Jobs that store tables do so in the warehouse folder ``output``; by default in a temporary one.
 """
 
 from datetime import date

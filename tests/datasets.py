@@ -30,6 +30,7 @@ BAD_NUMBERS = [
     *(None, "", " 7 ", "7\r", "1\n2", "+3", "-0.004", "-2.5", "0", "0.005", "9.95", "10.04", "1e3"),
     *(".5", "5.", "007", "٣", "1,200", "Ksh 1,200.50", "4.5/5", "999.995", "12345", "2147483648"),
     *("9" * 20, "-" + "9" * 50, "NaN", "0." + "4" * 45),
+    *("9999999999999999.99", "-9999999999999999.99", "2147483647", "-2147483647", "-1"),
 ]
 BAD_DATES = [
     *(None, "", "n/a", " 2024-02-29 ", "2023-02-29", "2024-1-5", "12/31/2025", "31/12/2025"),

@@ -1,5 +1,6 @@
 """Layers change all or nothing, and scratch tables live in the shared folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchment.sources.layer import ConcurrentChangeError
-from catchment.sources.scratch import materialize, new_shared_folder, scratch_scope
+from catchment.sources.scratch import materialize, scratch_scope, shared_root
 
 
 def ids(rows):
@@ -77,11 +78,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     with scratch_scope():
         passing = folder(materialize(spark.range(3)))
         assert passing.exists()
-    assert lasting.parent == passing.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert lasting.parents[1] == Path(shared_root(spark).removeprefix("file:"))
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_can_do_without_a_checkpoint_folder():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_root(session("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_root(session("local[2]", {})) == tempfile.gettempdir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_shared_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+        shared_root(session("yarn", {}))
