@@ -109,7 +109,7 @@ def _with_coverage_gaps(dim_county: DataFrame, pos: DataFrame) -> DataFrame:
             "customer_penetration_rate": per_people("total_customers", people, 100),
             "store_coverage_gap": F.greatest(TARGET_STORES_PER_100K - stores_per_100k, F.lit(0)),
             "customer_penetration_gap": _missing_customers().cast("bigint"),
-            "revenue_gap_kes": as_double(potential) - or_zero("revenue"),
+            "revenue_gap_kes": as_double(potential - or_zero("revenue")),
             "estimated_market_potential_kes": as_double(potential),
             "competitive_intensity": first_match(
                 [(rivals == 0, "Low"), (rivals <= stores, "Moderate")], "High"

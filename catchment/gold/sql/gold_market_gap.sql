@@ -13,13 +13,14 @@ SELECT
     15 * store_coverage_gap + a / 4 + if(g > 0, 3000 * g / population_2023, 0)
         + CASE competitive_intensity WHEN 'Low' THEN 15 WHEN 'Moderate' THEN 7.5 ELSE 0 END
         AS opportunity_score,
-    coalesce(
-        if(store_coverage_gap > 1 AND g > 10000, 'High Priority - Open New Store', NULL),
-        if(store_coverage_gap > 0.5 AND a > 70, 'Medium Priority - Expand Existing', NULL),
-        if(g > 5000 AND competitor_density = 0, 'High Priority - Market Entry', NULL),
-        if(store_coverage_gap > 0 AND a > 70, 'Consider - Market Development', NULL),
-        if(market_saturation > 80, 'Monitor - Market Saturated', 'Maintain - Adequate Coverage'))
-        AS recommended_action,
+    CASE
+        WHEN store_coverage_gap > 1 AND g > 10000 THEN 'High Priority - Open New Store'
+        WHEN store_coverage_gap > 0.5 AND a > 70 THEN 'Medium Priority - Expand Existing'
+        WHEN g > 5000 AND competitor_density = 0 THEN 'High Priority - Market Entry'
+        WHEN store_coverage_gap > 0 AND a > 70 THEN 'Consider - Market Development'
+        WHEN market_saturation > 80 THEN 'Monitor - Market Saturated'
+        ELSE 'Maintain - Adequate Coverage'
+    END AS recommended_action,
     revenue_gap_kes AS revenue_opportunity_kes,
     (store_coverage_gap > 0.5 AND customer_penetration_rate < 20)::INTEGER AS underserved_flag,
     (market_saturation > 80)::INTEGER AS overserved_flag,

@@ -30,7 +30,8 @@ _REPORT_SCHEMA = (
 def upsert_crm_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
     """Upsert one load of raw customer rows, all or nothing; a load applied before is skipped.
 
-    A row is added to ``crm_loads`` with the customers inserted, updated and removed to quarantine.
+    Only the delivered customers are cleaned again, but the table is written anew, as they lie all
+    over it. ``crm_loads`` gets a row with the customers inserted, updated and quarantined.
     """
     stored = layer.snapshot()
     if is_applied(stored, TABLE, load_no):

@@ -29,8 +29,9 @@ CHANGED_IN_LOAD = "changed_in_load"
 def merge_pos_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
     """Merge one load of raw till rows, all or nothing; a load applied before is skipped.
 
-    The table and its quarantine are filed by month of sale, and only the months in which a line
-    changes are rewritten. ``load`` is read several times, so give it stored rows.
+    The table and its quarantine are filed by month of sale. New lines go into new files; a month
+    is rewritten only if one of its stored lines changes. ``load`` is read several times, so give
+    it stored rows. They must all have a line item id and a transaction id.
     """
     stored = layer.snapshot()
     if is_applied(stored, TABLE, load_no):
@@ -40,7 +41,7 @@ def merge_pos_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
 
     with scratch_scope(), layer.change() as change:
         if TABLE in stored:
-            _rewrite_months(change, materialize(_changed_lines(load, stored, load_no)))
+            _apply(change, materialize(_changed_lines(load, stored, load_no)))
         else:
             lines = _compact(clean_pos(load)).withColumns(_stamps(load_no))
             _write_months(change, lines, {TABLE: [], QUARANTINE: []})
@@ -98,8 +99,8 @@ def _touched_baskets(load: DataFrame, stored: Snapshot) -> tuple[DataFrame, Data
     return materialize(in_baskets(_stored_lines(stored, months))), in_baskets(stored[BASKET_DATES])
 
 
-def _rewrite_months(change: Change, changed: DataFrame) -> None:
-    places = changed.select(F.inline(F.array(_place(), "old_place"))).dropna().distinct().collect()
+def _apply(change: Change, changed: DataFrame) -> None:
+    places = changed.select("old_place.*").dropna().distinct().collect()
     months = {
         table: [place.month for place in places if place.table == table]
         for table in (TABLE, QUARANTINE)

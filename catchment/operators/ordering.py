@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ROWS_PER_BLOCK_SETTING = "spark.catchment.rowsPerBlock"
-DEFAULT_ROWS_PER_BLOCK = 250_000
+DEFAULT_ROWS_PER_BLOCK = 50_000
+
+# Blocks reach tasks by hashing, which balances well only if a task can take several. A table of
+# no more blocks than this fits one task whatever its groups, and is not sampled.
+BLOCKS_PER_TASK = 8
 
 # Bounds the cut points that are collected, and the block summaries that are broadcast.
 MAX_CUTS = 20_000
@@ -46,7 +50,7 @@ class Ordering:
         configured = rows.sparkSession.conf.get(ROWS_PER_BLOCK_SETTING, None)
         total = rows.count()
         block_rows = max(int(configured or DEFAULT_ROWS_PER_BLOCK), total // MAX_CUTS)
-        if total <= 2 * block_rows:
+        if total <= BLOCKS_PER_TASK * block_rows:
             return cls(group, order, None)
 
         step = min(_SAMPLES_PER_BLOCK, block_rows)

@@ -97,6 +97,7 @@ def shortlists(gold: Tables) -> DataFrame:
 
 def plan_summary(market_gap: DataFrame) -> DataFrame:
     """Stores needed, revenue opportunity and saturation per action and per rivalry class."""
+    exact_opportunity = F.col("revenue_opportunity_kes").cast("decimal(38,4)")
     return summarise_by(
         market_gap,
         {name: F.col(name) for name in ("recommended_action", "competitive_intensity")},
@@ -104,7 +105,7 @@ def plan_summary(market_gap: DataFrame) -> DataFrame:
         F.count_if(F.col("overserved_flag") == 1).alias("overserved_counties"),
         mean("market_saturation").alias("avg_saturation"),
         F.sum("estimated_new_stores_needed").alias("total_new_stores_needed"),
-        F.sum("revenue_opportunity_kes").alias("total_revenue_opportunity"),
+        as_double(F.sum(exact_opportunity)).alias("total_revenue_opportunity"),
     )
 
 

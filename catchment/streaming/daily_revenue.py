@@ -16,7 +16,7 @@ from catchment.functions.months import month_text
 from catchment.functions.parsing import MONEY, read_number, read_timestamp
 from catchment.incremental.loads import is_applied, record_applied
 from catchment.session import run_concurrently
-from catchment.sources.layer import Layer, Snapshot
+from catchment.sources.layer import Layer
 from catchment.sources.scratch import materialize
 from catchment.streaming.till_feed import write_batches
 
@@ -54,9 +54,15 @@ def _add_batch(sales: DataFrame, layer: Layer, load_no: int) -> None:
         return
     month = month_text("sale_date")
     distinct = materialize(sales.groupBy(*sales.columns).agg(F.count("*").alias("copies")))
-    months = [row[0] for row in distinct.select(month).distinct().collect()]
-
-    fresh = _not_counted_yet(distinct.where("NOT is_late").select(_LINE), stored, months)
+    months, first_id, last_id = distinct.agg(
+        F.collect_set(month), F.min("line_item_id"), F.max("line_item_id")
+    ).first()
+
+    fresh = distinct.where("NOT is_late").select(_LINE)
+    if COUNTED_LINES in stored:
+        # Ids rise over time, so this range skips the files of older batches.
+        in_span = F.col("line_item_id").between(F.lit(first_id), F.lit(last_id))
+        fresh = materialize(_without(fresh, stored.read(COUNTED_LINES, months).where(in_span)))
     additions = fresh.selectExpr(*_DAY, "1 AS line_count", "amount AS revenue_kes")
     late = distinct.where("is_late").selectExpr(*_DAY, "copies AS late_rows")
     parts = additions.unionByName(late, allowMissingColumns=True)
@@ -74,12 +80,8 @@ def _add_batch(sales: DataFrame, layer: Layer, load_no: int) -> None:
         record_applied(change, TABLE, load_no)
 
 
-def _not_counted_yet(lines: DataFrame, stored: Snapshot, months: list[str]) -> DataFrame:
-    if COUNTED_LINES not in stored:
-        return lines
-    counted = stored.read(COUNTED_LINES, months)
-    same_line = [lines[name].eqNullSafe(counted[name]) for name in _LINE]
-    return materialize(lines.join(counted, same_line, "anti"))
+def _without(lines: DataFrame, counted: DataFrame) -> DataFrame:
+    return lines.join(counted, [lines[name].eqNullSafe(counted[name]) for name in _LINE], "anti")
 
 
 def _daily_totals(parts: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def test_late_rows_move_remove_and_refill_lines_and_leave_other_months_alone(raw
         line("undated", "T3", "2024-06-01"),
         line("leaves-basket", "T9", "2024-05-01"),
         line("resent", "T5", "2024-09-02"),
+        line("new", "T6", "2024-09-03"),
     )
     before = merge_pos_load(first, layer, 1)
     merge_pos_load(second, layer, 2)
@@ -77,10 +78,11 @@ def test_late_rows_move_remove_and_refill_lines_and_leave_other_months_alone(raw
         "leaves-basket": (5, 2),
         "loses-customer": (5, 2),
         "resent": (9, 1),
+        "new": (9, 2),
     }
     assert lines["loses-customer"].customer_id is None
     assert [row.line_item_id for row in after["pos_quarantine"].collect()] == ["spoilt"]
-    assert after.folders("pos", ["2024-09"]) == before.folders("pos", ["2024-09"])
+    assert after.folders("pos", ["2024-09"])[:1] == before.folders("pos", ["2024-09"])
 
 
 def test_a_failed_merge_changes_nothing_and_a_repeated_one_is_skipped(raw, layer, monkeypatch):
