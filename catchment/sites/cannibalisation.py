@@ -71,6 +71,8 @@ def estimate_cannibalisation(silver: Tables, as_of: date) -> DataFrame:
             "location_id",
             "county_key",
             potential,
+            "resident_share",
+            "visitor_share",
             F.col("drawn").alias("exposed_monthly_kes"),
             taken.alias("cannibalised_monthly_kes"),
             (potential - taken).alias("net_new_monthly_kes"),
