@@ -156,7 +156,10 @@ def _with_later_items(contents: DataFrame) -> DataFrame:
 
 
 def _count_pairs(items: DataFrame) -> DataFrame:
+    # No item is null, but joins on the counts would add this filter to their own copy of the plan
+    # only, and Spark would then enumerate the pairs twice.
     pairs = items.select("first", F.explode("later").alias("second"))
+    pairs = pairs.where("first IS NOT NULL AND second IS NOT NULL")
     return pairs.groupBy("first", "second").agg(F.count("*").alias("baskets"))
 
 
