@@ -5,14 +5,11 @@ in MapReduce and Beyond" (2014). It never adds edges, and the number of steps gr
 logarithm of a component's size, however long its chains.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.sources.scratch import materialize
 
-# Steps are cheaper than storing and testing their result, so several run in one job.
-_STEPS_PER_JOB = 3
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for two columns of node ids; a component's id is its smallest node.
@@ -20,40 +17,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Those smallest nodes are left out, like nodes without edges: a node that is not listed is its
     own component.
     """
-    links = edges.toDF("node", "other").where("node <> other")
+    links = (
+        edges.toDF("one", "two")
+        .where("one <> two")
+        .selectExpr("greatest(one, two) AS node", "least(one, two) AS other")
+    )
     while True:
-        for _ in range(_STEPS_PER_JOB):
-            links = _small_star(_large_star(links))
         links = materialize(links.distinct())
         if _are_stars(links):
             return links.toDF("node", "component")
+        links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
-    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    return (
-        _with_smallest_neighbour(both_ways)
-        .where("other > node")
-        .selectExpr("other AS node", "least(node, smallest) AS other")
+    smallest = _smallest_neighbours(links).withColumnRenamed("node", "other")
+    return links.join(smallest, "other", "left").selectExpr(
+        "node", "coalesce(smallest, other) AS other"
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    return _with_smallest_neighbour(links).selectExpr(
+    return links.join(_smallest_neighbours(links), "node").selectExpr(
         "if(other = smallest, node, other) AS node", "smallest AS other"
     )
 
 
-def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    neighbours = Window.partitionBy("node").orderBy("other")
-    return links.select(
-        "node",
-        "other",
-        F.first("other").over(neighbours).alias("smallest"),
-        F.lag("other").over(neighbours).alias("previous"),
-    ).where("other IS DISTINCT FROM previous")
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Stored, so that Spark can broadcast it if small and else split the join on a hub's links."""
+    return materialize(links.groupBy("node").agg(F.min("other").alias("smallest")))
 
 
 def _are_stars(links: DataFrame) -> bool:
