@@ -19,6 +19,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute location, with the scheme of its file system."""
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._store.exists(self._path)
@@ -52,9 +56,13 @@ class StoragePath:
         """Delete this path and all below it. Only for paths that this process made."""
         self._store.delete(self._path, True)
 
+    def make_folder(self) -> None:
+        """Create a folder here, unless there is one."""
+        self._store.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder here that is deleted when the application exits."""
         if self.exists():
             raise FileExistsError(str(self))
-        self._store.mkdirs(self._path)
+        self.make_folder()
         self._store.deleteOnExit(self._path)

@@ -6,9 +6,10 @@ An application makes one folder of its own there, and removes only that, when it
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,22 +47,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     the loss of executors and cuts the lineage. It also tells the optimizer the true size, so a
     join broadcasts the table only if it is small and can otherwise split its skewed partitions.
     """
-    spark = rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
-    if (scope := _made_in_scope.get()) is not None:
-        scope.append(StoragePath(spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(_made_in_scope.get(), rows)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the block's materialized tables when it ends, so that streams don't pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the block's materialized tables when it ends, so that they don't pile up.
+
+    The block is given a function like ``materialize`` for the results that must outlast it.
+    """
+    keep = partial(_store, _made_in_scope.get())
     made: list[StoragePath] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for table in made:
             table.remove()
+
+
+def _store(scope: list[StoragePath] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_shared_folder(spark, "scratch")
+    if scope is not None:
+        scope.append(StoragePath(spark, folder))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
