@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from catchment.sources.scratch import materialize
 
+_TASK_LINKS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for two columns of node ids; a component's id is its smallest node.
@@ -22,37 +24,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where("one <> two")
         .selectExpr("greatest(one, two) AS node", "least(one, two) AS other")
     )
-    while True:
-        links = materialize(links.distinct())
-        if _are_stars(links):
-            return links.toDF("node", "component")
-        links = _small_star(_large_star(links))
+    links = materialize(links.distinct())
+    # No step adds links, so their number now tells how many tasks are worth starting.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, links.count() // _TASK_LINKS)
+    while not _are_stars(links, tasks):
+        stepped = _small_star(_large_star(links, tasks), tasks)
+        links = materialize(stepped.distinct().coalesce(tasks))
+    return links.toDF("node", "component")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("node", "other")
+    smallest = _smallest_neighbours(links, tasks).withColumnRenamed("node", "other")
     return links.join(smallest, "other", "left").selectExpr(
         "node", "coalesce(smallest, other) AS other"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    return links.join(_smallest_neighbours(links), "node").selectExpr(
+    return links.join(_smallest_neighbours(links, tasks), "node").selectExpr(
         "if(other = smallest, node, other) AS node", "smallest AS other"
     )
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
+def _smallest_neighbours(links: DataFrame, tasks: int) -> DataFrame:
     """Stored, so that Spark can broadcast it if small and else split the join on a hub's links."""
-    return materialize(links.groupBy("node").agg(F.min("other").alias("smallest")))
+    return materialize(links.groupBy("node").agg(F.min("other").alias("smallest")).coalesce(tasks))
 
 
-def _are_stars(links: DataFrame) -> bool:
+def _are_stars(links: DataFrame, tasks: int) -> bool:
     """Whether every node that points to a smaller one has no other link."""
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, points)")
     degrees = ends.groupBy("node").agg(
         F.count("*").alias("links"), F.bool_or("points").alias("points")
     )
-    return degrees.where("points AND links > 1").isEmpty()
+    return degrees.where("points AND links > 1").coalesce(tasks).count() == 0
