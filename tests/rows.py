@@ -1,11 +1,14 @@
 """Small raw tables for tests. All names, ids and contact details here are made up."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from catchment.business import DEFAULT_AS_OF
 from catchment.silver.tables import derive_silver
 from catchment.sources.schemas import RAW_COLUMNS, raw_name, raw_schema
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import LazyTables, Tables, small_table
+from tests.sql_check import assert_same_rows
 
 # Just enough for a row to be accepted; any other column is null unless a test sets it.
 DEFAULTS = {
@@ -59,6 +62,24 @@ class RawRows:
         return derive_silver(self.bronze(**tables), DEFAULT_AS_OF)
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for :class:`RawRows`, from column names and a tuple of values per row."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def settled_tables(tables: Tables) -> Tables:
+    """The same tables, each computed once."""
+    return LazyTables(tables, lambda name: materialize(tables[name]))
+
+
+def assert_table(actual: DataFrame, columns: str, *expected: tuple) -> None:
+    """Assert that some columns have these types, and these rows in any order."""
+    schema = StructType.fromDDL(columns)
+    chosen = actual.select(schema.names)
+    assert chosen.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    assert_same_rows(schema.names, chosen.collect(), schema.names, expected, check_types=False)
+
+
 def by_key(rows: DataFrame, key: str) -> dict[object, Row]:
     """The rows by their unique key."""
     collected = rows.collect()

@@ -45,11 +45,18 @@ def assert_same_rows(
     rows: Sequence[tuple],
     expected_columns: Sequence[str],
     expected_rows: Sequence[tuple],
+    check_types: bool = True,
 ) -> None:
-    """Compare rows in any order: doubles to nine digits, everything else exactly."""
+    """Compare rows in any order: doubles to nine digits, everything else exactly.
+
+    With ``check_types``, an integer, a decimal, a double and a boolean are never the same.
+    """
     assert list(columns) == list(expected_columns), f"columns {columns} != {expected_columns}"
     assert len(rows) == len(expected_rows), f"{len(rows)} rows, expected {len(expected_rows)}"
     for row, expected in zip(sorted(rows, key=_sort_key), sorted(expected_rows, key=_sort_key)):
+        if check_types:
+            retyped = [c for c, a, b in zip(columns, row, expected) if type(a) is not type(b)]
+            assert not retyped, f"{retyped} differ in type: {tuple(row)} != {expected}"
         if tuple(row) != tuple(expected):
             wrong = {c: (a, b) for c, a, b in zip(columns, row, expected) if not _same(a, b)}
             assert not wrong, f"(actual, expected) {wrong} in {tuple(row)[:3]}"
