@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catchment.session import run_concurrently
-from catchment.sources.csv_files import read_csv, write_csv
+from catchment.sources.csv_files import CsvFormatError, read_csv, write_csv
 from catchment.sources.files import StoragePath
 from catchment.sources.layer import Change, Layer, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, raw_schema
+from catchment.sources.scratch import scratch_scope
 from catchment.sources.tables import Tables, small_table
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # No mart depends on these, so the warehouse is loaded even when they are not delivered.
 OPTIONAL_TABLES = ("products_raw", "employee_shifts_raw")
 
+# The note that lists the daily deliveries which were added since the last full load.
+DELIVERIES = "deliveries"
+
 LOAD_REPORT = "load_report"
 _REPORT_SCHEMA = (
     "table_name string, status string, rows_loaded bigint, null_cells bigint,"
@@ -40,6 +44,7 @@ def load_bronze(source_folder: str, bronze: Layer, run_id: str | None = None) ->
     required one raises :class:`BronzeLoadError`, and nothing is published.
     """
     with bronze.change(run_id=run_id) as change:
+        change.notes.pop(DELIVERIES, None)
         report = run_concurrently(
             bronze.spark, lambda table: _load_table(source_folder, table, change), RAW_COLUMNS
         )
@@ -65,8 +70,9 @@ def _load_table(source_folder: str, table: str, change: Change) -> tuple:
     status, cause, figures = "missing", None, (0, 0, 0)
     if StoragePath(spark, path).exists():
         try:
-            status, figures = "ok", _store(table, read_csv(spark, path, schema), change)
-        except (PySparkException, Py4JJavaError) as error:
+            with scratch_scope():
+                status, figures = "ok", _store(table, read_csv(spark, path, schema), change)
+        except (CsvFormatError, PySparkException, Py4JJavaError) as error:
             status, cause = "failed", error
 
     if status != "ok":

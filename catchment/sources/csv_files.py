@@ -1,49 +1,155 @@
-"""Reading and writing the source systems' CSV format.
+"""Reading and writing the source systems' CSV format, byte for byte.
 
 Files are UTF-8 with a header line and CRLF line ends. Values that hold commas, quotes or line
 breaks stand in double quotes, with inner quotes doubled. A source may be one file or a folder.
+
+Spark's own CSV source rewrites line breaks inside values, and gives a file that may have some to a
+single task. So files are read and written as lines of text here, which many tasks can share.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catchment.sources.files import StoragePath
+from catchment.operators.ordering import Ordering
+from catchment.sources.scratch import materialize
+
+# A field is wholly in quotes, inner ones doubled, or has none. The quantifiers never give back
+# what they took, so matching takes linear time on any record.
+_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+
+# monotonically_increasing_id() counts a task's rows in its low 33 bits.
+_ROWS_PER_TASK = 1 << 33
 
-# A file that may hold line breaks inside values is read by a single task. Above this size it pays
-# to find out first whether it really does.
-MAX_UNSPLIT_FILE_BYTES = 256 * 1024 * 1024
 
-_FORMAT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+class CsvFormatError(ValueError):
+    """A file has the wrong header, or a quote that is never closed."""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as a new folder of CSV files; null and empty text both become empty fields."""
-    rows.write.csv(path, lineSep="\r\n", emptyValue="", **_FORMAT)
+    header = ",".join(rows.columns)
+    record = F.concat_ws(",", *(_quoted(F.col(name).cast("string")) for name in rows.columns))
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    # Behind a generator, the rows of a local table too are numbered by the tasks that write them.
+    records = rows.select(F.explode(F.array(record)).alias("record"))
+    lines = records.select(F.concat_ws("\r\n", F.when(opens_file, header), "record"))
+    if rows.isEmpty():
+        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV as text; empty fields become null, and nothing is trimmed.
+    """Read CSV as text; empty fields become null, and nothing else is changed.
 
-    Spark's reader gives a line end inside a value as LF, whatever the file's line ends are.
-    A header that differs from the schema, or a row with too many or too few fields, fails the
-    read: either would otherwise shift values into the wrong columns unnoticed.
+    Outside quotes, LF or CRLF ends a record, any other CR is part of its value, and empty lines
+    are skipped. A header that differs from the schema, a stray quote, or a record with too many or
+    too few fields fails the read: each would otherwise put values into the wrong columns unnoticed.
     """
-    is_large = StoragePath(spark, path).largest_file_bytes() > MAX_UNSPLIT_FILE_BYTES
-    multi_line = not is_large or _has_line_breaks_in_values(spark, path)
-    return spark.read.csv(
-        path, schema, multiLine=multi_line, mode="FAILFAST", enforceSchema=False, **_FORMAT
+    names = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
+    is_header = F.col("line_text").rlike(rf"(?i)^{names}\r?\z")
+    lines = _read_lines(spark, path)
+    if _are_whole_records(lines, is_header):
+        records = lines.where(~is_header)
+    else:
+        records = _join_quoted_lines(materialize(lines))
+
+    records = records.select(without_final_cr("line_text").alias("record"))
+    malformed = F.expr("raise_error('Malformed CSV record: ' || left(record, 200))")
+    fields = F.coalesce(split_record(F.col("record"), len(schema)), malformed)
+    split = records.where("record <> ''").select(fields.alias("fields"))
+    return split.selectExpr(*named_fields("fields", schema.names))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, line_text`` for text files; lines count from 1 and lose their LF."""
+    lines = materialize(_read_lines(spark, path))
+    numbered = _file_order(lines).with_position(lines, "line_no")
+    return numbered.select("file_name", "line_no", "line_text")
+
+
+def split_record(record: Column, count: int) -> Column:
+    """The values of a record; null unless it consists of exactly ``count`` well-formed fields."""
+    is_well_formed = record.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    with_quotes = F.when(is_well_formed, F.transform(fields, _unquoted))
+    plain = F.when(_occurrences(record, ",") == count - 1, F.split(record, ","))
+    return F.when(record.contains('"'), with_quotes).otherwise(plain)
+
+
+def named_fields(fields: str, names: Sequence[str]) -> list[str]:
+    """SQL that gives each value of a split record its name, and null for an empty one."""
+    return [f"nullif({fields}[{place}], '') AS `{name}`" for place, name in enumerate(names)]
+
+
+def without_final_cr(line: str) -> Column:
+    """A line without the CR of a CRLF line end."""
+    return F.expr(f"if(endswith({line}, char(13)), left({line}, length({line}) - 1), {line})")
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A line with an odd number of quotes ``toggles`` between inside and outside a value."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+        (_occurrences(F.col("value"), '"') % 2).alias("toggles"),
+    )
+
+
+def _are_whole_records(lines: DataFrame, is_header: Column) -> bool:
+    """Check every file, and tell whether its lines can be parsed without knowing their order."""
+    files = lines.groupBy("file_name").agg(
+        F.min_by(is_header, F.when(F.col("split") == 0, F.col("serial"))).alias("has_header"),
+        F.count_if(is_header).alias("headers"),
+        F.sum("toggles").alias("toggles"),
+    )
+    headless, unclosed, needs_order = files.selectExpr(
+        "min(file_name) FILTER (WHERE NOT has_header)",
+        "min(file_name) FILTER (WHERE toggles % 2 = 1)",
+        "bool_or(toggles > 0 OR headers > 1)",
+    ).first()
+    if headless:
+        raise CsvFormatError(f"{headless} doesn't start with the declared columns.")
+    if unclosed:
+        raise CsvFormatError(f"{unclosed} has a quote that is never closed.")
+    return not needs_order
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The records after each header. The n-th that spans lines runs from toggle 2n - 1 to 2n."""
+    order = _file_order(lines)
+    placed = order.with_running_total(lines, "toggled", F.col("toggles"))
+    firsts = lines.where("split = 0").groupBy("file_name").agg(F.min("serial").alias("serial"))
+    body = placed.join(materialize(firsts), ["file_name", "serial"], "anti")
+
+    is_whole = F.expr("toggles = 0 AND toggled % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct(*order.order, "line_text")))["line_text"]
+    joined = (
+        body.where(~is_whole)
+        .groupBy("file_name", F.expr("(toggled + 1) DIV 2"))
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
     )
+    return body.where(is_whole).select("line_text").union(joined.select("line_text"))
+
+
+def _file_order(lines: DataFrame) -> Ordering:
+    return Ordering.fitted_to(lines, ["file_name"], ["split", "serial"])
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def _quoted(value: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike('[",\r\n]'), in_quotes).otherwise(F.coalesce(value, F.lit("")))
 
 
-def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
-    """A value runs over a line end exactly where a line holds an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

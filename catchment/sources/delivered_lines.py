@@ -3,52 +3,46 @@
 The input has one row per line: ``file_name``, ``line_no``, ``feed`` and ``line_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.measures import money_sum, or_zero
 from catchment.functions.parsing import MONEY, read_number
+from catchment.sources.csv_files import named_fields, split_record, without_final_cr
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, raw_name
 from catchment.sources.tables import Tables
 
-# A field is wholly in quotes, inner ones doubled, or has none. The quantifiers never give back
-# what they took, so matching takes linear time on any line.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+BAD_LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
 
 def data_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The lines of a feed without file headers and without the CR of a CRLF line end."""
     of_feed = lines.where((F.col("feed") == feed) & (F.col("line_no") > 1))
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    return of_feed.select("file_name", "line_no", text.alias("line_text"))
+    return of_feed.select("file_name", "line_no", without_final_cr("line_text").alias("line_text"))
 
 
-def ingest_lines(lines: DataFrame, feed: str, layer: Layer) -> Snapshot:
-    """Store a feed's well-formed lines as ``<feed>_lines`` and the rest as ``<feed>_bad_lines``.
+def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """A feed's lines with their values. Only the malformed ones keep their ``line_text``.
 
     A line is well formed if it has exactly the feed's columns. Empty fields become null.
     """
     columns = RAW_COLUMNS[raw_name(feed)]
-    whole_line = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{len(columns) - 1}}}\z"
-    is_good = F.col("line_text").rlike(whole_line)
-    found = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = data_lines(lines, feed).withColumn("fields", F.when(is_good, found))
+    fields = split_record(F.col("line_text"), len(columns))
+    kept_text = "if(fields IS NULL, line_text, NULL) AS line_text"
+    split = data_lines(lines, feed).withColumn("fields", fields)
+    return split.selectExpr("file_name", "line_no", kept_text, *named_fields("fields", columns))
 
-    is_bad = F.isnull("fields")
-    rows = split.select(
-        "file_name",
-        "line_no",
-        F.when(is_bad, F.col("line_text")).alias("line_text"),
-        *(_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(columns)),
-    )
+
+def ingest_lines(lines: DataFrame, feed: str, layer: Layer) -> Snapshot:
+    """Store a feed's well-formed lines as ``<feed>_lines`` and the rest as ``<feed>_bad_lines``."""
     with layer.change() as change:
         change.replace_several(
-            rows,
+            parse_lines(lines, feed),
             F.when(F.isnull("line_text"), f"{feed}_lines").otherwise(f"{feed}_bad_lines"),
             {
-                f"{feed}_lines": ["file_name", "line_no", *columns],
-                f"{feed}_bad_lines": ["file_name", "line_no", "line_text"],
+                f"{feed}_lines": ["file_name", "line_no", *RAW_COLUMNS[raw_name(feed)]],
+                f"{feed}_bad_lines": BAD_LINE_COLUMNS,
             },
         )
     return change
@@ -79,8 +73,3 @@ def account_for_pos_files(lines: DataFrame, ingested: Tables) -> DataFrame:
         .join(bad, "file_name", "left")
         .select("file_name", "data_lines", *(or_zero(name).alias(name) for name in figures))
     )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import hashlib
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,13 @@ class StoragePath:
         names = (entry.getPath().getName() for entry in self._store.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def largest_file_bytes(self) -> int:
-        """The size of this file, or of the largest file directly inside this folder."""
-        return max((entry.getLen() for entry in self._store.listStatus(self._path)), default=0)
+    def fingerprint(self) -> str:
+        """A digest of the locations, sizes and modification times of all files below."""
+        files, listing = [], self._store.listFiles(self._path, True)
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:32]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

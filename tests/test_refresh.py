@@ -9,7 +9,6 @@ from catchment.cli import main
 from catchment.plans import warehouse_refresh
 from catchment.plans.bronze_load import LOAD_REPORT, BronzeLoadError, load_bronze
 from catchment.plans.warehouse_refresh import refresh_warehouse, table_sizes
-from catchment.sources import csv_files
 from catchment.sources.csv_files import read_csv, write_csv
 from catchment.sources.schemas import RAW_COLUMNS, raw_schema
 from catchment.sources.warehouse import Warehouse
@@ -34,11 +33,8 @@ def add_lines(path: Path, text: str) -> None:
     path.write_bytes(path.read_bytes() + text.encode())
 
 
-@pytest.mark.parametrize("large_files", [False, True])
 @pytest.mark.parametrize("values", [AWKWARD, [*AWKWARD, "two\nlines", "7\r", "both\r\nends"]])
-def test_csv_round_trip_is_exact(spark, raw, tmp_path, monkeypatch, values, large_files):
-    if large_files:
-        monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", 0)
+def test_csv_round_trip_is_exact(spark, raw, tmp_path, values):
     rows = raw("stores", *({"store_id": value, "size_sqm": value} for value in values))
     write_csv(rows, str(tmp_path / "stores"))
     read = read_csv(spark, str(tmp_path / "stores"), raw_schema("stores_raw"))
@@ -48,7 +44,7 @@ def test_csv_round_trip_is_exact(spark, raw, tmp_path, monkeypatch, values, larg
 def test_the_load_report_describes_the_stored_rows(source, layer):
     add_lines(source / "stores_raw.csv", 'S1,"Côte, ""A""\r\nB",,"", 7 \r\n' * 2)
     bronze = load_bronze(str(source), layer)
-    assert bronze["stores_raw"].collect() == [("S1", 'Côte, "A"\nB', None, None, " 7 ")] * 2
+    assert bronze["stores_raw"].collect() == [("S1", 'Côte, "A"\r\nB', None, None, " 7 ")] * 2
     report = by_key(bronze[LOAD_REPORT], "table_name")
     assert tuple(report["stores_raw"])[1:5] == ("ok", 2, 4, 30)
     assert tuple(report["pos_raw"])[1:5] == ("ok", 0, 0, 0)
