@@ -1,10 +1,15 @@
 """Choosing one row among the copies of a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchment.sources.scratch import materialize
+
+# So many keys are well within the size up to which Spark broadcasts a stored table by default.
+FEW_KEYS = 500_000
+
 
 def keep_first(
     rows: DataFrame, key: Sequence[Column | str], preference: Sequence[Column] = ()
@@ -16,5 +21,35 @@ def keep_first(
     shuffle: each task sends one row per key, however many copies a key has.
     """
     least_row = [F.asc_nulls_last(name) for name in rows.columns]
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference, *least_row))
+    return _first_by(rows, key, [*preference, *least_row])
+
+
+def keep_first_narrowly(
+    rows: DataFrame, key: str, preference: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """:func:`keep_first` for a wide table with few copies, such that unused columns are pruned.
+
+    ``preference`` gives the sort order of some columns. Whole rows are ranked only for the keys
+    that repeat; all other rows bypass the ranking. If those keys are too many to be joined without
+    a shuffle, only the ones whose copies differ without the preference deciding are ranked whole,
+    and the rest by the preference alone. ``rows`` is read repeatedly, so give it a stored table.
+    """
+    order = [direction(name) for name, direction in preference.items()]
+    # Wrapped in a struct, a null key joins like any other.
+    keyed = rows.withColumn("_key", F.struct(key))
+    ranked_whole = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    if ranked_whole.count() <= FEW_KEYS:
+        others = keyed.join(ranked_whole, "_key", "anti")
+    else:
+        content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        differ = (F.min(content) < F.max(content)).alias("differ")
+        ties = keyed.groupBy("_key", *preference).agg(differ)
+        ranked_whole = materialize(ties.where("differ").select("_key"))
+        others = _first_by(keyed.join(ranked_whole, "_key", "anti"), [key], order)
+    winners = keep_first(keyed.join(ranked_whole, "_key", "semi").drop("_key"), [key], order)
+    return others.drop("_key").union(winners)
+
+
+def _first_by(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.parsing import read_number, read_timestamp
-from catchment.operators.dedup import keep_first
+from catchment.operators.dedup import keep_first_narrowly
 from catchment.operators.ordering import Ordering
 from catchment.operators.screening import conform, quarantine_where, was_unreadable
 from catchment.sources.schemas import SILVER_COLUMNS
@@ -36,8 +36,8 @@ def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFra
     ``earlier_dates`` holds ``transaction_id`` and ``transaction_date`` of rows that were
     delivered before and are not in ``raw``; incremental loads need it for the date fill.
     """
-    preference = [F.asc_nulls_first("transaction_date"), F.asc_nulls_last("extracted_timestamp")]
-    lines = keep_first(raw, ["line_item_id"], preference)
+    preference = {"transaction_date": F.asc_nulls_first, "extracted_timestamp": F.asc_nulls_last}
+    lines = keep_first_narrowly(raw, "line_item_id", preference)
     lines = _with_basket_context(lines, raw, earlier_dates)
 
     # Behind a generator the numbers are parsed once; as plain columns the optimizer would copy

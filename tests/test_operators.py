@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from catchment.operators import dedup
 from catchment.operators.constraints import ConstraintError, Constraints, ForeignKey
 from catchment.operators.dedup import keep_first
 from catchment.operators.graph import connected_components
@@ -100,6 +102,18 @@ def test_keep_first_prefers_then_takes_the_least_row(spark):
         assert kept.count() == 2
 
 
+@pytest.mark.parametrize("few_keys", [0, 1000])
+def test_keeping_narrowly_picks_the_same_rows(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(dedup, "FEW_KEYS", few_keys)
+    chance = random.Random(0)
+    ids = chance.choices([None, *range(150)], k=400)
+    cells = [(number, *chance.choices([None, 1], k=3)) for number in ids]
+    rows = small_table(spark, cells, "id int, a int, version int, b int")
+    narrow = dedup.keep_first_narrowly(rows, "id", {"version": F.desc})
+    whole = keep_first(rows, ["id"], [F.desc("version")])
+    assert Counter(narrow.collect()) == Counter(whole.collect())
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     nodes = list(range(3000))
     random.Random(0).shuffle(nodes)
