@@ -27,3 +27,8 @@ def add_months(day: date, months: int) -> date:
     """The same day so many months on, or the last day of that month if it is shorter."""
     year, month = divmod(month_number(day) + months, 12)
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
+def month_end(day: date) -> date:
+    """The last day of a day's month."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])

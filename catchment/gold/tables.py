@@ -101,10 +101,12 @@ MARTS = {
 DAILY_MARTS = ("customer_value", "store_performance")
 
 
-def derive_gold(silver: Tables, as_of: date) -> Tables:
-    """The marts computed from silver as they are read, without publishing anything."""
+def derive_gold(silver: Tables, as_of: date, stored: Tables | None = None) -> Tables:
+    """All marts: those that aren't ``stored`` are computed as they are read, and not published."""
 
     def build(name: str) -> DataFrame:
+        if stored and name in stored:
+            return stored[name]
         rows = MARTS[name].build(silver, gold, as_of)
         # Several marts read the county dimension, and must know that it is small.
         return materialize(rows) if name == "dim_county" else rows

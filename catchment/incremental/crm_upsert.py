@@ -1,89 +1,80 @@
-"""Upserting customer extracts into a stored silver table, one load at a time.
+"""Upserting customer extracts into the stored silver table, one load at a time.
 
 After each load the table equals a full clean of everything delivered so far. Every stored
 customer, quarantined or not, keeps the ``raw_row`` that won, and competes with the new rows under
 the batch rules. So a stale version never replaces a better one, whenever it arrives.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.measures import holds
-from catchment.incremental.loads import is_applied, record_applied
+from catchment.incremental.loads import apply_once, partitions_to_rewrite, place_in, require_filed
 from catchment.operators.screening import RAW_ROW, REASON
+from catchment.silver import filing
 from catchment.silver.crm import clean_crm
-from catchment.silver.tables import LOAD_TIME, destination_of, quarantine_name
-from catchment.sources.layer import Layer, Snapshot
+from catchment.silver.filing import LOAD_TIME
+from catchment.sources.layer import Change, Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS
-from catchment.sources.tables import small_table
+from catchment.sources.scratch import materialize, scratch_scope
 
 TABLE = "crm"
-QUARANTINE = quarantine_name(TABLE)
 LOAD_REPORT = "crm_loads"
 
-_REPORT_SCHEMA = (
-    "load_no int, rows_received bigint, inserted bigint, updated bigint, removed bigint,"
-    " table_rows bigint, active_customers bigint"
-)
-
 
 def upsert_crm_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
-    """Upsert one load of raw customer rows, all or nothing; a load applied before is skipped.
+    """Upsert one load of raw customer rows, all or nothing; a load applied before is skipped."""
+    return apply_once(layer, TABLE, load_no, lambda change: upsert_customers(change, load, load_no))
 
-    Only the delivered customers are cleaned again, but the table is written anew, as they lie all
-    over it. ``crm_loads`` gets a row with the customers inserted, updated and quarantined.
-    """
-    stored = layer.snapshot()
-    if is_applied(stored, TABLE, load_no):
-        return stored
-    if TABLE in stored and LOAD_REPORT not in stored:
-        raise ValueError(f"{layer.folder} holds a full load; upserts need a layer of their own.")
 
-    if TABLE in stored:
-        held = stored[TABLE].unionByName(stored[QUARANTINE])
-    else:
-        held = clean_crm(load).withColumn(LOAD_TIME, F.current_timestamp()).limit(0)
+def upsert_customers(change: Change, load: DataFrame, load_no: int) -> None:
+    """Upsert raw customer rows into ``crm`` and its quarantine, as part of a change.
 
-    is_in, was_in, differs = F.isnull(REASON), F.col("was_in"), F.col("differs")
+    Only the buckets of the delivered customers are read, and only those in which a stored customer
+    changes are rewritten. ``crm_loads`` gets a row with those inserted, updated and quarantined.
+    """
+    if TABLE in change:
+        require_filed(change, TABLE)
+        with scratch_scope():
+            inserted, updated, removed = map(F.lit, _apply(change, load))
+    else:
+        filing.store_screened(change, TABLE, clean_crm(load), load)
+        inserted, updated, removed = F.count("*"), F.lit(0), F.lit(0)
     counts = {
-        "inserted": differs & is_in & ~was_in,
-        "updated": differs & is_in & was_in,
-        "removed": differs & ~is_in & was_in,
-        "table_rows": is_in,
-        "active_customers": is_in & (F.col("customer_status") == "Active"),
+        "rows_received": F.lit(load.count()),
+        "inserted": inserted,
+        "updated": updated,
+        "removed": removed,
+        "table_rows": F.count("*"),
+        "active_customers": F.count_if(F.col("customer_status") == "Active"),
     }
-    written = Observation()
-    rows = _upserted(held, load).observe(
-        written, *(F.count_if(test).alias(name) for name, test in counts.items())
-    )
-    with layer.change() as change:
-        tables = dict.fromkeys((TABLE, QUARANTINE), held.columns)
-        change.replace_several(rows.select(held.columns), destination_of(TABLE), tables)
-        report = (load_no, load.count(), *(written.get[name] for name in counts))
-        change.append(LOAD_REPORT, small_table(layer.spark, [report], _REPORT_SCHEMA))
-        record_applied(change, TABLE, load_no)
-    return change
+    figures = (count.cast("bigint").alias(name) for name, count in counts.items())
+    change.append(LOAD_REPORT, change[TABLE].agg(F.lit(load_no).alias("load_no"), *figures))
+
+
+def _apply(change: Change, load: DataFrame) -> tuple[int, int, int]:
+    buckets = [row[0] for row in load.select(filing.customer_bucket(change)).distinct().collect()]
+    changed = materialize(_changed_customers(filing.read_filed(change, TABLE, buckets), load))
+    replaced, customers = partitions_to_rewrite(change, TABLE, changed, "customer_id")
+    filing.file_customers(change, customers, replaced)
 
+    is_in, was_in = F.isnull(REASON), holds(F.col("old_place.table") == TABLE)
+    fates = is_in & ~was_in, is_in & was_in, ~is_in & was_in
+    return changed.where("differs").agg(*map(F.count_if, fates)).first()
 
-def _upserted(held: DataFrame, load: DataFrame) -> DataFrame:
-    """All customers after the load, with whether each ``differs`` and ``was_in`` the table."""
-    delivered = load.select("customer_id").distinct()
-    before = held.join(delivered, "customer_id", "semi")
-    untouched = held.join(delivered, "customer_id", "anti")
+
+def _changed_customers(held: DataFrame, load: DataFrame) -> DataFrame:
+    """The customers whose best raw row is new, whether that ``differs`` to a reader, and where."""
+    before = held.join(load.select("customer_id").distinct(), "customer_id", "semi")
     after = clean_crm(before.select(f"{RAW_ROW}.*").unionByName(load))
 
     cleaned = F.struct(*SILVER_COLUMNS[TABLE], REASON)
-    previous = before.select(
-        "customer_id",
-        cleaned.alias("previous"),
-        F.isnull(REASON).alias("was_in"),
-        LOAD_TIME,
-    )
-    differs = ~cleaned.eqNullSafe(F.col("previous"))
-    touched = after.join(previous, "customer_id", "left").select(
-        *after.columns,
-        F.when(differs, F.current_timestamp()).otherwise(F.col(LOAD_TIME)).alias(LOAD_TIME),
-        differs.alias("differs"),
-        holds(F.col("was_in")).alias("was_in"),
+    old = F.struct(cleaned.alias("cleaned"), RAW_ROW, LOAD_TIME, place_in(TABLE).alias("place"))
+    differs = ~cleaned.eqNullSafe(F.col("old.cleaned"))
+    stamp = F.when(differs, F.current_timestamp()).otherwise(F.col(f"old.{LOAD_TIME}"))
+    return (
+        after.join(before.select("customer_id", old.alias("old")), "customer_id", "left")
+        .where(~F.col(RAW_ROW).eqNullSafe(F.col(f"old.{RAW_ROW}")))
+        .withColumns({LOAD_TIME: stamp, "differs": differs, "old_place": F.col("old.place")})
+        .drop("old")
     )
-    return touched.unionByName(untouched, allowMissingColumns=True)

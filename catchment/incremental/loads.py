@@ -1,27 +1,70 @@
-"""The record of which numbered loads a table has taken in.
+"""What merges share: applying each numbered load once, and rewriting only what it changes.
 
-It is published with the table itself, so a load is either applied and recorded or neither, and a
-job that is rerun after a stop can tell which.
+The record of a feed's loads is published with the tables, so a load is either applied and recorded
+or neither, and a job that is rerun after a stop can tell which.
 """
 
-from catchment.sources.layer import Change, Snapshot
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def is_applied(stored: Snapshot, table: str, load_no: int) -> bool:
-    """Whether the table has already taken in this load."""
-    return any(first <= load_no <= last for first, last in stored.notes.get(_note(table), []))
+from catchment.operators.combine import union_all
+from catchment.silver.filing import FILED_UNDER, Replaced, destination_of, quarantine_name
+from catchment.sources.layer import Change, Layer, Snapshot
 
 
-def record_applied(change: Change, table: str, load_no: int) -> None:
+def apply_once(layer: Layer, feed: str, load_no: int, apply: Callable[[Change], None]) -> Snapshot:
+    """Publish what ``apply`` changes, unless the layer has taken in this load before."""
+    stored = layer.snapshot()
+    if is_applied(stored, feed, load_no):
+        return stored
+    with layer.change() as change:
+        apply(change)
+        record_applied(change, feed, load_no)
+    return change
+
+
+def is_applied(stored: Snapshot, feed: str, load_no: int) -> bool:
+    """Whether the layer has already taken in this load."""
+    return any(first <= load_no <= last for first, last in stored.notes.get(_note(feed), []))
+
+
+def record_applied(change: Change, feed: str, load_no: int) -> None:
     """Add a load to the record, which stays small by holding runs of consecutive numbers."""
     runs: list[list[int]] = []
-    for first, last in sorted([*change.notes.get(_note(table), []), [load_no, load_no]]):
+    for first, last in sorted([*change.notes.get(_note(feed), []), [load_no, load_no]]):
         if runs and first <= runs[-1][1] + 1:
             runs[-1][1] = max(runs[-1][1], last)
         else:
             runs.append([first, last])
-    change.notes[_note(table)] = runs
+    change.notes[_note(feed)] = runs
+
+
+def require_filed(stored: Snapshot, table: str) -> None:
+    """Refuse a table that lacks the raw values which new rows have to be judged against."""
+    if FILED_UNDER not in stored.schema(table).names:
+        raise ValueError(f"{table} in {stored.folder} keeps no raw values; do a full load first.")
+
+
+def place_in(table: str) -> Column:
+    """Where a stored row lies: in the ``table`` or its quarantine, and in which ``partition``."""
+    return F.struct(destination_of(table).alias("table"), F.col(FILED_UNDER).alias("partition"))
+
+
+def partitions_to_rewrite(
+    stored: Snapshot, table: str, changed: DataFrame, key: str
+) -> tuple[Replaced, DataFrame]:
+    """The partitions that are the ``old_place`` of a changed row, and the rows to write instead."""
+    places = changed.select("old_place.*").dropna().distinct().collect()
+    replaced = {
+        name: [place.partition for place in places if place.table == name]
+        for name in (table, quarantine_name(table))
+    }
+    neighbours = union_all(stored.read(name, values) for name, values in replaced.items())
+    untouched = neighbours.join(changed, key, "anti")
+    return replaced, changed.unionByName(untouched, allowMissingColumns=True)
 
 
-def _note(table: str) -> str:
-    return f"{table}_applied_loads"
+def _note(feed: str) -> str:
+    return f"{feed}_applied_loads"

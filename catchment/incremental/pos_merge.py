@@ -1,148 +1,124 @@
-"""Merging till extracts into a stored silver table, one load at a time.
+"""Merging till extracts into the stored silver table, one load at a time.
 
 After each load the table equals a full clean of everything delivered so far. A late row can add a
-line, replace or quarantine a stored one, move it to another month or basket, or change the fills
-of its basket. So the baskets that a load touches are cleaned again, by the batch rules, from the
-load and from what is kept for that purpose: the raw values behind every stored line, and each
-basket's greatest date text in ``pos_basket_dates``.
+line, replace or quarantine a stored one, move it to another day or basket, or change the fills of
+its basket. So the baskets that a load touches are cleaned again, by the batch rules, from the load
+and from what ``silver.filing`` keeps for that purpose.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.months import month_text
-from catchment.incremental.loads import is_applied, record_applied
-from catchment.operators.combine import union_all
+from catchment.functions.sales import sale_day
+from catchment.incremental.loads import apply_once, partitions_to_rewrite, place_in, require_filed
 from catchment.operators.screening import RAW_ROW, REASON
-from catchment.silver.pos import COPIED_COLUMNS, clean_pos
-from catchment.silver.tables import LOAD_TIME, destination_of, quarantine_name
+from catchment.silver import filing
+from catchment.silver.filing import CHANGED_IN_LOAD, FILED_UNDER, LOAD_TIME, RESENT_DATES
+from catchment.silver.pos import clean_pos
 from catchment.sources.layer import Change, Layer, Snapshot
-from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
+from catchment.sources.schemas import SILVER_COLUMNS
 from catchment.sources.scratch import materialize, scratch_scope
 
 TABLE = "pos"
-QUARANTINE = quarantine_name(TABLE)
-BASKET_DATES = "pos_basket_dates"
-CHANGED_IN_LOAD = "changed_in_load"
+
+# A small load with changes on more days than this is a backlog, and is filed by month.
+MAX_SPARSE_DAYS = 100
+
+_MAX_ID_RANGES = 64
+_MAX_DATE_FOLDERS = 32
 
 
-def merge_pos_load(load: DataFrame, layer: Layer, load_no: int) -> Snapshot:
+def merge_pos_load(load: DataFrame, layer: Layer, load_no: int, feed: str = TABLE) -> Snapshot:
     """Merge one load of raw till rows, all or nothing; a load applied before is skipped.
 
-    The table and its quarantine are filed by month of sale. New lines go into new files; a month
-    is rewritten only if one of its stored lines changes. ``load`` is read several times, so give
-    it stored rows. They must all have a line item id and a transaction id.
+    Each ``feed`` numbers its loads by itself.
     """
-    stored = layer.snapshot()
-    if is_applied(stored, TABLE, load_no):
-        return stored
-    if TABLE in stored and BASKET_DATES not in stored:
-        raise ValueError(f"{layer.folder} holds a full load; merges need a layer of their own.")
-
-    with scratch_scope(), layer.change() as change:
-        if TABLE in stored:
-            _apply(change, materialize(_changed_lines(load, stored, load_no)))
-        else:
-            lines = _compact(clean_pos(load)).withColumns(_stamps(load_no))
-            _write_months(change, lines, {TABLE: [], QUARANTINE: []})
-        latest_date = F.max("transaction_date").alias("transaction_date")
-        change.append(BASKET_DATES, load.groupBy("transaction_id").agg(latest_date))
-        record_applied(change, TABLE, load_no)
-    return change
+    return apply_once(layer, feed, load_no, lambda change: merge_lines(change, load, load_no))
 
 
-def merged_lines(stored: Snapshot) -> DataFrame:
-    """The silver columns of the merged table, with the last load that changed each line."""
-    return stored[TABLE].select(*SILVER_COLUMNS[TABLE], CHANGED_IN_LOAD)
+def merge_lines(change: Change, load: DataFrame, load_no: int) -> None:
+    """Merge raw till rows into ``pos`` and its quarantine, as part of a change.
 
+    New lines go into new files; a partition is rewritten only if one of its stored lines changes.
+    ``load`` is read several times, so give it stored rows. They must all have a line item id and
+    a transaction id.
+    """
+    with scratch_scope():
+        if TABLE not in change:
+            filing.store_screened(change, TABLE, clean_pos(load), load, load_no)
+            return
+        require_filed(change, TABLE)
+        before, earlier_dates = _touched_baskets(load, change)
+        rivals = before.select(*filing.delivered_columns()).unionByName(load)
+        after = clean_pos(rivals, earlier_dates).withColumn(RAW_ROW, filing.kept_raw_values())
+        _apply(change, materialize(_changed_lines(before, after, load_no)))
+        change.append(RESENT_DATES, filing.resent_dates(rivals))
+    if len(change.folders(RESENT_DATES)) > _MAX_DATE_FOLDERS:
+        change.compact(RESENT_DATES)
 
-def merged_quarantine(stored: Snapshot) -> DataFrame:
-    """The quarantined lines of the merged table as they were delivered, with the reason."""
-    return stored[QUARANTINE].select(REASON, F.struct(*_delivered_columns()).alias(RAW_ROW))
 
+def merged_lines(stored: Snapshot) -> DataFrame:
+    """The silver columns of the table, with the last load that changed each line."""
+    return stored.read(TABLE).select(*SILVER_COLUMNS[TABLE], CHANGED_IN_LOAD)
 
-def _changed_lines(load: DataFrame, stored: Snapshot, load_no: int) -> DataFrame:
-    """The new state of each line that the load changes, and the ``old_place`` it was filed in."""
-    before, earlier_dates = _touched_baskets(load, stored)
-    rivals = before.select(*_delivered_columns()).unionByName(load)
-    after = _compact(clean_pos(rivals, earlier_dates))
 
-    cleaned, stamps = F.struct(*SILVER_COLUMNS[TABLE], REASON), _stamps(load_no)
-    old = F.struct(cleaned.alias("cleaned"), RAW_ROW, *stamps, _place().alias("place"))
-    looks_the_same = cleaned.eqNullSafe(F.col("old.cleaned"))
-    # A better copy with the same cleaned values is stored too, but is no change to a reader.
-    for name, new in stamps.items():
-        stamps[name] = F.when(looks_the_same, F.col(f"old.{name}")).otherwise(new).alias(name)
-    return (
-        after.join(before.select("line_item_id", old.alias("old")), "line_item_id", "left")
-        .where(~(looks_the_same & F.col(RAW_ROW).eqNullSafe(F.col(f"old.{RAW_ROW}"))))
-        .select(*after.columns, *stamps.values(), F.col("old.place").alias("old_place"))
-    )
+def id_ranges(ids: DataFrame) -> Column:
+    """A filter of a few ranges that every id passes, for the Parquet reader to skip files by.
+
+    Ids rise over time, so a file holds a narrow range of them. The ranges are those of the ids'
+    longest prefixes that are still few: a stray old id gets its own, and doesn't widen the others.
+    """
+    (name,) = ids.columns
+    lengths = range(0, 25, 2)
+    counts = ids.selectExpr(*(f"approx_count_distinct(left({name}, {n}), 0.2)" for n in lengths))
+    length = max(n for n, count in zip(lengths, counts.first()) if count <= _MAX_ID_RANGES)
+    ranges = ids.groupBy(F.substring(name, 1, length)).agg(F.min(name), F.max(name)).collect()
+    tests = (F.col(name).between(low, high) for _, low, high in sorted(ranges))
+    return reduce(or_, tests, F.lit(False))
 
 
 def _touched_baskets(load: DataFrame, stored: Snapshot) -> tuple[DataFrame, DataFrame]:
     """The stored lines and dates of the load's baskets, and of those that it resends lines of.
 
-    Only ids are read to find them; whole rows are read from the months that they turn out to be in.
+    Only ids are read to find them; whole rows are read from the partitions that they are in.
     """
-    everything = _stored_lines(stored)
+    everything = filing.read_filed(stored, TABLE)
     line_ids = load.select("line_item_id")
-    resent = everything.where(_span_of(line_ids)).join(line_ids.distinct(), "line_item_id", "semi")
+    resent = everything.where(id_ranges(line_ids)).join(line_ids.distinct(), "line_item_id", "semi")
     baskets = load.select("transaction_id").union(resent.select("transaction_id"))
     baskets = materialize(baskets.distinct())
-    span = _span_of(baskets)
+    ranges = id_ranges(baskets)
 
     def in_baskets(rows: DataFrame) -> DataFrame:
-        return rows.where(span).join(baskets, "transaction_id", "semi")
-
-    months = [row[0] for row in in_baskets(everything).select(_month()).distinct().collect()]
-    return materialize(in_baskets(_stored_lines(stored, months))), in_baskets(stored[BASKET_DATES])
-
-
-def _apply(change: Change, changed: DataFrame) -> None:
-    places = changed.select("old_place.*").dropna().distinct().collect()
-    months = {
-        table: [place.month for place in places if place.table == table]
-        for table in (TABLE, QUARANTINE)
-    }
-    neighbours = union_all(change.read(table, values) for table, values in months.items())
-    untouched = neighbours.join(changed, "line_item_id", "anti")
-    _write_months(change, changed.drop("old_place").unionByName(untouched), months)
+        return rows.where(ranges).join(baskets, "transaction_id", "semi")
 
+    partitions = [row[0] for row in in_baskets(everything).select(FILED_UNDER).distinct().collect()]
+    lines = in_baskets(filing.read_filed(stored, TABLE, partitions))
+    return materialize(lines), in_baskets(stored[RESENT_DATES])
 
-def _write_months(change: Change, lines: DataFrame, replaced: dict[str, list[str]]) -> None:
-    change.replace_partitions(lines, destination_of(TABLE), _month(), replaced)
 
-
-def _stored_lines(stored: Snapshot, months: list[str] | None = None) -> DataFrame:
-    return stored.read(TABLE, months).union(stored.read(QUARANTINE, months))
-
-
-def _span_of(ids: DataFrame) -> Column:
-    """A range filter that every id passes. Ids rise over time, so it skips the older files."""
-    (name,) = ids.columns
-    lowest, highest = ids.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(F.lit(lowest), F.lit(highest))
-
-
-def _compact(screened: DataFrame) -> DataFrame:
-    """Keep only those raw values that cleaning may have changed."""
-    return screened.withColumn(RAW_ROW, F.col(RAW_ROW).dropFields(*COPIED_COLUMNS))
-
-
-def _delivered_columns() -> list[str]:
-    """Where each raw value of a compacted line is found."""
-    names = RAW_COLUMNS[raw_name(TABLE)]
-    return [name if name in COPIED_COLUMNS else f"{RAW_ROW}.{name}" for name in names]
-
-
-def _month() -> Column:
-    return month_text("transaction_date")
-
-
-def _place() -> Column:
-    return F.struct(destination_of(TABLE).alias("table"), _month().alias("month"))
+def _changed_lines(before: DataFrame, after: DataFrame, load_no: int) -> DataFrame:
+    """The new state of each line that the load changes, and the ``old_place`` it was filed in."""
+    stamps = {CHANGED_IN_LOAD: F.lit(load_no), LOAD_TIME: F.current_timestamp()}
+    cleaned = F.struct(*SILVER_COLUMNS[TABLE], REASON)
+    old = F.struct(cleaned.alias("cleaned"), RAW_ROW, *stamps, place_in(TABLE).alias("place"))
+    looks_the_same = cleaned.eqNullSafe(F.col("old.cleaned"))
+    # A better copy with the same cleaned values is stored too, but is no change to a reader.
+    for name, new in stamps.items():
+        stamps[name] = F.when(looks_the_same, F.col(f"old.{name}")).otherwise(new).alias(name)
+    return (
+        after.join(before.select("line_item_id", old.alias("old")), "line_item_id", "left")
+        .where(~(looks_the_same & F.col(RAW_ROW).eqNullSafe(F.col(f"old.{RAW_ROW}"))))
+        .select(*after.columns, *stamps.values(), F.col("old.place").alias("old_place"))
+    )
 
 
-def _stamps(load_no: int) -> dict[str, Column]:
-    return {CHANGED_IN_LOAD: F.lit(load_no), LOAD_TIME: F.current_timestamp()}
+def _apply(change: Change, changed: DataFrame) -> None:
+    replaced, lines = partitions_to_rewrite(change, TABLE, changed, "line_item_id")
+    (days,) = changed.agg(F.count_distinct(sale_day())).first()
+    is_dense = days <= max(MAX_SPARSE_DAYS, filing.fills_partitions(changed))
+    # The lines that are only carried along came from a month that has now proved to change.
+    filing.file_lines(change, lines, F.lit(is_dense) | F.isnotnull(FILED_UNDER), replaced)

@@ -8,16 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.measures import as_double, or_zero
+from catchment.functions.measures import as_double, first_match, or_zero
 from catchment.gold.tables import MARTS, SILVER_INPUTS, derive_gold
 from catchment.operators.combine import union_all
 from catchment.operators.constraints import Constraints
 from catchment.session import run_concurrently
 from catchment.sources.layer import Change, Layer, Snapshot
-from catchment.sources.tables import Tables
+from catchment.sources.tables import LazyTables, Tables
 
 log = logging.getLogger(__name__)
 
+_ORIGINS = "mart_origins"
+
 
 class IncompleteSilverError(LookupError):
     """Gold can't be built because silver tables are missing."""
@@ -33,18 +35,32 @@ def refresh_gold(
 ) -> Snapshot:
     """Build the marts in dependency order, check their keys, and publish them together.
 
-    ``marts`` can narrow the refresh, for instance to ``DAILY_MARTS``; the others stay as they are.
+    ``marts`` can narrow the refresh, for instance to ``DAILY_MARTS``. The others keep their rows,
+    and the record of the date and the version of silver that they were built for.
     Afterwards every stored mart can be queried in SQL as ``gold_<name>``.
     """
+    require_silver(silver)
+    origin = _origin(silver, as_of)
+    with gold.change(**origin, run_id=run_id) as change:
+        change.notes.setdefault(_ORIGINS, {}).update(dict.fromkeys(marts, origin))
+        earlier = derive_gold(silver, as_of, current_marts(change, silver, as_of))
+        build_marts(change, lambda name: MARTS[name].build(silver, earlier, as_of), marts)
+    change.register_views("gold")
+    return change
+
+
+def require_silver(silver: Tables) -> None:
+    """Raise :class:`IncompleteSilverError` unless all tables that the marts read are there."""
     missing = [table for table in SILVER_INPUTS if table not in silver]
     if missing:
         raise IncompleteSilverError(f"Load silver first; it lacks {', '.join(missing)}.")
 
-    with gold.change(as_of=as_of.isoformat(), run_id=run_id) as change:
-        earlier = ChainMap(change, derive_gold(silver, as_of))
-        build_marts(change, lambda name: MARTS[name].build(silver, earlier, as_of), marts)
-    change.register_views("gold")
-    return change
+
+def current_marts(gold: Snapshot, silver: Tables, as_of: date) -> Tables:
+    """The stored marts that were built for this date from this version of silver."""
+    wanted = _origin(silver, as_of)
+    names = (name for name, origin in gold.notes.get(_ORIGINS, {}).items() if origin == wanted)
+    return LazyTables(names, gold.read)
 
 
 def build_marts(
@@ -63,12 +79,30 @@ def build_marts(
 
 def control_totals(gold: Tables) -> DataFrame:
     """Row count and the sum of one telling column per mart, to compare two refreshes by."""
-    return union_all(
-        gold[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            as_double(or_zero(F.sum(mart.control_column))).alias("control_total"),
-        )
-        for name, mart in MARTS.items()
-        if name in gold
+    stored = (name for name in MARTS if name in gold)
+    return union_all(control_total(name, gold[name], MARTS[name].control_column) for name in stored)
+
+
+def dated_control_totals(gold: Snapshot) -> DataFrame:
+    """:func:`control_totals` with the date that each mart was built for, ``as_of``."""
+    dates = (
+        (F.col("table_name") == name, origin["as_of"])
+        for name, origin in gold.notes.get(_ORIGINS, {}).items()
+    )
+    return control_totals(gold).withColumn("as_of", first_match(dates).cast("date"))
+
+
+def control_total(name: str, rows: DataFrame, column: str) -> DataFrame:
+    """One row with a table's name, its row count and the sum of one column."""
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        as_double(or_zero(F.sum(column))).alias("control_total"),
     )
+
+
+def _origin(silver: Tables, as_of: date) -> dict:
+    """What a mart is built from. Silver that is derived instead of stored has the version 0."""
+    stored = silver.maps[0] if isinstance(silver, ChainMap) else silver
+    version = stored.version if isinstance(stored, Snapshot) else 0
+    return {"as_of": as_of.isoformat(), "silver_version": version}

@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.business import DEFAULT_AS_OF
+from catchment.functions.months import add_months, month_end
 from catchment.gold.customers import customer_purchases
 from catchment.gold.stores import sales_profile, store_benchmarks
 from catchment.gold.tables import derive_gold
+from catchment.plans.gold_refresh import current_marts
 from catchment.plans.silver_load import load_silver
-from catchment.silver.tables import derive_silver, quarantine_name
+from catchment.silver.filing import latest_sales_month, quarantine_name, sales_around
+from catchment.silver.tables import derive_silver
+from catchment.sources.layer import Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS
 from catchment.sources.scratch import materialize
-from catchment.sources.tables import LazyTables, Tables, read_extracts
+from catchment.sources.tables import LazyTables, Tables, read_extracts, read_map_extracts
 from catchment.sources.warehouse import Warehouse
 
 AS_OF_SETTING = "spark.catchment.asOf"
@@ -35,20 +39,43 @@ SALES_COLUMNS = (
 
 @dataclass(frozen=True)
 class Layers:
-    """The tables of the three layers by name, and the date that they describe."""
+    """The tables of the three layers and the maps by name, and the date that they describe."""
 
     bronze: Tables
     silver: Tables
     gold: Tables
+    maps: Tables
     as_of: date
+    published_silver: Snapshot
     stored_marts: frozenset[str]
 
+    def silver_for_months(self, first: date, last: date) -> Tables:
+        """Silver for a job that keeps only the sales from one day's month to another's.
+
+        Of stored till lines, just those months' folders are opened. Derived ones aren't filtered.
+        """
+        if "pos" not in self.published_silver:
+            return self.silver
+        pos = sales_around(self.published_silver, first.replace(day=1), month_end(last))
+        return ChainMap({"pos": pos}, self.silver)
+
+    def silver_for_recent_months(self, count: int) -> Tables:
+        """:meth:`silver_for_months` for the as-of month and so many before it."""
+        return self.silver_for_months(add_months(self.as_of, -count), self.as_of)
+
+    def silver_for_latest_month(self) -> Tables:
+        """:meth:`silver_for_months` for the last month with sales up to the as-of month."""
+        if "pos" not in self.published_silver:
+            return self.silver
+        month = latest_sales_month(self.published_silver, self.as_of)
+        return self.silver_for_months(month, month)
+
     def stored_silver(
         self, warehouse: Warehouse, tables: tuple[str, ...] = tuple(SILVER_COLUMNS)
     ) -> Tables:
         """Stored silver tables with their quarantines, loaded into ``warehouse`` if need be."""
-        if all(quarantine_name(table) in self.silver for table in tables):
-            return self.silver
+        if all(quarantine_name(table) in self.published_silver for table in tables):
+            return self.published_silver
         return load_silver(self.bronze, warehouse.silver, self.as_of, tables=tables)
 
     def buying_customers(self) -> DataFrame:
@@ -74,13 +101,15 @@ def open_layers(spark: SparkSession, folder: str, *, reuses_sales: bool = False)
     ``reuses_sales``; if they have to be derived, their ``SALES_COLUMNS`` are then cleaned once.
 
     The as-of date is the session's ``spark.catchment.asOf``, else that of the warehouse's last
-    refresh, else ``DEFAULT_AS_OF``. Marts that were stored for another date are not used.
+    refresh, else ``DEFAULT_AS_OF``. A mart that was stored for another date, or from another
+    version of silver, is not used but derived anew.
     """
     warehouse = Warehouse(spark, folder)
     stored_silver, stored_gold = warehouse.silver.snapshot(), warehouse.gold.snapshot()
+    gold_is_newer = stored_gold.notes.get("silver_version") == stored_silver.version
     as_of = date.fromisoformat(
         spark.conf.get(AS_OF_SETTING, None)
-        or stored_gold.notes.get("as_of")
+        or (gold_is_newer and stored_gold.notes["as_of"])
         or stored_silver.notes.get("load_date")
         or DEFAULT_AS_OF.isoformat()
     )
@@ -91,6 +120,7 @@ def open_layers(spark: SparkSession, folder: str, *, reuses_sales: bool = False)
         lambda table: materialize(derived[table].select(*SALES_COLUMNS)),
     )
     silver = ChainMap(stored_silver, staged, derived)
-    stored_marts = stored_gold if stored_gold.notes.get("as_of") == as_of.isoformat() else {}
-    gold = ChainMap(stored_marts, derive_gold(silver, as_of))
-    return Layers(bronze, silver, gold, as_of, frozenset(stored_marts))
+    marts = current_marts(stored_gold, stored_silver, as_of)
+    gold = derive_gold(silver, as_of, marts)
+    maps = ChainMap(warehouse.maps.snapshot(), read_map_extracts(spark, folder))
+    return Layers(bronze, silver, gold, maps, as_of, stored_silver, frozenset(marts))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from catchment.operators.combine import union_all
 from catchment.session import run_concurrently
 from catchment.silver.diagnostics import load_probes, unreadable_product_examples
-from catchment.silver.tables import CONSTRAINTS, clean_table, quarantine_name, store_screened
+from catchment.silver.filing import quarantine_name, store_screened
+from catchment.silver.tables import CONSTRAINTS, clean_table
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS, raw_name
+from catchment.sources.scratch import scratch_scope
 from catchment.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,9 @@ def load_silver(
     with silver.change(load_date=load_date.isoformat(), run_id=run_id) as change:
 
         def load(table: str) -> None:
-            store_screened(change, table, clean_table(table, bronze, change, load_date))
+            with scratch_scope():
+                screened = clean_table(table, bronze, change, load_date)
+                store_screened(change, table, screened, bronze[raw_name(table)])
             CONSTRAINTS[table].enforce(table, change)
             log.info("Cleaned and checked %s.", table)
             for child in tables:

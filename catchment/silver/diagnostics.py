@@ -9,7 +9,8 @@ from catchment.functions.text import contains_copy_mark, is_blank
 from catchment.operators.combine import union_all
 from catchment.operators.screening import REASON
 from catchment.session import run_concurrently
-from catchment.silver.tables import CONSTRAINTS, quarantine_name
+from catchment.silver.filing import quarantine_name
+from catchment.silver.tables import CONSTRAINTS
 from catchment.sources.layer import Layer
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
 from catchment.sources.tables import Tables

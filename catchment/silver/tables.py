@@ -1,4 +1,4 @@
-"""The silver layer as a whole: which job makes each table, what must hold, how it is stored."""
+"""The silver layer as a whole: which job makes each table, and what must hold for it."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.constraints import Constraints, ForeignKey, ValueOf
-from catchment.operators.screening import RAW_ROW, REASON, accepted
+from catchment.operators.screening import accepted
 from catchment.silver.competitors import clean_competitor_stores, clean_competitors
 from catchment.silver.crm import clean_crm
 from catchment.silver.economy import clean_economic
@@ -15,16 +15,9 @@ from catchment.silver.hr import clean_hr
 from catchment.silver.pos import clean_pos
 from catchment.silver.products import clean_products
 from catchment.silver.stores import clean_stores
-from catchment.sources.layer import Change
 from catchment.sources.schemas import SILVER_COLUMNS, raw_name
 from catchment.sources.tables import LazyTables, Tables
 
-LOAD_TIME = "load_timestamp"
-QUARANTINE_COLUMNS = (REASON, RAW_ROW, LOAD_TIME)
-
-# Reports mostly read recent sales; files sorted by date let them skip the rest.
-_SORT_WITHIN_FILES = {"pos": ["transaction_date"]}
-
 
 def _outside(value: ValueOf, names: tuple[str, ...], low: int, high: int) -> Column:
     return F.array_contains(F.array(*(value(name).between(low, high) for name in names)), False)
@@ -90,31 +83,3 @@ def derive_silver(bronze: Tables, load_date: date) -> Tables:
         SILVER_COLUMNS, lambda table: accepted(clean_table(table, bronze, silver, load_date))
     )
     return silver
-
-
-def quarantine_name(table: str) -> str:
-    """The name of the table that holds a silver table's quarantined rows."""
-    return f"{table}_quarantine"
-
-
-def store_screened(change: Change, table: str, screened: DataFrame) -> None:
-    """Replace a silver table and its quarantine in one pass, stamping each row's load time."""
-    change.replace_several(
-        screened.withColumns(
-            {
-                RAW_ROW: F.when(F.isnotnull(REASON), F.col(RAW_ROW)),
-                LOAD_TIME: F.current_timestamp(),
-            }
-        ),
-        destination=destination_of(table),
-        columns={
-            table: [*SILVER_COLUMNS[table], LOAD_TIME],
-            quarantine_name(table): QUARANTINE_COLUMNS,
-        },
-        sort_by=_SORT_WITHIN_FILES.get(table, ()),
-    )
-
-
-def destination_of(table: str) -> Column:
-    """For each screened row of a table, the name of the stored table that it belongs in."""
-    return F.when(F.isnull(REASON), table).otherwise(quarantine_name(table))

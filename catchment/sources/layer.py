@@ -47,7 +47,8 @@ class Snapshot(Tables):
         return self._manifest["notes"]
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read(table)
+        rows, visible = self.read(table), self._manifest["tables"][table].get("visible")
+        return rows.selectExpr(*visible) if visible else rows
 
     def __contains__(self, table: object) -> bool:
         return table in self._manifest["tables"]
@@ -58,6 +59,14 @@ class Snapshot(Tables):
     def __len__(self) -> int:
         return len(self._manifest["tables"])
 
+    def schema(self, table: str) -> StructType:
+        """All stored columns of a table."""
+        return StructType.fromJson(self._manifest["tables"][table]["schema"])
+
+    def partitions(self, table: str) -> list[str]:
+        """The names of a table's partitions."""
+        return list(self._manifest["tables"][table]["partitions"])
+
     def folders(self, table: str, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
         stored = self._manifest["tables"][table]["partitions"]
@@ -65,9 +74,8 @@ class Snapshot(Tables):
         return [f"{self.folder}/{path}" for value in wanted for path in stored.get(value, [])]
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions."""
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        folders = self.folders(table, partitions)
+        """The rows of a table, or of some of its partitions, with any hidden columns."""
+        schema, folders = self.schema(table), self.folders(table, partitions)
         if not folders:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -91,11 +99,11 @@ class Change(Snapshot):
         self.drop(table)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, partition: str = _UNPARTITIONED) -> None:
         """Add rows to a table."""
         path = self._new_path(table)
         rows.write.parquet(f"{self.folder}/{path}")
-        self._add(table, rows.schema, {_UNPARTITIONED: path})
+        self._add(table, rows.schema, {partition: path})
 
     def replace_several(
         self,
@@ -141,6 +149,10 @@ class Change(Snapshot):
                 self.read(table, [value]).hint("rebalance").write.parquet(f"{self.folder}/{path}")
                 partitions[value] = [path]
 
+    def show_only(self, table: str, columns: Sequence[str]) -> None:
+        """Hide a table's other columns from those who look it up by name."""
+        self._manifest["tables"][table]["visible"] = list(columns)
+
     def drop(self, *tables: str) -> None:
         """Leave tables out of the new version; earlier versions keep their files."""
         for table in tables:

@@ -70,6 +70,16 @@ RAW_COLUMNS = {
     """),
 }
 
+# Where own stores, rival stores and towns lie. These tables stand beside the three layers.
+MAP_SCHEMAS = {
+    "store_register_raw": """store_id string, latitude string, longitude string,
+        opening_date string, closing_date string, data_source string""",
+    "competitor_positions_raw": """store_id string, latitude string, longitude string,
+        data_source string""",
+    "gis_towns_raw": """town_id bigint, county string, town string, population_2023 string,
+        latitude string, longitude string, data_source string""",
+}
+
 # Lines of delivered CSV files that have not been loaded yet; line 1 of each file is its header.
 DELIVERED_LINES_SCHEMA = "file_name string, line_no bigint, feed string, line_text string"
 

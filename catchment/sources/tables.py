@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from catchment.sources.schemas import DELIVERED_LINES_SCHEMA, RAW_COLUMNS, raw_schema
+from catchment.sources.schemas import DELIVERED_LINES_SCHEMA, MAP_SCHEMAS, RAW_COLUMNS, raw_schema
 
 Tables = Mapping[str, DataFrame]
 
+DELIVERED_LINES_FILE = "csv_drop_lines.parquet"
+
 
 class LazyTables(Tables):
     """Tables that are built on first use, so a job pays only for the ones that it reads."""
@@ -42,9 +44,17 @@ def read_extracts(spark: SparkSession, folder: str) -> Tables:
     )
 
 
+def read_map_extracts(spark: SparkSession, folder: str) -> Tables:
+    """The raw tables of store positions and towns in a folder of extracts."""
+    return LazyTables(
+        MAP_SCHEMAS,
+        lambda table: spark.read.schema(MAP_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet"),
+    )
+
+
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the delivered CSV files that wait in a folder of extracts."""
-    return spark.read.schema(DELIVERED_LINES_SCHEMA).parquet(f"{folder}/csv_drop_lines.parquet")
+    return spark.read.schema(DELIVERED_LINES_SCHEMA).parquet(f"{folder}/{DELIVERED_LINES_FILE}")
 
 
 def small_table(

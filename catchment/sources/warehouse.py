@@ -16,6 +16,7 @@ class Warehouse:
         self.silver = self.layer("silver")
         self.quality = self.layer("quality")
         self.gold = self.layer("gold")
+        self.maps = self.layer("maps")
 
     def layer(self, name: str) -> Layer:
         """The layer of that name; jobs that publish on their own schedule each use their own."""

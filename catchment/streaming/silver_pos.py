@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from catchment.incremental.loads import apply_once
 from catchment.incremental.pos_merge import TABLE, merge_pos_load
 from catchment.sources.layer import Layer
+from catchment.sources.schemas import raw_name
 from catchment.sources.scratch import materialize
 from catchment.streaming.till_feed import write_batches
 
+FEED = "pos_stream"
 
-def start_silver_pos(feed: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+
+def start_silver_pos(
+    feed: DataFrame, layer: Layer, every: str | None = None, bronze: Layer | None = None
+) -> StreamingQuery:
     """Keep ``pos`` and its quarantine equal to a full clean of all that the feed has delivered.
 
     Each batch is merged like a daily load. The stored table is the only state, so there is no
-    watermark and no row is ever too late.
+    watermark and no row is ever too late. With ``bronze``, the raw rows are also added there, so
+    that a later rebuild of silver has them.
     """
 
     def merge(batch: DataFrame, load_no: int) -> None:
-        merge_pos_load(materialize(batch), layer, load_no)
+        rows = materialize(batch)
+        if bronze:
+            apply_once(bronze, FEED, load_no, lambda change: change.append(raw_name(TABLE), rows))
+        merge_pos_load(rows, layer, load_no, FEED)
 
     return write_batches(feed, layer, TABLE, merge, every)

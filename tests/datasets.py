@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,8 +17,8 @@ from catchment.plans.gold_refresh import refresh_gold
 from catchment.plans.silver_load import load_silver
 from catchment.session import MAX_CONCURRENT_JOBS
 from catchment.sources import queries as line_loads
-from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS
-from catchment.sources.tables import read_extracts
+from catchment.sources.schemas import MAP_SCHEMAS, RAW_COLUMNS, SILVER_COLUMNS
+from catchment.sources.tables import read_extracts, read_map_extracts
 from catchment.sources.warehouse import Warehouse
 from tests.sql_check import SqlAnswers
 
@@ -68,6 +69,7 @@ class Dataset:
         """All three layers, stored."""
         warehouse = Warehouse(self.spark)
         warehouse.bronze.store(**self.bronze)
+        warehouse.maps.store(**read_map_extracts(self.spark, self.extracts))
         silver = load_silver(self.bronze, warehouse.silver, DEFAULT_AS_OF)
         refresh_gold(silver, warehouse.gold, DEFAULT_AS_OF)
         return warehouse
@@ -118,6 +120,14 @@ def write_corrupted_copy(source: Path, target: Path, seed: int, rate: float = 0.
         line["line_text"] = ",".join(fields[:place]) + edit + ",".join(fields[place + 1 :])
     pq.write_table(pa.Table.from_pylist(lines, original.schema), target / "csv_drop_lines.parquet")
 
+    for table in MAP_SCHEMAS:
+        original = pq.read_table(source / f"{table}.parquet")
+        rows = original.to_pylist()
+        for row, column in product(rows, original.column_names[1:]):
+            if chance.random() < rate:
+                row[column] = chance.choice(BAD_DATES if "date" in column else BAD_NUMBERS)
+        pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{table}.parquet")
+
 
 def _bad_values(table: str, column: str) -> list:
     data_type = SILVER_COLUMNS.get(table.removesuffix("_raw"), {}).get(column, "string")

@@ -6,28 +6,36 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.incremental import pos_merge
+from catchment.business import DEFAULT_AS_OF
+from catchment.incremental import loads
 from catchment.incremental.crm_upsert import LOAD_REPORT, upsert_crm_load
 from catchment.incremental.loads import is_applied, record_applied
-from catchment.incremental.pos_merge import (
-    CHANGED_IN_LOAD,
-    merge_pos_load,
-    merged_lines,
-    merged_quarantine,
-)
+from catchment.incremental.pos_merge import id_ranges, merge_pos_load, merged_lines
 from catchment.operators.screening import accepted, quarantined
+from catchment.plans.silver_load import load_silver
 from catchment.silver.crm import clean_crm
+from catchment.silver.filing import CHANGED_IN_LOAD, LOAD_TIME, ROWS_PER_PARTITION_SETTING
 from catchment.silver.pos import clean_pos
-from catchment.silver.tables import LOAD_TIME
 from catchment.sources.schemas import SILVER_COLUMNS
 from tests.rows import by_key, column_by_key
 
 
 def deliveries(rows: DataFrame, count: int):
     """Each load's number, its rows dealt out without regard to key or time, and all rows so far."""
-    loads = [rows.where(F.pmod(F.xxhash64("*"), count) == part) for part in range(count)]
-    for number, load in enumerate(loads, start=1):
-        yield number, load, reduce(DataFrame.union, loads[:number])
+    parts = [rows.where(F.pmod(F.xxhash64("*"), count) == part) for part in range(count)]
+    for number, load in enumerate(parts, start=1):
+        yield number, load, reduce(DataFrame.union, parts[:number])
+
+
+def rewritten(before, after, table):
+    """The partitions whose folders differ between two versions."""
+    names = {*before.partitions(table), *after.partitions(table)}
+    return {name for name in names if before.folders(table, [name]) != after.folders(table, [name])}
+
+
+def sold_on(day, **values):
+    names = {"line_item_id": f"L{day}", "transaction_id": f"T{day}"}
+    return names | {"transaction_date": f"2024-03-0{day} 12:00:00"} | values
 
 
 def test_merges_equal_the_batch_clean_after_every_load(corrupted, layer):
@@ -39,7 +47,8 @@ def test_merges_equal_the_batch_clean_after_every_load(corrupted, layer):
         changed_in |= {key: number for key, row in after.items() if before.get(key) != row}
         expected = {key: (*row, changed_in[key]) for key, row in after.items()}
         assert by_key(merged_lines(stored), "line_item_id") == expected
-        assert set(merged_quarantine(stored).collect()) == set(quarantined(batch).collect())
+        set_aside = quarantined(stored["pos_quarantine"])
+        assert set(set_aside.collect()) == set(quarantined(batch).collect())
         before = after
 
 
@@ -81,10 +90,44 @@ def test_late_rows_move_remove_and_refill_lines_and_leave_other_months_alone(raw
         "new": (9, 2),
     }
     assert lines["loses-customer"].customer_id is None
-    assert [row.line_item_id for row in after["pos_quarantine"].collect()] == ["spoilt"]
+    assert [row.raw_row.line_item_id for row in after["pos_quarantine"].collect()] == ["spoilt"]
     assert after.folders("pos", ["2024-09"])[:1] == before.folders("pos", ["2024-09"])
 
 
+def test_a_correction_rewrites_only_its_day_and_its_bucket(raw, layer, configure):
+    configure(ROWS_PER_PARTITION_SETTING, 1)
+    lines = [sold_on(n % 9 + 1, line_item_id=f"L{n}", transaction_id=n) for n in range(1000)]
+    bronze = raw.bronze(pos=lines, crm=[{"customer_id": n} for n in range(20)])
+    before = load_silver(bronze, layer, DEFAULT_AS_OF, tables=["pos", "crm"])
+
+    correction = raw("pos", lines[4] | {"transaction_date": "2024-03-05 11:00:00"})
+    merge_pos_load(correction, layer, 1)
+    after = upsert_crm_load(raw("crm", {"customer_id": 4, "record_version": 2}), layer, 1)
+    assert rewritten(before, after, "pos") == {"2024-03-05"}
+    assert len(rewritten(before, after, "crm")) == 1 < len(after.partitions("crm"))
+    batch = accepted(clean_pos(bronze["pos_raw"].union(correction)))
+    assert set(after["pos"].drop(LOAD_TIME).collect()) == set(batch.collect())
+    versions = column_by_key(after["crm"], "customer_id", "record_version")
+    assert versions == dict.fromkeys(map(str, range(20))) | {"4": 2}
+
+
+def test_a_small_month_is_split_into_days_by_its_first_correction(raw, layer):
+    versions = [
+        merge_pos_load(raw("pos", *rows), layer, number)
+        for number, rows in enumerate(
+            [map(sold_on, (1, 2, 3)), *([sold_on(d, extracted_timestamp="0")] for d in (1, 2))], 1
+        )
+    ]
+    assert versions[0].partitions("pos") == ["2024-03"]
+    assert rewritten(versions[1], versions[2], "pos") == {"2024-03-02"}
+
+
+def test_one_old_id_does_not_widen_the_range_of_the_new_ones(spark):
+    ids = spark.range(1_000_000).selectExpr("format_string('T-%07d', id) AS name")
+    load = ids.where("name >= 'T-0995000' OR name = 'T-0000007'")
+    assert ids.where(id_ranges(load)).count() == 5001
+
+
 def test_a_failed_merge_changes_nothing_and_a_repeated_one_is_skipped(raw, layer, monkeypatch):
     merge_pos_load(raw("pos"), layer, 1)
     load = raw("pos", {})
@@ -93,7 +136,7 @@ def test_a_failed_merge_changes_nothing_and_a_repeated_one_is_skipped(raw, layer
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(pos_merge, "record_applied", crash)
+        patched.setattr(loads, "record_applied", crash)
         merge_pos_load(load, layer, 2)
     assert merged_lines(layer.snapshot()).isEmpty()
 
@@ -102,7 +145,7 @@ def test_a_failed_merge_changes_nothing_and_a_repeated_one_is_skipped(raw, layer
     assert merged_lines(merge_pos_load(raw("pos"), layer, 3)).count() == 1
 
 
-def test_a_fully_loaded_table_is_not_merged_into(raw, layer):
+def test_a_table_without_its_raw_values_is_not_merged_into(raw, layer):
     layer.store(pos=raw("pos"), crm=raw("crm"))
     for apply_load in (merge_pos_load, upsert_crm_load):
         with pytest.raises(ValueError, match="full load"):

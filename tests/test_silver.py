@@ -13,9 +13,9 @@ from catchment.plans.silver_load import load_silver
 from catchment.silver import queries
 from catchment.silver.crm import clean_crm
 from catchment.silver.diagnostics import audit_constraints
+from catchment.silver.filing import LOAD_TIME
 from catchment.silver.hr import pay_terms
 from catchment.silver.pos import clean_pos
-from catchment.silver.tables import LOAD_TIME
 from catchment.sources.schemas import SILVER_COLUMNS
 from tests.rows import by_key, column_by_key
 
