@@ -33,6 +33,8 @@ ROWS = "(rows)"
 # What the old warehouse did, by the table and column where it first shows.
 QUIRKS = {
     ("pos", "transaction_date"): "the time of day is dropped",
+    ("pos", "data_source"): "the last two fields are cut apart by length, not at their comma",
+    ("pos", "extracted_timestamp"): "it is cut from the last two fields by length, comma included",
     ("crm", ROWS): "repeated customer ids are all kept",
     ("products", ROWS): "marked copies are kept",
     ("products", "popularity_score"): "popularity is capped at 9.99 instead of 100",
@@ -57,12 +59,21 @@ QUIRKS = {
     ("dq_monitoring", "status"): "targets are taken for upper limits",
 }
 
+# The densities and indices that the old marts kept to four decimals; all else had two.
+FOUR_DECIMAL_COLUMNS = (
+    "competitors_per_100k",
+    "herfindahl_index",
+    "market_saturation",
+    "store_coverage_gap",
+    "store_density",
+    "stores_per_100k",
+)
+
 
 def legacy_silver(bronze: Tables, silver: Tables, load_date: date) -> Tables:
     """The old silver tables; those without quirks are the ones of ``silver``."""
-    midnight = sale_day().cast("timestamp_ntz")
     builders = {
-        "pos": lambda: silver["pos"].withColumn("transaction_date", midnight),
+        "pos": lambda: _pos(silver["pos"]),
         "crm": lambda: _crm(bronze["crm_raw"]),
         "products": lambda: _products(bronze["products_raw"], load_date),
         "hr": lambda: _hr(bronze["hr_raw"]),
@@ -78,7 +89,18 @@ def legacy_silver(bronze: Tables, silver: Tables, load_date: date) -> Tables:
 
 
 def legacy_mart(name: str, silver: Tables, gold: Tables, as_of: date) -> DataFrame:
-    """One old mart, from the old silver tables and the old marts before it."""
+    """One old mart, from the old silver tables and the old, rounded marts before it."""
+    rows = _unrounded_mart(name, silver, gold, as_of)
+    return rows.withColumns({c: F.round(c, places) for c, places in stored_decimals(rows).items()})
+
+
+def stored_decimals(mart: DataFrame) -> dict[str, int]:
+    """How many decimals the old warehouse kept of each computed column of a mart."""
+    computed = (name for name, data_type in mart.dtypes if data_type == "double")
+    return {name: 4 if name in FOUR_DECIMAL_COLUMNS else 2 for name in computed}
+
+
+def _unrounded_mart(name: str, silver: Tables, gold: Tables, as_of: date) -> DataFrame:
     if name == "customer_value":
         # The old mart's primary key let only one record of a repeated customer in.
         crm = keep_first(silver["crm"], ["customer_id"])
@@ -111,6 +133,18 @@ def legacy_report(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", status)
 
 
+def _pos(lines: DataFrame) -> DataFrame:
+    """The old loader had one column for the last two fields, and parted them by their lengths."""
+    both = "concat(coalesce(data_source, ''), ',', coalesce(extracted_timestamp, ''))"
+    return lines.withColumns(
+        {
+            "transaction_date": sale_day().cast("timestamp_ntz"),
+            "data_source": F.expr(f"left({both}, 10)"),
+            "extracted_timestamp": F.expr(f"right({both}, 27)"),
+        }
+    )
+
+
 def _crm(raw: DataFrame) -> DataFrame:
     return accepted(screen_customers(raw.where(~ends_with_copy_mark("customer_id"))))
 

@@ -6,22 +6,35 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType, StructField
 
 from catchment.functions.measures import first_match
 from catchment.gold.tables import MARTS
-from catchment.migration.legacy import QUIRKS, ROWS, legacy_mart, legacy_report, legacy_silver
+from catchment.migration.legacy import (
+    QUIRKS,
+    ROWS,
+    legacy_mart,
+    legacy_report,
+    legacy_silver,
+    stored_decimals,
+)
 from catchment.plans.gold_refresh import build_marts
 from catchment.quality.checks import CheckedLayer, monitor
 from catchment.reports.counties import saturation
 from catchment.reports.stores import recent_efficiency
 from catchment.session import run_concurrently
-from catchment.silver.tables import CONSTRAINTS, LOAD_TIME
+from catchment.silver.filing import LOAD_TIME
+from catchment.silver.tables import CONSTRAINTS
 from catchment.sources.layer import Snapshot
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import Tables
 from catchment.sources.warehouse import Warehouse
 
 KNOCK_ON = "follows from other differences"
+ROUNDING = "the old mart stores it rounded"
+
+# Doubles that differ by less than this share differ only by the order of summation.
+TOLERANCE = 1e-9
 
 REPORT_KEYS = {
     "county_saturation": ["county_key"],
@@ -46,6 +59,11 @@ class Comparison(NamedTuple):
             for (table, column), quirk in QUIRKS.items()
             if table == self.table
         ]
+        if self.layer == "silver" and (self.table, ROWS) in QUIRKS:
+            quirks.append((F.lit(True), QUIRKS[self.table, ROWS]))
+        for column, decimals in stored_decimals(self.new).items() if self.layer == "gold" else ():
+            is_small = F.col("largest_difference") <= 0.501 / 10**decimals
+            quirks.append(((F.col("column_name") == column) & is_small, ROUNDING))
         return compare_tables(self.old, self.new, self.key).select(
             F.lit(self.layer).alias("layer"),
             F.lit(self.table).alias("table_name"),
@@ -95,21 +113,16 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     """Per column: the keys compared, those that differ, and the largest difference.
 
     A first line, ``(rows)``, covers all keys and compares how many rows each has. Values are
-    compared where a key has exactly one row on each side. Both tables meet in one aggregation.
+    compared for every key that both sides have. Where a key repeats, it differs in a column unless
+    every value has the same share of its rows on both sides. Doubles agree to nine digits.
     """
     values = [field for field in old.schema if field.name not in (*key, LOAD_TIME)]
-    row = F.struct(*(field.name for field in values))
-    pairs = (
-        old.select(*key, row.alias("old"))
-        .unionByName(new.select(*key, row.alias("new")), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.min("old").alias("old"),
-            F.min("new").alias("new"),
-            F.abs(F.count("old") - F.count("new")).alias("surplus"),
-            ((F.count("old") == 1) & (F.count("new") == 1)).alias("is_paired"),
-        )
+    row, whole_key = F.struct(*(field.name for field in values)), F.struct(*key).alias("key")
+    rows = old.select(whole_key, row.alias("old")).unionByName(
+        new.select(whole_key, row.alias("new")), allowMissingColumns=True
     )
+    counts = F.count("old").alias("old_rows"), F.count("new").alias("new_rows")
+    keys = rows.groupBy("key").agg(F.min("old").alias("old"), F.min("new").alias("new"), *counts)
 
     def line(name: str, compared: str, differs: str, difference: str) -> str:
         return (
@@ -118,13 +131,61 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
             f" max(if({compared}, double({difference}), NULL)) AS largest_difference)"
         )
 
-    lines = [line(ROWS, "true", "surplus > 0", "surplus")]
+    lines = [line(ROWS, "true", "old_rows <> new_rows", "abs(old_rows - new_rows)")]
     for field in values:
         was, now = f"old.{field.name}", f"new.{field.name}"
-        is_number = isinstance(field.dataType, NumericType)
-        gap = f"abs(double({was}) - double({now}))" if is_number else "NULL"
-        lines.append(line(field.name, "is_paired", f"{was} IS DISTINCT FROM {now}", gap))
-    return pairs.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
+        gap = f"abs({_as_number(field, was)} - {_as_number(field, now)})"
+        differs = f"{was} IS DISTINCT FROM {now}"
+        if isinstance(field.dataType, DoubleType):
+            differs = f"coalesce({gap} > {TOLERANCE} * greatest(1, abs({now})), {differs})"
+        lines.append(line(field.name, "old_rows = 1 AND new_rows = 1", differs, gap))
+    repeats = "old_rows * new_rows > 1"
+    summary = materialize(
+        keys.selectExpr(f"array({', '.join(lines)}) AS lines", f"bool_or({repeats}) AS repeats")
+    )
+    report = summary.select(F.inline("lines"))
+    if not summary.first().repeats:
+        return report
+
+    repeated = materialize(rows.groupBy("key").agg(*counts).where(repeats))
+    return (
+        report.union(_compare_repeated(rows.join(repeated, "key"), values))
+        .groupBy("column_name")
+        .agg(
+            F.sum("keys_compared").alias("keys_compared"),
+            F.sum("keys_differing").alias("keys_differing"),
+            F.max("largest_difference").alias("largest_difference"),
+        )
+    )
+
+
+def _compare_repeated(rows: DataFrame, values: Sequence[StructField]) -> DataFrame:
+    """The report for keys with several rows. Their difference is that of the two sides' means."""
+    cells = []
+    for field in values:
+        value = f"coalesce(old, new).{field.name}"
+        is_double = isinstance(field.dataType, DoubleType)
+        text = f"format_string('%.8e', {value})" if is_double else f"string({value})"
+        cells.append(f"struct('{field.name}', {text}, {_as_number(field, value)})")
+    # Each row weighs as many as the other side has, so equal shares cancel exactly.
+    weighed = rows.selectExpr(
+        "key",
+        "if(old IS NULL, -old_rows, new_rows) AS weight",
+        "old_rows * new_rows AS whole",
+        f"inline(array({', '.join(cells)})) AS (column_name, text, number)",
+    )
+    return (
+        weighed.groupBy("key", "column_name", "text")
+        .agg(F.expr("sum(weight) <> 0 AS differs"), F.expr("sum(number * weight / whole) AS gap"))
+        .groupBy("key", "column_name")
+        .agg(F.bool_or("differs").alias("differs"), F.abs(F.sum("gap")).alias("gap"))
+        .groupBy("column_name")
+        .agg(F.count("*"), F.count_if("differs"), F.max("gap"))
+    )
+
+
+def _as_number(field: StructField, value: str) -> str:
+    return f"double({value if isinstance(field.dataType, NumericType) else 'NULL'})"
 
 
 def _reports(silver: Tables, as_of: date) -> Tables:

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from catchment.business import DEFAULT_AS_OF
 from catchment.migration import legacy
-from catchment.migration.parity import KNOCK_ON, compare_tables
+from catchment.migration.parity import KNOCK_ON, ROUNDING, compare_tables
 from catchment.migration.queries import warehouse_legacy_parity
 from catchment.sources.tables import small_table
 from catchment.sources.warehouse import Warehouse
@@ -15,15 +15,28 @@ def test_comparing_counts_missing_repeated_and_changed_rows(spark):
     repeated = [(9, 0, "x"), (9, 1, "y")]
     old = small_table(spark, [(1, 5, "a"), (2, 5, None), (3, 0, "c"), *repeated], schema)
     new = small_table(spark, [(1, 8, "a"), (2, 5, "b"), (4, 0, "d"), (9, 70, "z")], schema)
-    assert compare_tables(old, new, ["id"]).collect() == [
+    assert sorted(compare_tables(old, new, ["id"]).collect()) == [
         (legacy.ROWS, 5, 3, 1),
-        ("amount", 2, 1, 3),
-        ("name", 2, 1, None),
+        ("amount", 3, 2, 69.5),
+        ("name", 3, 2, None),
+    ]
+
+
+def test_repeated_keys_are_compared_by_value_and_doubles_with_a_tolerance(spark):
+    schema = "id int, score double, name string"
+    old = [(None, 0.3, "a"), (None, 0.3, "a"), (None, 0.3, "b"), (2, 0.3, None), (3, 1.0, "c")]
+    new = [(None, 0.1 + 0.2, name) for name in "abb"] + [(2, 0.1 + 0.2, None), *[(3, 1.0, "c")] * 2]
+    report = compare_tables(*(small_table(spark, rows, schema) for rows in (old, new)), ["id"])
+    assert sorted(row[:3] for row in report.collect()) == [
+        (legacy.ROWS, 3, 1),
+        ("name", 3, 1),
+        ("score", 3, 0),
     ]
 
 
 def test_the_old_cleaning_rules(raw):
     tables = {
+        "pos": [{"data_source": "Till_Feeds", "extracted_timestamp": "2025-06-02 02:00:00.000001"}],
         "hr": [{"employee_id": "E1", "performance_rating": "5", "shift_hours": "22:00-06:00"}],
         "products": [{"product_id": "P1-DUP", "popularity_score": "80"}],
         "competitors": [{"competitor_id": "R1"}],
@@ -33,6 +46,7 @@ def test_the_old_cleaning_rules(raw):
     employee, rival = old["hr"].first(), old["competitor_stores"].first()
     assert (employee.performance_rating, employee.shift_hours) == (Decimal("4.5"), -16)
     assert (rival.store_size_sqm, rival.estimated_daily_customers) == (2, 1)
+    assert tuple(old["pos"].first())[-2:] == ("Till_Feeds", ",2025-06-02 02:00:00.000001")
     assert old["products"].first().popularity_score == Decimal("9.99")
 
 
@@ -51,6 +65,7 @@ def test_every_silver_difference_has_a_named_cause(spark, sample, tmp_path):
     assert legacy.QUIRKS.keys() <= lines.keys()
     assert not [row for row in report if row.layer == "silver" and row.cause == KNOCK_ON]
     assert lines["customer_value", "value_tier"].cause == KNOCK_ON
+    assert lines["customer_value", "cash_ratio"].cause == ROUNDING
     assert lines["store_monthly", "monthly_revenue"].keys_differing == 0
 
     timed = "FROM silver_pos WHERE transaction_date <> transaction_date::DATE"
