@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,9 +13,11 @@ from catchment.business import DEFAULT_AS_OF
 from catchment.catalog import QUERIES
 from catchment.gold.tables import DAILY_MARTS, MARTS
 from catchment.incremental.crm_upsert import upsert_crm_load
+from catchment.incremental.loads import apply_once
 from catchment.incremental.pos_merge import merge_pos_load
 from catchment.plans.bronze_load import LOAD_REPORT, export_sources, load_bronze
-from catchment.plans.gold_refresh import control_totals, refresh_gold
+from catchment.plans.daily_load import load_delivery, warehouse_status
+from catchment.plans.gold_refresh import dated_control_totals, refresh_gold
 from catchment.plans.layers import AS_OF_SETTING, open_layers
 from catchment.plans.silver_load import account_for_rows, load_silver
 from catchment.plans.warehouse_refresh import STAGES, refresh_warehouse, table_sizes
@@ -24,7 +25,7 @@ from catchment.quality.assessment import assess_quality
 from catchment.quality.checks import both_layers
 from catchment.session import build_session
 from catchment.sources.schemas import raw_name, raw_schema
-from catchment.sources.tables import read_extracts
+from catchment.sources.tables import read_extracts, read_map_extracts
 from catchment.sources.warehouse import Warehouse
 from catchment.streaming.daily_revenue import start_daily_revenue
 from catchment.streaming.quality_monitor import start_quality_monitor
@@ -34,7 +35,7 @@ from catchment.streaming.till_feed import read_till_feed
 Command = Callable[[Warehouse, Namespace], None]
 
 MERGES = {"pos": merge_pos_load, "crm": upsert_crm_load}
-STREAMS = ("streamed_pos", "daily_revenue", "quality_monitor")
+STREAMS = ("silver_pos", "daily_revenue", "quality_monitor")
 SHOWN_ROWS = 50
 
 
@@ -57,6 +58,22 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
         table_sizes(warehouse).show(SHOWN_ROWS, truncate=False)
 
 
+def _daily(warehouse: Warehouse, options: Namespace) -> None:
+    """Load one CSV delivery of till lines and customers, and rebuild the daily marts."""
+    load_delivery(options.delivery, warehouse, options.as_of)
+    _status(warehouse, options)
+
+
+def _status(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the date, row count and control total of the marts, till lines and customers."""
+    warehouse_status(warehouse).show(truncate=False)
+
+
+def _maps(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the positions of own stores, rival stores and towns."""
+    warehouse.maps.store(**read_map_extracts(warehouse.spark, options.source))
+
+
 def _export(extracts: Warehouse, options: Namespace) -> None:
     """Save a folder of Parquet extracts as the CSV files that a refresh reads."""
     export_sources(read_extracts(extracts.spark, extracts.folder), options.to)
@@ -84,28 +101,30 @@ def _quality(warehouse: Warehouse, options: Namespace) -> None:
 
 def _gold(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the marts from silver."""
-    silver = ChainMap(*(warehouse.layer(name).snapshot() for name in [*options.prefer, "silver"]))
     marts = DAILY_MARTS if options.daily else tuple(MARTS)
-    gold = refresh_gold(silver, warehouse.gold, options.as_of, marts=marts)
-    control_totals(gold).show(truncate=False)
+    gold = refresh_gold(warehouse.silver.snapshot(), warehouse.gold, options.as_of, marts=marts)
+    dated_control_totals(gold).show(truncate=False)
 
 
 def _merge(warehouse: Warehouse, options: Namespace) -> None:
-    """Merge one Parquet load into the layer merged_pos or merged_crm."""
-    load = warehouse.spark.read.schema(raw_schema(raw_name(options.table))).parquet(options.load)
-    MERGES[options.table](load, warehouse.layer(f"merged_{options.table}"), options.load_no)
+    """Add one Parquet load to bronze and merge it into silver."""
+    table, load_no = raw_name(options.table), options.load_no
+    load = warehouse.spark.read.schema(raw_schema(table)).parquet(options.load)
+    apply_once(warehouse.bronze, options.table, load_no, lambda change: change.append(table, load))
+    MERGES[options.table](load, warehouse.silver, load_no)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
-    """Run a streaming job on the till feed; it writes to the layer of its own name."""
+    """Run a streaming job on the till feed: into silver, or into a layer of the job's name."""
     feed = read_till_feed(warehouse.spark, options.inbox, options.files_per_batch)
     layer = warehouse.layer(options.job)
-    if options.job == "quality_monitor":
+    if options.job == "silver_pos":
+        query = start_silver_pos(feed, warehouse.silver, options.every, warehouse.bronze)
+    elif options.job == "daily_revenue":
+        query = start_daily_revenue(feed, layer, options.every)
+    else:
         stores = open_layers(warehouse.spark, warehouse.folder).bronze["stores_raw"]
         query = start_quality_monitor(feed, stores, layer, options.every)
-    else:
-        start = start_silver_pos if options.job == "streamed_pos" else start_daily_revenue
-        query = start(feed, layer, options.every)
     query.awaitTermination()
 
 
@@ -151,16 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="the folder with one <table>.csv per source")
     option("--last-stage", choices=STAGES, default=STAGES[-1], help="stop after this stage")
 
+    option = command(_daily)
+    option("--delivery", required=True, help="the folder with the day's CSV files")
+    option("--as-of", required=True, type=date.fromisoformat, help="the day that they complete")
+
+    command(_status)
+    command(_maps)("--source", required=True, help="the folder with their Parquet extracts")
     command(_export)("--to", required=True, help="a new folder for the CSV files")
     command(_bronze)("--source", required=True, help="the folder with one <table>.csv per source")
     command(_silver, dated=True)("--debug", action="store_true", help="log what needs repair")
     command(_quality, dated=True)("--layer", choices=("bronze", "silver"), help="check only this")
-    command(_compact)("layer", help="such as merged_pos; stop its stream first")
+    command(_compact)("layer", help="such as silver; stop any stream into it first")
     command(_superseded)("layer", help="such as bronze, silver or gold")
 
     option = command(_gold, dated=True)
     option("--daily", action="store_true", help=f"refresh only {' and '.join(DAILY_MARTS)}")
-    option("--prefer", nargs="+", default=[], metavar="LAYER", help="read these before silver")
 
     option = command(_merge)
     option("table", choices=MERGES)

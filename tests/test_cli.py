@@ -27,17 +27,15 @@ def test_query_takes_another_as_of_date(spark, sample, tmp_path, configure):
     assert spark.read.parquet(str(tmp_path / "out")).where("line_count > 0").isEmpty()
 
 
-def test_gold_can_be_built_on_merged_lines(spark, raw, sample, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    silver = warehouse.silver.store(**sample.warehouse.silver.snapshot())
-    customer = silver["crm"].first().customer_id
-    load = str(tmp_path / "load")
-    raw("pos", {"customer_id": customer}).write.parquet(load)
-
-    main(["merge", warehouse.folder, "pos", "--load", load, "--load-no", "1"], spark)
-    main(["gold", warehouse.folder, "--daily", "--prefer", "merged_pos"], spark)
-    scored = warehouse.gold.snapshot()["customer_value"].collect()
-    assert [(row.customer_id, row.total_spend_kes) for row in scored] == [(customer, 10)]
+def test_merged_and_streamed_lines_reach_bronze_and_the_reports(spark, raw, tmp_path):
+    warehouse, load, inbox = (str(tmp_path / name) for name in ("warehouse", "load", "inbox"))
+    raw("pos", {"category": "Food"}).write.parquet(load)
+    raw("pos", {"category": "Food", "line_item_id": "streamed"}).write.parquet(inbox)
+
+    main(["merge", warehouse, "pos", "--load", load, "--load-no", "1"], spark)
+    main(["stream", warehouse, "silver_pos", "--inbox", inbox], spark)
+    assert QUERIES["category_sales"](spark, warehouse).first().revenue_kes == 20
+    assert Warehouse(spark, warehouse).bronze.snapshot()["pos_raw"].count() == 2
 
 
 def test_compacting_keeps_the_rows_and_supersedes_the_small_folders(spark, tmp_path, capsys):
