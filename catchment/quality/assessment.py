@@ -3,25 +3,16 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.measures import first_match
 from catchment.quality.checks import CHECKS, EMAIL_METRIC, SEVERITIES, CheckedLayer, severity
+from catchment.quality.remedies import repair_actions
 from catchment.session import run_concurrently
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.tables import Tables
 
-# The standing repairs: what to do, how urgent it is, the effort in hours, and the measures of the
-# checks that count the faults it would remove.
-REPAIRS = (
-    ("Correct negative till amounts", "CRITICAL", 0.5, ["negative_amounts"]),
-    ("Merge duplicate customer records", "CRITICAL", 2.0, ["duplicate_count"]),
-    ("Repair sale dates", "HIGH", 1.0, ["invalid_format", "out_of_range_low", "future_dates"]),
-    ("Collect missing customer contacts", "MEDIUM", 4.0, ["missing_emails", "missing_phones"]),
-    ("Take new site coordinates", "MEDIUM", 2.0, ["missing_coords", "invalid_coords"]),
-)
-
 
 def assess_quality(
     layers: Sequence[CheckedLayer], report: Layer, run_id: str | None = None
@@ -39,14 +30,13 @@ def assess_quality(
             change.append(check, CHECKS[check](layer))
 
         run_concurrently(report.spark, run, product(CHECKS, layers))
-        findings = _findings(change)
-        change.replace("scorecard", _scorecard(findings))
-        change.replace("repair_actions", _repair_actions(findings))
+        change.replace("scorecard", _scorecard(_findings(change)))
+        change.replace("repair_actions", repair_actions(change))
     return change
 
 
 def _findings(results: Tables) -> DataFrame:
-    """The measures that the scorecard and the repair list need, as one row per layer."""
+    """The measures that the scorecard needs, as one row per layer."""
     emails = results["monitoring"].where(F.col("metric_name") == EMAIL_METRIC)
     findings = emails.select("layer", F.col("current_value").alias("email_present_pct"))
     for check in ("crm", "pos", "geography"):
@@ -75,20 +65,3 @@ def _scorecard(findings: DataFrame) -> DataFrame:
         F.lit(len(grades)).alias("total_checks"),
         *(count.alias(f"{level.lower()}_issues") for level, count in issues.items()),
     )
-
-
-def _repair_actions(findings: DataFrame) -> DataFrame:
-    """Per layer, the standing repairs ranked by severity, then by the faults that they remove."""
-    repairs = (
-        F.struct(
-            F.lit(action).alias("action"),
-            F.lit(level).alias("severity"),
-            F.lit(hours).alias("effort_hours"),
-            F.expr(" + ".join(measures)).alias("faults"),
-        )
-        for action, level, hours, measures in REPAIRS
-    )
-    urgency = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
-    order = Window.partitionBy("layer").orderBy(urgency, F.desc("faults"), "action")
-    listed = findings.select("layer", F.inline(F.array(*repairs)))
-    return listed.withColumn("priority_rank", F.row_number().over(order))

@@ -66,7 +66,7 @@ def quality_assessment(spark: SparkSession, folder: str, output: str | None = No
 def quality_repair_actions(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Run and store the whole suite; return the repairs by urgency, with the faults behind them."""
+    """Run and store the whole suite; return the faults found, by urgency, with their remedies."""
     return _assess(spark, folder, output)["repair_actions"]
 
 
