@@ -64,6 +64,16 @@ def market_profile(
     )
 
 
+def with_infrastructure_score(counties: DataFrame) -> DataFrame:
+    """Add each county's score for its roads, internet access and public transport."""
+    score = (
+        4 * F.col("road_infrastructure_score")
+        + 3 * F.col("internet_penetration")
+        + 3 * F.col("public_transport_score")
+    )
+    return counties.withColumn("infrastructure_score", as_double(score))
+
+
 def dim_county(counties: DataFrame, profile: DataFrame) -> DataFrame:
     """Score every county for expansion, from its demographics and its :func:`market_profile`.
 
@@ -74,11 +84,7 @@ def dim_county(counties: DataFrame, profile: DataFrame) -> DataFrame:
     income = F.col("avg_household_income_kes")
     inflation, unemployment = F.col("latest_inflation_rate"), F.col("latest_unemployment_rate")
 
-    infrastructure = as_double(
-        4 * F.col("road_infrastructure_score")
-        + 3 * F.col("internet_penetration")
-        + 3 * F.col("public_transport_score")
-    )
+    infrastructure = F.col("infrastructure_score")
     attractiveness = (
         as_double("population_density_psqkm") / 50
         + urbanization
@@ -95,7 +101,8 @@ def dim_county(counties: DataFrame, profile: DataFrame) -> DataFrame:
         & (F.col("high_value_customer_ratio") >= 0.25)
         & (F.col("market_saturation") < 3)
     )
-    return counties.join(profile.drop("county_name"), "county_id").select(
+    scored = with_infrastructure_score(counties)
+    return scored.join(profile.drop("county_name"), "county_id").select(
         "county_id",
         "county_name",
         "population_2023",

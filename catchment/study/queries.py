@@ -7,10 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.gold.counties import with_infrastructure_score
+from catchment.gold.tables import county_structure
 from catchment.plans.layers import open_layers
 from catchment.reports.sales import monthly_by_county
+from catchment.sources.scratch import materialize
 from catchment.sources.warehouse import Warehouse
-from catchment.study import counties, dashboard, priority
+from catchment.study import counties, dashboard, outlook, priority
+from catchment.study.correlations import indicator_correlations
 from catchment.study.leaderboards import leaderboards
 
 
@@ -27,20 +31,20 @@ def economic_resilience(spark: SparkSession, folder: str) -> DataFrame:
 def county_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten counties by population, revenue, lifetime value, volatility and more."""
     layers = open_layers(spark, folder)
-    return leaderboards(layers.silver, layers.as_of)
+    return leaderboards(layers.silver_for_latest_month(), layers.as_of)
 
 
 def infrastructure_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How county revenue follows infrastructure: the correlation, and a curve of 100 points."""
     layers = open_layers(spark, folder)
-    sales = monthly_by_county(layers.silver["pos"], layers.as_of)
+    sales = monthly_by_county(layers.silver_for_latest_month()["pos"], layers.as_of)
     return counties.infrastructure_trend(layers.silver["gis_counties"], sales)
 
 
 def expansion_priority(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the study; store and return each county's priority score, rollout tier and rank."""
     layers = open_layers(spark, folder)
-    ranked = priority.rank_counties(layers.silver, layers.as_of)
+    ranked = priority.rank_counties(layers.silver_for_latest_month(), layers.as_of)
     study = Warehouse(spark, output).layer("study")
     return study.store(expansion_priority=ranked)["expansion_priority"]
 
@@ -53,16 +57,50 @@ def expansion_scenarios(
 ) -> DataFrame:
     """The ranking after an inflation shock and an income decline, and who stays in the top ten."""
     layers = open_layers(spark, folder)
-    ranked = priority.rank_counties(layers.silver, layers.as_of)
+    ranked = priority.rank_counties(layers.silver_for_latest_month(), layers.as_of)
     return priority.stress_ranking(ranked, resilience_factor, roi_factor)
 
 
+def economic_indicator_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How every two of six economic indicators move together, overall and per county."""
+    return indicator_correlations(open_layers(spark, folder).silver["economic"])
+
+
+def county_risk_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county's class of return and of risk, and its role in the expansion portfolio."""
+    layers = open_layers(spark, folder)
+    silver = layers.silver_for_latest_month()
+    return outlook.risk_and_return(
+        priority.rank_counties(silver, layers.as_of),
+        counties.resilience(silver["economic"]),
+        counties.master_table(silver),
+    )
+
+
+def expansion_success_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county against the targets for revenue, retention, share, infrastructure, stability."""
+    layers = open_layers(spark, folder, reuses_sales=True)
+    year = layers.as_of.year
+    silver = layers.silver_for_months(date(year - 1, 1, 1), date(year, 12, 31))
+    ranked = materialize(priority.rank_counties(layers.silver_for_latest_month(), layers.as_of))
+    return outlook.success_scorecard(
+        ranked,
+        priority.stress_ranking(ranked),
+        county_structure(silver),
+        with_infrastructure_score(silver["gis_counties"]),
+        layers.gold["store_monthly"],
+        outlook.yearly_retention(silver["pos"], silver["stores"], year),
+        year,
+    )
+
+
 def dashboard_county_feed(
     spark: SparkSession, folder: str, output: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Store and return the dashboard's county table for a month; by default the as-of month."""
     layers = open_layers(spark, folder)
-    feed = dashboard.county_feed(layers.silver, month or layers.as_of)
+    month = month or layers.as_of
+    feed = dashboard.county_feed(layers.silver_for_months(month, month), month)
     return Warehouse(spark, output).layer("dashboard").store(county_feed=feed)["county_feed"]
 
 

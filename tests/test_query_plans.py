@@ -3,12 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from catchment.catalog import QUERIES
 from catchment.operators.dedup import keep_first
 from catchment.reports.customers import travel_flows
-from catchment.silver.pos import clean_pos
 from catchment.sources.scratch import materialize
 
 
@@ -29,10 +29,30 @@ def test_copies_are_removed_before_the_shuffle(sample, plan):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", steps)
 
 
-def test_till_lines_are_shuffled_once_by_line_and_once_by_basket(sample, plan):
-    keys = re.findall(r"Exchange \w+\((\w+)", plan(clean_pos(sample.bronze["pos_raw"])))
-    # The last exchange carries one date per basket, not the lines.
-    assert keys == ["transaction_id", "line_item_id", "transaction_id"]
+def test_a_narrow_query_moves_whole_rows_only_for_repeated_lines(spark, sample, plan):
+    steps = plan(QUERIES["category_sales"](spark, sample.extracts))
+    scans = dict(re.findall(r"(?s)BroadcastHashJoin [^\n]* (Left\w+).*?(FileScan[^\n]*)", steps))
+    assert "product_name" in scans["LeftSemi"] and "product_name" not in scans["LeftAnti"]
+    assert len(re.findall("FileScan.*product_name", steps)) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "expansion_priority",
+        "expansion_scenarios",
+        "infrastructure_revenue_trend",
+        "county_leaderboards",
+        "dashboard_county_feed",
+    ],
+)
+def test_the_study_opens_only_the_latest_month_of_sales(spark, sample, monkeypatch, name):
+    folder, opened, read = sample.warehouse.folder, [], DataFrameReader.parquet
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda self, *paths: opened.extend(paths) or read(self, *paths)
+    )
+    QUERIES[name](spark, folder)
+    assert {path.rpartition(".")[2] for path in opened if "/silver/pos/" in path} == {"2025-12"}
 
 
 def test_a_recent_report_reads_four_columns_and_pushes_its_dates_down(spark, sample, plan):
