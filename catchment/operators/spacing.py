@@ -1,15 +1,20 @@
 """Picking points in order of priority while keeping the picked ones a radius apart.
 
 The rule is sequential, but its effects are local. So the map is cut into overlapping tiles, and
-each task plays the rule out on the best few points of each patch of one tile. It picks a point
-only if nothing that it can't see, beyond the tile's rim or further down in a patch, could come
-first. Picked points and their neighbours then leave, and another pass takes the rest. The best
-remaining point is always decided, and the result is exactly that of the sequential rule.
+each task streams a tile's points in order past a grid of those picked so far. It picks a point
+only if nothing that it can't see could come first. Picked points and their neighbours then leave,
+and another pass takes the rest. The result is exactly that of the sequential rule.
+
+The first pass sends only the best few points of each patch, which settles most crowds without
+moving them. Where choices hang on each other instead, as along a road ranked from end to end,
+later passes send ever more points to ever larger tiles.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, product
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +24,16 @@ from catchment.operators.combine import union_all
 from catchment.operators.spatial import UNITS_PER_DEGREE, Grid, distance_km
 from catchment.sources.scratch import materialize
 
-# Together these bound a task's input: (24 + 2 * 6)**2 cells of 4 patches of 12 points.
-TILE_CELLS = 24
+# The side of a tile in the first passes, and in all later ones. It bounds a task's memory.
+TILE_CELLS = (24, 96, 192)
 OVERLAP_CELLS = 6
+
+# The points per patch in the first pass, and the factor by which each pass raises that.
 POINTS_PER_PATCH = 12
+_DEEPENING = 64
+
+# A patch remembers this many undecided points, and then counts as undecided throughout.
+_UNDECIDED_PER_PATCH = 4
 
 
 def pick_spaced(points: DataFrame, priority: Sequence[str], grid: Grid) -> DataFrame:
@@ -31,13 +42,17 @@ def pick_spaced(points: DataFrame, priority: Sequence[str], grid: Grid) -> DataF
     ``points`` is a stored table with ``y`` and ``x``; ascending ``priority`` must be unique.
     """
     picked, undecided = [], points
-    while True:
-        tiles = _tiles(undecided, priority, grid).groupBy("tile_row", "tile_column")
-        decide = _decider(points.columns, list(priority), grid.radius_km, grid.diagonal_km(2))
-        picked.append(materialize(tiles.applyInArrow(decide, points.schema)))
+    decide = _decider(points.columns, grid.radius_km, grid.diagonal_km(2))
+    for passes in count():
+        side = TILE_CELLS[min(passes, len(TILE_CELLS) - 1)]
+        depth = min(POINTS_PER_PATCH * _DEEPENING**passes, 2**31 - 1)
+        tiles = _tiles(undecided, priority, grid, side, depth).repartition("tile")
+        decided = tiles.sortWithinPartitions("tile", *priority).mapInArrow(decide, points.schema)
+        picked.append(materialize(decided))
         undecided = materialize(join_picked(undecided, picked[-1], grid, "anti"))
         if undecided.isEmpty():
-            return union_all(picked)
+            break
+    return union_all(picked)
 
 
 def join_picked(points: DataFrame, picked: DataFrame, grid: Grid, how: str = "inner") -> DataFrame:
@@ -50,48 +65,64 @@ def join_picked(points: DataFrame, picked: DataFrame, grid: Grid, how: str = "in
     return points.join(zones, (grid.cell() == F.col("zone")) & in_reach, how).drop("zone")
 
 
-def _tiles(points: DataFrame, priority: Sequence[str], grid: Grid) -> DataFrame:
-    """The best points of each patch, once for every tile that they lie in or near."""
+def _tiles(
+    points: DataFrame, priority: Sequence[str], grid: Grid, side: int, depth: int
+) -> DataFrame:
+    """The ``depth`` best points of each patch, once for every tile that they lie in or near."""
     place = F.row_number().over(Window.partitionBy(grid.patch()).orderBy(*priority))
-    rows = points.withColumn("place", place).where(F.col("place") <= POINTS_PER_PATCH)
+    rows = points.withColumn("place", place).where(F.col("place") <= depth)
     cells_outside = []
     for tile, strip in (("tile_row", grid.strip("y")), ("tile_column", grid.strip("x"))):
-        first, last = (F.floor((strip + side * OVERLAP_CELLS) / TILE_CELLS) for side in (-1, 1))
+        first, last = (F.floor((strip + way * OVERLAP_CELLS) / side) for way in (-1, 1))
         rows = rows.withColumn(tile, F.explode(F.sequence(first, last)))
-        start = F.col(tile) * TILE_CELLS
-        cells_outside += [start - strip, strip - (start + TILE_CELLS - 1)]
+        start = F.col(tile) * side
+        cells_outside += [start - strip, strip - (start + side - 1)]
     return rows.withColumns(
         {
+            "tile": F.shiftleft("tile_row", 32) + F.col("tile_column"),
+            "patch_row": grid.strip("y", 2),
+            "patch_column": grid.strip("x", 2),
             "is_own": F.greatest(*cells_outside) <= 0,
             "on_rim": F.greatest(*cells_outside) == OVERLAP_CELLS,
-            "hides_more": F.col("place") == POINTS_PER_PATCH,
+            "hides_more": F.col("place") == depth,
         }
     )
 
 
 def _decider(
-    columns: list[str], priority: list[str], radius_km: float, patch_km: float
-) -> Callable[[pa.Table], pa.Table]:
-    """The function that decides one tile. As a closure it needs no package on the executors."""
-
-    def decide(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([(name, "ascending") for name in priority])
-        lat, lon = (np.radians(tile[name].to_numpy() / UNITS_PER_DEGREE) for name in ("y", "x"))
-        hides_more = tile["hides_more"].to_numpy()
-        unsure = tile["on_rim"].to_numpy().copy()
-        blocked = np.zeros(len(tile), dtype=bool)
-        for point in range(len(tile)):
-            if blocked[point] and not hides_more[point]:
-                continue
-            later = slice(point + 1, None)
-            up = np.sin((lat[later] - lat[point]) / 2)
-            across = np.sin((lon[later] - lon[point]) / 2)
-            haversine = up**2 + np.cos(lat[later]) * np.cos(lat[point]) * across**2
-            km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine))
-            if hides_more[point]:
-                unsure[later] |= km <= radius_km + patch_km
-            if not blocked[point]:
-                (unsure if unsure[point] else blocked)[later] |= km <= radius_km
-        return tile.filter(tile["is_own"].to_numpy() & ~blocked & ~unsure).select(columns)
+    columns: list[str], radius_km: float, patch_km: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that decides sorted tiles. As a closure it needs no package on the executors."""
+    inputs = "tile", "patch_row", "patch_column", "y", "x", "is_own", "on_rim", "hides_more"
+    nearest_first = sorted(product(range(-2, 3), repeat=2), key=lambda step: math.hypot(*step))
+
+    def is_reached(marks: dict, row: int, column: int, lat: float, lon: float) -> bool:
+        for up, across in nearest_first:
+            for mark_lat, mark_lon, reach_km in marks.get((row + up, column + across), ()):
+                sideways = math.cos(lat) * math.cos(mark_lat) * math.sin((lon - mark_lon) / 2) ** 2
+                haversine = math.sin((lat - mark_lat) / 2) ** 2 + sideways
+                if 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(haversine)) <= reach_km:
+                    return True
+        return False
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, picked, undecided = None, {}, {}
+        for batch in batches:
+            chosen = []
+            values = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs))
+            for index, (tile, row, column, y, x, is_own, on_rim, hides_more) in enumerate(values):
+                if tile != current:
+                    current, picked, undecided = tile, {}, defaultdict(list)
+                position = math.radians(y / UNITS_PER_DEGREE), math.radians(x / UNITS_PER_DEGREE)
+                if is_reached(picked, row, column, *position):
+                    pass
+                elif on_rim or is_reached(undecided, row, column, *position):
+                    undecided[row, column].append((*position, radius_km))
+                else:
+                    picked[row, column] = [(*position, radius_km)]
+                    chosen += [index] * is_own
+                if hides_more or len(undecided.get((row, column), ())) > _UNDECIDED_PER_PATCH:
+                    undecided[row, column] = [(*position, radius_km + patch_km)]
+            yield batch.select(columns).take(pa.array(chosen, pa.int64()))
 
     return decide
