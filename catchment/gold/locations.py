@@ -29,8 +29,9 @@ LOW_INCOME_KES_PER_PASSER_BY = 120
 READY_ZONINGS = ("commercial", "mixed use")
 READY_CONDITIONS = ("good", "excellent")
 
-# The competition score from so many rival stores in the county; without any it is 80.
+# The competition score from so many rival stores, and without any.
 COMPETITION_SCORES = {5: 0.0, 3: 20.0, 1: 40.0}
+NO_COMPETITION_SCORE = 80.0
 
 # The county dimension's columns, under the names that they have on a site.
 COUNTY_CONTEXT = {
@@ -76,7 +77,7 @@ def location_scoring(
     ratings = as_double("visibility_score") + F.col("accessibility_score")
     quality = points_per_rating * ratings + 2.0 * F.least("parking_capacity", F.lit(20))
     market = F.col("county_market_score")
-    competition = band_from("nearby_competitors", COMPETITION_SCORES, 80.0)
+    competition = band_from("nearby_competitors", COMPETITION_SCORES, NO_COMPETITION_SCORE)
 
     def exceeds(least_quality: int, least_market: int) -> Column:
         return (quality > least_quality) & (settled(market) > least_market)

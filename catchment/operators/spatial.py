@@ -13,6 +13,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from catchment.functions.geo import KM_PER_DEGREE, great_circle_km
 from catchment.operators.combine import union_all
@@ -33,6 +34,13 @@ def distance_km(y: str, x: str, other_y: str, other_x: str) -> Column:
     return great_circle_km(*(F.col(name) / UNITS_PER_DEGREE for name in (y, x, other_y, other_x)))
 
 
+def total_of(rows: DataFrame, weight: str) -> Column:
+    """Aggregate: the sum of a number, or the union of an array."""
+    if isinstance(rows.schema[weight].dataType, ArrayType):
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(weight)))).alias(weight)
+    return F.sum(weight).alias(weight)
+
+
 @dataclass(frozen=True)
 class Grid:
     """Cells just wide enough that points within ``radius_km`` lie in the same or adjacent ones."""
@@ -76,7 +84,8 @@ class Grid:
 class PointIndex:
     """Distinct points, stored with a tree of cells over them.
 
-    ``points`` has ``y``, ``x``, a ``label`` and the ``weights``, which are summed per cell.
+    ``points`` has ``y``, ``x``, a ``label`` and the ``weights``, which are totalled per cell:
+    numbers by their sum, and arrays of a few possible values by their union.
     Building takes a pass per level of the tree, each over the crowded cells only; evenly spread
     points need one, and the resolution of the coordinates ends the tree after a handful.
     """
@@ -146,7 +155,7 @@ class PointIndex:
             F.min("x").alias("west"),
             F.max("x").alias("east"),
             F.lit(None).cast(members.schema["label"].dataType).alias("label"),
-            *(F.sum(name).alias(name) for name in self._weights),
+            *(total_of(members, name) for name in self._weights),
         )
         parent = self._grid.cell(max(divisions // _DIVISIONS, 1), "south", "west")
         return cells.withColumn("parent", parent)

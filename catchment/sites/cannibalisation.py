@@ -39,7 +39,10 @@ TYPICAL_TRIP_KM = 20.0
 
 
 def estimate_cannibalisation(silver: Tables, as_of: date) -> DataFrame:
-    """Per site: the monthly revenue taken from own stores, who loses most, and what is new."""
+    """Per site: the revenue taken from own stores, who loses most, and what is new.
+
+    Amounts are per month, but for ``cannibalised_kes``, which is that of a year.
+    """
     centres = county_lookup(silver["gis_counties"], centre_lat="latitude", centre_lon="longitude")
     markets = materialize(_markets(silver, centres, as_of))
     sites = with_format_potential(silver["gis_locations"], silver["gis_counties"])
@@ -75,6 +78,7 @@ def estimate_cannibalisation(silver: Tables, as_of: date) -> DataFrame:
             "visitor_share",
             F.col("drawn").alias("exposed_monthly_kes"),
             taken.alias("cannibalised_monthly_kes"),
+            (12 * taken).alias("cannibalised_kes"),
             (potential - taken).alias("net_new_monthly_kes"),
             ratio(taken, potential).alias("cannibalisation_rate"),
             F.when(taken > 0, F.size("losses")).otherwise(0).alias("stores_affected"),

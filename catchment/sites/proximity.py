@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.business import LATITUDE_RANGE
-from catchment.functions.geo import inside_country
+from catchment.functions.measures import MONEY_TOTAL, band_from, or_zero
+from catchment.gold.locations import COMPETITION_SCORES, NO_COMPETITION_SCORE
 from catchment.operators.graph import connected_components
+from catchment.operators.nearest import nearest
 from catchment.operators.spacing import join_picked, pick_spaced
-from catchment.operators.spatial import UNITS_PER_DEGREE, Grid, PointIndex
+from catchment.operators.spatial import Grid, PointIndex, total_of
+from catchment.sites.places import on_grid
 from catchment.sources.scratch import materialize
 
 NEIGHBOUR_RADIUS_KM = 1.0
@@ -31,7 +34,7 @@ def neighbours(sites: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Data
         F.count("*").alias("sites"),
         F.sum("estimated_daily_traffic").alias("traffic"),
     )
-    index = PointIndex(positions, _grid(radius_km), ["sites", "traffic"])
+    index = PointIndex(positions, country_grid(radius_km), ["sites", "traffic"])
 
     probes = index.points.select("y", "x", "company_km")
     totals = materialize(
@@ -77,7 +80,7 @@ def trade_areas(sites: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Dat
     All sites of a patch of the grid are neighbours, so areas are found among patches. The graph
     is thus bounded by the size of the country, not by the number of sites.
     """
-    grid = _grid(radius_km)
+    grid = country_grid(radius_km)
     placed = _placed(sites, "estimated_daily_traffic").withColumn("node", grid.patch())
     index = PointIndex(placed.select("y", "x", F.lit("").alias("label")).distinct(), grid)
     contacts = index.search(index.points.select("y", "x"), F.lit(radius_km), F.lit(-1))
@@ -101,7 +104,7 @@ def portfolio(sites: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataF
     ``sites`` needs ``estimated_monthly_potential_kes``. A skipped site is ``blocked_by`` the best
     of its selected neighbours.
     """
-    grid, potential = _grid(radius_km), "estimated_monthly_potential_kes"
+    grid, potential = country_grid(radius_km), "estimated_monthly_potential_kes"
     placed = _placed(sites, potential).withColumn("precedence", -F.col(potential))
     selected = pick_spaced(placed, ["precedence", "location_id"], grid)
 
@@ -117,18 +120,52 @@ def portfolio(sites: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataF
     )
 
 
-def _grid(radius_km: float) -> Grid:
+def competition_nearby(sites: DataFrame, rivals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per site: the rival stores within a kilometre, the nearest rival and the nearest own store.
+
+    ``rivals`` and ``stores`` need coordinates. ``survey_difference`` is how many more rivals the
+    map shows than the site's surveyor counted.
+    """
+    placed = _placed(sites, "competition_within_1km")
+    probes = placed.select("y", "x").distinct()
+    positions = on_grid(rivals, "store_id", "competitor_id", "estimated_monthly_revenue_kes")
+    weights = {
+        "rivals": F.count("*"),
+        "chains": F.sort_array(F.collect_set("competitor_id")),
+        "revenue": F.sum("estimated_monthly_revenue_kes"),
+    }
+    positions = positions.groupBy("y", "x").agg(
+        F.min("store_id").alias("label"), *(value.alias(name) for name, value in weights.items())
+    )
+    index = PointIndex(positions, country_grid(NEIGHBOUR_RADIUS_KM), weights)
+    contacts = index.search(probes, F.lit(NEIGHBOUR_RADIUS_KM), itemise_km=F.lit(-1))
+    totals = contacts.groupBy("y", "x").agg(*(total_of(contacts, name) for name in weights))
+
+    per_position, columns = probes.join(totals, ["y", "x"], "left"), []
+    own = on_grid(stores, "store_id").withColumnRenamed("store_id", "label")
+    for kind, points in (("rival", index.points), ("store", own)):
+        columns += [f"nearest_{kind}_id", f"nearest_{kind}_km"]
+        found = nearest(probes, points, _SAME_DISTANCE_KM).toDF("y", "x", *columns[-2:])
+        per_position = per_position.join(found, ["y", "x"], "left")
+
+    count = or_zero("rivals")
+    score = band_from(count, COMPETITION_SCORES, NO_COMPETITION_SCORE)
+    return placed.join(materialize(per_position), ["y", "x"]).select(
+        "location_id",
+        count.alias("rivals_within_1km"),
+        or_zero(F.array_size("chains")).cast("bigint").alias("rival_chains"),
+        or_zero("revenue").cast(MONEY_TOTAL).alias("rival_revenue_kes"),
+        (count - F.col("competition_within_1km")).alias("survey_difference"),
+        score.cast("int").alias("competition_score"),
+        *columns,
+    )
+
+
+def country_grid(radius_km: float) -> Grid:
+    """The grid for finding what lies within a radius anywhere in the country."""
     return Grid(radius_km, max(map(abs, LATITUDE_RANGE)))
 
 
 def _placed(sites: DataFrame, measure: str) -> DataFrame:
-    """The stored ids, grid coordinates and one measure of the sites inside the country."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return materialize(
-        sites.where(inside_country(latitude, longitude)).select(
-            "location_id",
-            (latitude * UNITS_PER_DEGREE).cast("bigint").alias("y"),
-            (longitude * UNITS_PER_DEGREE).cast("bigint").alias("x"),
-            measure,
-        )
-    )
+    """The stored grid coordinates, ids and one measure of the sites inside the country."""
+    return materialize(on_grid(sites, "location_id", measure))

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.gold.counties import with_infrastructure_score
 from catchment.gold.locations import with_format_potential
 from catchment.plans.layers import open_layers
-from catchment.sites import proximity
-from catchment.sites.cannibalisation import estimate_cannibalisation
+from catchment.sites import places, proximity
+from catchment.sites.cannibalisation import HISTORY_MONTHS, estimate_cannibalisation
+from catchment.sites.rollout import RolloutRules, plan_rollout, rollout_candidates
+from catchment.sources.warehouse import Warehouse
+from catchment.study.priority import rank_counties
 
 
 def site_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,4 +32,35 @@ def site_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_site_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly revenue that a store at each candidate site would take from own stores."""
     layers = open_layers(spark, folder)
-    return estimate_cannibalisation(layers.silver, layers.as_of)
+    return estimate_cannibalisation(layers.silver_for_recent_months(HISTORY_MONTHS), layers.as_of)
+
+
+def site_competitor_proximity(spark: SparkSession, folder: str) -> DataFrame:
+    """For each candidate site, the rivals within a kilometre and the nearest rival and store."""
+    layers = open_layers(spark, folder)
+    silver, maps = layers.silver, layers.maps
+    return proximity.competition_nearby(
+        silver["gis_locations"],
+        places.located_rivals(silver["competitor_stores"], maps["competitor_positions_raw"]),
+        places.open_stores(silver["stores"], maps["store_register_raw"], layers.as_of),
+    )
+
+
+def expansion_rollout_plan(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    rules: RolloutRules = RolloutRules(),
+) -> DataFrame:
+    """Store and return the sites to open in each phase, by revenue net of cannibalisation."""
+    layers = open_layers(spark, folder, reuses_sales=True)
+    silver, maps, as_of = layers.silver, layers.maps, layers.as_of
+    candidates = rollout_candidates(
+        silver["gis_locations"],
+        estimate_cannibalisation(layers.silver_for_recent_months(HISTORY_MONTHS), as_of),
+        with_infrastructure_score(silver["gis_counties"]),
+        rank_counties(layers.silver_for_latest_month(), as_of),
+    )
+    stores = places.open_stores(silver["stores"], maps["store_register_raw"], as_of)
+    plan = plan_rollout(candidates, stores, places.towns(maps["gis_towns_raw"]), rules)
+    return Warehouse(spark, output).layer("rollout").store(rollout_plan=plan)["rollout_plan"]

@@ -22,6 +22,8 @@ ROWS_WITHOUT_DATA = {
     "site_neighbours": 0,
     "site_trade_areas": 0,
     "site_portfolio": 0,
+    "site_competitor_proximity": 0,
+    "expansion_rollout_plan": 0,
     "frequent_product_sets": 0,
     "site_revenue_model": 0,
     "county_demand_forecast": 0,

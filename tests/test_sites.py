@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catchment.business import DEFAULT_AS_OF
+from catchment.operators import spacing
 from catchment.operators.spatial import Grid
 from catchment.sites import proximity, queries
 from catchment.sites.cannibalisation import estimate_cannibalisation
@@ -109,6 +111,39 @@ def test_portfolio(table, sites):
     assert all(row.selected == (row.blocked_by is None) for row in found.values())
 
 
+def test_a_crowded_road_ranked_from_end_to_end_takes_few_passes(spark, monkeypatch):
+    passes, tiles = [], spacing._tiles
+    monkeypatch.setattr(spacing, "_tiles", lambda *given: passes.append(1) or tiles(*given))
+    # 100 km of sites ten metres apart: 99 steps are within a kilometre, and 100 are not.
+    road = spark.range(10_000).selectExpr("id", "0L AS y", "34000000 + 90 * id AS x")
+    picked = spacing.pick_spaced(road, ["id"], proximity.country_grid(1))
+    assert sorted(row.id for row in picked.collect()) == list(range(0, 10_000, 100))
+    assert len(passes) <= 4
+
+
+def test_competition_nearby(spark, sites):
+    own, rivals, probes = sites[:7], sites[7:1500], sites[1500:]
+    shops = "store_id string, latitude decimal(10,6), longitude decimal(10,6), competitor_id int"
+    shops += ", estimated_monthly_revenue_kes decimal(18,2)"
+    table = small_table(spark, probes, SCHEMA).withColumn("competition_within_1km", F.lit(2))
+    result = proximity.competition_nearby(
+        table, small_table(spark, rivals, shops), small_table(spark, own, shops)
+    )
+
+    def nearest(shops, km):
+        first = np.argmax(km <= km.min() + 1e-6)
+        return shops[first][0], pytest.approx(km[first], abs=1e-9)
+
+    expected = {}
+    for site, km in zip(probes, distances(sites)[1500:]):
+        near = [rivals[index] for index in np.flatnonzero(km[7:1500] <= 1)]
+        totals = len(near), len({rival[3] for rival in near}), sum(rival[4] for rival in near)
+        score = [80, 40, 40, 20, 20, 0][min(len(near), 5)]
+        closest = *nearest(rivals, km[7:1500]), *nearest(own, km[:7])
+        expected[site[0]] = (site[0], *totals, len(near) - 2, score, *closest)
+    assert by_key(result, "location_id") == expected
+
+
 def test_portfolio_of_the_sample(spark, sample):
     sites = sample.answers.query(
         "SELECT location_id, latitude, longitude, 0, estimated_monthly_potential_kes"
