@@ -15,6 +15,9 @@ SKETCH_REGISTER_BITS = 14
 QUANTILE_ACCURACY = 5000
 QUANTILES = {"p50_kes": 0.5, "p90_kes": 0.9, "p99_kes": 0.99}
 
+# The summaries hold doubles, which keep every cent of an amount below this.
+EXACT_IN_DOUBLES = 10**12
+
 # What stands for "all" in a column that a row's level doesn't use.
 ALL = "*"
 
@@ -55,7 +58,7 @@ def basket_quantiles(pos: DataFrame) -> DataFrame:
         .dropna(subset="value")
     )
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    estimates = (
         baskets.rollup("store_id")
         .agg(
             F.when(F.grouping("store_id") == 1, "all").otherwise("store").alias("scope"),
@@ -65,3 +68,19 @@ def basket_quantiles(pos: DataFrame) -> DataFrame:
         .fillna(ALL)
         .select("scope", "store_id", "baskets", *QUANTILES)
     )
+    return _with_real_values(estimates, baskets)
+
+
+def _with_real_values(estimates: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Replace the estimates that a double may have rounded by the nearest value of a basket."""
+    group = ["scope", "store_id"]
+    huge = baskets.where(F.abs("value") >= EXACT_IN_DOUBLES // 2).selectExpr(
+        f"stack(2, 'store', store_id, 'all', '{ALL}') AS (scope, store_id)", "value"
+    )
+    nearest = (
+        F.min(F.struct(F.abs(F.col("value") - F.col(name)), "value"))["value"].alias(f"real_{name}")
+        for name in QUANTILES
+    )
+    real = huge.join(estimates, group).groupBy(*group).agg(*nearest)
+    chosen = (f"if(abs({n}) < {EXACT_IN_DOUBLES}, {n}, real_{n}) AS {n}" for n in QUANTILES)
+    return estimates.join(real, group, "left").selectExpr(*group, "baskets", *chosen)

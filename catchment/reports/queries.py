@@ -82,7 +82,8 @@ def store_format_county_summary(spark: SparkSession, folder: str) -> DataFrame:
 def store_recent_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and customers per square metre in the last three months; best and worst marked."""
     layers = open_layers(spark, folder)
-    return stores.recent_efficiency(layers.silver["pos"], layers.silver["stores"], layers.as_of)
+    silver = layers.silver_for_recent_months(stores.RECENT_MONTHS)
+    return stores.recent_efficiency(silver["pos"], silver["stores"], layers.as_of)
 
 
 def store_opening_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:

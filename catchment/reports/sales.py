@@ -19,16 +19,19 @@ def monthly_by_county(pos: DataFrame, as_of: date) -> DataFrame:
 
     The latest month is the last one with sales up to ``as_of``; misdated lines lie beyond it.
     """
-    totals = pos.groupBy(
+    # Each distinct count multiplies the rows, so the lines are first reduced to their baskets.
+    baskets = pos.groupBy(
         county_key("store_county"),
         F.year(sale_day()).alias("year"),
         F.month(sale_day()).alias("month"),
-    ).agg(
+        *("customer_id", "transaction_id", "store_id"),
+    ).agg(F.sum("final_price_kes").alias("amount"), F.count("final_price_kes").alias("priced"))
+    totals = baskets.groupBy("county_key", "year", "month").agg(
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.count_distinct("store_id").alias("store_count"),
-        money_sum("final_price_kes").alias("total_revenue_kes"),
-        mean("final_price_kes").alias("avg_transaction_value_kes"),
+        money_sum("amount").alias("total_revenue_kes"),
+        ratio(F.sum("amount"), F.sum("priced")).alias("avg_transaction_value_kes"),
     )
     month = month_number_of(F.col("year"), F.col("month"))
     latest = overall(F.max(F.when(month <= month_number(as_of), month)))

@@ -2,9 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 from catchment.business import DEFAULT_AS_OF
 from catchment.reports import counties, queries, staff, stores
+from catchment.reports.estimates import basket_quantiles
 from tests.rows import by_key
 
 
@@ -102,3 +104,13 @@ def test_basket_quantiles_are_real_baskets_near_their_place(spark, sample):
         for share, value in zip((0.5, 0.9, 0.99), tuple(row)[3:]):
             places = range(bisect_left(values[store], value), bisect_right(values[store], value))
             assert any(abs(place + 1 - share * count) <= 0.002 * count + 1 for place in places)
+
+
+def test_a_basket_of_eighteen_digits_comes_back_exactly(raw):
+    huge, small = Decimal("1234567890123456.78"), Decimal("0.07")
+    lines = [{"final_price_kes": huge}, {"final_price_kes": small, "store_id": "S2"}]
+    assert sorted(basket_quantiles(raw.silver(pos=lines)["pos"]).collect()) == [
+        ("all", "*", 2, small, huge, huge),
+        ("store", "S1", 1, huge, huge, huge),
+        ("store", "S2", 1, small, small, small),
+    ]
