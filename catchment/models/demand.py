@@ -28,9 +28,6 @@ BACK_TEST_MONTHS = 3
 DECAYS = (1.0, 0.95, 0.9, 0.85, 0.8, 0.7, 0.6)
 VALIDATION_MONTHS = 3
 
-# A short or broken history must not produce a runaway trend.
-YEARLY_GROWTH_RANGE = (0.5, 2.0)
-
 
 @dataclass(frozen=True)
 class ChainCurve:
@@ -41,9 +38,12 @@ class ChainCurve:
 
     @classmethod
     def fit(cls, totals: np.ndarray) -> "ChainCurve":
-        """Growth compares each month with a year before; seasons are means without that growth."""
+        """Growth compares each month with a year before; seasons are means without that growth.
+
+        Growth is taken as measured, however steep. Without sales on both sides there is none.
+        """
         later, earlier = totals[12:].sum(), totals[:-12].sum()
-        yearly = np.clip(later / earlier, *YEARLY_GROWTH_RANGE) if earlier > 0 else 1.0
+        yearly = later / earlier if earlier > 0 and later > 0 else 1.0
         growth = float(yearly ** (1 / 12))
         level = totals / growth ** np.arange(len(totals))
         seasons = (level[month::12] if month < len(level) else level for month in range(12))

@@ -40,7 +40,7 @@ def county_demand_forecast(
 def town_demand_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's retail demand in each town, and the part that the chain doesn't serve yet."""
     layers = open_layers(spark, folder)
-    return project_town_demand(layers.silver, layers.as_of)
+    return project_town_demand(layers.silver_for_recent_months(12), layers.as_of)
 
 
 def churn_prediction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

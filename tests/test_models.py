@@ -12,7 +12,7 @@ from catchment.business import DEFAULT_AS_OF
 from catchment.models import queries
 from catchment.models.churn import predict_churn
 from catchment.models.clusters import Z_SCORES, cluster_customers
-from catchment.models.demand import forecast_demand
+from catchment.models.demand import ChainCurve, forecast_demand
 from catchment.models.towns import REST_OF_COUNTY, project_town_demand
 from catchment.plans.layers import open_layers
 from catchment.reports.sales import monthly_by_county
@@ -84,6 +84,10 @@ def test_the_forecast_recovers_growth_and_seasons_and_ignores_the_future(spark,
     assert rows[0].baseline_kes == pytest.approx(float(sum(row[3] for row in past[21:33])) / 12)
 
 
+def test_steep_growth_is_taken_as_measured():
+    assert ChainCurve.fit(1.2 ** np.arange(30)).monthly_growth == pytest.approx(1.2)
+
+
 def test_the_forecast_beats_the_yearly_mean_on_held_back_months(large_silver, layer):
     sales = monthly_by_county(large_silver["pos"], DEFAULT_AS_OF)
     stored = forecast_demand(sales, layer, DEFAULT_AS_OF)
