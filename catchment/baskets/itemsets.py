@@ -10,7 +10,7 @@ a time from the sets that were frequent before (Agrawal and Srikant, 1994).
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.measures import ratio
@@ -36,12 +36,14 @@ class Baskets:
     @classmethod
     def from_lines(cls, pos: DataFrame, min_baskets: int, one_in: int) -> "Baskets":
         """Keep what lies in at least ``min_baskets`` baskets and in ``one_in`` so many."""
-        lines = pos.dropna(subset="product_id")
-        bought = materialize(
-            lines.select(F.col("transaction_id").alias("basket"), "product_id").distinct()
-        )
-        total = bought.select("basket").distinct().count()
-        min_count = max(min_baskets, math.ceil(total / one_in))
+        # One row per basket and product, and from the same pass one per basket without a product.
+        lines = pos.dropna(subset="product_id").withColumnRenamed("transaction_id", "basket")
+        groups = [["basket", "product_id"], ["basket"]]
+        grouped = lines.groupingSets(groups, *groups[0]).agg(F.grouping_id().alias("is_total"))
+        totals = Observation()
+        grouped = grouped.observe(totals, F.count_if(F.isnull("product_id")).alias("baskets"))
+        bought = materialize(grouped.dropna(subset="product_id").drop("is_total"))
+        min_count = max(min_baskets, math.ceil(totals.get["baskets"] / one_in))
         products = materialize(
             bought.groupBy("product_id")
             .agg(F.count("*").alias("baskets"))
@@ -54,7 +56,7 @@ class Baskets:
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where(F.size("items") > 1)
         )
-        return cls(total, min_count, products, contents)
+        return cls(totals.get["baskets"], min_count, products, contents)
 
 
 def association_rules(pos: DataFrame, min_baskets: int = 3, one_in: int = 10_000) -> DataFrame:
@@ -112,9 +114,15 @@ def frequent_sets(pos: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> D
 def frequent_pairs(baskets: Baskets) -> DataFrame:
     """``first, second, baskets`` for every pair of items that reaches the least count."""
     is_small = F.size("items") <= MAX_SMALL_BASKET
-    in_small = _count_pairs(_with_later_items(baskets.contents.where(is_small)))
-
-    in_large = _one_row_per_item(baskets.contents.where(~is_small))
+    small, large = baskets.contents.where(is_small), baskets.contents.where(~is_small)
+    is_frequent = F.col("baskets") >= baskets.min_count
+    size = F.size("items").cast("bigint")
+    (pairs_per_item,) = baskets.contents.agg(ratio(F.sum(size * size), F.sum(size))).first()
+    if (pairs_per_item or 0) <= MAX_SMALL_BASKET:
+        # The large baskets are too few to be worth pruning: all pairs are still linear work.
+        return _count_pairs(_in_stripes(small).union(_spread(large))).where(is_frequent)
+
+    in_small, in_large = _count_pairs(_in_stripes(small)), _one_row_per_item(large)
     presence = in_large.groupBy("item").agg(F.count("*").alias("large_baskets"))
 
     # A pair can be frequent through large baskets alone only if both of its items are.
@@ -124,7 +132,7 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    among_regulars = _count_pairs(_with_later_items(reduced).hint("rebalance"))
+    among_regulars = _count_pairs(_spread(reduced))
 
     # Any other pair needs the small baskets too, and is looked up if they leave it a chance.
     rarer_presence = F.least("first_presence", "second_presence")
@@ -142,7 +150,7 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
         union_all([in_small, among_regulars, looked_up])
         .groupBy("first", "second")
         .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= baskets.min_count)
+        .where(is_frequent)
     )
 
 
@@ -150,15 +158,25 @@ def _one_row_per_item(contents: DataFrame) -> DataFrame:
     return contents.select("basket", F.explode("items").alias("item"))
 
 
-def _with_later_items(contents: DataFrame) -> DataFrame:
-    placed = contents.select("items", F.posexplode("items").alias("place", "first"))
-    return placed.selectExpr("first", "slice(items, place + 2, size(items)) AS later")
+def _in_stripes(contents: DataFrame) -> DataFrame:
+    """Each basket once per ``stripe``, a run of its items as long as a small basket."""
+    stripes = f"explode(sequence(0, size(items) - 1, {MAX_SMALL_BASKET})) AS stripe"
+    return contents.selectExpr("items", stripes)
+
+
+def _spread(contents: DataFrame) -> DataFrame:
+    """The stripes of large baskets dealt out evenly, as each is far more work than its size."""
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _in_stripes(contents).repartition(tasks)
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
+def _count_pairs(stripes: DataFrame) -> DataFrame:
+    """Pair the items of each stripe with all later ones of its basket."""
+    firsts = f"posexplode(slice(items, stripe + 1, {MAX_SMALL_BASKET})) AS (place, first)"
+    seconds = "explode(slice(items, stripe + place + 2, size(items))) AS second"
+    pairs = stripes.selectExpr("*", firsts).selectExpr("first", seconds)
     # No item is null, but joins on the counts would add this filter to their own copy of the plan
     # only, and Spark would then enumerate the pairs twice.
-    pairs = items.select("first", F.explode("later").alias("second"))
     pairs = pairs.where("first IS NOT NULL AND second IS NOT NULL")
     return pairs.groupBy("first", "second").agg(F.count("*").alias("baskets"))
 

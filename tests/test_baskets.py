@@ -6,6 +6,7 @@ from itertools import permutations
 
 import pytest
 
+from catchment.baskets import itemsets
 from catchment.baskets.itemsets import MAX_SMALL_BASKET, association_rules, frequent_sets
 from catchment.sources.tables import small_table
 from tests.rows import column_by_key
@@ -34,7 +35,9 @@ def pos(spark, baskets):
     return small_table(spark, lines + odd_lines, "transaction_id string, product_id string")
 
 
-def test_association_rules(pos, baskets):
+@pytest.mark.parametrize("small_basket", [4, 48, 150])
+def test_association_rules(pos, baskets, monkeypatch, small_basket):
+    monkeypatch.setattr(itemsets, "MAX_SMALL_BASKET", small_basket)
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     found = {(row.antecedent, row.consequent): row for row in association_rules(pos).collect()}
