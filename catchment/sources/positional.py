@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.text import contains_copy_mark
 from catchment.sources.delivered_lines import data_lines
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
@@ -94,5 +95,17 @@ def repair_shift(loaded: DataFrame, feed: PositionalFeed) -> DataFrame:
     )
 
 
+def remap_sample(loaded: DataFrame, feed: PositionalFeed, rows: int = 5) -> DataFrame:
+    """The first few rows that aren't marked copies, each value as loaded beside its repair."""
+    originals = loaded.where(~contains_copy_mark(feed.table_columns[0]))
+    first = originals.orderBy("file_name", "line_no").limit(rows)
+
+    def values(table: DataFrame, name: str) -> DataFrame:
+        return table.unpivot(["file_name", "line_no"], feed.table_columns, "column_name", name)
+
+    repaired = values(repair_shift(first, feed), "repaired")
+    return values(first, "loaded").join(repaired, ["file_name", "line_no", "column_name"])
+
+
 def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

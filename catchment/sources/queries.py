@@ -11,6 +11,7 @@ from catchment.sources.positional import (
     POS_FEED,
     PositionalFeed,
     load_by_position,
+    remap_sample,
     repair_shift,
 )
 from catchment.sources.tables import read_delivered_lines
@@ -27,19 +28,25 @@ def pos_positional_load_repair(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Load till files by position into a table that lacks the brand, then undo the shift."""
-    return _load_and_repair(spark, folder, output, POS_FEED)
+    return repair_shift(_load(spark, folder, output, POS_FEED), POS_FEED)
 
 
 def competitor_stores_positional_load_repair(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Load rival-store files into a table that lacks the chain's name, then undo the shift."""
-    return _load_and_repair(spark, folder, output, COMPETITOR_STORES_FEED)
+    loaded = _load(spark, folder, output, COMPETITOR_STORES_FEED)
+    return repair_shift(loaded, COMPETITOR_STORES_FEED)
 
 
-def _load_and_repair(
-    spark: SparkSession, folder: str, output: str | None, feed: PositionalFeed
+def competitor_stores_remap_sample(
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
+    """Five rival stores as loaded by position and as repaired, to check the remapping by eye."""
+    loaded = _load(spark, folder, output, COMPETITOR_STORES_FEED)
+    return remap_sample(loaded, COMPETITOR_STORES_FEED)
+
+
+def _load(spark: SparkSession, folder: str, output: str | None, feed: PositionalFeed) -> DataFrame:
     bronze = Warehouse(spark, output).bronze
-    loaded = load_by_position(read_delivered_lines(spark, folder), feed, bronze)
-    return repair_shift(loaded[feed.table], feed)
+    return load_by_position(read_delivered_lines(spark, folder), feed, bronze)[feed.table]
