@@ -6,7 +6,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 def align(query: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best score of a part of ``query`` against a part of ``passage``, and that part's range."""
+    """The best score of any parts of the two, and where that part of ``passage`` lies."""
     score, query_end, end = _best_end(query, passage)
     _, _, length = _best_end(query[:query_end][::-1], passage[:end][::-1])
     return score, end - length, end

@@ -59,7 +59,8 @@ class Element:
     """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        pairs = _ATTRIBUTE.findall(attributes.lower())
+        values = {name: value.strip("\"'") for name, value in pairs}
         names = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
         role = values.get("role", tag)
         self.tag, self.parent = tag, parent

@@ -50,7 +50,7 @@ def tokenizer_file(name: str) -> str:
 
 
 class PieceModel:
-    """A SentencePiece model that can be applied chunk by chunk. Only this process reads the file."""
+    """A SentencePiece model that is applied chunk by chunk. Executors don't need the file."""
 
     def __init__(self, path: str):
         proto = Path(path).read_bytes()

@@ -10,7 +10,10 @@ WITH RECURSIVE worded AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, word, next_word
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word FROM worded)
+    FROM (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word
+        FROM worded
+    )
     WHERE next_word IS NOT NULL OR n = 1
 ),
 sizes AS (

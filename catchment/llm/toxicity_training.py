@@ -119,7 +119,8 @@ def _blame(examples: DataFrame, candidates: pa.Table) -> np.ndarray:
 
     def find(texts: pa.Array) -> list[pa.Array]:
         vocabulary, owners, codes = _distinct_words(texts)
-        found = pc.index_in(vocabulary, listed.cast(vocabulary.type)).fill_null(-1).to_numpy()[codes]
+        places = pc.index_in(vocabulary, listed.cast(vocabulary.type))
+        found = places.fill_null(-1).to_numpy()[codes]
         bounds = owners[found >= 0].searchsorted(np.arange(len(texts) + 1))
         return [cut_lists(found[found >= 0], bounds)]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.sources.tables import small_table
 
 ODD_TEXTS = [
-    *(None, "", " ", "\n\n", " \t\r\x0b\x0c", "one", "One  two\n", "a\x00b c", "\u00a0 no\u00a0break"),
+    *(None, "", " ", "\n\n", " \t\r\x0b\x0c", "one", "One  two\n", "a\x00b c", "\xa0 no\xa0break"),
     *("ÉCOLE école İ ß", "😀 ▁marker ▁▁ <s> <0x41> \ufffd", "ab " * 400, "x" * 3000, "日本語の文"),
 ]
 

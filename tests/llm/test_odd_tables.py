@@ -25,7 +25,8 @@ STORY = Writer(1).text(60)
 LONG_TEXT = Writer(2).text(400_000)
 ROWS = [(None, None), (None, STORY), (1, STORY), (1, STORY), (1, ""), (2, None), (3, LONG_TEXT)]
 CLASHING = """key id hash node component bucket block passage words lines row serial column_0 key_0
-    input_0 repeats score toxic kept spans matches contaminated ids shard depleted rule a.b""".split()
+    input_0 repeats score toxic kept spans matches contaminated ids shard depleted rule
+    a.b""".split()
 
 
 def benchmark_of(rows):

@@ -27,8 +27,9 @@ def test_an_unmarked_template_goes_only_on_the_host_where_it_recurs(spark):
 
 def test_stories_keep_quotations_and_copies_but_not_what_all_of_them_have(spark):
     stories = [Writer(seed).text(20) for seed in range(10)]
-    stories = [f"{story}<p>A famous line." for story in stories[:4]] + stories[4:] + stories[9:] * 30
-    pages = [("http://a.test/", f"<article><p>{story}<p>Tell a friend</article>") for story in stories]
+    stories = [f"{story}<p>A famous line." for story in stories[:4]] + stories[4:]
+    stories += stories[-1:] * 30
+    pages = [("http://a.test/", f"<article><p>{story}<p>Tell a friend") for story in stories]
     assert extracted(spark, pages) == [story.replace("<p>", " ") for story in stories]
 
 
@@ -40,7 +41,7 @@ def test_single_pages_and_malformed_markup(spark):
         "<header>Site</header><nav>x</nav><main><header><h1>T</h1></header>y</main>z": "T y",
         '<article>a<span class="ad">b<span>c</span>d</span><form>e</form>f</article>g': "a f",
         '<article>a</article><div id="comments"><article>b</article></div>': "a",
-        '<div class="has-sidebar"><h1>T</h1><div class="sidebar">s</div><aside>t</aside></div>': "T",
+        '<div class="has-sidebar"><h1>T</h1><p class="sidebar">s</p><aside>t</aside></div>': "T",
         '<ul><li><a href="/">Home</a><li class="ad">x<li>y <a>z</a></ul><p hidden>h': "y z",
         "<nav>x</nav><article></article><div>y</div>": "",
         "<div>" * 5000 + "deep": "deep",

@@ -57,7 +57,8 @@ def test_the_query_on_the_sample(spark, sample, model):
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u2", 4), (">u4", 1000)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path: Path, dtype, block_tokens):
     # Read off by a byte, 512 and 256 in a row would show the separator 2.
-    files = {"a 1%.bin": [2, 512, 256, 2, 2, *[7] * 13, 2], "b.bin": [5, 2, 9, 9], "c": [1], "d": []}
+    files = {"a 1%.bin": [2, 512, 256, 2, 2, *[7] * 13, 2], "b.bin": [5, 2, 9, 9]}
+    files |= {"c": [1], "d": []}
     for name, tokens in files.items():
         (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + b"\x02" * (name == "c"))
     rows = count_tokens(spark, str(tmp_path), 2, dtype, block_tokens).collect()
@@ -72,7 +73,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path: Path, dtype, bloc
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [5] * 70), (1, [5] * 70), (None, [6]), (3, None), (4, [])]])
+@pytest.mark.parametrize("rows", [[], [*[(1, [5] * 70)] * 2, (None, [6]), (3, None), (4, [])]])
 def test_written_files_scan_back_to_their_documents(spark, tmp_path: Path, rows):
     folder = str(tmp_path / "tokens")
     index = write_token_files(small_table(spark, rows, "doc_id long, ids array<int>"), folder, 2)

@@ -39,7 +39,8 @@ def test_the_automata_find_the_nearest_term():
         expected = []
         for candidate in words:
             near = [(distance(candidate, term), i) for i, term in enumerate(terms)]
-            expected.append(min((n for n in near if n[0] <= allowed_edits(terms[n[1]])), default=None))
+            allowed = ((edits, i) for edits, i in near if edits <= allowed_edits(terms[i]))
+            expected.append(min(allowed, default=None))
         found = zip(*Lexicon(terms).nearest(pa.array(words)))
         assert [(edits, term) if term >= 0 else None for term, edits in found] == expected
 
