@@ -76,8 +76,9 @@ class ToxicityModel:
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text, a constant and the log of its evidence.
 
-        Evidence is the sum of the hits' weights. As stray hits pile up in a long text, it counts
-        in proportion to the square root of the length beyond a hundred words.
+        Evidence is the sum of the hits' weights. A misspelling counts once per text, since one that
+        recurs is likely a word of its own. And as stray hits pile up in a long text, the sum is
+        divided by the square root of one plus the length in hundreds of words.
         """
         written = split_for_lexicon(texts)
         words = written.folded()
@@ -89,7 +90,10 @@ class ToxicityModel:
 
         hits = np.flatnonzero((weights > 0)[words.codes])
         owners = words.bounds.searchsorted(hits, "right") - 1
-        in_context = weights[words.codes[hits]] * self._factors(written, words, hits, owners)
+        codes = words.codes[hits]
+        _, same, uses = np.unique(owners << 32 | codes, return_inverse=True, return_counts=True)
+        once = np.where(edits[codes] > 0, 1 / uses[same], 1)
+        in_context = weights[codes] * once * self._factors(written, words, hits, owners)
         evidence = np.bincount(owners, in_context, len(texts)) / np.sqrt(1 + words.counts() / 100)
         return np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
 
