@@ -94,7 +94,7 @@ def write_token_files(
     doc_id: str = "doc_id",
     ids: str = "ids",
 ) -> DataFrame:
-    """Write a file per partition, and return ``file, ordinal, doc_id`` for every row.
+    """Write a file per partition to a new folder; return ``file, ordinal, doc_id`` per row.
 
     A null list makes an empty document. An id that is null, is the separator or doesn't fit
     ``dtype`` fails the job. Files stay hidden until the job has succeeded, and those of failed or
@@ -107,22 +107,23 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.bin"
+        draft = f".{uuid.uuid4().hex}_tokens-{TaskContext.get().partitionId():06d}.bin"
         store, inside = _open_store(location)
         written = 0
-        with store.open_output_stream(f"{inside}/.{name}") as stream:
+        with store.open_output_stream(f"{inside}/{draft}") as stream:
             for batch in chain([first], batches):
                 stream.write(_flatten(batch["ids"], separator, dtype).tobytes())
                 ordinals = written + np.arange(len(batch))
                 written += len(batch)
-                yield record_batch([[name] * len(batch), ordinals, batch["doc_id"]], schema)
+                yield record_batch([[draft] * len(batch), ordinals, batch["doc_id"]], schema)
 
     rows = encoded.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).alias("ids"))
     index = materialize(rows.mapInArrow(write, _WRITTEN))
-    for (name,) in index.select("file").distinct().collect():
-        if not (target / f".{name}").rename(target / name):
-            raise OSError(f"{name} could not be published in {folder}.")
-    return index
+    final_name = F.substring_index("file", "_", -1)
+    for draft, name in index.select("file", final_name).distinct().collect():
+        if not (target / draft).rename(target / name):
+            raise FileExistsError(f"{folder} already has {name}.")
+    return index.withColumn("file", final_name)
 
 
 def _flatten(lists: pa.Array, separator: int, dtype: str) -> np.ndarray:
