@@ -33,5 +33,6 @@ def test_planted_documents(spark, sample, tmp_path):
     assert {doc_id: row.text for doc_id, row in kept.items()} == expected
     assert kept[-5].n_chars == len(expected[-5])
     assert kept[-5].ids == piece_model().processor.encode(expected[-5])
-    assert result.columns == [*docs.columns, "ids", "n_tokens"]
+    assert result.columns == [*docs.columns, "ids", "n_tokens", "round_trips"]
+    assert result.where("NOT round_trips").isEmpty()
     assert result.count() > 0.7 * docs.count()
