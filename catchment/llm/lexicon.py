@@ -1,23 +1,31 @@
 """Looking words up in a lexicon despite misspellings.
 
 Each word's Levenshtein automaton is walked along the trie of the lexicon, and leaves a branch as
-soon as it has no live state (Schulz and Mihov, "Fast String Correction with Levenshtein Automata",
-2002). The automata are bit vectors, so those of a whole batch of words advance together.
+soon as it has no live state. The automata are bit vectors, so all pairs of a word and a node at one
+depth advance together.
+
+Near the root every word is still within a few edits of every path. So there is a second trie, of
+the terms read backwards, and each walk allows fewer edits in the half of a term that it reads
+first: a close word must be very close in one half (Mihov and Schulz, "Fast Approximate Search in
+Large Dictionaries", 2004).
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from catchment.llm.batches import python_values
+from catchment.llm.arrays import ranges
+from catchment.llm.batches import flat_bytes
 
 MAX_EDITS = 2
 
-# The automaton of the longest word that can match has to fit 64 bits.
-MAX_TERM_LENGTH = 63 - MAX_EDITS
+# The automaton of the longest word that can match has to fit a 64-bit integer.
+MAX_TERM_LENGTH = 60 - MAX_EDITS
+
+# Words times letters of the alphabet that are looked up together.
+_MASKS_PER_STEP = 1 << 16
 
 
 def allowed_edits(term: str) -> int:
@@ -26,20 +34,19 @@ def allowed_edits(term: str) -> int:
 
 
 class Lexicon:
-    """A trie of distinct terms."""
+    """Distinct terms, as two tries."""
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
         self._longest = max(map(len, terms), default=0)
         if self._longest > MAX_TERM_LENGTH:
             raise ValueError(f"A term may have at most {MAX_TERM_LENGTH} characters.")
-        self._root = _Node()
-        for index, term in enumerate(terms):
-            node = self._root
-            for character in term:
-                node = node.children.setdefault(ord(character), _Node())
-                node.edits_below = max(node.edits_below, allowed_edits(term))
-            node.term = index
+        # The terms' characters are numbered from 1, and all others are letter 0.
+        alphabet = sorted({ord(character) for term in terms for character in term})
+        self._letters = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        self._letters[alphabet] = range(1, len(alphabet) + 1)
+        self._allowed = np.array([allowed_edits(term) for term in terms], np.int64)
+        self._tries = [_Trie(terms, self._letters, backwards) for backwards in (False, True)]
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the index of the nearest term within its allowed edits, and their number.
@@ -49,64 +56,75 @@ class Lexicon:
         """
         none = (MAX_EDITS + 1) * len(self.terms)
         best = np.full(len(words), none)
-        lengths = pc.utf8_length(words).to_numpy()
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         short = np.flatnonzero(lengths <= self._longest + MAX_EDITS)
-        width = max(8, 1 << (self._longest + MAX_EDITS).bit_length())
-        letters = np.array(python_values(words.take(short)), f"U{width}").view(np.uint32)
-        letters = letters.reshape(len(short), width)
-
-        pending = [(self._root, _Automata.starting(lengths[short], np.dtype(f"<u{width // 8}")))]
-        while pending:
-            node, automata = pending.pop()
-            own_letters = letters[automata.words]
-            for character, child in node.children.items():
-                moved = automata.advanced(own_letters == character, child.edits_below)
-                if child.term is not None:
-                    for edits in range(allowed_edits(self.terms[child.term]) + 1):
-                        found = short[moved.accepting(edits)]
-                        best[found] = np.minimum(best[found], edits * len(self.terms) + child.term)
-                if len(moved.words) and child.children:
-                    pending.append((child, moved))
+        step = max(_MASKS_PER_STEP // (self._letters.max() + 1), 256)
+        for some in (short[start : start + step] for start in range(0, len(short), step)):
+            for rows, terms, edits in self._matches(words.take(some), lengths[some]):
+                close = edits <= self._allowed[terms]
+                np.minimum.at(best, some[rows[close]], (edits * len(self.terms) + terms)[close])
         edits, terms = np.divmod(best, max(len(self.terms), 1))
         return np.where(best < none, terms, -1), edits
 
+    def _matches(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple]:
+        characters = flat_bytes(words)[0].tobytes().decode().encode("utf-32-le")
+        letters = self._letters.take(np.frombuffer(characters, "<u4"), mode="clip")
+        rows, places = np.repeat(np.arange(len(words)), lengths), ranges(0, lengths)
+        for trie, bits in zip(self._tries, (places, lengths[rows] - 1 - places)):
+            masks = np.zeros((len(words), self._letters.max() + 1), np.int64)
+            np.add.at(masks.ravel(), rows * masks.shape[1] + letters, 1 << bits)
+            yield from trie.walk(masks, lengths)
+
 
-class _Node:
-    def __init__(self):
-        self.children: dict[int, _Node] = {}
-        self.term: int | None = None
-        self.edits_below = 0
-
-
-class _Automata(NamedTuple):
-    """Bit j of ``states[k]``: the first j characters of the word are within k edits of the path.
-
-    ``swapping`` holds the states that the path's last character starts as the first of a swap.
-    """
-
-    words: np.ndarray
-    final: np.ndarray
-    states: np.ndarray
-    swapping: np.ndarray
-
-    @classmethod
-    def starting(cls, lengths: np.ndarray, bits: np.dtype) -> "_Automata":
-        reachable = np.array([(2 << edits) - 1 for edits in range(MAX_EDITS + 1)], bits)
-        states = np.repeat(reachable[:, None], len(lengths), axis=1)
-        final = np.ones(len(lengths), bits) << lengths.astype(bits)
-        return cls(np.arange(len(lengths)), final, states, np.zeros_like(states))
-
-    def advanced(self, is_character: np.ndarray, max_edits: int) -> "_Automata":
-        """The automata that are still alive after a character, given where the words have it."""
-        equal = np.packbits(is_character, bitorder="little").view(self.final.dtype)
-        before = self.states[: max_edits + 1]
-        states = (before & equal) << 1
-        for edits in range(max_edits):
-            swapped = (self.swapping[edits] & equal) << 2
-            states[edits + 1] |= before[edits] | (before[edits] | states[edits]) << 1 | swapped
-        alive = np.flatnonzero(states[max_edits] & (self.final | self.final - 1))
-        swapping = before[:, alive] & equal[alive] >> 1
-        return _Automata(self.words[alive], self.final[alive], states[:, alive], swapping)
-
-    def accepting(self, edits: int) -> np.ndarray:
-        return self.words[self.states[edits] & self.final != 0]
+class _Trie:
+    """Nodes in breadth-first order. A node's budget is the most edits that its path may need."""
+
+    def __init__(self, terms: Sequence[str], letters: np.ndarray, backwards: bool):
+        budgets, ends = {"": 0}, {}
+        for index, term in enumerate(terms):
+            edits, spelling = allowed_edits(term), term[::-1] if backwards else term
+            # A middle character belongs to neither half, so that no swap touches both.
+            half, in_half = (len(term) - backwards) // 2, max(edits - backwards, 0) // 2
+            for depth in range(1, len(term) + 1):
+                needed = in_half if depth <= half else edits
+                budgets[spelling[:depth]] = max(budgets.get(spelling[:depth], 0), needed)
+            ends[spelling] = index
+
+        paths = sorted(budgets, key=lambda path: (len(path), path))
+        numbers = {path: number for number, path in enumerate(paths)}
+        parents = np.array([numbers[path[:-1]] for path in paths[1:]], np.int64)
+        self._children = np.bincount(parents, minlength=len(paths))
+        self._first_child = 1 + np.cumsum(self._children) - self._children
+        self._letter = np.array([0, *(letters[ord(path[-1])] for path in paths[1:])], np.int64)
+        self._budget = np.array([budgets[path] for path in paths])
+        self._term = np.array([ends.get(path, -1) for path in paths])
+
+    def walk(self, masks: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Words, the terms that they reach and their edits. ``masks`` has each letter's places.
+
+        Bit j of ``states[k]`` says that the word's first j characters are within k edits of the
+        path. ``swaps`` holds the states in which the path's last letter may begin a swap.
+        """
+        words, nodes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
+        states = np.repeat((2 << np.arange(MAX_EDITS + 1)[:, None]) - 1, len(words), axis=1)
+        swaps = np.zeros_like(states)
+        while words.size:
+            fan_out = self._children[nodes]
+            origins = np.repeat(np.arange(len(words)), fan_out)
+            words, nodes = words[origins], ranges(self._first_child[nodes], fan_out)
+            equal = masks.ravel()[words * masks.shape[1] + self._letter[nodes]]
+
+            # An automaton lives on if it has an edit to spare, or expects this letter.
+            within = np.concatenate([np.zeros_like(states[:1]), states]).ravel()
+            cheaper = self._budget[nodes] * states.shape[1] + origins
+            alive = np.flatnonzero(within[cheaper] | within[cheaper + states.shape[1]] & equal)
+            words, nodes, origins, equal = words[alive], nodes[alive], origins[alive], equal[alive]
+
+            before, swapped = states.take(origins, axis=1), swaps.take(origins, axis=1) & equal
+            states, swaps = (before & equal) << 1, before[:-1] & equal >> 1
+            for k in range(MAX_EDITS):
+                states[k + 1] |= before[k] | (before[k] | states[k]) << 1 | swapped[k] << 2
+
+            done = np.flatnonzero(self._term[nodes] >= 0)
+            accepting = states.take(done, axis=1) >> lengths[words[done]] & 1
+            yield words[done], self._term[nodes[done]], MAX_EDITS + 1 - accepting.sum(axis=0)

@@ -48,6 +48,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model of at most ``max_terms`` terms to ``labels`` of ``doc_id, toxic`` (0 or 1).
 
+    Each term must bear at least one ``max_terms``-th of all blame, however many labels there are.
     ``sample_rows`` bounds the labelled texts that the curve is fitted on; they are chosen by hash.
     Labels with a null are ignored. Equal texts count once, as toxic if any label says so. Without
     labels of both kinds, the model has no terms and calls nothing toxic.
@@ -68,7 +69,10 @@ def train_toxicity_model(
         by_chance = toxic / (toxic + clean)
 
         candidates = _candidates(counts, words, by_chance, max_terms * _CANDIDATES_PER_TERM)
-        chosen = candidates.filter(_blame(examples, candidates) >= _MIN_BLAME)[:max_terms]
+        blame = _blame(examples, candidates)
+        explained = blame * candidates["toxic"].to_numpy()
+        matters = explained * max_terms >= explained.sum()
+        chosen = candidates.filter(matters & (blame >= _MIN_BLAME))
         lexicon = Lexicon(chosen["word"].to_pylist())
         misspelt, innocent = _judge_lookalikes(counts, lexicon, by_chance, max_terms)
         terms = list(map(Term, lexicon.terms, chosen["weight"].to_pylist(), misspelt))
