@@ -30,7 +30,7 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, *inputs: Colum
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for columns in _slices(batch.flatten()):
+            for columns in slices(batch.flatten()):
                 yield record_batch(compute(*columns), arrow_schema).to_struct_array()
 
     # Behind a generator, the call is not repeated for a later filter on one of its results.
@@ -46,7 +46,7 @@ def map_slices(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in _slices(batch.columns):
+            for columns in slices(batch.columns):
                 yield record_batch(compute(*columns), arrow_schema)
 
     return rows.mapInArrow(mapped, schema)
@@ -90,7 +90,7 @@ def python_values(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of rows of at most ``SLICE_BYTES``, or of one larger row."""
     sizes = np.full(len(columns[0]), 8 * len(columns))
     for column in columns:
