@@ -34,9 +34,10 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_NAMES = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
+    sponsored subscribe topbar""".split()
 )
 
 _MARKUP = re.compile(
@@ -47,6 +48,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW}
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -59,9 +61,10 @@ class Element:
     """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        pairs = _ATTRIBUTE.findall(attributes.lower())
-        values = {name: value.strip("\"'") for name, value in pairs}
-        names = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = {name.lower(): value.strip("\"'") for name, value in pairs}
+        self.classes = values.get("class", "")
+        names = [name.lower() for name in _NAME.findall(f"{self.classes} {values.get('id', '')}")]
         role = values.get("role", tag)
         self.tag, self.parent = tag, parent
         self.in_article = role == "article" or bool(parent and parent.in_article)
@@ -79,21 +82,21 @@ class Element:
             or not _FURNITURE_NAMES.isdisjoint(names)
             or ("header" in names and not self.in_main)
         )
-        self.holds_story = role in ("article", "main", "h1")
         self.hash = xxhash.xxh3_64_intdigest(tag.encode())
-        self.has_text = False
+        self.characters = 0
 
-    def absorb(self, content: bytes) -> None:
-        """Extend the hash by a text or by the hash of a child."""
-        self.hash, self.has_text = xxhash.xxh3_64_intdigest(content, self.hash), True
+    def absorb(self, content: bytes, characters: int) -> None:
+        """Extend the subtree by a text or by the hash of a child."""
+        self.hash = xxhash.xxh3_64_intdigest(content, self.hash)
+        self.characters += characters
 
 
 class Block(NamedTuple):
-    """Text that no block interrupts, its element, and whether it is all inside links."""
+    """Text that no block interrupts, its element, and whether most of it is inside links."""
 
     text: str
     element: Element
-    only_links: bool
+    is_links: bool
 
 
 class Outline:
@@ -102,7 +105,7 @@ class Outline:
     def __init__(self, page: str):
         self.elements, self.blocks = [Element("", "", None)], []
         self._open, self._open_tags = self.elements[0], Counter()
-        self._pieces, self._in_link, self._only_links = [], False, True
+        self._pieces, self._in_link, self._linked = [], False, 0
 
         position = 0
         while markup := _MARKUP.search(page, position):
@@ -124,11 +127,10 @@ class Outline:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if text and not text.isspace():
-            self._only_links &= self._in_link
         if "&" in text:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
         self._pieces.append(text)
+        self._linked += len(text.strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -158,13 +160,12 @@ class Outline:
         self._end_block()
         closed, self._open = self._open, self._open.parent
         self._open_tags[closed.tag] -= 1
-        self._open.holds_story |= closed.holds_story
-        if closed.has_text:
-            self._open.absorb(closed.hash.to_bytes(8, "little"))
+        if closed.characters:
+            self._open.absorb(closed.hash.to_bytes(8, "little"), closed.characters)
         return closed.tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._open, self._only_links))
-            self._open.absorb(text.encode())
-        self._pieces, self._only_links = [], True
+            self.blocks.append(Block(text, self._open, 2 * self._linked > len(text)))
+            self._open.absorb(text.encode(), len(text))
+        self._pieces, self._linked = [], 0

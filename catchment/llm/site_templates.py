@@ -117,35 +117,49 @@ class _Page(Outline):
         self.subtrees = {
             element: element.hash >> 2 << 1 | (element in story)
             for element in self.elements[1:]
-            if element.has_text
+            if element.characters
         }
 
     def deleted_with(self, template: set[int]) -> set[Element]:
         return self._under(lambda element: self.subtrees.get(element) in template)
 
     def _prose(self) -> list[Block]:
-        furniture = self._under(lambda e: e.is_furniture or e.seems_furniture)
-        if all(block.element in furniture for block in self.blocks):
-            # A name misleads, as on a wrapper called "has-sidebar".
-            furniture = self._under(
-                lambda e: e.is_furniture or (e.seems_furniture and not e.holds_story)
-            )
+        furniture = self._furniture()
         blocks = [block for block in self.blocks if block.element not in furniture]
         if any(element.in_article for element in self.elements if element not in furniture):
             return [block for block in blocks if block.element.in_article]
         in_main = [block for block in blocks if block.element.in_main]
-        return in_main or [block for block in blocks if not block.only_links]
+        return in_main or self._with_headline([block for block in blocks if not block.is_links])
+
+    def _furniture(self) -> set[Element]:
+        """A name such as "has-sidebar" is ignored on what holds the only story and most text."""
+        stated = self._under(lambda element: element.is_furniture)
+        named = self._under(lambda element: element in stated or element.seems_furniture)
+        stories = [e for e in self.elements if (e.in_main or e.tag == "h1") and e not in stated]
+        total = sum(len(block.text) for block in self.blocks if block.element not in stated)
+        wrappers = _path(stories[0]) if stories and named.issuperset(stories) else []
+        spared = {element for element in wrappers if 2 * element.characters > total}
+        return self._under(lambda e: e in stated or (e.seems_furniture and e not in spared))
+
+    def _with_headline(self, blocks: list[Block]) -> list[Block]:
+        """On a page that marks no story: the smallest part with the headline and the most prose.
+
+        Parts beside it with the same classes continue it.
+        """
+        headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
+        if not headline:
+            return blocks
+        above = set(_path(headline.parent))
+        root = next(element for element in _path(_fullest(blocks)) if element in above)
+        parts = self._under(
+            lambda e: e is root or (e.parent is root.parent and "" != e.classes == root.classes)
+        )
+        return [block for block in blocks if block.element in parts]
 
     def _story(self) -> set[Element]:
-        """The marked article, or else the element with the most prose, with all below and above."""
-        sizes = Counter()
-        for text, element, _ in self.prose:
-            sizes[element.parent if element.tag == "p" else element] += len(text)
-        largest = max(sizes, key=sizes.get, default=None)
-        story = self._under(lambda element: element.in_main or element is largest)
-        while largest := largest and largest.parent:
-            story.add(largest)
-        return story
+        """The marked article and the element with the most prose, with all below and above."""
+        fullest = _fullest(self.prose)
+        return self._under(lambda e: e.in_main or e is fullest).union(_path(fullest))
 
     def _under(self, is_root: Callable[[Element], bool]) -> set[Element]:
         found = set()
@@ -153,3 +167,20 @@ class _Page(Outline):
             if element.parent in found or is_root(element):
                 found.add(element)
         return found
+
+
+def _fullest(blocks: list[Block]) -> Element | None:
+    """The element with the most text of its own or in paragraphs directly below it."""
+    sizes = Counter()
+    for text, element, _ in blocks:
+        sizes[element.parent if element.tag == "p" else element] += len(text)
+    return max(sizes, key=sizes.get, default=None)
+
+
+def _path(element: Element | None) -> list[Element]:
+    """An element and its ancestors, from the inside out."""
+    path = []
+    while element:
+        path.append(element)
+        element = element.parent
+    return path

@@ -43,6 +43,9 @@ def test_single_pages_and_malformed_markup(spark):
         '<article>a</article><div id="comments"><article>b</article></div>': "a",
         '<div class="has-sidebar"><h1>T</h1><p class="sidebar">s</p><aside>t</aside></div>': "T",
         '<ul><li><a href="/">Home</a><li class="ad">x<li>y <a>z</a></ul><p hidden>h': "y z",
+        '<p class="cookieBanner">x<p><a>Home</a> | <a>About</a><div>y</div>': "y",
+        "<div><h1>T</h1><p>the story</div><div><p>hi</div>": "T the story",
+        '<div class="s"><h1>T</h1><p>long</div><div>x</div><div class="s">end</div>': "T long end",
         "<nav>x</nav><article></article><div>y</div>": "",
         "<div>" * 5000 + "deep": "deep",
         "&#" + "9" * 5000 + ";": "\ufffd",
