@@ -40,7 +40,7 @@ class MatchRule(NamedTuple):
     seed_bits: float = 26.0
     min_similarity: float = 0.5
     min_words: int = 9
-    enough_words: int = 25
+    enough_words: int = 13
 
 
 def find_contamination(

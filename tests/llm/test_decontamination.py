@@ -46,8 +46,8 @@ def test_copies_are_found_where_they_lie(spark):
         f"{writer.text(5000)} {item.upper().replace(' ', ', ')}. {writer.text(50)}",
         f"{' '.join(item.split()[:30])} {writer.text(2000)} {item} {short}",
         " ".join(long.split()[100:130]),
-        " ".join(item.split()[:20]),
-        " ".join(item.split()[:19]),
+        " ".join(item.split()[:13]),
+        " ".join(item.split()[:12]),
         " ".join(sorted(item.split())),
         *ODD_TEXTS,
     ]
@@ -56,7 +56,7 @@ def test_copies_are_found_where_they_lie(spark):
         [(1, 1.0, 5000, 5040)],
         [(1, 1.0, 2030, 2070), (2, 1.0, 2070, 2075)],
         [(None, 0.1, 0, 30)],
-        [(1, 0.5, 0, 20)],
+        [(1, 0.325, 0, 13)],
         *[[]] * (2 + len(ODD_TEXTS)),
     ]
 
