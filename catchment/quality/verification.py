@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.business import ANONYMOUS
 from catchment.functions.measures import holds, money_sum, or_zero, percent, ratio
 from catchment.functions.parsing import MONEY, RATE, read_date, read_number, read_timestamp
 from catchment.operators.combine import side_by_side, union_all
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import Tables
 
 # A staff id: role, year of hiring, three letters and a serial.
@@ -147,9 +148,13 @@ def distributions(bronze: Tables) -> DataFrame:
         for table, names in CATEGORICAL_COLUMNS.items()
     )
     counts = values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
-    counted = counts.where("attribute <> 'hour' OR attribute_value IS NOT NULL")
-    total = F.sum("row_count").over(Window.partitionBy("table_name", "attribute"))
-    return counted.withColumn("pct", percent("row_count", total)).dropna(subset="attribute_value")
+    counted = materialize(counts.where("attribute <> 'hour' OR attribute_value IS NOT NULL"))
+    totals = counted.groupBy("table_name", "attribute").agg(F.sum("row_count").alias("total"))
+    return (
+        counted.dropna(subset="attribute_value")
+        .join(totals, ["table_name", "attribute"])
+        .select(*counted.columns, percent("row_count", "total").alias("pct"))
+    )
 
 
 def _stacked(rows: DataFrame, columns: dict[str, Column], label: str, value: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.geo import great_circle_km
-from catchment.functions.measures import mean, money_sum, or_zero, percent, ratio
+from catchment.functions.measures import mean, money_sum, or_zero, percent, ratio, settled
 from catchment.functions.sales import is_identified
 from catchment.functions.text import county_key, folded
 from catchment.gold.customers import LOWEST_TIER, VALUE_TIERS
 from catchment.operators.combine import county_lookup, match_by_county, per_county
 from catchment.operators.ordering import Ordering
-from catchment.operators.ranking import overall, rank_by, top_rows
+from catchment.operators.ranking import overall, top_rows
 from catchment.sources.scratch import materialize
 
 CHURN_ALERT_CUSTOMERS = 10
@@ -75,13 +75,17 @@ def segment_retention(crm: DataFrame) -> DataFrame:
         *(F.avg(name).alias(name) for name in SEGMENT_MEANS),
     )
     active = F.col("active_customers")
-    return both_levels.fillna({"customer_segment": "*"}).select(
+    # Counties and segments are free text, so there may be too many to rank in one task.
+    order = {"has_no_ltv": F.isnull("avg_ltv_kes"), "descending_ltv": -settled("avg_ltv_kes")}
+    groups = materialize(both_levels.fillna({"customer_segment": "*"}).withColumns(order))
+    ranking = Ordering.fitted_to(groups, ["level"], [*order, *keys])
+    return ranking.with_position(groups, "ltv_rank").select(
         "level",
         *keys,
         *counts,
         *SEGMENT_MEANS,
         percent(active, active + F.col("inactive_customers")).alias("retention_rate"),
-        rank_by("avg_ltv_kes", *keys, within=["level"]).alias("ltv_rank"),
+        F.col("ltv_rank").cast("int"),
     )
 
 
