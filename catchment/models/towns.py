@@ -1,6 +1,6 @@
 """Projecting next year's retail demand per town, to guide the search for sites within a county.
 
-No source counts people per town, so a county's population is shared out among its major towns as
+A town also serves the countryside, so a county's population is shared out among its major towns as
 its customers are. Demand is the retail share of their income, grown by the county's recent growth
 and inflation. What the town's residents already spend at the chain grows alike, and the rest is
 the demand that a new store could serve.

@@ -12,7 +12,7 @@ revenue are open to a new store:
 Its share of both pools is the revenue that is exposed. A store can't take more than it sells, so
 what is cannibalised is that, up to the site's own revenue potential.
 
-Customers and own stores are known only by county, so they stand at its centre. The estimate is
+The model needs no map tables: customers and own stores stand at their county's centre. It is
 for comparing sites; it has not been calibrated on real openings.
 """
 
