@@ -12,7 +12,7 @@ from catchment.llm.decontamination import find_contamination
 from catchment.llm.line_frequency import remove_frequent_lines
 from catchment.llm.near_duplicates import find_near_duplicates
 from catchment.llm.repeated_spans import find_repeated_spans
-from catchment.llm.sentence_pieces import PieceModel, decode, encode, tokenizer_file
+from catchment.llm.sentence_pieces import PieceModel, encode_and_decode, tokenizer_file
 from catchment.llm.sharding import assign_shards
 from catchment.llm.site_templates import extract_main_text
 from catchment.llm.text_measures import is_short_or_repetitive, measure_texts
@@ -99,7 +99,7 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     model = piece_model(model_path)
-    return decode(encode(read_table(spark, folder, "documents"), model), model).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

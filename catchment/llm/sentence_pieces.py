@@ -12,6 +12,7 @@ beyond are made distinct and segmented by the task that meets them.
 
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -80,6 +81,10 @@ class PieceModel:
         ids = self._bare.encode(python_values(chunks), num_threads=1) if len(chunks) else []
         return pa.array(ids, pa.list_(pa.int32()))
 
+    def decode(self, lists: pa.Array) -> list[str]:
+        """The text of each list of ids."""
+        return [self.processor.decode(ids.tolist()) or "" for ids in python_values(lists)]
+
 
 def encode(
     docs: DataFrame, model: PieceModel, shared_chunks: int = SHARED_CHUNKS, text: str = "text"
@@ -89,30 +94,27 @@ def encode(
     A null or empty text has no ids. ``shared_chunks`` bounds the broadcast part of the table and
     doesn't affect the result.
     """
-    table = frequent_chunk_table(docs, model, shared_chunks, text)
-    known = table["chunk"].combine_chunks().cast(pa.large_string())
-    known_ids = table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
-
-    def join_ids(texts: pa.Array) -> list[pa.Array]:
-        chunks = model.chunks(texts)
-        rows = pc.index_in(chunks.vocabulary, known).fill_null(-1).to_numpy().copy()
-        rare = np.flatnonzero(rows < 0)
-        rows[rare] = len(known) + np.arange(len(rare))
-        all_ids = pa.concat_arrays([known_ids, model.segment(chunks.vocabulary.take(rare))])
-        in_position = all_ids.take(rows[chunks.codes])
-        return [cut_lists(in_position.values, in_position.offsets.to_numpy()[chunks.bounds])]
-
-    return with_computed(docs, join_ids, "ids array<int>", text_of(text))
+    ids_of = _encoder(model, frequent_chunk_table(docs, model, shared_chunks, text))
+    return with_computed(docs, lambda texts: [ids_of(texts)], "ids array<int>", text_of(text))
 
 
 def decode(encoded: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the library's text for the ids. Nulls, as a list or in one, give nothing."""
+    present = F.coalesce(F.array_compact(ids), F.array().cast("array<int>"))
+    return with_computed(encoded, lambda lists: [model.decode(lists)], "decoded string", present)
 
-    def texts(lists: pa.Array) -> list[list[str]]:
-        return [[model.processor.decode(row.tolist()) or "" for row in python_values(lists)]]
 
-    present = F.coalesce(F.array_compact(ids), F.array().cast("array<int>"))
-    return with_computed(encoded, texts, "decoded string", present)
+def encode_and_decode(
+    docs: DataFrame, model: PieceModel, shared_chunks: int = SHARED_CHUNKS, text: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    ids_of = _encoder(model, frequent_chunk_table(docs, model, shared_chunks, text))
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        ids = ids_of(texts)
+        return ids, model.decode(ids)
+
+    return with_computed(docs, there_and_back, "ids array<int>, decoded string", text_of(text))
 
 
 def count_chunks(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -145,3 +147,19 @@ def frequent_chunk_table(
         return with_computed(
             frequent, lambda some: [model.segment(some)], "ids array<int>", F.col("chunk")
         ).toArrow()
+
+
+def _encoder(model: PieceModel, table: pa.Table) -> Callable[[pa.Array], pa.Array]:
+    known = table["chunk"].combine_chunks().cast(pa.large_string())
+    known_ids = table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+
+    def join_ids(texts: pa.Array) -> pa.Array:
+        chunks = model.chunks(texts)
+        rows = pc.index_in(chunks.vocabulary, known).fill_null(-1).to_numpy().copy()
+        rare = np.flatnonzero(rows < 0)
+        rows[rare] = len(known) + np.arange(len(rare))
+        all_ids = pa.concat_arrays([known_ids, model.segment(chunks.vocabulary.take(rare))])
+        in_position = all_ids.take(rows[chunks.codes])
+        return cut_lists(in_position.values, in_position.offsets.to_numpy()[chunks.bounds])
+
+    return join_ids
