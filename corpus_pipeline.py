@@ -14,7 +14,7 @@ from catchment.llm.decontamination import find_contamination
 from catchment.llm.near_duplicates import drop_near_duplicates
 from catchment.llm.queries import piece_model, read_table, toxicity_model
 from catchment.llm.repeated_spans import remove_repeated_spans
-from catchment.llm.sentence_pieces import decode, encode
+from catchment.llm.sentence_pieces import encode_and_decode
 from catchment.llm.toxicity import score_toxicity
 from catchment.sources.scratch import materialize, scratch_scope
 
@@ -46,9 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's SentencePiece ``ids``, ``n_tokens``, and whether they decode back to it."""
-    model = piece_model()
     return (
-        decode(encode(docs, model), model)
+        encode_and_decode(docs, piece_model())
         .withColumn("n_tokens", F.size("ids").cast("long"))
         .withColumn("round_trips", F.col("decoded") == F.coalesce("text", F.lit("")))
         .drop("decoded")
