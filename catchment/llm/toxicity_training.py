@@ -31,7 +31,7 @@ _EXPECTED_TERMS = 100
 _TOXIC_SHARES = (0.6, 0.95)
 _MISSPELT = 0.8
 
-_MIN_PROBABILITY = 0.1
+_MIN_PROBABILITY = 0.02
 _MIN_BLAME = 0.02
 _BLAME_ROUNDS = 3
 _CANDIDATES_PER_TERM = 25
