@@ -59,12 +59,14 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     numbers; however many there are, they are spread over tasks like any others.
     """
     names = [f"column_{place}" for place in range(len(rows.columns))]
-    keys = [f"key_{place}" for place in range(len(order) + 2)]
-    tie_breaks = F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id()
+    keys = [f"key_{place}" for place in range(len(order) + 1)]
+    # Copies are told apart only after a sort, so that a repeated task tells them apart alike.
     stored = materialize(
-        rows.select("*", *order, *tie_breaks)
+        rows.select("*", *order, F.xxhash64(F.to_json(F.struct("*"))))
         .toDF(*names, *keys)
-        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(*keys, "copy")
         .sortWithinPartitions(*keys)
         .select(*names, F.monotonically_increasing_id().alias("serial"))
     )
