@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchment.llm.decontamination import find_contamination
+from catchment.llm.frames import BROADCAST_BYTES_SETTING, attach, row_key
 from catchment.llm.line_frequency import remove_frequent_lines
 from catchment.llm.near_duplicates import find_near_duplicates
 from catchment.llm.queries import URL_RULES, piece_model
@@ -54,6 +55,16 @@ def odd_table(spark, rows):
     return table.withColumns(derived | nulls | {name: F.lit(name) for name in CLASHING})
 
 
+def test_results_join_back_alike_with_and_without_a_broadcast(spark, configure):
+    table, key = odd_table(spark, ROWS[:-1]), row_key("doc_id", "text")
+    results = table.select(key.alias("key"), F.length("text").alias("score")).distinct()
+    for bound in (1 << 20, -1):
+        configure(BROADCAST_BYTES_SETTING, bound)
+        configure("spark.sql.autoBroadcastJoinThreshold", bound)
+        rows = attach(table, key, results).collect()
+        assert [row.score == row.n_chars for row in rows] == [True] * 6
+
+
 @pytest.mark.parametrize("rows", [[], ROWS], ids=["empty", "odd"])
 def test_operators_return_every_row_with_its_other_columns(spark, rows):
     table = odd_table(spark, rows)
