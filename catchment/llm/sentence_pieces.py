@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from catchment.llm.batches import (
+    arrow_schema_of,
     cut_bytes,
     cut_lists,
     flat_bytes,
@@ -92,7 +93,7 @@ def encode(
     """Add ``ids``, equal to the library's for the whole text, without begin or end ids.
 
     A null or empty text has no ids. ``shared_chunks`` bounds the broadcast part of the table and
-    doesn't affect the result.
+    doesn't affect the result. With 0, nothing is counted or shuffled.
     """
     ids_of = _encoder(model, frequent_chunk_table(docs, model, shared_chunks, text))
     return with_computed(docs, lambda texts: [ids_of(texts)], "ids array<int>", text_of(text))
@@ -132,6 +133,8 @@ def frequent_chunk_table(
     docs: DataFrame, model: PieceModel, size: int, text: str = "text"
 ) -> pa.Table:
     """``chunk, ids`` for at most ``size`` of the most frequent chunks that repeat."""
+    if not size:
+        return arrow_schema_of("chunk string, ids array<int>").empty_table()
     level = F.floor(16 * F.log2("occurrences"))
     short = F.octet_length("chunk") <= MAX_SHARED_CHUNK_BYTES
     with scratch_scope():

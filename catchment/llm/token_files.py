@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catchment.llm.batches import arrow_schema_of, record_batch
+from catchment.llm.batches import arrow_schema_of, record_batch, slices
 from catchment.sources.files import StoragePath
 from catchment.sources.scratch import materialize
 
@@ -112,7 +112,8 @@ def write_token_files(
         written = 0
         with store.open_output_stream(f"{inside}/{draft}") as stream:
             for batch in chain([first], batches):
-                stream.write(_flatten(batch["ids"], separator, dtype).tobytes())
+                for (lists,) in slices([batch["ids"]]):
+                    stream.write(_flatten(lists, separator, dtype).tobytes())
                 ordinals = written + np.arange(len(batch))
                 written += len(batch)
                 yield record_batch([[draft] * len(batch), ordinals, batch["doc_id"]], schema)
