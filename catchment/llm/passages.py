@@ -46,7 +46,7 @@ class Limits(NamedTuple):
     block: int = 8 << 20
     stretch: int = 8 << 10
     rare_anchor: int = 4 << 10
-    common_anchor: int = 512 << 10
+    common_anchor: int = 256 << 10
 
 
 def shared_passages(texts: DataFrame, window: int, limits: Limits = Limits()) -> DataFrame:
@@ -57,12 +57,15 @@ def shared_passages(texts: DataFrame, window: int, limits: Limits = Limits()) ->
     a smaller id has the very same passage, only its place is given and ``passage`` is null.
     """
     texts = texts.where(F.octet_length("content") >= window)
-    (total,) = texts.agg(F.sum(F.octet_length("content"))).first()
+    distinct = texts.groupBy("id", "hash", F.octet_length("content").alias("size")).count()
+    total, has_repeats = distinct.agg(F.sum("size"), F.max("count") > 1).first()
     count = max(texts.sparkSession.sparkContext.defaultParallelism, (total or 0) // limits.block)
     dealer = _Dealer(window, count, limits)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "hash"), F.lit(count)))
-    blocks = blocks.dropDuplicates(["block", "id", "hash"]) if _repeats(texts) else blocks
+    if has_repeats:
+        # All repeats of a row would fall into one block.
+        blocks = blocks.dropDuplicates(["block", "id", "hash"])
     reports = blocks.groupBy("block").applyInArrow(lambda docs: dealer.report(docs), _PACKED)
     routes = reports.groupBy("target").applyInArrow(lambda told: dealer.route(told), _PACKED)
     passages = (
@@ -82,11 +85,6 @@ def shared_passages(texts: DataFrame, window: int, limits: Limits = Limits()) ->
     )
 
 
-def _repeats(texts: DataFrame) -> bool:
-    """Whether any row repeats. Repeats would all fall into one block."""
-    return not texts.groupBy("id", "hash").count().where("count > 1").isEmpty()
-
-
 class _Segments(NamedTuple):
     """Runs of consecutive windows with one anchor: their document, first byte and count."""
 
