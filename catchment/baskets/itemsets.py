@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from catchment.functions.measures import ratio
+from catchment.functions.measures import or_zero, ratio
 from catchment.operators.combine import union_all
 from catchment.sources.scratch import materialize
 
@@ -26,12 +26,14 @@ class Baskets:
 
     ``products`` numbers each ``product_id`` as an ``item``, from the rarest, and counts its
     ``baskets``. ``contents`` has the sorted ``items`` of each ``basket`` that holds several.
+    ``size_per_item`` is the mean size of the basket that such an item lies in.
     """
 
     total: int
     min_count: int
     products: DataFrame
     contents: DataFrame
+    size_per_item: float
 
     @classmethod
     def from_lines(cls, pos: DataFrame, min_baskets: int, one_in: int) -> "Baskets":
@@ -40,7 +42,7 @@ class Baskets:
         lines = pos.dropna(subset="product_id").withColumnRenamed("transaction_id", "basket")
         groups = [["basket", "product_id"], ["basket"]]
         grouped = lines.groupingSets(groups, *groups[0]).agg(F.grouping_id().alias("is_total"))
-        totals = Observation()
+        totals, sizes, size = Observation(), Observation(), F.size("items").cast("bigint")
         grouped = grouped.observe(totals, F.count_if(F.isnull("product_id")).alias("baskets"))
         bought = materialize(grouped.dropna(subset="product_id").drop("is_total"))
         min_count = max(min_baskets, math.ceil(totals.get["baskets"] / one_in))
@@ -54,9 +56,10 @@ class Baskets:
             bought.join(products, "product_id")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .where(F.size("items") > 1)
+            .where(size > 1)
+            .observe(sizes, or_zero(ratio(F.sum(size * size), F.sum(size))).alias("per_item"))
         )
-        return cls(totals.get["baskets"], min_count, products, contents)
+        return cls(totals.get["baskets"], min_count, products, contents, sizes.get["per_item"])
 
 
 def association_rules(pos: DataFrame, min_baskets: int = 3, one_in: int = 10_000) -> DataFrame:
@@ -116,9 +119,7 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
     is_small = F.size("items") <= MAX_SMALL_BASKET
     small, large = baskets.contents.where(is_small), baskets.contents.where(~is_small)
     is_frequent = F.col("baskets") >= baskets.min_count
-    size = F.size("items").cast("bigint")
-    (pairs_per_item,) = baskets.contents.agg(ratio(F.sum(size * size), F.sum(size))).first()
-    if (pairs_per_item or 0) <= MAX_SMALL_BASKET:
+    if baskets.size_per_item <= MAX_SMALL_BASKET:
         # The large baskets are too few to be worth pruning: all pairs are still linear work.
         return _count_pairs(_in_stripes(small).union(_spread(large))).where(is_frequent)
 
