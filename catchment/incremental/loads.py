@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.combine import union_all
+from catchment.operators.combine import join_on, union_all
 from catchment.silver.filing import FILED_UNDER, Replaced, destination_of, quarantine_name
 from catchment.sources.layer import Change, Layer, Snapshot
 
@@ -62,7 +62,7 @@ def partitions_to_rewrite(
         for name in (table, quarantine_name(table))
     }
     neighbours = union_all(stored.read(name, values) for name, values in replaced.items())
-    untouched = neighbours.join(changed, key, "anti")
+    untouched = join_on(neighbours, changed.select(key), key, "anti")
     return replaced, changed.unionByName(untouched, allowMissingColumns=True)
 
 

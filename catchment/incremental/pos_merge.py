@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sales import sale_day
 from catchment.incremental.loads import apply_once, partitions_to_rewrite, place_in, require_filed
+from catchment.operators.combine import join_on
 from catchment.operators.screening import RAW_ROW, REASON
 from catchment.silver import filing
 from catchment.silver.filing import CHANGED_IN_LOAD, FILED_UNDER, LOAD_TIME, RESENT_DATES
@@ -43,8 +44,7 @@ def merge_lines(change: Change, load: DataFrame, load_no: int) -> None:
     """Merge raw till rows into ``pos`` and its quarantine, as part of a change.
 
     New lines go into new files; a partition is rewritten only if one of its stored lines changes.
-    ``load`` is read several times, so give it stored rows. They must all have a line item id and
-    a transaction id.
+    ``load`` is read several times, so give it stored rows.
     """
     with scratch_scope():
         if TABLE not in change:
@@ -76,7 +76,7 @@ def id_ranges(ids: DataFrame) -> Column:
     counts = ids.selectExpr(*(f"approx_count_distinct(left({name}, {n}), 0.2)" for n in lengths))
     length = max(n for n, count in zip(lengths, counts.first()) if count <= _MAX_ID_RANGES)
     ranges = ids.groupBy(F.substring(name, 1, length)).agg(F.min(name), F.max(name)).collect()
-    tests = (F.col(name).between(low, high) for _, low, high in sorted(ranges))
+    tests = (F.isnull(name) if a is None else F.col(name).between(a, b) for _, a, b in ranges)
     return reduce(or_, tests, F.lit(False))
 
 
@@ -87,13 +87,14 @@ def _touched_baskets(load: DataFrame, stored: Snapshot) -> tuple[DataFrame, Data
     """
     everything = filing.read_filed(stored, TABLE)
     line_ids = load.select("line_item_id")
-    resent = everything.where(id_ranges(line_ids)).join(line_ids.distinct(), "line_item_id", "semi")
+    resent = everything.where(id_ranges(line_ids))
+    resent = join_on(resent, line_ids.distinct(), "line_item_id", "semi")
     baskets = load.select("transaction_id").union(resent.select("transaction_id"))
     baskets = materialize(baskets.distinct())
     ranges = id_ranges(baskets)
 
     def in_baskets(rows: DataFrame) -> DataFrame:
-        return rows.where(ranges).join(baskets, "transaction_id", "semi")
+        return join_on(rows.where(ranges), baskets, "transaction_id", "semi")
 
     partitions = [row[0] for row in in_baskets(everything).select(FILED_UNDER).distinct().collect()]
     lines = in_baskets(filing.read_filed(stored, TABLE, partitions))
@@ -110,7 +111,7 @@ def _changed_lines(before: DataFrame, after: DataFrame, load_no: int) -> DataFra
     for name, new in stamps.items():
         stamps[name] = F.when(looks_the_same, F.col(f"old.{name}")).otherwise(new).alias(name)
     return (
-        after.join(before.select("line_item_id", old.alias("old")), "line_item_id", "left")
+        join_on(after, before.select("line_item_id", old.alias("old")), "line_item_id", "left")
         .where(~(looks_the_same & F.col(RAW_ROW).eqNullSafe(F.col(f"old.{RAW_ROW}"))))
         .select(*after.columns, *stamps.values(), F.col("old.place").alias("old_place"))
     )

@@ -14,6 +14,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def join_on(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """A left, semi or anti join on one column in which null matches null."""
+    same = F.col(key).eqNullSafe(F.col("_other_key"))
+    return left.join(right.withColumnRenamed(key, "_other_key"), same, how).drop("_other_key")
+
+
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """The columns of two one-row tables as one row."""
     both = left.unionByName(right, allowMissingColumns=True)

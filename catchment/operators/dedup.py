@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchment.operators.combine import join_on
 from catchment.sources.scratch import materialize
 
 # So many keys are well within the size up to which Spark broadcasts a stored table by default.
@@ -35,19 +36,15 @@ def keep_first_narrowly(
     and the rest by the preference alone. ``rows`` is read repeatedly, so give it a stored table.
     """
     order = [direction(name) for name, direction in preference.items()]
-    # Wrapped in a struct, a null key joins like any other.
-    keyed = rows.withColumn("_key", F.struct(key))
-    ranked_whole = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    ranked_whole = materialize(rows.groupBy(key).count().where("count > 1").select(key))
     if ranked_whole.count() <= FEW_KEYS:
-        others = keyed.join(ranked_whole, "_key", "anti")
+        others = join_on(rows, ranked_whole, key, "anti")
     else:
         content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        differ = (F.min(content) < F.max(content)).alias("differ")
-        ties = keyed.groupBy("_key", *preference).agg(differ)
-        ranked_whole = materialize(ties.where("differ").select("_key"))
-        others = _first_by(keyed.join(ranked_whole, "_key", "anti"), [key], order)
-    winners = keep_first(keyed.join(ranked_whole, "_key", "semi").drop("_key"), [key], order)
-    return others.drop("_key").union(winners)
+        ties = rows.groupBy(key, *preference).agg((F.min(content) < F.max(content)).alias("differ"))
+        ranked_whole = materialize(ties.where("differ").select(key))
+        others = _first_by(join_on(rows, ranked_whole, key, "anti"), [key], order)
+    return others.union(keep_first(join_on(rows, ranked_whole, key, "semi"), [key], order))
 
 
 def _first_by(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:

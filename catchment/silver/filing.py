@@ -11,11 +11,14 @@ Both keep the raw values behind each row, hidden from readers, to judge later co
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.operators.combine import join_on
 from catchment.operators.screening import RAW_ROW, REASON
+from catchment.session import run_concurrently
 from catchment.silver.pos import COPIED_COLUMNS
 from catchment.sources.layer import Change, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
@@ -57,8 +60,11 @@ def store_screened(
     change.drop(table, quarantine_name(table))
     if table == "pos":
         lines = rows.withColumns({RAW_ROW: kept_raw_values(), CHANGED_IN_LOAD: F.lit(load_no)})
-        file_lines(change, lines, F.lit(fills_partitions(raw) >= _HISTORY_DAYS))
-        change.replace(RESENT_DATES, resent_dates(raw))
+        writes = (
+            partial(file_lines, change, lines, F.lit(fills_partitions(raw) >= _HISTORY_DAYS)),
+            partial(change.replace, RESENT_DATES, resent_dates(raw)),
+        )
+        run_concurrently(change.spark, lambda write: write(), writes)
     elif table == "crm":
         change.notes["crm_buckets"] = min(max(fills_partitions(raw), _MIN_BUCKETS), _MAX_BUCKETS)
         file_customers(change, rows)
@@ -122,7 +128,7 @@ def resent_dates(raw: DataFrame) -> DataFrame:
     version = F.xxhash64("transaction_id", "transaction_date")
     lines = raw.groupBy("line_item_id").agg((F.min(version) < F.max(version)).alias("differs"))
     return (
-        raw.join(lines.where("differs"), "line_item_id", "semi")
+        join_on(raw, lines.where("differs"), "line_item_id", "semi")
         .groupBy("transaction_id")
         .agg(F.max("transaction_date").alias("transaction_date"))
     )

@@ -122,6 +122,13 @@ def test_a_small_month_is_split_into_days_by_its_first_correction(raw, layer):
     assert rewritten(versions[1], versions[2], "pos") == {"2024-03-02"}
 
 
+def test_lines_without_ids_are_not_doubled_by_being_resent(raw, layer):
+    load = raw("pos", {"transaction_id": None}, {"line_item_id": None})
+    for number in (1, 2):
+        stored = merge_pos_load(load, layer, number)
+        assert (stored["pos"].count(), stored["pos_quarantine"].count()) == (1, 1)
+
+
 def test_one_old_id_does_not_widen_the_range_of_the_new_ones(spark):
     ids = spark.range(1_000_000).selectExpr("format_string('T-%07d', id) AS name")
     load = ids.where("name >= 'T-0995000' OR name = 'T-0000007'")
