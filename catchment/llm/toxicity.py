@@ -21,6 +21,8 @@ from catchment.llm.words import Words, split_words
 _SEPARATORS = "',.:;?()[]{}<>/\\|=_-"
 _OPENS_QUOTE, _CLOSES_QUOTE = '^["“„«‘]', '["”“»’]!*$'
 
+PASSAGE_WORDS = 100
+
 # Words in English, German, French and Spanish that report speech, and that address the reader.
 REPORTING_WORDS = (
     *("said", "says", "wrote", "called", "quote", "quoted", "word", "term", "slur", "insult"),
@@ -78,7 +80,8 @@ class ToxicityModel:
 
         Evidence is the sum of the hits' weights. A misspelling counts once per text, since one that
         recurs is likely a word of its own. And as stray hits pile up in a long text, the sum is
-        divided by the square root of one plus the length in hundreds of words.
+        divided by the square root of one plus the length in passages of ``PASSAGE_WORDS``. So that
+        no length can hide an outburst, a text has at least the evidence of its worst passage.
         """
         written = split_for_lexicon(texts)
         words = written.folded()
@@ -94,7 +97,9 @@ class ToxicityModel:
         _, same, uses = np.unique(owners << 32 | codes, return_inverse=True, return_counts=True)
         once = np.where(edits[codes] > 0, 1 / uses[same], 1)
         in_context = weights[codes] * once * self._factors(written, words, hits, owners)
-        evidence = np.bincount(owners, in_context, len(texts)) / np.sqrt(1 + words.counts() / 100)
+        evidence = _diluted(np.bincount(owners, in_context, len(texts)), words.counts())
+        ends = hits.searchsorted(np.minimum(hits + PASSAGE_WORDS, words.bounds[owners + 1]))
+        np.maximum.at(evidence, owners, _diluted(_outbursts(in_context, ends), PASSAGE_WORDS))
         return np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
 
     def _factors(
@@ -144,5 +149,15 @@ def logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _diluted(weight: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    return weight / np.sqrt(1 + words / PASSAGE_WORDS)
+
+
+def _outbursts(weights: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The weight from each hit up to its end, but for the heaviest hit, which may be a stray."""
+    borders, padded = np.column_stack([np.arange(len(ends)), ends]).ravel(), np.append(weights, 0)
+    return (np.add.reduceat(padded, borders) - np.maximum.reduceat(padded, borders))[::2]
+
+
 def _is_in(values: pa.Array, listed: pa.Array) -> np.ndarray:
     return pc.is_in(values, listed.cast(values.type)).to_numpy(zero_copy_only=False)

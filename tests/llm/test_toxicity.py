@@ -7,6 +7,7 @@ import random
 from functools import cache
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from catchment.llm.lexicon import Lexicon, allowed_edits
@@ -63,6 +64,16 @@ def test_misspellings_count_and_quotations_do_not(spark):
     assert all(0 < score < 1 for _, score in scored)
 
 
+def test_no_length_hides_an_abusive_passage_but_scattered_hits_fade():
+    model = ToxicityModel([Term("nitwit"), Term("blockhead")])
+    filler, abuse = "and so on " * 30_000, "you nitwit, you blokhead, you utter n1twit"
+    texts = [f"{abuse} {filler}", f"{filler} {abuse} {filler}", f"{filler} {abuse}"]
+    texts += [f"nitwit {filler} blockhead {filler} nitwit", f"nitwit {filler}"]
+    scores = model.scores(pa.array(texts))
+    assert (scores >= 0.3).tolist() == [True, True, True, False, False]
+    assert scores.tolist() == pytest.approx([model.scores(pa.array([text]))[0] for text in texts])
+
+
 def test_training_finds_the_insults_and_not_the_words_of_a_copied_text(spark):
     writer = Writer(1, vocabulary=20_000)
     insults = ["nitwit", "dimwit", "blockhead", "numbskull"]
