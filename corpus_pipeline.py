@@ -3,9 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder,
 which holds ``labels`` and ``benchmark``. All but the last return their input's columns, whatever
 those are. Null texts pass every filter and get no ids; the operators state the other edge cases.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``. After a stop, run it again to resume.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from catchment.llm.queries import piece_model, read_table, toxicity_model
 from catchment.llm.repeated_spans import remove_repeated_spans
 from catchment.llm.sentence_pieces import encode_and_decode
 from catchment.llm.toxicity import score_toxicity
+from catchment.session import build_session
+from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.scratch import materialize, scratch_scope
 
 
@@ -73,7 +78,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
+def publish(spark: SparkSession, corpus: str, output: str) -> Snapshot:
+    """Like ``run``, but keep each stage's result as a table of its name in the layer ``output``.
+
+    A stage is published whole or not at all, and one that is there already doesn't run again. An
+    output therefore belongs to one corpus folder, whose tables must not change between the runs.
+    """
+    layer, corpus = Layer(spark, output), corpus.rstrip("/")
+    stored, docs = layer.snapshot(), read_table(spark, corpus, "documents")
+    if stored.notes.get("corpus", corpus) != corpus:
+        raise ValueError(f"{output} holds the stages of another corpus, {stored.notes['corpus']}.")
+    for name, stage in STAGES:
+        if name not in stored:
+            with scratch_scope(), layer.change(corpus=corpus) as stored:
+                stored.replace(name, stage(spark, docs, corpus))
+        docs = stored[name]
+    return stored
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish all stages, and print how many documents each kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    given = parser.parse_args(arguments)
+    stored = publish(build_session(), given.corpus, given.output)
+    for name, _ in STAGES:
+        print(name, stored[name].count(), *stored.folders(name), sep="\t")
+
+
 def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], flag: str) -> DataFrame:
     """The rows that ``judge`` doesn't flag. Packed away, none of their columns can be replaced."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return judge(packed).where(~F.col(flag)).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

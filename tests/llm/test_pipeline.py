@@ -1,5 +1,7 @@
 """Each stage of the pipeline catches what was planted for it, and clean documents come through."""
 
+import pytest
+
 import corpus_pipeline
 from catchment.llm.queries import piece_model, read_table
 from tests.llm.corpus import Writer, with_ids
@@ -36,3 +38,27 @@ def test_planted_documents(spark, sample, tmp_path):
     assert result.columns == [*docs.columns, "ids", "n_tokens", "round_trips"]
     assert result.where("NOT round_trips").isEmpty()
     assert result.count() > 0.7 * docs.count()
+
+
+def test_a_stopped_job_resumes_at_the_stage_that_failed(spark, sample, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("lang = 'en'")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if len(calls) == 2:
+            raise ConnectionError
+        return docs.select("lang").distinct()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.publish(spark, sample.extracts, str(tmp_path))
+    for _ in range(2):
+        stored = corpus_pipeline.publish(spark, sample.extracts, str(tmp_path))
+        assert stored["second"].collect() == [("en",)]
+        assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.publish(spark, f"{sample.extracts}/../sf0.001", str(tmp_path))
