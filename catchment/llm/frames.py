@@ -1,14 +1,17 @@
 """Bringing results back to the rows that they were computed for, whatever columns those have."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.catchment.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_of(name: str) -> Column:
     """A text column with nulls as empty texts and malformed UTF-8 as replacement characters."""
@@ -39,6 +42,23 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if (size or 0) <= int(bound) else stored
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's writes as each ends.
+
+    Otherwise they stay until a garbage collection, beside those of the join that brings the
+    results back. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def unused_name() -> str:
     """A name for a working column that no table has."""
     return f"_{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from catchment.llm.arrays import begins_run, ranges, runs
 from catchment.llm.batches import arrow_schema_of, flat_bytes, record_batch
-from catchment.llm.frames import attach, row_key, unused_name
+from catchment.llm.frames import attach, releasing_shuffles, row_key, unused_name
 from catchment.llm.passages import MIN_WINDOW_BYTES, Limits, shared_passages
 from catchment.llm.suffix_array import SuffixSorter
 from catchment.sources.scratch import materialize
@@ -87,7 +87,7 @@ def _spans(docs: DataFrame, window: int, limits: Limits, doc_id: str, text: str)
 
     along = Window.partitionBy("id", "hash").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return materialize(
+    merged = (
         spans.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(along))
         .groupBy("id", "hash", "run")
@@ -96,6 +96,8 @@ def _spans(docs: DataFrame, window: int, limits: Limits, doc_id: str, text: str)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         .select(F.struct("id", "hash").alias("key"), "spans")
     )
+    with releasing_shuffles(docs.sparkSession):
+        return materialize(merged)
 
 
 def _search_buckets(

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchment.llm.decontamination import find_contamination
-from catchment.llm.frames import BROADCAST_BYTES_SETTING, attach, row_key
+from catchment.llm.frames import (
+    BROADCAST_BYTES_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    attach,
+    releasing_shuffles,
+    row_key,
+)
 from catchment.llm.line_frequency import remove_frequent_lines
 from catchment.llm.near_duplicates import find_near_duplicates
 from catchment.llm.queries import URL_RULES, piece_model
@@ -65,6 +71,15 @@ def test_results_join_back_alike_with_and_without_a_broadcast(spark, configure):
         assert [row.score == row.n_chars for row in rows] == [True] * 6
 
 
+@pytest.mark.parametrize("choice", [None, "false", "true"])
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark, configure, choice):
+    if choice:
+        configure(SHUFFLE_CLEANUP_SETTING, choice)
+    with releasing_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == (choice or "true")
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == choice
+
+
 @pytest.mark.parametrize("rows", [[], ROWS], ids=["empty", "odd"])
 def test_operators_return_every_row_with_its_other_columns(spark, rows):
     table = odd_table(spark, rows)
