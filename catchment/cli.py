@@ -88,7 +88,7 @@ def _silver(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild silver from bronze."""
     bronze = open_layers(warehouse.spark, warehouse.folder).bronze
     silver = load_silver(bronze, warehouse.silver, options.as_of, debug=options.debug)
-    account_for_rows(bronze, silver).show(truncate=False)
+    account_for_rows(silver).show(truncate=False)
 
 
 def _quality(warehouse: Warehouse, options: Namespace) -> None:

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.combine import union_all
 from catchment.session import run_concurrently
 from catchment.silver.diagnostics import load_probes, unreadable_product_examples
 from catchment.silver.filing import quarantine_name, store_screened
@@ -15,10 +14,12 @@ from catchment.silver.tables import CONSTRAINTS, clean_table
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS, raw_name
 from catchment.sources.scratch import scratch_scope
-from catchment.sources.tables import Tables
+from catchment.sources.tables import Tables, small_table
 
 log = logging.getLogger(__name__)
 
+_ROW_COUNTS = "row_counts"
+
 
 def load_silver(
     bronze: Tables,
@@ -39,13 +40,14 @@ def load_silver(
         _log_probes(bronze)
 
     with silver.change(load_date=load_date.isoformat(), run_id=run_id) as change:
+        counts = change.notes.setdefault(_ROW_COUNTS, {})
 
         def load(table: str) -> None:
+            raw = bronze[raw_name(table)]
             with scratch_scope():
-                screened = clean_table(table, bronze, change, load_date)
-                store_screened(change, table, screened, bronze[raw_name(table)])
-            CONSTRAINTS[table].enforce(table, change)
-            log.info("Cleaned and checked %s.", table)
+                store_screened(change, table, clean_table(table, bronze, change, load_date), raw)
+            counts[table] = _check_and_count(table, raw, change)
+            log.info("Checked %s: %d rows in, %d loaded, %d quarantined.", table, *counts[table])
             for child in tables:
                 if _parent_of(child) == table:
                     load(child)
@@ -54,28 +56,27 @@ def load_silver(
     return change
 
 
-def account_for_rows(bronze: Tables, silver: Tables) -> DataFrame:
-    """Where every bronze row went: ``rows_in = rows_loaded + rows_quarantined + rows_dropped``."""
-
-    def counted(table: str, fate: str, rows: DataFrame) -> DataFrame:
-        labels = F.lit(table).alias("table_name"), F.lit(fate).alias("fate")
-        return rows.agg(*labels, F.count("*").alias("row_count"))
+def account_for_rows(silver: Snapshot) -> DataFrame:
+    """Where every bronze row went in the last full load of each table, as that load counted them.
 
-    counts = union_all(
-        counted(table, fate, rows)
-        for table in SILVER_COLUMNS
-        for fate, rows in (
-            ("rows_in", bronze[raw_name(table)]),
-            ("rows_loaded", silver[table]),
-            ("rows_quarantined", silver[quarantine_name(table)]),
-        )
+    ``rows_in = rows_loaded + rows_quarantined + rows_dropped``.
+    """
+    counts = ((table, *counted) for table, counted in silver.notes.get(_ROW_COUNTS, {}).items())
+    schema = "table_name string, rows_in long, rows_loaded long, rows_quarantined long"
+    return small_table(silver.spark, sorted(counts), schema).withColumn(
+        "rows_dropped", F.expr("rows_in - rows_loaded - rows_quarantined")
     )
-    return (
-        counts.groupBy("table_name")
-        .pivot("fate", ["rows_in", "rows_loaded", "rows_quarantined"])
-        .sum("row_count")
-        .withColumn("rows_dropped", F.expr("rows_in - rows_loaded - rows_quarantined"))
+
+
+def _check_and_count(table: str, raw: DataFrame, stored: Snapshot) -> list[int]:
+    """Enforce a table's constraints, and meanwhile count its raw, loaded and quarantined rows."""
+    jobs = (
+        lambda: CONSTRAINTS[table].enforce(table, stored),
+        raw.count,
+        lambda: stored.read(table).count(),
+        lambda: stored.read(quarantine_name(table)).count(),
     )
+    return run_concurrently(stored.spark, lambda job: job(), jobs)[1:]
 
 
 def _parent_of(table: str) -> str | None:

@@ -80,7 +80,7 @@ def silver_load(spark: SparkSession, folder: str, output: str | None = None) ->
     """Rebuild all ten silver tables as one load, and account for every input row."""
     layers = open_layers(spark, folder)
     silver = load_silver(layers.bronze, Warehouse(spark, output).silver, layers.as_of)
-    return account_for_rows(layers.bronze, silver)
+    return account_for_rows(silver)
 
 
 def silver_constraint_report(
