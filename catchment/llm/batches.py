@@ -32,6 +32,7 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, *inputs: Colum
         for batch in batches:
             for columns in slices(batch.flatten()):
                 yield record_batch(compute(*columns), arrow_schema).to_struct_array()
+            release_memory()
 
     # Behind a generator, the call is not repeated for a later filter on one of its results.
     result = unused_name()
@@ -48,10 +49,20 @@ def map_slices(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
         for batch in batches:
             for columns in slices(batch.columns):
                 yield record_batch(compute(*columns), arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(mapped, schema)
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Workers are reused, so each allocator would otherwise keep the most that any earlier job took.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema_of(schema: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns. It needs a session, so tasks can't call it."""
     return to_arrow_schema(StructType.fromDDL(schema))
