@@ -1,10 +1,11 @@
 """Learning a toxicity model from labelled documents.
 
-The lexicon comes from counts over all of them:
+The lexicon comes from counts over all of them, in which a group of near copies counts as one:
 
 1. A word is a candidate if chance can hardly explain how many of its documents are toxic.
 2. Each toxic document shares one unit of blame among its candidates. That exposes the words which
-   merely stand in many edited copies of one toxic text.
+   merely stand in a passage that many toxic texts repeat. A doubtful word
+   goes if it has only a few texts and certain words explain all of them.
 3. The words that look like misspellings of a term show whether such words are toxic too.
 
 Only the two coefficients of the final curve are fitted on a bounded sample.
@@ -14,14 +15,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.llm.arrays import begins_run
-from catchment.llm.batches import cut_lists, map_slices, with_computed
+from catchment.llm.batches import map_slices, with_computed
 from catchment.llm.frames import broadcast_if_small, text_of
 from catchment.llm.lexicon import MAX_TERM_LENGTH, Lexicon
+from catchment.llm.near_duplicates import find_near_duplicates
 from catchment.llm.toxicity import Term, ToxicityModel, logistic, split_for_lexicon
 from catchment.sources.scratch import materialize, scratch_scope
 
@@ -31,7 +32,11 @@ _EXPECTED_TERMS = 100
 _TOXIC_SHARES = (0.6, 0.95)
 _MISSPELT = 0.8
 
+# Short shingles link edited copies with each other, also where their original has no label.
+_SHINGLE_WORDS = 3
+
 _MIN_PROBABILITY = 0.02
+_CERTAIN_ODDS = 99
 _MIN_BLAME = 0.02
 _BLAME_ROUNDS = 3
 _CANDIDATES_PER_TERM = 25
@@ -46,33 +51,31 @@ def train_toxicity_model(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
-    """Fit a model of at most ``max_terms`` terms to ``labels`` of ``doc_id, toxic`` (0 or 1).
+    """Fit a model to ``labels`` of ``doc_id, toxic`` (0 or 1).
 
     Each term must bear at least one ``max_terms``-th of all blame, however many labels there are.
     ``sample_rows`` bounds the labelled texts that the curve is fitted on; they are chosen by hash.
-    Labels with a null are ignored. Equal texts count once, as toxic if any label says so. Without
-    labels of both kinds, the model has no terms and calls nothing toxic.
+    Labels with a null are ignored. Equal texts count once, as toxic if any label says so. Near
+    copies with the same label share one count. Without labels of both kinds, the model has no terms
+    and calls nothing toxic.
     """
     with scratch_scope():
         known = labels.select(doc_id, "toxic").na.drop()
         known = materialize(known.groupBy(doc_id).agg(F.max(F.col("toxic") == 1).alias("toxic")))
-        examples = materialize(
+        distinct = materialize(
             docs.select(doc_id, text_of(text).alias("text"))
             .join(broadcast_if_small(known), doc_id)
             .groupBy(F.xxhash64("text").alias("hash"))
             .agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
         )
+        examples = _with_portions(distinct)
         counts = materialize(_count_documents(examples))
         words, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
             return ToxicityModel([])
         by_chance = toxic / (toxic + clean)
 
-        candidates = _candidates(counts, words, by_chance, max_terms * _CANDIDATES_PER_TERM)
-        blame = _blame(examples, candidates)
-        explained = blame * candidates["toxic"].to_numpy()
-        matters = explained * max_terms >= explained.sum()
-        chosen = candidates.filter(matters & (blame >= _MIN_BLAME))
+        chosen = _choose_terms(examples, counts, words, by_chance, max_terms)
         lexicon = Lexicon(chosen["word"].to_pylist())
         misspelt, innocent = _judge_lookalikes(counts, lexicon, by_chance, max_terms)
         terms = list(map(Term, lexicon.terms, chosen["weight"].to_pylist(), misspelt))
@@ -80,67 +83,112 @@ def train_toxicity_model(
         return ToxicityModel(terms, innocent, coefficients)
 
 
+def _with_portions(texts: DataFrame) -> DataFrame:
+    """Add ``portion``: one over the number of texts with the same label in a near-copy group."""
+    grouped = find_near_duplicates(texts, _SHINGLE_WORDS, doc_id="hash")
+    group = ["component_id", "toxic"]
+    members = materialize(grouped.select("hash", *group))
+    sizes = materialize(members.groupBy(group).count().where("count > 1"))
+    copies = materialize(members.join(sizes, group).selectExpr("hash", "1 / count AS portion"))
+    return texts.join(broadcast_if_small(copies), "hash", "left").fillna({"portion": 1.0})
+
+
 def _count_documents(examples: DataFrame) -> DataFrame:
-    """``word, toxic, clean``: in how many texts of each kind every word stands."""
+    """``word, toxic, clean``: in how many texts of each kind every word stands, by portions."""
 
-    def count(texts: pa.Array, toxic: pa.Array) -> list:
+    def count(texts: pa.Array, toxic: pa.Array, portions: pa.Array) -> list:
         vocabulary, owners, codes = _distinct_words(texts)
-        in_toxic = toxic.to_numpy(zero_copy_only=False)[owners]
-        kinds = codes[in_toxic], codes[~in_toxic]
-        return [vocabulary, *(np.bincount(kind, minlength=len(vocabulary)) for kind in kinds)]
+        is_toxic = toxic.to_numpy(zero_copy_only=False)
+        kinds = portions.to_numpy() * [is_toxic, ~is_toxic]
+        return [vocabulary, *(np.bincount(codes, kind[owners], len(vocabulary)) for kind in kinds)]
 
+    labelled = examples.select("text", "toxic", "portion")
+    # Rounded, the portions of a group add up to exactly one, in whatever order they are added.
     return (
-        map_slices(examples.select("text", "toxic"), count, "word string, toxic long, clean long")
+        map_slices(labelled, count, "word string, toxic double, clean double")
         .where(F.length("word").between(1, MAX_TERM_LENGTH))
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.round(F.sum(kind), 9).alias(kind) for kind in ("toxic", "clean")))
     )
 
 
-def _candidates(counts: DataFrame, words: int, by_chance: float, limit: int) -> pa.Table:
-    """``word, toxic, weight`` for the words most likely to be abusive, the surest first."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _choose_terms(
+    examples: DataFrame, counts: DataFrame, words: int, by_chance: float, max_terms: int
+) -> pa.Table:
+    """``word, weight`` for the candidates that the labels bear out, the surest first."""
+    surest = _candidates(counts, words, by_chance).orderBy(F.desc("log_odds"), "word")
+    candidates = materialize(surest.limit(max_terms * _CANDIDATES_PER_TERM))
+    uses = materialize(_uses(examples, candidates))
+    judged = _with_blame(candidates, uses).join(_unexplained(candidates, uses), "word", "left")
+    # Among so many words, chance alone puts some into this many toxic texts and no clean one.
+    lucky_run = math.log(words) / -math.log(by_chance)
+    has_evidence = F.col("unexplained") | (F.col("toxic") > lucky_run)
+    stays = has_evidence & (F.col("blame") >= _MIN_BLAME)
+
+    explained = F.col("blame") * F.col("toxic")
+    stays &= explained * max_terms >= (judged.agg(F.sum(explained)).first()[0] or 0)
+    chosen = judged.where(stays).select("word", "weight", "log_odds").toArrow()
+    return chosen.sort_by([("log_odds", "descending"), ("word", "ascending")])
+
+
+def _log_odds(toxic: Column, words: int, by_chance: float) -> Column:
+    """That a word is abusive, given so many toxic texts beside its ``clean`` ones."""
 
     def log_ratio(excess: float) -> Column:
         share = by_chance + (1 - by_chance) * excess
-        return toxic * math.log(share / by_chance) + clean * math.log(1 - excess)
+        return toxic * math.log(share / by_chance) + F.col("clean") * math.log(1 - excess)
 
     prior = _EXPECTED_TERMS / len(_TOXIC_SHARES) / max(words, 100 * _EXPECTED_TERMS)
-    log_odds = math.log(prior) + F.greatest(*map(log_ratio, _TOXIC_SHARES))
-    probability = 1 / (1 + F.exp(-log_odds))
+    return math.log(prior) + F.greatest(*map(log_ratio, _TOXIC_SHARES))
+
+
+def _candidates(counts: DataFrame, words: int, by_chance: float) -> DataFrame:
+    """The counts of all words that may be abusive, with ``log_odds`` and ``weight``."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
     return (
-        counts.where(probability >= _MIN_PROBABILITY)
-        .orderBy(log_odds.desc(), "word")
-        .limit(limit)
-        .select("word", "toxic", (probability * toxic / (toxic + clean)).alias("weight"))
-        .toArrow()
+        counts.withColumn("log_odds", _log_odds(toxic, words, by_chance))
+        .where(probability >= _MIN_PROBABILITY)
+        .withColumn("weight", probability * toxic / (toxic + clean))
     )
 
 
-def _blame(examples: DataFrame, candidates: pa.Table) -> np.ndarray:
-    """Each candidate's mean share of its toxic documents, shared out by the round before."""
-    listed, weights = candidates["word"].combine_chunks(), candidates["weight"].to_numpy()
+def _uses(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``word, hash, portion`` for each candidate of each toxic text."""
 
-    def find(texts: pa.Array) -> list[pa.Array]:
+    def pairs(texts: pa.Array, hashes: pa.Array, portions: pa.Array) -> list[pa.Array]:
         vocabulary, owners, codes = _distinct_words(texts)
-        places = pc.index_in(vocabulary, listed.cast(vocabulary.type))
-        found = places.fill_null(-1).to_numpy()[codes]
-        bounds = owners[found >= 0].searchsorted(np.arange(len(texts) + 1))
-        return [cut_lists(found[found >= 0], bounds)]
-
-    def share_out(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = lists.flatten().to_numpy()
-        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        claims = (blame * weights)[found]
-        return found, claims / np.bincount(owners, claims)[owners]
-
-    uses = materialize(map_slices(examples.where("toxic").select("text"), find, "found array<int>"))
-    blame = np.ones(len(listed))
+        return [vocabulary.take(codes), hashes.take(owners), portions.take(owners)]
+
+    toxic = examples.where("toxic").select("text", "hash", "portion")
+    words = map_slices(toxic, pairs, "word string, hash long, portion double")
+    return words.join(broadcast_if_small(candidates.select("word")), "word")
+
+
+def _shares(uses: DataFrame, candidates: DataFrame, claim: Column) -> DataFrame:
+    """Add ``share``: what falls to each use when a text's candidates divide it by their claims."""
+    claims = uses.join(candidates.select("word", claim.alias("claim")), "word")
+    claimed = F.sum("claim").over(Window.partitionBy("hash"))
+    return claims.withColumn("share", F.col("claim") / claimed)
+
+
+def _with_blame(candidates: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add ``blame``: the mean share of a word's toxic documents, shared out by the pass before."""
+    blamed = candidates.withColumn("blame", F.lit(1.0))
+    mean = F.sum(F.col("share") * F.col("portion")) / F.sum("portion")
     for _ in range(_BLAME_ROUNDS):
-        shares = map_slices(uses, share_out, "candidate int, share double")
-        totals = shares.groupBy("candidate").agg(F.sum("share").alias("total")).toArrow()
-        blame = totals.sort_by("candidate")["total"].to_numpy() / candidates["toxic"].to_numpy()
-    return blame
+        shares = _shares(uses, blamed, F.col("blame") * F.col("weight"))
+        means = shares.groupBy("word").agg(mean.alias("blame"))
+        blamed = materialize(candidates.join(means, "word"))
+    return blamed
+
+
+def _unexplained(candidates: DataFrame, uses: DataFrame) -> DataFrame:
+    """``word, unexplained`` for the certain words, and for those of toxic texts without any."""
+    certain = candidates.where(F.col("log_odds") >= math.log(_CERTAIN_ODDS))
+    explained = uses.join(certain, "word", "left_semi").select("hash")
+    left = uses.join(explained, "hash", "left_anti").select("word").union(certain.select("word"))
+    return left.distinct().withColumn("unexplained", F.lit(True))
 
 
 def _judge_lookalikes(
@@ -154,7 +202,9 @@ def _judge_lookalikes(
     innocent = ordinary.limit(max_terms * _INNOCENT_PER_TERM).toArrow()["word"].to_pylist()
 
     # Words seen just once are the fair guide to those not seen yet.
-    once = lookalikes.where("toxic + clean = 1").groupBy("term").agg(F.sum("toxic"), F.count("*"))
+    texts = F.col("toxic") + F.col("clean")
+    sums = (F.round(F.sum(counted), 9) for counted in (F.col("toxic"), texts))
+    once = lookalikes.where(texts <= 1).groupBy("term").agg(*sums)
     misspelt = [_MISSPELT] * len(lexicon.terms)
     for term, toxic, seen in once.collect():
         excess = (toxic - by_chance * seen) / (1 - by_chance)
@@ -167,14 +217,15 @@ def _fit_curve(examples: DataFrame, model: ToxicityModel, sample_rows: int) -> n
     described = with_computed(
         examples, lambda texts: [list(model.features(texts))], "row array<double>", F.col("text")
     )
-    sample = described.select("hash", "row", "toxic").orderBy("hash").limit(sample_rows).toArrow()
+    sample = described.drop("text").orderBy("hash").limit(sample_rows).toArrow()
     features, toxic = np.stack(sample["row"].to_numpy()), sample["toxic"].to_numpy()
+    portions = sample["portion"].to_numpy()
     ridge = 0.1 * np.eye(features.shape[1])
     coefficients = np.zeros(features.shape[1])
     for _ in range(30):
         predicted = logistic(features @ coefficients)
-        gradient = features.T @ (predicted - toxic) + ridge @ coefficients
-        curvature = features.T * (predicted * (1 - predicted)) @ features + ridge
+        gradient = features.T @ (portions * (predicted - toxic)) + ridge @ coefficients
+        curvature = features.T * (portions * predicted * (1 - predicted)) @ features + ridge
         coefficients -= np.linalg.solve(curvature, gradient)
     return coefficients
 

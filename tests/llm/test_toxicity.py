@@ -28,6 +28,12 @@ def distance(a, b):
     return 1 + min(options)
 
 
+def trained(spark, toxic, clean):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    labels = small_table(spark, labels, "doc_id long, toxic int")
+    return train_toxicity_model(documents(spark, toxic + clean), labels)
+
+
 def test_the_automata_find_the_nearest_term():
     chance = random.Random(1)
 
@@ -93,6 +99,22 @@ def test_training_finds_the_insults_and_not_the_words_of_a_copied_text(spark):
     assert (model.scores(pa.array(unseen)) >= 0.3).tolist() == [True, True, False]
 
 
+def test_near_copies_in_a_third_of_the_labels_count_as_one_text(spark):
+    writer = Writer(2, vocabulary=20_000)
+    insults = "nitwit dimwit blockhead numbskull dunce oaf twerp lout churl cretin".split()
+
+    def abusive(gap):
+        return " ".join(f"{writer.text(gap)} {word}" for word in writer.chance.sample(insults, 3))
+
+    toxic, clean = [abusive(20) for _ in range(100)], [writer.text(60) for _ in range(1900)]
+    copied = abusive(132)
+    once = trained(spark, [*toxic, copied], clean)
+    model = trained(spark, toxic + [writer.edited(copied, 6) for _ in range(1000)], clean)
+    assert sorted(term.word for term in model.terms) == sorted(insults)
+    assert model.coefficients == pytest.approx(once.coefficients, rel=0.01)
+    assert (model.scores(pa.array([copied, writer.text(60)])) >= 0.3).tolist() == [True, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_TEXTS)
     model = train_toxicity_model(docs, small_table(spark, [], "doc_id long, toxic int"))
