@@ -4,7 +4,8 @@ The lexicon comes from counts over all of them, in which a group of near copies
 
 1. A word is a candidate if chance can hardly explain how many of its documents are toxic.
 2. Each toxic document shares one unit of blame among its candidates. That exposes the words which
-   merely stand in a passage that many toxic texts repeat. A doubtful word
+   merely stand in a passage that many toxic texts repeat. A word with little blame still stays if
+   the texts in which it is not lost in a crowd of candidates make it certain. A doubtful word
    goes if it has only a few texts and certain words explain all of them.
 3. The words that look like misspellings of a term show whether such words are toxic too.
 
@@ -53,7 +54,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to ``labels`` of ``doc_id, toxic`` (0 or 1).
 
-    Each term must bear at least one ``max_terms``-th of all blame, however many labels there are.
+    A term is judged by its own texts, however rare it is.
     ``sample_rows`` bounds the labelled texts that the curve is fitted on; they are chosen by hash.
     Labels with a null are ignored. Equal texts count once, as toxic if any label says so. Near
     copies with the same label share one count. Without labels of both kinds, the model has no terms
@@ -125,8 +126,8 @@ def _choose_terms(
     has_evidence = F.col("unexplained") | (F.col("toxic") > lucky_run)
     stays = has_evidence & (F.col("blame") >= _MIN_BLAME)
 
-    explained = F.col("blame") * F.col("toxic")
-    stays &= explained * max_terms >= (judged.agg(F.sum(explained)).first()[0] or 0)
+    judged = judged.join(_uncrowded(candidates, uses), "word", "left")
+    stays |= _log_odds(F.col("uncrowded"), words, by_chance) >= math.log(_CERTAIN_ODDS)
     chosen = judged.where(stays).select("word", "weight", "log_odds").toArrow()
     return chosen.sort_by([("log_odds", "descending"), ("word", "ascending")])
 
@@ -191,6 +192,12 @@ def _unexplained(candidates: DataFrame, uses: DataFrame) -> DataFrame:
     return left.distinct().withColumn("unexplained", F.lit(True))
 
 
+def _uncrowded(candidates: DataFrame, uses: DataFrame) -> DataFrame:
+    """``word, uncrowded``: in how many toxic texts a word is not lost among other candidates."""
+    shares = _shares(uses, candidates, F.col("weight")).where(F.col("share") >= _MIN_BLAME)
+    return shares.groupBy("word").agg(F.sum("portion").alias("uncrowded"))
+
+
 def _judge_lookalikes(
     counts: DataFrame, lexicon: Lexicon, by_chance: float, max_terms: int
 ) -> tuple[list[float], list[str]]:

@@ -115,6 +115,17 @@ def test_near_copies_in_a_third_of_the_labels_count_as_one_text(spark):
     assert (model.scores(pa.array([copied, writer.text(60)])) >= 0.3).tolist() == [True, False]
 
 
+def test_certain_terms_stay_however_small_their_share_of_the_blame(spark):
+    writer = Writer(4)
+    common = "nitwit dimwit blockhead numbskull dunce".split()
+    rare = "oaf twerp lout churl cretin wretch".split()
+    abuse = common * 900 + [" ".join(rare), " ".join([*common, "scoundrel"])] * 12
+    toxic = [f"{writer.text(5)} {words}" for words in abuse]
+    model = trained(spark, toxic, [writer.text(100) for _ in range(1000)])
+    assert sorted(term.word for term in model.terms) == sorted([*common, *rare, "scoundrel"])
+    assert all(model.scores(pa.array(["what a twerp", "what a scoundrel"])) >= 0.3)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_TEXTS)
     model = train_toxicity_model(docs, small_table(spark, [], "doc_id long, toxic int"))
