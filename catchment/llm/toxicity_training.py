@@ -40,21 +40,18 @@ _MIN_PROBABILITY = 0.02
 _CERTAIN_ODDS = 99
 _MIN_BLAME = 0.02
 _BLAME_ROUNDS = 3
-_CANDIDATES_PER_TERM = 25
-_INNOCENT_PER_TERM = 100
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_terms: int = 2_000,
     sample_rows: int = 100_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit a model to ``labels`` of ``doc_id, toxic`` (0 or 1).
 
-    A term is judged by its own texts, however rare it is.
+    A term is judged by its own texts, however rare it is, and the model holds all that qualify.
     ``sample_rows`` bounds the labelled texts that the curve is fitted on; they are chosen by hash.
     Labels with a null are ignored. Equal texts count once, as toxic if any label says so. Near
     copies with the same label share one count. Without labels of both kinds, the model has no terms
@@ -76,9 +73,9 @@ def train_toxicity_model(
             return ToxicityModel([])
         by_chance = toxic / (toxic + clean)
 
-        chosen = _choose_terms(examples, counts, words, by_chance, max_terms)
+        chosen = _choose_terms(examples, counts, words, by_chance)
         lexicon = Lexicon(chosen["word"].to_pylist())
-        misspelt, innocent = _judge_lookalikes(counts, lexicon, by_chance, max_terms)
+        misspelt, innocent = _judge_lookalikes(counts, lexicon, by_chance)
         terms = list(map(Term, lexicon.terms, chosen["weight"].to_pylist(), misspelt))
         coefficients = _fit_curve(examples, ToxicityModel(terms, innocent), sample_rows)
         return ToxicityModel(terms, innocent, coefficients)
@@ -113,12 +110,9 @@ def _count_documents(examples: DataFrame) -> DataFrame:
     )
 
 
-def _choose_terms(
-    examples: DataFrame, counts: DataFrame, words: int, by_chance: float, max_terms: int
-) -> pa.Table:
+def _choose_terms(examples: DataFrame, counts: DataFrame, words: int, by_chance: float) -> pa.Table:
     """``word, weight`` for the candidates that the labels bear out, the surest first."""
-    surest = _candidates(counts, words, by_chance).orderBy(F.desc("log_odds"), "word")
-    candidates = materialize(surest.limit(max_terms * _CANDIDATES_PER_TERM))
+    candidates = materialize(_candidates(counts, words, by_chance))
     uses = materialize(_uses(examples, candidates))
     judged = _with_blame(candidates, uses).join(_unexplained(candidates, uses), "word", "left")
     # Among so many words, chance alone puts some into this many toxic texts and no clean one.
@@ -199,14 +193,13 @@ def _uncrowded(candidates: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _judge_lookalikes(
-    counts: DataFrame, lexicon: Lexicon, by_chance: float, max_terms: int
+    counts: DataFrame, lexicon: Lexicon, by_chance: float
 ) -> tuple[list[float], list[str]]:
     """What a misspelling of each term is worth, and the ordinary words that only look like one."""
     matched = with_computed(counts, lexicon.nearest, "term long, edits long", F.col("word"))
     lookalikes = materialize(matched.where("term >= 0 AND edits > 0"))
-    is_ordinary = F.expr("clean >= 2 AND clean > toxic")
-    ordinary = lookalikes.where(is_ordinary).orderBy(F.desc("clean"), "word")
-    innocent = ordinary.limit(max_terms * _INNOCENT_PER_TERM).toArrow()["word"].to_pylist()
+    ordinary = lookalikes.where("clean >= 2 AND clean > toxic").select("word")
+    innocent = ordinary.toArrow()["word"].sort().to_pylist()
 
     # Words seen just once are the fair guide to those not seen yet.
     texts = F.col("toxic") + F.col("clean")

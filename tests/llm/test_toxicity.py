@@ -115,6 +115,21 @@ def test_near_copies_in_a_third_of_the_labels_count_as_one_text(spark):
     assert (model.scores(pa.array([copied, writer.text(60)])) >= 0.3).tolist() == [True, False]
 
 
+def test_a_large_vocabulary_crowds_out_neither_terms_nor_innocent_words(spark):
+    writer = Writer(3)
+    letters = [chr(0x4E00 + number) for number in range(448)]
+    lookalikes = [f"blockhe{one}{two}" for one in letters for two in letters]
+    bystanders = [f"w{number}" for number in range(50_001)]
+
+    def shuffled(words, times):
+        return [" ".join(writer.chance.sample(words, len(words))) for _ in range(times)]
+
+    toxic = [f"{writer.text(10)} {word}" for word in ["blockhead"] * 20 + ["nitwit"] * 7]
+    model = trained(spark, toxic + shuffled(bystanders, 8), shuffled(lookalikes, 4))
+    assert len(set(lookalikes) - set(model.innocent)) == 0
+    assert [term.word for term in model.terms] == ["blockhead", "nitwit"]
+
+
 def test_certain_terms_stay_however_small_their_share_of_the_blame(spark):
     writer = Writer(4)
     common = "nitwit dimwit blockhead numbskull dunce".split()
