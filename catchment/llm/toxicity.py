@@ -23,6 +23,9 @@ _OPENS_QUOTE, _CLOSES_QUOTE = '^["“„«‘]', '["”“»’]!*$'
 
 PASSAGE_WORDS = 100
 
+# From this weight on, a term is more likely abusive than not.
+_STRONG_WEIGHT = 0.5
+
 # Words in English, German, French and Spanish that report speech, and that address the reader.
 REPORTING_WORDS = (
     *("said", "says", "wrote", "called", "quote", "quoted", "word", "term", "slur", "insult"),
@@ -82,6 +85,8 @@ class ToxicityModel:
         recurs is likely a word of its own. And as stray hits pile up in a long text, the sum is
         divided by the square root of one plus the length in passages of ``PASSAGE_WORDS``. So that
         no length can hide an outburst, a text has at least the evidence of its worst passage.
+        There the heaviest hit is left out as a possible stray, unless it is a strong term, spelt
+        exactly and aimed at the reader.
         """
         written = split_for_lexicon(texts)
         words = written.folded()
@@ -96,15 +101,19 @@ class ToxicityModel:
         codes = words.codes[hits]
         _, same, uses = np.unique(owners << 32 | codes, return_inverse=True, return_counts=True)
         once = np.where(edits[codes] > 0, 1 / uses[same], 1)
-        in_context = weights[codes] * once * self._factors(written, words, hits, owners)
+        factors, addressed = self._in_context(written, words, hits, owners)
+        in_context = weights[codes] * once * factors
+        meant = addressed & (edits[codes] == 0) & (weights[codes] >= _STRONG_WEIGHT)
         evidence = _diluted(np.bincount(owners, in_context, len(texts)), words.counts())
         ends = hits.searchsorted(np.minimum(hits + PASSAGE_WORDS, words.bounds[owners + 1]))
-        np.maximum.at(evidence, owners, _diluted(_outbursts(in_context, ends), PASSAGE_WORDS))
+        outbursts = _outbursts(in_context, meant, ends)
+        np.maximum.at(evidence, owners, _diluted(outbursts, PASSAGE_WORDS))
         return np.column_stack([np.ones(len(texts)), np.log1p(evidence)])
 
-    def _factors(
+    def _in_context(
         self, written: Words, words: Words, hits: np.ndarray, owners: np.ndarray
-    ) -> np.ndarray:
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each hit's factor, and whether it is aimed at the reader."""
         first = np.maximum(hits - self.context.window, words.bounds[owners])
         last = np.minimum(hits + self.context.window, words.bounds[owners + 1] - 1)
 
@@ -124,7 +133,7 @@ class ToxicityModel:
         reported = near(REPORTING_WORDS)
         addressed = near(ADDRESSING_WORDS) & ~quoted & ~reported
         _, if_quoted, if_reported, if_addressed = self.context
-        return if_quoted**quoted * if_reported**reported * if_addressed**addressed
+        return if_quoted**quoted * if_reported**reported * if_addressed**addressed, addressed
 
 
 def score_toxicity(
@@ -153,10 +162,16 @@ def _diluted(weight: np.ndarray, words: np.ndarray | int) -> np.ndarray:
     return weight / np.sqrt(1 + words / PASSAGE_WORDS)
 
 
-def _outbursts(weights: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The weight from each hit up to its end, but for the heaviest hit, which may be a stray."""
-    borders, padded = np.column_stack([np.arange(len(ends)), ends]).ravel(), np.append(weights, 0)
-    return (np.add.reduceat(padded, borders) - np.maximum.reduceat(padded, borders))[::2]
+def _outbursts(weights: np.ndarray, meant: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The weight from each hit up to its end, but for the heaviest hit unless that is ``meant``."""
+    borders = np.column_stack([np.arange(len(ends)), ends]).ravel()
+
+    def per_passage(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(np.append(values, 0), borders)[::2]
+
+    heaviest = per_passage(np.maximum, weights)
+    is_stray = heaviest > per_passage(np.maximum, weights * meant)
+    return per_passage(np.add, weights) - heaviest * is_stray
 
 
 def _is_in(values: pa.Array, listed: pa.Array) -> np.ndarray:

@@ -80,6 +80,15 @@ def test_no_length_hides_an_abusive_passage_but_scattered_hits_fade():
     assert scores.tolist() == pytest.approx([model.scores(pa.array([text]))[0] for text in texts])
 
 
+def test_no_length_hides_one_plain_insult_aimed_at_the_reader():
+    model = ToxicityModel([Term("nitwit"), Term("clown", weight=0.4)])
+    filler = "and so on " * 3000
+    cases = ["you nitwit", "you n1twit", "you clown", '"you nitwit"', "they called you nitwit"]
+    scores = model.scores(pa.array([f"{filler} {case} {filler}" for case in cases]))
+    assert scores[0] >= 0.3
+    assert all(scores[1:] < 0.1)
+
+
 def test_training_finds_the_insults_and_not_the_words_of_a_copied_text(spark):
     writer = Writer(1, vocabulary=20_000)
     insults = ["nitwit", "dimwit", "blockhead", "numbskull"]
