@@ -1,9 +1,10 @@
 """The main text of web pages, by removing each site's template.
 
-Every element's subtree is hashed, Spark counts the pages of a host that have each hash, and the
-subtrees that recur are deleted. That needs no knowledge of a site's markup. What differs from page
-to page can't recur, such as reader comments or a rare advert, and neither can anything on a host
-with very few pages. Of that rest, whatever the page itself marks as furniture goes too.
+Every element's subtree is hashed, Spark counts the pages that have each hash, per host and per
+section of a host, and the subtrees that recur in either are deleted there. That needs no knowledge
+of a site's markup. What differs from page to page can't recur, such as reader comments or a rare
+advert, and neither can anything on a host with very few pages. Of that rest, whatever the page
+itself marks as furniture goes too.
 """
 
 from collections import Counter
@@ -12,18 +13,18 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.llm.batches import python_values, with_computed
 from catchment.llm.frames import attach, broadcast_if_small, row_key, text_of, unused_name
 from catchment.llm.html_outline import Block, Element, Outline
-from catchment.llm.url_filter import url_host
+from catchment.llm.url_filter import url_host, url_path
 from catchment.sources.scratch import materialize, scratch_scope
 
 
 class Recurrence(NamedTuple):
-    """A subtree is template if it is on this many of a host's pages, and on this share of them."""
+    """A subtree is template if on this many pages of a host or section, and this share of them."""
 
     pages: int
     share: float
@@ -48,13 +49,17 @@ def extract_main_text(
     Character references are decoded, and blocks are trimmed and joined, all by single spaces.
     Pages with the same story count as one, so a story isn't template for standing under many URLs,
     and repeated rows change nothing. Pages without a host have no template. A null, empty or
-    textless page gives an empty text, and malformed markup is read as far as it goes.
+    textless page gives an empty text, and malformed markup is read as far as it goes. A section
+    is the pages of a host whose paths have the same first segment, such as ``/fr``.
     """
     key = row_key(page_id, url, html)
     with scratch_scope() as keep:
-        hosted = pages.select(key, url_host(F.col(url)), text_of(html)).toDF("key", "host", "html")
+        hosted = pages.where(url_host(F.col(url)) != "")
+        scoped = hosted.select(key, _scopes(F.col(url)), text_of(html))
         schema = "story long, subtrees array<long>"
-        hashed = with_computed(hosted.where("host <> ''"), _hash_subtrees, schema, F.col("html"))
+        hashed = with_computed(
+            scoped.toDF("key", "scopes", "html"), _hash_subtrees, schema, F.col("html")
+        )
         templates = keep(_templates(materialize(hashed.drop("html")), around_story, within_story))
 
     name = unused_name()
@@ -64,24 +69,31 @@ def extract_main_text(
     return with_computed(marked, _extract, schema, text_of(html), template).drop(name)
 
 
+def _scopes(url: Column) -> Column:
+    """The names of a page's host and of its section."""
+    host = url_host(url)
+    return F.array(host, F.concat_ws("/", host, F.regexp_extract(url_path(url), "^/([^/]*)", 1)))
+
+
 def _templates(hashed: DataFrame, around_story: Recurrence, within_story: Recurrence) -> DataFrame:
-    """``key, subtrees``: those of each page's subtrees that are template on its host."""
-    occurrences = hashed.select("key", "host", "story", F.explode("subtrees").alias("subtree"))
+    """``key, subtrees``: those of each page's subtrees that are template in one of its scopes."""
+    scoped = hashed.withColumn("scope", F.explode("scopes"))
+    occurrences = scoped.select("key", "scope", "story", F.explode("subtrees").alias("subtree"))
     stories = F.count_distinct("story")
-    hosts = materialize(hashed.groupBy("host").agg(stories.alias("host_pages")))
+    scopes = materialize(scoped.groupBy("scope").agg(stories.alias("scope_pages")))
     min_pages, min_share = (
         F.when(F.col("subtree") % 2 == 1, within).otherwise(around)
         for within, around in zip(within_story, around_story)
     )
     recurring = materialize(
-        occurrences.groupBy("host", "subtree")
+        occurrences.groupBy("scope", "subtree")
         .agg(stories.alias("pages"))
         .where(F.col("pages") >= min_pages)
-        .join(hosts, "host")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .select("host", "subtree")
+        .join(scopes, "scope")
+        .where(F.col("pages") >= min_share * F.col("scope_pages"))
+        .select("scope", "subtree")
     )
-    found = occurrences.join(broadcast_if_small(recurring), ["host", "subtree"])
+    found = occurrences.join(broadcast_if_small(recurring), ["scope", "subtree"])
     return found.groupBy("key").agg(F.collect_set("subtree").alias("subtrees"))
 
 

@@ -33,6 +33,17 @@ def test_stories_keep_quotations_and_copies_but_not_what_all_of_them_have(spark)
     assert extracted(spark, pages) == [story.replace("<p>", " ") for story in stories]
 
 
+def test_a_notice_within_the_stories_of_one_section_goes_only_there(spark):
+    stories = [Writer(seed).text(20) for seed in range(41)]
+    urls = [f"http://a.test/{'fr' if n < 10 else 'en'}/{n}" for n in range(40)]
+    urls.append("http://b.test/fr/1")
+    noticed = {*range(11), 40}
+    bodies = [story + "<p>Abonnez-vous" * (n in noticed) for n, story in enumerate(stories)]
+    pages = [(url, f"<article><p>{body}") for url, body in zip(urls, bodies)]
+    whole = [body.replace("<p>", " ") for body in bodies]
+    assert extracted(spark, pages) == stories[:10] + whole[10:]
+
+
 def test_single_pages_and_malformed_markup(spark):
     cases = {
         "<title>T</title><style>p{}</style><SCRIPT>s='</p><p>x'</SCRIPT ><p>a<!-- <p>b -->c": "ac",
