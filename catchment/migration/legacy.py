@@ -8,7 +8,7 @@ from collections import ChainMap
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.measures import first_match
@@ -73,7 +73,7 @@ FOUR_DECIMAL_COLUMNS = (
 def legacy_silver(bronze: Tables, silver: Tables, load_date: date) -> Tables:
     """The old silver tables; those without quirks are the ones of ``silver``."""
     builders = {
-        "pos": lambda: _pos(silver["pos"]),
+        "pos": lambda: silver["pos"].withColumns(legacy_line_values()),
         "crm": lambda: _crm(bronze["crm_raw"]),
         "products": lambda: _products(bronze["products_raw"], load_date),
         "hr": lambda: _hr(bronze["hr_raw"]),
@@ -88,6 +88,19 @@ def legacy_silver(bronze: Tables, silver: Tables, load_date: date) -> Tables:
     return ChainMap(LazyTables(builders, lambda table: builders[table]()), silver)
 
 
+def legacy_line_values() -> dict[str, Column]:
+    """The old values of a silver till line, where they differ; both warehouses keep the same lines.
+
+    The old loader had one column for the last two fields, and parted them by their lengths.
+    """
+    both = "concat(coalesce(data_source, ''), ',', coalesce(extracted_timestamp, ''))"
+    return {
+        "transaction_date": sale_day().cast("timestamp_ntz"),
+        "data_source": F.expr(f"left({both}, 10)"),
+        "extracted_timestamp": F.expr(f"right({both}, 27)"),
+    }
+
+
 def legacy_mart(name: str, silver: Tables, gold: Tables, as_of: date) -> DataFrame:
     """One old mart, from the old silver tables and the old, rounded marts before it."""
     rows = _unrounded_mart(name, silver, gold, as_of)
@@ -133,18 +146,6 @@ def legacy_report(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", status)
 
 
-def _pos(lines: DataFrame) -> DataFrame:
-    """The old loader had one column for the last two fields, and parted them by their lengths."""
-    both = "concat(coalesce(data_source, ''), ',', coalesce(extracted_timestamp, ''))"
-    return lines.withColumns(
-        {
-            "transaction_date": sale_day().cast("timestamp_ntz"),
-            "data_source": F.expr(f"left({both}, 10)"),
-            "extracted_timestamp": F.expr(f"right({both}, 27)"),
-        }
-    )
-
-
 def _crm(raw: DataFrame) -> DataFrame:
     return accepted(screen_customers(raw.where(~ends_with_copy_mark("customer_id"))))
 

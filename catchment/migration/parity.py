@@ -1,10 +1,11 @@
 """Where, and by how much, the old warehouse's tables differ from the new ones."""
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
 
@@ -13,6 +14,7 @@ from catchment.gold.tables import MARTS
 from catchment.migration.legacy import (
     QUIRKS,
     ROWS,
+    legacy_line_values,
     legacy_mart,
     legacy_report,
     legacy_silver,
@@ -36,19 +38,24 @@ ROUNDING = "the old mart stores it rounded"
 # Doubles that differ by less than this share differ only by the order of summation.
 TOLERANCE = 1e-9
 
+_REPEATS = "old_rows * new_rows > 1"
+
 REPORT_KEYS = {
     "county_saturation": ["county_key"],
     "store_recent_efficiency": ["store_id"],
     "dq_monitoring": ["metric_name"],
 }
 
+# An old table, or the columns that turn each row of the new table into its old form.
+Old = DataFrame | Mapping[str, Column]
+
 
 class Comparison(NamedTuple):
     """A table under the old and the new rules."""
 
     layer: str
     table: str
-    old: DataFrame
+    old: Old
     new: DataFrame
     key: Sequence[str]
 
@@ -90,9 +97,10 @@ def check_parity(bronze: Tables, silver: Tables, workspace: Warehouse, as_of: da
 
     old_gold, new_gold = run_concurrently(workspace.spark, marts, ("old", "new"))
     old_reports, new_reports = _reports(old_silver, as_of), _reports(silver, as_of)
+    old_forms = ChainMap({"pos": legacy_line_values()}, old_silver)
     comparisons = [
         # The catalogue has no key, but its product ids come close to one.
-        Comparison("silver", name, old_silver[name], silver[name], rules.key or ["product_id"])
+        Comparison("silver", name, old_forms[name], silver[name], rules.key or ["product_id"])
         for name, rules in CONSTRAINTS.items()
     ]
     for name, mart in MARTS.items():
@@ -109,20 +117,48 @@ def check_parity(bronze: Tables, silver: Tables, workspace: Warehouse, as_of: da
     return change["parity"]
 
 
-def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def compare_tables(old: Old, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per column: the keys compared, those that differ, and the largest difference.
 
     A first line, ``(rows)``, covers all keys and compares how many rows each has. Values are
     compared for every key that both sides have. Where a key repeats, it differs in a column unless
     every value has the same share of its rows on both sides. Doubles agree to nine digits.
+
+    Where the old table has the same rows under the same unique key, ``old`` can give just its
+    differing columns, as expressions on ``new``. Each row is then compared without a shuffle.
     """
-    values = [field for field in old.schema if field.name not in (*key, LOAD_TIME)]
+    fields = (new if isinstance(old, Mapping) else old).schema
+    values = [field for field in fields if field.name not in (*key, LOAD_TIME)]
     row, whole_key = F.struct(*(field.name for field in values)), F.struct(*key).alias("key")
+    if isinstance(old, Mapping):
+        pairs = new.withColumn("new", row).withColumns(dict(old)).select(row.alias("old"), "new")
+        keys = pairs.selectExpr("*", "1 AS old_rows", "1 AS new_rows")
+        return _summarise(keys, values).select(F.inline("lines"))
+
     rows = old.select(whole_key, row.alias("old")).unionByName(
         new.select(whole_key, row.alias("new")), allowMissingColumns=True
     )
     counts = F.count("old").alias("old_rows"), F.count("new").alias("new_rows")
     keys = rows.groupBy("key").agg(F.min("old").alias("old"), F.min("new").alias("new"), *counts)
+    summary = materialize(_summarise(keys, values))
+    report = summary.select(F.inline("lines"))
+    if not summary.first().repeats:
+        return report
+
+    repeated = materialize(rows.groupBy("key").agg(*counts).where(_REPEATS))
+    return (
+        report.union(_compare_repeated(rows.join(repeated, "key"), values))
+        .groupBy("column_name")
+        .agg(
+            F.sum("keys_compared").alias("keys_compared"),
+            F.sum("keys_differing").alias("keys_differing"),
+            F.max("largest_difference").alias("largest_difference"),
+        )
+    )
+
+
+def _summarise(keys: DataFrame, values: Sequence[StructField]) -> DataFrame:
+    """The report's ``lines`` without the values of repeated keys, and whether a key ``repeats``."""
 
     def line(name: str, compared: str, differs: str, difference: str) -> str:
         return (
@@ -139,24 +175,7 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
         if isinstance(field.dataType, DoubleType):
             differs = f"coalesce({gap} > {TOLERANCE} * greatest(1, abs({now})), {differs})"
         lines.append(line(field.name, "old_rows = 1 AND new_rows = 1", differs, gap))
-    repeats = "old_rows * new_rows > 1"
-    summary = materialize(
-        keys.selectExpr(f"array({', '.join(lines)}) AS lines", f"bool_or({repeats}) AS repeats")
-    )
-    report = summary.select(F.inline("lines"))
-    if not summary.first().repeats:
-        return report
-
-    repeated = materialize(rows.groupBy("key").agg(*counts).where(repeats))
-    return (
-        report.union(_compare_repeated(rows.join(repeated, "key"), values))
-        .groupBy("column_name")
-        .agg(
-            F.sum("keys_compared").alias("keys_compared"),
-            F.sum("keys_differing").alias("keys_differing"),
-            F.max("largest_difference").alias("largest_difference"),
-        )
-    )
+    return keys.selectExpr(f"array({', '.join(lines)}) AS lines", f"bool_or({_REPEATS}) AS repeats")
 
 
 def _compare_repeated(rows: DataFrame, values: Sequence[StructField]) -> DataFrame:

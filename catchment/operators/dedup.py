@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.operators.combine import join_on
+from catchment.operators.sieve import Sieve
 from catchment.sources.scratch import materialize
 
-# So many keys are well within the size up to which Spark broadcasts a stored table by default.
+# So many keys are broadcast as they are; of more, only a sieve.
 FEW_KEYS = 500_000
 
 
@@ -26,25 +27,35 @@ def keep_first(
 
 
 def keep_first_narrowly(
-    rows: DataFrame, key: str, preference: Mapping[str, Callable[[str], Column]]
+    rows: DataFrame,
+    key: str,
+    preference: Mapping[str, Callable[[str], Column]],
+    mark: str | None = None,
 ) -> DataFrame:
     """:func:`keep_first` for a wide table with few copies, such that unused columns are pruned.
 
     ``preference`` gives the sort order of some columns. Whole rows are ranked only for the keys
-    that repeat; all other rows bypass the ranking. If those keys are too many to be joined without
-    a shuffle, only the ones whose copies differ without the preference deciding are ranked whole,
-    and the rest by the preference alone. ``rows`` is read repeatedly, so give it a stored table.
+    that may repeat; all other rows bypass the ranking and its shuffle. A column ``mark``, if named,
+    is true on the ranked rows. ``rows`` is read repeatedly, so give it a stored table.
     """
-    order = [direction(name) for name, direction in preference.items()]
-    ranked_whole = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    if ranked_whole.count() <= FEW_KEYS:
-        others = join_on(rows, ranked_whole, key, "anti")
-    else:
-        content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        ties = rows.groupBy(key, *preference).agg((F.min(content) < F.max(content)).alias("differ"))
-        ranked_whole = materialize(ties.where("differ").select(key))
-        others = _first_by(join_on(rows, ranked_whole, key, "anti"), [key], order)
-    return others.union(keep_first(join_on(rows, ranked_whole, key, "semi"), [key], order))
+    singles, copies = split_copies(rows, key)
+    ranked = keep_first(copies, [key], [direction(name) for name, direction in preference.items()])
+    if mark:
+        return singles.withColumn(mark, F.lit(False)).union(ranked.withColumn(mark, F.lit(True)))
+    return singles.union(ranked)
+
+
+def split_copies(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is unique, and the rest: all rows of repeated keys, and perhaps a few others.
+
+    Only the keys are shuffled, however many of them repeat.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.count() <= FEW_KEYS:
+        repeated = F.broadcast(repeated)
+        return join_on(rows, repeated, key, "anti"), join_on(rows, repeated, key, "semi")
+    sieve = Sieve.of(repeated, key)
+    return sieve.passed(rows), sieve.caught(rows)
 
 
 def _first_by(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:

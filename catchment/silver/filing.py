@@ -11,15 +11,16 @@ Both keep the raw values behind each row, hidden from readers, to judge later co
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.combine import join_on
+from catchment.operators.codebook import Codebook
+from catchment.operators.combine import join_on, union_all
+from catchment.operators.dedup import split_copies
 from catchment.operators.screening import RAW_ROW, REASON
 from catchment.session import run_concurrently
-from catchment.silver.pos import COPIED_COLUMNS
+from catchment.silver.pos import COPIED_COLUMNS, NUMBERS
 from catchment.sources.layer import Change, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
 
@@ -35,10 +36,33 @@ RESENT_DATES = "pos_resent_dates"
 ROWS_PER_PARTITION_SETTING = "spark.catchment.rowsPerPartition"
 DEFAULT_ROWS_PER_PARTITION = 20_000
 
+# Rows that fill so many partitions are worth a few more jobs, if those make the large ones cheaper.
+BULK_PARTITIONS = 25
+
 # About the number of days in a sales history, and the range of the number of customer buckets.
 _HISTORY_DAYS = 1000
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
 
+# What the lines of a basket tend to share. Side by side, these compress to little in a shuffle.
+_BASKET_COLUMNS = (
+    FILED_UNDER,
+    REASON,
+    LOAD_TIME,
+    CHANGED_IN_LOAD,
+    "data_source",
+    "transaction_date",
+    "shift",
+    "payment_method",
+    "store_format",
+    "store_county",
+    "store_id",
+    "staff_id",
+    "customer_id",
+    "transaction_id",
+)
+
+_PRODUCT_COLUMNS = ("product_id", "category", "subcategory", "product_name")
+
 Replaced = Mapping[str, Sequence[str]]
 
 
@@ -60,9 +84,10 @@ def store_screened(
     change.drop(table, quarantine_name(table))
     if table == "pos":
         lines = rows.withColumns({RAW_ROW: kept_raw_values(), CHANGED_IN_LOAD: F.lit(load_no)})
+        by_day = F.lit(fills_partitions(raw) >= _HISTORY_DAYS)
         writes = (
-            partial(file_lines, change, lines, F.lit(fills_partitions(raw) >= _HISTORY_DAYS)),
-            partial(change.replace, RESENT_DATES, resent_dates(raw)),
+            lambda: file_lines(change, lines, by_day, codebook=product_codes(raw)),
+            lambda: change.replace(RESENT_DATES, resent_dates(raw)),
         )
         run_concurrently(change.spark, lambda write: write(), writes)
     elif table == "crm":
@@ -79,8 +104,20 @@ def fills_partitions(rows: DataFrame) -> int:
     return rows.count() // int(size)
 
 
+def product_codes(*tables: DataFrame) -> Codebook | None:
+    """Codes for the products on stored raw or clean till lines, if the lines are many."""
+    products = union_all(table.select(*_PRODUCT_COLUMNS) for table in tables)
+    if fills_partitions(products) < BULK_PARTITIONS:
+        return None
+    return Codebook(products, _PRODUCT_COLUMNS)
+
+
 def file_lines(
-    change: Change, lines: DataFrame, by_day: Column, replaced: Replaced | None = None
+    change: Change,
+    lines: DataFrame,
+    by_day: Column,
+    replaced: Replaced | None = None,
+    codebook: Codebook | None = None,
 ) -> None:
     """File screened till lines, in place of the ``replaced`` partitions of either table.
 
@@ -88,8 +125,9 @@ def file_lines(
     """
     digits = F.when(by_day, 10).otherwise(7) - F.when(F.isnull(REASON), 0).otherwise(3)
     period = F.left(F.col("transaction_date").cast("date").cast("string"), digits)
-    columns = *SILVER_COLUMNS["pos"], REASON, RAW_ROW, LOAD_TIME, CHANGED_IN_LOAD
-    _file(change, "pos", lines.select(*columns, period.alias(FILED_UNDER)), replaced)
+    leading = *_BASKET_COLUMNS, "line_item_id", "extracted_timestamp", RAW_ROW
+    columns = *leading, *(name for name in SILVER_COLUMNS["pos"] if name not in leading)
+    _file(change, "pos", lines.withColumn(FILED_UNDER, period).select(*columns), replaced, codebook)
 
 
 def file_customers(change: Change, customers: DataFrame, replaced: Replaced | None = None) -> None:
@@ -126,33 +164,47 @@ def latest_sales_month(stored: Snapshot, as_of: date) -> date:
 def resent_dates(raw: DataFrame) -> DataFrame:
     """The rows of ``RESENT_DATES`` for some raw till rows."""
     version = F.xxhash64("transaction_id", "transaction_date")
-    lines = raw.groupBy("line_item_id").agg((F.min(version) < F.max(version)).alias("differs"))
+    _, copies = split_copies(raw, "line_item_id")
+    lines = copies.groupBy("line_item_id").agg((F.min(version) < F.max(version)).alias("differs"))
     return (
-        join_on(raw, lines.where("differs"), "line_item_id", "semi")
+        join_on(copies, lines.where("differs"), "line_item_id", "semi")
         .groupBy("transaction_id")
         .agg(F.max("transaction_date").alias("transaction_date"))
     )
 
 
 def kept_raw_values() -> Column:
-    """A line's ``raw_row``; for an accepted line, without what its own columns hold unchanged."""
-    values = (
-        f"if({REASON} IS NULL, NULL, {name}) AS {name}" if name in COPIED_COLUMNS else source
-        for name, source in zip(RAW_COLUMNS[raw_name("pos")], delivered_columns())
-    )
-    return F.expr(f"struct({', '.join(values)})")
+    """A line's ``raw_row``; for an accepted line, without what its own columns spell the same."""
 
+    def kept(name: str) -> str:
+        text = f"{RAW_ROW}.{name}"
+        if name in NUMBERS:
+            return f"if({REASON} IS NULL AND {text} = string({name}), NULL, {text}) AS {name}"
+        return f"if({REASON} IS NULL, NULL, {name}) AS {name}" if name in COPIED_COLUMNS else text
 
-def delivered_columns() -> list[str]:
-    """Where each raw value of a stored line is found."""
-    names = RAW_COLUMNS[raw_name("pos")]
-    return [name if name in COPIED_COLUMNS else f"{RAW_ROW}.{name}" for name in names]
+    return F.expr(f"struct({', '.join(map(kept, RAW_COLUMNS[raw_name('pos')]))})")
 
 
-def _file(change: Change, table: str, rows: DataFrame, replaced: Replaced | None) -> None:
+def delivered_columns() -> list[Column]:
+    """The raw values of a stored line."""
+
+    def delivered(name: str) -> Column:
+        text = F.col(name if name in COPIED_COLUMNS else f"{RAW_ROW}.{name}")
+        return F.coalesce(text, F.col(name).cast("string")) if name in NUMBERS else text
+
+    return [delivered(name).alias(name) for name in RAW_COLUMNS[raw_name("pos")]]
+
+
+def _file(
+    change: Change,
+    table: str,
+    rows: DataFrame,
+    replaced: Replaced | None,
+    codebook: Codebook | None = None,
+) -> None:
     visible = _visible_columns(table)
     replaced = dict.fromkeys(visible, ()) | dict(replaced or {})
-    change.replace_partitions(rows, destination_of(table), F.col(FILED_UNDER), replaced)
+    change.replace_partitions(rows, destination_of(table), F.col(FILED_UNDER), replaced, codebook)
     for name, columns in visible.items():
         change.show_only(name, columns)
 

@@ -7,6 +7,7 @@ from catchment.functions.parsing import read_number, read_timestamp
 from catchment.operators.dedup import keep_first_narrowly
 from catchment.operators.ordering import Ordering
 from catchment.operators.screening import conform, quarantine_where, was_unreadable
+from catchment.operators.sieve import Sieve
 from catchment.sources.schemas import SILVER_COLUMNS
 
 # Lines whose date can't be recovered are booked at opening time on the first trading day.
@@ -36,10 +37,18 @@ def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFra
     ``earlier_dates`` holds ``transaction_id`` and ``transaction_date`` of rows that were
     delivered before and are not in ``raw``; incremental loads need it for the date fill.
     """
+    return screen_lines(choose_lines(raw, earlier_dates))
+
+
+def choose_lines(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFrame:
+    """The first half of :func:`clean_pos`: each line's best copy, with what its basket lends it."""
     preference = {"transaction_date": F.asc_nulls_first, "extracted_timestamp": F.asc_nulls_last}
-    lines = keep_first_narrowly(raw, "line_item_id", preference)
-    lines = _with_basket_context(lines, raw, earlier_dates)
+    lines = keep_first_narrowly(raw, "line_item_id", preference, mark="was_ranked")
+    return _with_basket_context(lines, raw, earlier_dates)
+
 
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """The second half of :func:`clean_pos`, which types and judges each chosen line by itself."""
     # Behind a generator the numbers are parsed once; as plain columns the optimizer would copy
     # the parsing into every test of a later filter on the quarantine reason.
     numbers = F.struct(*(read_number(n, SILVER_COLUMNS["pos"][n]).alias(n) for n in NUMBERS))
@@ -66,30 +75,43 @@ def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFra
 def _with_basket_context(
     lines: DataFrame, raw: DataFrame, earlier_dates: DataFrame | None
 ) -> DataFrame:
-    """Add ``filled_date``, ``previous_line`` and ``next_customer_id`` in one pass over baskets.
+    """Add ``filled_date``, and ``previous_line`` and ``next_customer_id`` to lines with a gap.
+
+    Whole lines are sorted into their baskets only if they have a gap or were shuffled already. The
+    others stay where they are, and send just their customer to a basket that lacks one.
 
     A basket's date also depends on copies that were dropped. It joins the basket as an extra
     first row rather than through a join, so a huge basket is split like any ordered group. That
     row has no customer, and so does not disturb the customer fill.
     """
-    baskets = Ordering.fitted_to(raw, ["transaction_id"], ["line_item_id"])
-    with_dates = lines.unionByName(_dates_to_lend(raw, earlier_dates), allowMissingColumns=True)
-    context = baskets.with_neighbours(
-        with_dates,
+    stays = F.expr("NOT was_ranked AND transaction_date IS NOT NULL AND customer_id IS NOT NULL")
+    complete = lines.where(stays)
+    customers = complete.select("transaction_id", "line_item_id", "customer_id")
+    customers = Sieve.of(raw.where("customer_id IS NULL"), "transaction_id").caught(customers)
+    lenders = customers.unionByName(_dates_to_lend(raw, earlier_dates), allowMissingColumns=True)
+    members = (
+        lines.where(~stays)
+        .withColumn("only_lends", F.lit(False))
+        .unionByName(lenders.withColumn("only_lends", F.lit(True)), allowMissingColumns=True)
+    )
+    context = Ordering.fitted_to(raw, ["transaction_id"], ["line_item_id"]).with_neighbours(
+        members,
         earlier={"lent_date": F.col("basket_date"), "previous_line": F.struct("customer_id")},
         following={"next_customer_id": F.col("customer_id")},
     )
-    filled_date = F.coalesce("transaction_date", "lent_date")
-    return context.where("basket_date IS NULL").withColumn("filled_date", filled_date)
+    filled = complete.unionByName(context.where("NOT only_lends"), allowMissingColumns=True)
+    return filled.withColumn("filled_date", F.coalesce("transaction_date", "lent_date"))
 
 
 def _dates_to_lend(raw: DataFrame, earlier_dates: DataFrame | None) -> DataFrame:
     """The greatest date text of each basket that has an undated row."""
     dates = raw.select("transaction_id", "transaction_date")
+    undated = Sieve.of(dates.where("transaction_date IS NULL"), "transaction_id")
     if earlier_dates is not None:
         dates = dates.unionByName(earlier_dates)
     return (
-        dates.groupBy("transaction_id")
+        undated.caught(dates)
+        .groupBy("transaction_id")
         .agg(
             F.max("transaction_date").alias("basket_date"),
             F.bool_or(F.isnull("transaction_date")).alias("has_gap"),

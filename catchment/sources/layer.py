@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from catchment.operators.codebook import Codebook
 from catchment.sources.files import StoragePath
 from catchment.sources.tables import Tables, small_table
 
@@ -127,18 +128,24 @@ class Change(Snapshot):
         destination: Column,
         partition: Column,
         replaced: Mapping[str, Iterable[str]],
+        codebook: Codebook | None = None,
     ) -> None:
         """File each row in its ``destination`` table under the text value of ``partition``.
 
         ``replaced`` lists, for every destination, the partitions whose present rows go; all other
-        partitions keep their files. Partition values must be fit for a file name.
+        partitions keep their files. Partition values must be fit for a file name. A ``codebook``
+        makes the shuffle smaller, and doesn't change what is stored.
         """
         for table, values in replaced.items():
             for value in values if table in self else ():
                 self._manifest["tables"][table]["partitions"].pop(value, None)
-        routed = rows.withColumn(_PART, F.concat_ws(".", destination, partition))
+        routed = rows.select(F.concat_ws(".", destination, partition).alias(_PART), "*")
         # Rebalancing gives each partition few files, and still splits a large one over tasks.
-        self._write_routed(routed.hint("rebalance", _PART), dict.fromkeys(replaced, rows.columns))
+        if codebook:
+            routed = codebook.decode(codebook.encode(routed).hint("rebalance", _PART))
+        else:
+            routed = routed.hint("rebalance", _PART)
+        self._write_routed(routed, dict.fromkeys(replaced, rows.columns))
 
     def compact(self, table: str) -> None:
         """Rewrite each partition that appends have spread over several folders into one."""

@@ -6,8 +6,10 @@ from catchment.business import DEFAULT_AS_OF
 from catchment.migration import legacy
 from catchment.migration.parity import KNOCK_ON, ROUNDING, compare_tables
 from catchment.migration.queries import warehouse_legacy_parity
+from catchment.sources.scratch import materialize
 from catchment.sources.tables import small_table
 from catchment.sources.warehouse import Warehouse
+from tests.shuffles import rows_shuffled
 
 
 def test_comparing_counts_missing_repeated_and_changed_rows(spark):
@@ -34,6 +36,17 @@ def test_repeated_keys_are_compared_by_value_and_doubles_with_a_tolerance(spark)
     ]
 
 
+def test_till_lines_are_compared_where_they_lie_with_the_same_report(raw):
+    sent = [{"data_source": "Till_Feeds"}, {"transaction_date": "2024-01-01"}, {"quantity": 2}]
+    lines, quirks = materialize(raw.silver(pos=sent)["pos"]), legacy.legacy_line_values()
+    by_key = compare_tables(lines.withColumns(quirks), lines, ["line_item_id"])
+    in_place = compare_tables(quirks, lines, ["line_item_id"])
+    assert rows_shuffled(in_place, "key") == 0
+    assert in_place.dtypes == by_key.dtypes
+    assert sorted(in_place.collect()) == sorted(by_key.collect())
+    assert ("transaction_date", 3, 2, None) in in_place.collect()
+
+
 def test_the_old_cleaning_rules(raw):
     tables = {
         "pos": [{"data_source": "Till_Feeds", "extracted_timestamp": "2025-06-02 02:00:00.000001"}],
