@@ -12,13 +12,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.parsing import read_date
 from catchment.functions.sales import sale_day
 from catchment.incremental.loads import apply_once, partitions_to_rewrite, place_in, require_filed
 from catchment.operators.combine import join_on
 from catchment.operators.screening import RAW_ROW, REASON
+from catchment.operators.sieve import Sieve
 from catchment.silver import filing
 from catchment.silver.filing import CHANGED_IN_LOAD, FILED_UNDER, LOAD_TIME, RESENT_DATES
-from catchment.silver.pos import clean_pos
+from catchment.silver.pos import choose_lines, clean_pos, screen_lines
 from catchment.sources.layer import Change, Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS
 from catchment.sources.scratch import materialize, scratch_scope
@@ -53,8 +55,14 @@ def merge_lines(change: Change, load: DataFrame, load_no: int) -> None:
         require_filed(change, TABLE)
         before, earlier_dates = _touched_baskets(load, change)
         rivals = before.select(*filing.delivered_columns()).unionByName(load)
-        after = clean_pos(rivals, earlier_dates).withColumn(RAW_ROW, filing.kept_raw_values())
-        _apply(change, materialize(_changed_lines(before, after, load_no)))
+        chosen = choose_lines(rivals, earlier_dates)
+        if _is_mostly_new(load, before):
+            known = Sieve.of(before, "line_item_id")
+            changed = materialize(_changed_lines(before, _as_stored(known.caught(chosen)), load_no))
+            added = _as_stored(known.passed(chosen)).withColumns(_stamps(load_no))
+            _apply_bulk(change, changed, added, load)
+        else:
+            _apply(change, materialize(_changed_lines(before, _as_stored(chosen), load_no)))
         change.append(RESENT_DATES, filing.resent_dates(rivals))
     if len(change.folders(RESENT_DATES)) > _MAX_DATE_FOLDERS:
         change.compact(RESENT_DATES)
@@ -91,19 +99,19 @@ def _touched_baskets(load: DataFrame, stored: Snapshot) -> tuple[DataFrame, Data
     resent = join_on(resent, line_ids.distinct(), "line_item_id", "semi")
     baskets = load.select("transaction_id").union(resent.select("transaction_id"))
     baskets = materialize(baskets.distinct())
-    ranges = id_ranges(baskets)
+    ranges, sieve = id_ranges(baskets), Sieve.of(baskets, "transaction_id")
 
     def in_baskets(rows: DataFrame) -> DataFrame:
         return join_on(rows.where(ranges), baskets, "transaction_id", "semi")
 
     partitions = [row[0] for row in in_baskets(everything).select(FILED_UNDER).distinct().collect()]
-    lines = in_baskets(filing.read_filed(stored, TABLE, partitions))
+    lines = in_baskets(sieve.caught(filing.read_filed(stored, TABLE, partitions)))
     return materialize(lines), in_baskets(stored[RESENT_DATES])
 
 
 def _changed_lines(before: DataFrame, after: DataFrame, load_no: int) -> DataFrame:
     """The new state of each line that the load changes, and the ``old_place`` it was filed in."""
-    stamps = {CHANGED_IN_LOAD: F.lit(load_no), LOAD_TIME: F.current_timestamp()}
+    stamps = _stamps(load_no)
     cleaned = F.struct(*SILVER_COLUMNS[TABLE], REASON)
     old = F.struct(cleaned.alias("cleaned"), RAW_ROW, *stamps, place_in(TABLE).alias("place"))
     looks_the_same = cleaned.eqNullSafe(F.col("old.cleaned"))
@@ -117,9 +125,40 @@ def _changed_lines(before: DataFrame, after: DataFrame, load_no: int) -> DataFra
     )
 
 
+def _as_stored(chosen: DataFrame) -> DataFrame:
+    return screen_lines(chosen).withColumn(RAW_ROW, filing.kept_raw_values())
+
+
+def _stamps(load_no: int) -> dict[str, Column]:
+    return {CHANGED_IN_LOAD: F.lit(load_no), LOAD_TIME: F.current_timestamp()}
+
+
+def _is_mostly_new(load: DataFrame, before: DataFrame) -> bool:
+    """Whether a load is large, and far larger than the stored lines that it meets."""
+    size = filing.fills_partitions(load)
+    return size >= filing.BULK_PARTITIONS and size > 2 * filing.fills_partitions(before)
+
+
 def _apply(change: Change, changed: DataFrame) -> None:
     replaced, lines = partitions_to_rewrite(change, TABLE, changed, "line_item_id")
-    (days,) = changed.agg(F.count_distinct(sale_day())).first()
-    is_dense = days <= max(MAX_SPARSE_DAYS, filing.fills_partitions(changed))
+    codebook = filing.product_codes(changed, change.read(TABLE, replaced[TABLE]))
+    by_day = _by_day(changed.select(sale_day()), changed)
+    filing.file_lines(change, lines, by_day, replaced, codebook)
+
+
+def _apply_bulk(change: Change, changed: DataFrame, added: DataFrame, load: DataFrame) -> None:
+    """The ``added`` lines are certainly new, so they are filed without being compared or staged."""
+    replaced, lines = partitions_to_rewrite(change, TABLE, changed, "line_item_id")
+    lines = lines.unionByName(added, allowMissingColumns=True)
+    codebook = filing.product_codes(load, change.read(TABLE, replaced[TABLE]))
+    days = load.selectExpr("left(trim(transaction_date), 10) AS day").distinct()
+    by_day = _by_day(days.select(read_date("day")), load)
+    filing.file_lines(change, lines, by_day, replaced, codebook)
+
+
+def _by_day(days: DataFrame, new_rows: DataFrame) -> Column:
+    """Whether a line is filed under its day, given the ``days`` that the new rows fall on."""
+    (count,) = days.toDF("day").agg(F.count_distinct("day")).first()
+    is_dense = count <= max(MAX_SPARSE_DAYS, filing.fills_partitions(new_rows))
     # The lines that are only carried along came from a month that has now proved to change.
-    filing.file_lines(change, lines, F.lit(is_dense) | F.isnotnull(FILED_UNDER), replaced)
+    return F.lit(is_dense) | F.isnotnull(FILED_UNDER)
