@@ -5,8 +5,7 @@ import time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from catchment.session import run_concurrently
 from catchment.sources.csv_files import CsvFormatError, read_csv, write_csv
@@ -84,18 +83,9 @@ def _load_table(source_folder: str, table: str, change: Change) -> tuple:
 
 
 def _store(table: str, rows: DataFrame, change: Change) -> tuple[int, int, int]:
-    """Write a table, taking its control figures from the rows as they are written."""
+    """Write a table, and take its control figures from what was stored."""
     nulls = " + ".join(f"int(`{name}` IS NULL)" for name in rows.columns)
     text = f"replace(replace(concat_ws('', {', '.join(rows.columns)}), char(13)), char(10))"
-    written = Observation()
-    change.replace(
-        table,
-        rows.observe(
-            written,
-            F.expr("count(*) AS rows_loaded"),
-            F.expr(f"coalesce(sum({nulls}), 0) AS null_cells"),
-            F.expr(f"coalesce(sum(length({text})), 0) AS text_length"),
-        ),
-    )
-    figures = written.get
-    return figures["rows_loaded"], figures["null_cells"], figures["text_length"]
+    change.replace(table, rows)
+    totals = (f"coalesce(sum({value}), 0)" for value in (nulls, f"length({text})"))
+    return tuple(change[table].selectExpr("count(*)", *totals).first())

@@ -50,17 +50,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     too few fields fails the read: each would otherwise put values into the wrong columns unnoticed.
     """
     names = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
-    is_header = F.col("line_text").rlike(rf"(?i)^{names}\r?\z")
+    first = schema.names[0].lower()
+    may_be_header = F.lower(F.substring("line_text", 1, len(first) + 1)).contains(first)
+    is_header = may_be_header & F.col("line_text").rlike(rf"(?i)^{names}\r?\z")
     lines = _read_lines(spark, path)
     if _are_whole_records(lines, is_header):
         records = lines.where(~is_header)
     else:
         records = _join_quoted_lines(materialize(lines))
 
+    records = records.where(~F.col("line_text").isin("", "\r"))
     records = records.select(without_final_cr("line_text").alias("record"))
     malformed = F.expr("raise_error('Malformed CSV record: ' || left(record, 200))")
     fields = F.coalesce(split_record(F.col("record"), len(schema)), malformed)
-    split = records.where("record <> ''").select(fields.alias("fields"))
+    split = records.select(fields.alias("fields"))
     return split.selectExpr(*named_fields("fields", schema.names))
 
 
@@ -87,7 +90,9 @@ def named_fields(fields: str, names: Sequence[str]) -> list[str]:
 
 def without_final_cr(line: str) -> Column:
     """A line without the CR of a CRLF line end."""
-    return F.expr(f"if(endswith({line}, char(13)), left({line}, length({line}) - 1), {line})")
+    # Cutting bytes spares two walks over the line's characters.
+    shortened = f"string(substring(binary({line}), 1, octet_length({line}) - 1))"
+    return F.expr(f"if(endswith({line}, char(13)), {shortened}, {line})")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
