@@ -73,7 +73,7 @@ def _check_and_count(table: str, raw: DataFrame, stored: Snapshot) -> list[int]:
     jobs = (
         lambda: CONSTRAINTS[table].enforce(table, stored),
         raw.count,
-        lambda: stored.read(table).count(),
+        stored.read(table).count,
         lambda: stored.read(quarantine_name(table)).count(),
     )
     return run_concurrently(stored.spark, lambda job: job(), jobs)[1:]

@@ -41,6 +41,7 @@ class Snapshot(Tables):
         self.folder = folder
         self.version = version
         self._manifest = manifest
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def notes(self) -> dict:
@@ -79,7 +80,11 @@ class Snapshot(Tables):
         schema, folders = self.schema(table), self.folders(table, partitions)
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        # Listing a folder per day takes a job of its own, and written folders never change.
+        key = (schema.json(), *folders)
+        if key not in self._opened:
+            self._opened[key] = self.spark.read.schema(schema).parquet(*folders)
+        return self._opened[key].toDF(*schema.names)
 
     def register_views(self, prefix: str) -> None:
         """Make every table available to ``spark.sql`` as ``<prefix>_<table>``."""

@@ -91,3 +91,16 @@ def test_only_a_local_session_can_do_without_a_checkpoint_folder():
     assert shared_root(session("local[2]", {})) == tempfile.gettempdir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session("yarn", {}))
+
+
+def test_a_table_is_listed_once_until_it_changes(spark, layer, monkeypatch):
+    opened, read = [], type(spark.read).parquet
+    monkeypatch.setattr(
+        type(spark.read), "parquet", lambda self, *paths: opened.append(paths) or read(self, *paths)
+    )
+    with layer.change() as change:
+        change.replace("a", spark.range(3))
+        assert change["a"].join(change["a"], "id").count() == 3
+        change.append("a", spark.range(2))
+    assert change["a"].count() == change.read("a").count() == 5
+    assert len(opened) == 2
