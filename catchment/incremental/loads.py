@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.combine import join_on, union_all
+from catchment.operators.dedup import FEW_KEYS
+from catchment.operators.sieve import Sieve
 from catchment.silver.filing import FILED_UNDER, Replaced, destination_of, quarantine_name
 from catchment.sources.layer import Change, Layer, Snapshot
 
@@ -62,9 +64,17 @@ def partitions_to_rewrite(
         for name in (table, quarantine_name(table))
     }
     neighbours = union_all(stored.read(name, values) for name, values in replaced.items())
-    untouched = join_on(neighbours, changed.select(key), key, "anti")
+    untouched = _without(neighbours, changed.where("old_place IS NOT NULL").select(key), key)
     return replaced, changed.unionByName(untouched, allowMissingColumns=True)
 
 
+def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles only those rows which may have one of the keys."""
+    if keys.count() <= FEW_KEYS:
+        return join_on(rows, F.broadcast(keys), key, "anti")
+    sieve = Sieve.of(keys, key)
+    return sieve.passed(rows).union(join_on(sieve.caught(rows), keys, key, "anti"))
+
+
 def _note(feed: str) -> str:
     return f"{feed}_applied_loads"

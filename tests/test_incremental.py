@@ -18,6 +18,7 @@ from catchment.silver.filing import CHANGED_IN_LOAD, LOAD_TIME, ROWS_PER_PARTITI
 from catchment.silver.pos import clean_pos
 from catchment.sources.schemas import SILVER_COLUMNS
 from tests.rows import by_key, column_by_key
+from tests.shuffles import rows_shuffled
 
 
 def deliveries(rows: DataFrame, count: int):
@@ -122,6 +123,21 @@ def test_a_small_month_is_split_into_days_by_its_first_correction(raw, layer):
     assert rewritten(versions[1], versions[2], "pos") == {"2024-03-02"}
 
 
+@pytest.mark.parametrize("few_keys", [0, 1000])
+def test_unchanged_neighbours_are_found_without_a_shuffle(
+    spark, layer, configure, monkeypatch, few_keys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(loads, "FEW_KEYS", few_keys)
+    rows = spark.range(300).selectExpr("id", "'old' AS note")
+    stored = layer.store(pos=rows, pos_quarantine=rows.limit(0))
+    place = "named_struct('table', 'pos', 'partition', '') AS old_place"
+    changed = spark.range(3).selectExpr("id", "'new' AS note", place)
+    _, lines = loads.partitions_to_rewrite(stored, "pos", changed, "id")
+    assert rows_shuffled(lines, "note") <= 3
+    assert column_by_key(lines, "id", "note") == {n: "new" if n < 3 else "old" for n in range(300)}
+
+
 def test_lines_without_ids_are_not_doubled_by_being_resent(raw, layer):
     load = raw("pos", {"transaction_id": None}, {"line_item_id": None})
     for number in (1, 2):
