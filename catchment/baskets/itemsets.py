@@ -19,6 +19,10 @@ from catchment.sources.scratch import materialize
 
 MAX_SMALL_BASKET = 48
 
+# Up to so many sets are sent to the baskets. Their number follows from the least support and the
+# sizes of the baskets, not from how many baskets there are.
+MAX_BROADCAST_SETS = 500_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -90,11 +94,10 @@ def frequent_sets(pos: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> D
     pairs = frequent_pairs(baskets).select(F.array("first", "second").alias("members"), "baskets")
     levels = [materialize(pairs)]
 
-    items = _one_row_per_item(baskets.contents)
-    singles = items.select("basket", F.array("item").alias("members"))
-    occurrences = _occurrences(levels[0], singles, items)
+    singles = baskets.contents.selectExpr("items", "posexplode(items) AS (place, item)")
+    occurrences = _occurrences(levels[0], singles.withColumn("members", F.array("item")))
     while not levels[-1].isEmpty():
-        occurrences = materialize(_occurrences(_candidates(levels[-1]), occurrences, items))
+        occurrences = _occurrences(_candidates(levels[-1]), occurrences, store=True)
         counts = occurrences.groupBy("members").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= baskets.min_count)))
 
@@ -189,15 +192,22 @@ def _candidates(frequent: DataFrame) -> DataFrame:
     return heads.join(tails, "shared").select(F.concat(F.array("head"), "tail").alias("members"))
 
 
-def _occurrences(sets: DataFrame, shorter: DataFrame, items: DataFrame) -> DataFrame:
-    """``basket, members`` wherever a set occurs, from where it occurs without its last item."""
-    extensions = sets.selectExpr(
-        "members", "slice(members, 1, size(members) - 1) AS stem", "element_at(members, -1) AS item"
-    )
-    last_items = items.join(extensions, "item", "semi")
-    return (
-        shorter.withColumnRenamed("members", "stem")
-        .join(extensions, "stem")
-        .join(last_items, ["basket", "item"], "semi")
-        .select("basket", "members")
+def _occurrences(sets: DataFrame, shorter: DataFrame, store: bool = False) -> DataFrame:
+    """The ``members`` of a set per basket that holds it, from those without its last item.
+
+    An occurrence can only grow by its ``items`` after ``place``: the later ones of its basket that
+    extended the same stem. As it carries them along, it is never joined to its basket again.
+    """
+    stems = sets.groupBy(F.expr("slice(members, 1, size(members) - 1) AS stem"))
+    extensions = materialize(stems.agg(F.expr("collect_list(element_at(members, -1)) AS endings")))
+    (count,) = extensions.agg(or_zero(F.sum(F.size("endings")))).first()
+    if count <= MAX_BROADCAST_SETS:
+        extensions = F.broadcast(extensions)
+    held = "array_intersect(slice(items, place + 2, size(items)), endings) AS items"
+    grown = shorter.withColumnRenamed("members", "stem").join(extensions, "stem")
+    grown = grown.selectExpr("stem", held)
+    if store:
+        grown = materialize(grown.where("size(items) > 0"))
+    return grown.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
+        "concat(stem, array(item)) AS members", "items", "place"
     )

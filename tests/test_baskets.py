@@ -1,6 +1,7 @@
 """Basket analysis against brute force, with huge baskets and a product in a third of all."""
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -63,3 +64,14 @@ def test_frequent_sets(pos, baskets):
     grow([], baskets)
     assert {"butter|eggs|flour|milk|sugar", "bag|pallet|wrap"} <= expected.keys()
     assert column_by_key(frequent_sets(pos), "product_set", "baskets") == expected
+
+
+def test_growing_sets_are_not_shuffled_to_meet_their_baskets(spark, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = itemsets.materialize
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: rows.explain() or store(rows))
+    lines = [(f"T{number}", item) for number in range(5) for item in "abc"]
+    found = frequent_sets(small_table(spark, lines, "transaction_id string, product_id string"))
+    counts = column_by_key(found, "product_set", "baskets")
+    assert counts == dict.fromkeys(["a|b", "a|c", "b|c", "a|b|c"], 5)
+    assert not re.search(r"SortMergeJoin \[(basket|stem)", capsys.readouterr().out)
