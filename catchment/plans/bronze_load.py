@@ -51,12 +51,13 @@ def load_bronze(source_folder: str, bronze: Layer, run_id: str | None = None) ->
     return change
 
 
-def export_sources(tables: Tables, source_folder: str) -> None:
-    """Save raw tables as the CSV files that :func:`load_bronze` reads."""
-    spark = tables[next(iter(RAW_COLUMNS))].sparkSession
-    run_concurrently(
-        spark, lambda name: write_csv(tables[name], _source_path(source_folder, name)), RAW_COLUMNS
-    )
+def export_sources(tables: Tables, source_folder: str, gzip: bool = False) -> None:
+    """Save raw tables as the CSV files that :func:`load_bronze` reads, packed or plain."""
+
+    def export(name: str) -> None:
+        write_csv(tables[name], _source_path(source_folder, name), gzip)
+
+    run_concurrently(tables[next(iter(RAW_COLUMNS))].sparkSession, export, RAW_COLUMNS)
 
 
 def _source_path(source_folder: str, table: str) -> str:

@@ -2,6 +2,7 @@
 
 Files are UTF-8 with a header line and CRLF line ends. Values that hold commas, quotes or line
 breaks stand in double quotes, with inner quotes doubled. A source may be one file or a folder.
+Files whose names end in ``.gz`` are unpacked as they are read, each by one task.
 
 Spark's own CSV source rewrites line breaks inside values, and gives a file that may have some to a
 single task. So files are read and written as lines of text here, which many tasks can share.
@@ -24,22 +25,29 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
+# A compressed file can't be split over tasks, so it is kept small.
+RECORDS_PER_GZIP_FILE = 100_000
+
 
 class CsvFormatError(ValueError):
     """A file has the wrong header, or a quote that is never closed."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Write a table as a new folder of CSV files; null and empty text both become empty fields."""
     header = ",".join(rows.columns)
-    record = F.concat_ws(",", *(_quoted(F.col(name).cast("string")) for name in rows.columns))
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
+    quoted = F.when(_needs_quotes(F.concat(*values)), F.concat_ws(",", *map(_quoted, values)))
+    record = quoted.otherwise(F.concat_ws(",", *values))
+    per_file = RECORDS_PER_GZIP_FILE if gzip else _ROWS_PER_TASK
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % per_file == 0
     # Behind a generator, the rows of a local table too are numbered by the tasks that write them.
     records = rows.select(F.explode(F.array(record)).alias("record"))
     lines = records.select(F.concat_ws("\r\n", F.when(opens_file, header), "record"))
     if rows.isEmpty():
         lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
+    packing = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if gzip else {}
+    lines.write.options(maxRecordsPerFile=per_file, **packing).text(path, lineSep="\r\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -150,9 +158,14 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def _needs_quotes(text: Column) -> Column:
+    # One anchored scan is far cheaper than a search that starts anew at every character.
+    return ~text.rlike('^[^",\r\n]*+\\z')
+
+
 def _quoted(value: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike('[",\r\n]'), in_quotes).otherwise(F.coalesce(value, F.lit("")))
+    return F.when(_needs_quotes(value), in_quotes).otherwise(value)
 
 
 def _unquoted(field: Column) -> Column:

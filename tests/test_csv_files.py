@@ -1,5 +1,6 @@
 """The CSV reader and the writer, each against literal bytes. The awkward values are made up."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from catchment.sources import csv_files
 from catchment.sources.csv_files import CsvFormatError, read_csv, read_numbered_lines, write_csv
 from catchment.sources.tables import small_table
 
@@ -72,3 +74,16 @@ def test_lines_are_numbered_within_each_file_across_splits(spark, tmp_path, conf
         (tmp_path / name).write_bytes(b"".join(b"%d\r\n" % number for number in range(1, 61)))
     lines = sorted(read_numbered_lines(spark, str(tmp_path)).collect())
     assert lines == [(name, number, f"{number}\r") for name in "ab" for number in range(1, 61)]
+
+
+def test_packed_files_are_small_and_each_is_a_whole_csv_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_GZIP_FILE", 2)
+    values = [("1", "a\r\nb"), ("2", None), ("3", 'é,"')]
+    rows = small_table(spark, values, "id string, note string").coalesce(1)
+    write_csv(rows, str(tmp_path / "out"), gzip=True)
+    files = sorted((tmp_path / "out").glob("part-*"))
+    assert [gzip.decompress(file.read_bytes()).decode() for file in files] == [
+        'id,note\r\n1,"a\r\nb"\r\n2,\r\n',
+        'id,note\r\n3,"é,"""\r\n',
+    ]
+    assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == values
