@@ -12,6 +12,9 @@ from catchment.sources.scratch import materialize
 
 _TASK_LINKS = 1_000_000
 
+# A larger graph is joined by shuffle: each step would otherwise collect and broadcast its nodes.
+MAX_BROADCAST_LINKS = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for two columns of node ids; a component's id is its smallest node.
@@ -26,33 +29,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     # No step adds links, so their number now tells how many tasks are worth starting.
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, links.count() // _TASK_LINKS)
+    size = links.count()
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, size // _TASK_LINKS)
+
+    def smallest_neighbours(links: DataFrame) -> DataFrame:
+        """Stored, so that Spark knows its size and can split the join on a hub's links."""
+        smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+        smallest = materialize(smallest.coalesce(tasks))
+        return smallest.hint("merge") if size > MAX_BROADCAST_LINKS else smallest
+
     while not _are_stars(links, tasks):
-        stepped = _small_star(_large_star(links, tasks), tasks)
+        stepped = _large_star(links, smallest_neighbours(links))
+        stepped = _small_star(stepped, smallest_neighbours(stepped))
         links = materialize(stepped.distinct().coalesce(tasks))
     return links.toDF("node", "component")
 
 
-def _large_star(links: DataFrame, tasks: int) -> DataFrame:
+def _large_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = _smallest_neighbours(links, tasks).withColumnRenamed("node", "other")
-    return links.join(smallest, "other", "left").selectExpr(
+    return links.join(smallest.withColumnRenamed("node", "other"), "other", "left").selectExpr(
         "node", "coalesce(smallest, other) AS other"
     )
 
 
-def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+def _small_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    return links.join(_smallest_neighbours(links, tasks), "node").selectExpr(
+    return links.join(smallest, "node").selectExpr(
         "if(other = smallest, node, other) AS node", "smallest AS other"
     )
 
 
-def _smallest_neighbours(links: DataFrame, tasks: int) -> DataFrame:
-    """Stored, so that Spark can broadcast it if small and else split the join on a hub's links."""
-    return materialize(links.groupBy("node").agg(F.min("other").alias("smallest")).coalesce(tasks))
-
-
 def _are_stars(links: DataFrame, tasks: int) -> bool:
     """Whether every node that points to a smaller one has no other link."""
     ends = links.selectExpr("stack(2, node, true, other, false) AS (node, points)")

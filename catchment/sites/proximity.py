@@ -87,9 +87,8 @@ def trade_areas(sites: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Dat
     components = connected_components(
         contacts.select(grid.patch(), grid.patch("south", "west")).distinct()
     )
-    members = placed.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    members = placed.join(components.hint("merge"), "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     areas = members.groupBy("component").agg(
         F.min("location_id").alias("area_id"),
         F.count("*").alias("area_sites"),

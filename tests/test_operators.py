@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from catchment.operators import dedup
+from catchment.operators import dedup, graph
 from catchment.operators.constraints import ConstraintError, Constraints, ForeignKey
 from catchment.operators.dedup import keep_first
 from catchment.operators.graph import connected_components
@@ -126,6 +126,15 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert found == {n: root for root, group in groups.items() for n in group if n != root}
 
 
+def test_a_large_graph_is_not_broadcast_at_any_step(spark, monkeypatch, capsys):
+    store = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: rows.explain() or store(rows))
+    chains = spark.range(90_000).where("id % 3 > 0").selectExpr("id", "id - 1")
+    found = connected_components(chains)
+    assert found.count() == found.where("component = node - node % 3").count() == 60_000
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_least_squares_equals_numpy_and_survives_storing(spark):
     points = np.random.default_rng(0).normal([1000, 0, 5], [1, 50, 2], size=(200, 3))
     rows = small_table(spark, points.tolist(), "a double, b double, y double")
