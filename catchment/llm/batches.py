@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,11 @@ from catchment.llm.frames import unused_name, with_fields
 # Working arrays are ten to thirty times the size of their texts, so this bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch ends with the row that passes this size, and should then still fit one slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
+
 Compute = Callable[..., Sequence]
 
 
@@ -24,6 +29,7 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, *inputs: Colum
     ``compute`` takes an Arrow array per input and returns an array or list per new column. Spark
     broadcasts whatever it closes over, so that must be of bounded size.
     """
+    bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -32,7 +38,7 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, *inputs: Colum
         for batch in batches:
             for columns in slices(batch.flatten()):
                 yield record_batch(compute(*columns), arrow_schema).to_struct_array()
-            release_memory()
+        release_memory()
 
     # Behind a generator, the call is not repeated for a later filter on one of its results.
     result = unused_name()
@@ -43,17 +49,29 @@ def with_computed(rows: DataFrame, compute: Compute, schema: str, *inputs: Colum
 
 def map_slices(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
     """Turn each slice of ``rows``, given as an Arrow array per column, into any number of rows."""
+    bound_batches(rows.sparkSession)
     arrow_schema = arrow_schema_of(schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in slices(batch.columns):
                 yield record_batch(compute(*columns), arrow_schema)
-            release_memory()
+        release_memory()
 
     return rows.mapInArrow(mapped, schema)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python about a slice at a time, unless the session has its own bound.
+
+    By default a batch holds ten thousand texts. Its copies in the JVM and in the worker all lie
+    outside the heap, where nothing limits them. Spark reads the setting only when a result is
+    computed, so it stays on the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def release_memory() -> None:
     """Hand what Arrow and NumPy have freed back to the system.
 

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.llm.arrays import begins_run, merge_spans, mix, runs
-from catchment.llm.batches import arrow_schema_of, cut_bytes, flat_bytes, record_batch
+from catchment.llm.batches import (
+    arrow_schema_of,
+    bound_batches,
+    cut_bytes,
+    flat_bytes,
+    record_batch,
+)
 
 MIN_WINDOW_BYTES = 8
 
@@ -56,6 +62,7 @@ def shared_passages(texts: DataFrame, window: int, limits: Limits = Limits()) ->
     buckets in order. Every window that occurs under two ids lies in passages of one bucket. Where
     a smaller id has the very same passage, only its place is given and ``passage`` is null.
     """
+    bound_batches(texts.sparkSession)
     texts = texts.where(F.octet_length("content") >= window)
     distinct = texts.groupBy("id", "hash", F.octet_length("content").alias("size")).count()
     total, has_repeats = distinct.agg(F.sum("size"), F.max("count") > 1).first()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.llm.arrays import begins_run, ranges, runs
-from catchment.llm.batches import arrow_schema_of, flat_bytes, record_batch
+from catchment.llm.batches import arrow_schema_of, flat_bytes, record_batch, release_memory
 from catchment.llm.frames import attach, releasing_shuffles, row_key, unused_name
 from catchment.llm.passages import MIN_WINDOW_BYTES, Limits, shared_passages
 from catchment.llm.suffix_array import SuffixSorter
@@ -122,6 +122,7 @@ def _search_buckets(
         waiting = rows[done:]
     if waiting is not None:
         yield _search(waiting, window, schema)
+    release_memory()
 
 
 def _search(rows: pa.RecordBatch, window: int, schema: pa.Schema) -> pa.RecordBatch:
