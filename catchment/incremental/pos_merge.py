@@ -20,7 +20,7 @@ from catchment.operators.screening import RAW_ROW, REASON
 from catchment.operators.sieve import Sieve
 from catchment.silver import filing
 from catchment.silver.filing import CHANGED_IN_LOAD, FILED_UNDER, LOAD_TIME, RESENT_DATES
-from catchment.silver.pos import choose_lines, clean_pos, screen_lines
+from catchment.silver.pos import choose_lines, screen_lines, split_lines
 from catchment.sources.layer import Change, Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS
 from catchment.sources.scratch import materialize, scratch_scope
@@ -50,12 +50,13 @@ def merge_lines(change: Change, load: DataFrame, load_no: int) -> None:
     """
     with scratch_scope():
         if TABLE not in change:
-            filing.store_screened(change, TABLE, clean_pos(load), load, load_no)
+            filing.store_cleaned_lines(change, load, load_no)
             return
         require_filed(change, TABLE)
         before, earlier_dates = _touched_baskets(load, change)
         rivals = before.select(*filing.delivered_columns()).unionByName(load)
-        chosen = choose_lines(rivals, earlier_dates)
+        split = split_lines(rivals)
+        chosen = choose_lines(rivals, earlier_dates, split)
         if _is_mostly_new(load, before):
             known = Sieve.of(before, "line_item_id")
             changed = materialize(_changed_lines(before, _as_stored(known.caught(chosen)), load_no))
@@ -63,7 +64,7 @@ def merge_lines(change: Change, load: DataFrame, load_no: int) -> None:
             _apply_bulk(change, changed, added, load)
         else:
             _apply(change, materialize(_changed_lines(before, _as_stored(chosen), load_no)))
-        change.append(RESENT_DATES, filing.resent_dates(rivals))
+        change.append(RESENT_DATES, filing.resent_dates(rivals, split))
     if len(change.folders(RESENT_DATES)) > _MAX_DATE_FOLDERS:
         change.compact(RESENT_DATES)
 

@@ -12,6 +12,8 @@ from catchment.sources.scratch import materialize
 # So many keys are broadcast as they are; of more, only a sieve.
 FEW_KEYS = 500_000
 
+Split = tuple[DataFrame, DataFrame]
+
 
 def keep_first(
     rows: DataFrame, key: Sequence[Column | str], preference: Sequence[Column] = ()
@@ -31,21 +33,23 @@ def keep_first_narrowly(
     key: str,
     preference: Mapping[str, Callable[[str], Column]],
     mark: str | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """:func:`keep_first` for a wide table with few copies, such that unused columns are pruned.
 
     ``preference`` gives the sort order of some columns. Whole rows are ranked only for the keys
     that may repeat; all other rows bypass the ranking and its shuffle. A column ``mark``, if named,
     is true on the ranked rows. ``rows`` is read repeatedly, so give it a stored table.
+    A caller that has the result of :func:`split_copies` already can pass it as ``split``.
     """
-    singles, copies = split_copies(rows, key)
+    singles, copies = split or split_copies(rows, key)
     ranked = keep_first(copies, [key], [direction(name) for name, direction in preference.items()])
     if mark:
         return singles.withColumn(mark, F.lit(False)).union(ranked.withColumn(mark, F.lit(True)))
     return singles.union(ranked)
 
 
-def split_copies(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_copies(rows: DataFrame, key: str) -> Split:
     """Rows whose key is unique, and the rest: all rows of repeated keys, and perhaps a few others.
 
     Only the keys are shuffled, however many of them repeat.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from catchment.session import run_concurrently
 from catchment.silver.diagnostics import load_probes, unreadable_product_examples
-from catchment.silver.filing import quarantine_name, store_screened
-from catchment.silver.tables import CONSTRAINTS, clean_table
+from catchment.silver.filing import quarantine_name, store_cleaned
+from catchment.silver.tables import CONSTRAINTS
 from catchment.sources.layer import Layer, Snapshot
 from catchment.sources.schemas import SILVER_COLUMNS, raw_name
 from catchment.sources.scratch import scratch_scope
@@ -45,7 +45,7 @@ def load_silver(
         def load(table: str) -> None:
             raw = bronze[raw_name(table)]
             with scratch_scope():
-                store_screened(change, table, clean_table(table, bronze, change, load_date), raw)
+                store_cleaned(change, table, bronze, change, load_date)
             counts[table] = _check_and_count(table, raw, change)
             log.info("Checked %s: %d rows in, %d loaded, %d quarantined.", table, *counts[table])
             for child in tables:

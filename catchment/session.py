@@ -1,7 +1,10 @@
 """Creating a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +15,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SMALL_TASK_BYTES = 16 << 20
+
 # These only affect speed: results are the same on a session that lacks them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_sizing_tasks = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_task_bytes: dict[SparkSession, str | None] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,3 +58,35 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have adaptive execution aim for at most ``SMALL_TASK_BYTES`` of shuffled data per task.
+
+    It counts compressed bytes, so with rows that compress very well a task of the usual size can't
+    sort them in memory. The session's own setting returns when the last such block ends.
+    """
+    with _sizing_tasks:
+        if not _open_blocks[spark]:
+            own = _own_task_bytes[spark] = spark.conf.get(TASK_BYTES_SETTING, None)
+            if own is None or _in_bytes(own) > SMALL_TASK_BYTES:
+                spark.conf.set(TASK_BYTES_SETTING, str(SMALL_TASK_BYTES))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _sizing_tasks:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                if (own := _own_task_bytes.pop(spark)) is None:
+                    spark.conf.unset(TASK_BYTES_SETTING)
+                else:
+                    spark.conf.set(TASK_BYTES_SETTING, own)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``64MB``, ``8m`` or ``1024``."""
+    text = size.strip().lower().removesuffix("b")
+    return int(text.rstrip("kmgtp")) << 10 * ("kmgtp".find(text[-1]) + 1)

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from catchment.operators.codebook import Codebook
 from catchment.operators.combine import join_on, union_all
-from catchment.operators.dedup import split_copies
+from catchment.operators.dedup import Split
 from catchment.operators.screening import RAW_ROW, REASON
 from catchment.session import run_concurrently
-from catchment.silver.pos import COPIED_COLUMNS, NUMBERS
+from catchment.silver.pos import COPIED_COLUMNS, NUMBERS, clean_pos, split_lines
+from catchment.silver.tables import clean_table
 from catchment.sources.layer import Change, Snapshot
 from catchment.sources.schemas import RAW_COLUMNS, SILVER_COLUMNS, raw_name
+from catchment.sources.tables import Tables
 
 LOAD_TIME = "load_timestamp"
 CHANGED_IN_LOAD = "changed_in_load"
@@ -76,8 +78,30 @@ def destination_of(table: str) -> Column:
     return F.when(F.isnull(REASON), table).otherwise(quarantine_name(table))
 
 
+def store_cleaned(
+    change: Change, table: str, bronze: Tables, parents: Tables, load_date: date
+) -> None:
+    """Replace a silver table and its quarantine by what :func:`clean_table` makes of bronze."""
+    raw = bronze[raw_name(table)]
+    if table == "pos":
+        store_cleaned_lines(change, raw)
+    else:
+        store_screened(change, table, clean_table(table, bronze, parents, load_date), raw)
+
+
+def store_cleaned_lines(change: Change, raw: DataFrame, load_no: int = 0) -> None:
+    """Replace all till lines. One search for copies serves the cleaning and ``RESENT_DATES``."""
+    split = split_lines(raw)
+    store_screened(change, "pos", clean_pos(raw, split=split), raw, load_no, split)
+
+
 def store_screened(
-    change: Change, table: str, screened: DataFrame, raw: DataFrame, load_no: int = 0
+    change: Change,
+    table: str,
+    screened: DataFrame,
+    raw: DataFrame,
+    load_no: int = 0,
+    split: Split | None = None,
 ) -> None:
     """Replace a silver table and its quarantine by the ``screened`` form of all ``raw`` rows."""
     rows = screened.withColumn(LOAD_TIME, F.current_timestamp())
@@ -87,7 +111,7 @@ def store_screened(
         by_day = F.lit(fills_partitions(raw) >= _HISTORY_DAYS)
         writes = (
             lambda: file_lines(change, lines, by_day, codebook=product_codes(raw)),
-            lambda: change.replace(RESENT_DATES, resent_dates(raw)),
+            lambda: change.replace(RESENT_DATES, resent_dates(raw, split)),
         )
         run_concurrently(change.spark, lambda write: write(), writes)
     elif table == "crm":
@@ -161,10 +185,10 @@ def latest_sales_month(stored: Snapshot, as_of: date) -> date:
     return date.fromisoformat(f"{latest}-01") if latest else date.min
 
 
-def resent_dates(raw: DataFrame) -> DataFrame:
+def resent_dates(raw: DataFrame, split: Split | None = None) -> DataFrame:
     """The rows of ``RESENT_DATES`` for some raw till rows."""
     version = F.xxhash64("transaction_id", "transaction_date")
-    _, copies = split_copies(raw, "line_item_id")
+    _, copies = split or split_lines(raw)
     lines = copies.groupBy("line_item_id").agg((F.min(version) < F.max(version)).alias("differs"))
     return (
         join_on(copies, lines.where("differs"), "line_item_id", "semi")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.parsing import read_number, read_timestamp
-from catchment.operators.dedup import keep_first_narrowly
+from catchment.operators.dedup import Split, keep_first_narrowly, split_copies
 from catchment.operators.ordering import Ordering
 from catchment.operators.screening import conform, quarantine_where, was_unreadable
 from catchment.operators.sieve import Sieve
@@ -26,7 +26,14 @@ COPIED_COLUMNS = tuple(
 )
 
 
-def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFrame:
+def split_lines(raw: DataFrame) -> Split:
+    """The raw lines that were sent once, and those that may have copies. This shuffles every id."""
+    return split_copies(raw, "line_item_id")
+
+
+def clean_pos(
+    raw: DataFrame, earlier_dates: DataFrame | None = None, split: Split | None = None
+) -> DataFrame:
     """One screened row per line item, with gaps filled from the rest of its basket.
 
     Of a line's copies the one with the earliest date text is kept, a missing date first, then the
@@ -36,14 +43,17 @@ def clean_pos(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFra
 
     ``earlier_dates`` holds ``transaction_id`` and ``transaction_date`` of rows that were
     delivered before and are not in ``raw``; incremental loads need it for the date fill.
+    ``split`` is the result of :func:`split_lines`, if the caller has it already.
     """
-    return screen_lines(choose_lines(raw, earlier_dates))
+    return screen_lines(choose_lines(raw, earlier_dates, split))
 
 
-def choose_lines(raw: DataFrame, earlier_dates: DataFrame | None = None) -> DataFrame:
+def choose_lines(
+    raw: DataFrame, earlier_dates: DataFrame | None = None, split: Split | None = None
+) -> DataFrame:
     """The first half of :func:`clean_pos`: each line's best copy, with what its basket lends it."""
     preference = {"transaction_date": F.asc_nulls_first, "extracted_timestamp": F.asc_nulls_last}
-    lines = keep_first_narrowly(raw, "line_item_id", preference, mark="was_ranked")
+    lines = keep_first_narrowly(raw, "line_item_id", preference, mark="was_ranked", split=split)
     return _with_basket_context(lines, raw, earlier_dates)
 
 

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.plans.layers import open_layers
 from catchment.plans.silver_load import account_for_rows, load_silver
 from catchment.silver import diagnostics
-from catchment.silver.filing import LOAD_TIME, store_screened
+from catchment.silver.filing import LOAD_TIME, store_cleaned
 from catchment.silver.hr import pay_terms
-from catchment.silver.tables import clean_table
-from catchment.sources.schemas import raw_name
 from catchment.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -119,7 +117,6 @@ def silver_quarantine_summary(
 
 def _replace_table(spark: SparkSession, folder: str, output: str | None, table: str) -> DataFrame:
     layers = open_layers(spark, folder)
-    screened = clean_table(table, layers.bronze, layers.silver, layers.as_of)
     with Warehouse(spark, output).silver.change() as change:
-        store_screened(change, table, screened, layers.bronze[raw_name(table)])
+        store_cleaned(change, table, layers.bronze, layers.silver, layers.as_of)
     return change[table].drop(LOAD_TIME)

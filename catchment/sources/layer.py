@@ -22,12 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchment.operators.codebook import Codebook
+from catchment.session import small_tasks
 from catchment.sources.files import StoragePath
 from catchment.sources.tables import Tables, small_table
 
 _PART = "part"
 _UNPARTITIONED = ""
 
+# Every piece of a split shuffle partition writes a file for each value in it, so a large write
+# starts from at least so many shuffle partitions.
+_MIN_SHUFFLE_PARTITIONS = 200
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published to the layer while this one was writing."""
@@ -145,12 +150,17 @@ class Change(Snapshot):
             for value in values if table in self else ():
                 self._manifest["tables"][table]["partitions"].pop(value, None)
         routed = rows.select(F.concat_ws(".", destination, partition).alias(_PART), "*")
+        columns = dict.fromkeys(replaced, rows.columns)
         # Rebalancing gives each partition few files, and still splits a large one over tasks.
-        if codebook:
-            routed = codebook.decode(codebook.encode(routed).hint("rebalance", _PART))
-        else:
-            routed = routed.hint("rebalance", _PART)
-        self._write_routed(routed, dict.fromkeys(replaced, rows.columns))
+        if not codebook:
+            self._write_routed(routed.hint("rebalance", _PART), columns)
+            return
+        spark = rows.sparkSession
+        count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHUFFLE_PARTITIONS)
+        coded = codebook.encode(routed).hint("rebalance", count, _PART)
+        # The writer sorts its rows, which are by then over ten times their shuffled size.
+        with small_tasks(spark):
+            self._write_routed(codebook.decode(coded), columns)
 
     def compact(self, table: str) -> None:
         """Rewrite each partition that appends have spread over several folders into one."""
