@@ -10,6 +10,7 @@ from catchment.operators.codebook import Codebook
 
 LOADING_QUERIES = [
     "silver_pos",
+    "gold_refresh",
 ]
 
 
