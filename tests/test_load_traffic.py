@@ -11,6 +11,7 @@ from catchment.operators.codebook import Codebook
 LOADING_QUERIES = [
     "silver_pos",
     "gold_refresh",
+    "quality_assessment",
 ]
 
 
