@@ -12,6 +12,7 @@ LOADING_QUERIES = [
     "silver_pos",
     "gold_refresh",
     "quality_assessment",
+    "quality_repair_actions",
 ]
 
 
