@@ -13,6 +13,7 @@ LOADING_QUERIES = [
     "gold_refresh",
     "quality_assessment",
     "quality_repair_actions",
+    "silver_load",
 ]
 
 
