@@ -14,6 +14,7 @@ LOADING_QUERIES = [
     "quality_assessment",
     "quality_repair_actions",
     "silver_load",
+    "silver_profile",
 ]
 
 
