@@ -15,6 +15,7 @@ LOADING_QUERIES = [
     "quality_repair_actions",
     "silver_load",
     "silver_profile",
+    "silver_quarantine_summary",
 ]
 
 
