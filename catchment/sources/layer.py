@@ -29,9 +29,9 @@ from catchment.sources.tables import Tables, small_table
 _PART = "part"
 _UNPARTITIONED = ""
 
-# Every piece of a split shuffle partition writes a file for each value in it, so a large write
-# starts from at least so many shuffle partitions.
-_MIN_SHUFFLE_PARTITIONS = 200
+# Up to so many partitions (the default spark.shuffle.sort.bypassMergeThreshold), a task streams
+# rows into its shuffle files. With more it gathers them uncompressed, and spills a large input.
+_STREAMED_PARTITIONS = 200
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -151,13 +151,15 @@ class Change(Snapshot):
                 self._manifest["tables"][table]["partitions"].pop(value, None)
         routed = rows.select(F.concat_ws(".", destination, partition).alias(_PART), "*")
         columns = dict.fromkeys(replaced, rows.columns)
+        spark = rows.sparkSession
         # Rebalancing gives each partition few files, and still splits a large one over tasks.
         if not codebook:
-            self._write_routed(routed.hint("rebalance", _PART), columns)
+            count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _STREAMED_PARTITIONS)
+            self._write_routed(routed.hint("rebalance", count, _PART), columns)
             return
-        spark = rows.sparkSession
-        count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SHUFFLE_PARTITIONS)
-        coded = codebook.encode(routed).hint("rebalance", count, _PART)
+        # Every piece of a split shuffle partition writes a file for each value in it, so a large
+        # write starts from as many as can be streamed.
+        coded = codebook.encode(routed).hint("rebalance", _STREAMED_PARTITIONS, _PART)
         # The writer sorts its rows, which are by then over ten times their shuffled size.
         with small_tasks(spark):
             self._write_routed(codebook.decode(coded), columns)
