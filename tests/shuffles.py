@@ -18,7 +18,7 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
 def shuffle_widths(rows: DataFrame, column: str) -> list[int]:
     """The planned number of partitions of each shuffle that has a ``column`` of this name."""
     return [
-        step.numPartitions()
+        step.outputPartitioning().numPartitions()
         for step in _steps(rows._jdf.queryExecution().executedPlan())
         if step.nodeName() == "Exchange" and column in step.schema().fieldNames()
     ]
